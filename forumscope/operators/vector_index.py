@@ -1,0 +1,210 @@
+"""Approximate search through an inverted file (Sivic and Zisserman, 2003).
+
+A model's n vectors are divided among about sqrt(n) k-means cells, and a question is scored exactly
+against the vectors of its nearest cells only. How many cells that takes is not a setting: the build
+measures it, by an exact search for some of the vectors.
+
+An index is two Parquet tables: ``vectors``, sorted by cell, and the small table of ``cells``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forumscope.functions.vectors import unit_vector
+from forumscope.operators.clustering import centre_distances, lloyd_pass, uniform_draw
+from forumscope.operators.keyed import collect_if_small, top_per_key
+from forumscope.operators.similarity import (
+    BLOCK_ROWS,
+    DEFAULT_HITS,
+    VECTOR,
+    by_score,
+    nearest,
+    unit_rows,
+)
+from forumscope.sources import files
+from forumscope.sources.scratch import materialize, scratch_path
+from forumscope.sources.tables import save_table
+from forumscope.tasks import batch_udf, from_matrix, split_by, to_matrix
+
+TARGET_RECALL = 0.99
+# The cells of all models together, which bounds what is broadcast. Small models, and any beyond
+# the largest few, get no cells and are searched exactly.
+MAX_CELLS = 1 << 16
+MAX_DIVIDED_MODELS = 16
+MIN_DIVIDED_VECTORS = 256
+
+_TRAINING_POINTS_PER_CELL = 40
+_TRAINING_PASSES = 2
+_TRIAL_QUESTIONS = 200
+_VECTORS_SCHEMA = "model_id string, vector_id bigint, embedding array<float>, cell int"
+_CELLS_SCHEMA = "model_id string, cell int, centre array<double>, n_vectors bigint, n_probes int"
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells of one model, and how many of them a search visits."""
+
+    ids: np.ndarray
+    centres: np.ndarray
+    n_probes: int = 1
+
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The ids of each vector's ``n_probes`` nearest cells."""
+        n = min(self.n_probes, len(self.ids))
+        picks = [
+            block.argmin(axis=1, keepdims=True) if n == 1 else block.argpartition(n - 1, axis=1)[:, :n]
+            for block in centre_distances(unit_rows(vectors), self.centres)
+        ]
+        return self.ids[np.concatenate(picks)]
+
+
+def _nearest_cells(spark: SparkSession, cells: Mapping[str, _Cells]) -> Column:
+    """The cells to visit for a row's ``model_id`` and vector. An undivided model has cell 0."""
+    shared = spark.sparkContext.broadcast(dict(cells))
+
+    def run(models: pa.Array, vectors: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"model": models, VECTOR: vectors, "row": np.arange(len(models))})
+        found, rows = [], []
+        for (model,), part in split_by(batch, ["model"]):
+            ids = np.zeros((len(part), 1))
+            if model in shared.value:
+                ids = shared.value[model].nearest(to_matrix(part[VECTOR]))
+            found.append(from_matrix(ids.astype(np.int32)))
+            rows.append(part["row"].to_numpy())
+        return pa.concat_arrays(found).take(np.concatenate(rows).argsort())
+
+    return batch_udf(run, "array<int>")("model_id", VECTOR)
+
+
+def _draw(vectors: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
+    """About the given share of each model's vectors."""
+    share = F.coalesce(*(F.when(F.col("model_id") == model, s) for model, s in shares.items()))
+    return vectors.where(uniform_draw("vector_id", seed) < share)
+
+
+def _train_cells(vectors: DataFrame, counts: Mapping[str, int]) -> dict[str, _Cells]:
+    scale = min(1.0, MAX_CELLS / sum(map(math.sqrt, counts.values())))
+    # The share of a model's vectors that start a cell. They are among the training points.
+    shares = {model: scale / math.sqrt(n) for model, n in counts.items()}
+    training_shares = {model: _TRAINING_POINTS_PER_CELL * share for model, share in shares.items()}
+    training = materialize(
+        _draw(vectors, training_shares, seed=1).withColumn(VECTOR, unit_vector(VECTOR)), "training"
+    )
+    centres = {
+        model: np.unique(to_matrix(rows[VECTOR]), axis=0)
+        for (model,), rows in split_by(_draw(training, shares, seed=1).toArrow(), ["model_id"])
+    }
+    for _ in range(_TRAINING_PASSES):
+        fits = lloyd_pass(training, centres, by="model_id")
+        centres = {model: fit.means[fit.sizes > 0] for model, fit in fits.items()}
+    return {model: _Cells(np.arange(len(found)), found) for model, found in centres.items()}
+
+
+def _measure_probes(
+    indexed: DataFrame, counts: Mapping[str, int], cells: Mapping[str, _Cells], k: int, recall: float
+) -> dict[str, int]:
+    """Per model, how many of their nearest cells hold ``recall`` of some vectors' true neighbours."""
+    trial = _draw(indexed, {model: _TRIAL_QUESTIONS / counts[model] for model in cells}, seed=2)
+    questions = trial.select(F.col("vector_id").alias("query_id"), "model_id", VECTOR).toArrow()
+    hits = nearest(
+        indexed.sparkSession.createDataFrame(questions), indexed, ["vector_id"], k=k + 1, on=["model_id"]
+    )
+    neighbours = hits.where("vector_id != query_id").select("query_id", "model_id", "cell").toArrow()
+    questions = questions.sort_by("query_id")
+    needed = {}
+    for (model,), rows in split_by(neighbours, ["model_id"]):
+        asked = questions[VECTOR].take(np.searchsorted(questions["query_id"], rows["query_id"]))
+        distances = np.vstack([*centre_distances(unit_rows(to_matrix(asked)), cells[model].centres)])
+        to_neighbour = np.take_along_axis(distances, rows["cell"].to_numpy()[:, None], axis=1)
+        visits = (distances <= to_neighbour).sum(axis=1)
+        needed[model] = int(np.quantile(visits, recall, method="higher"))
+    return needed
+
+
+def _read_vectors(spark: SparkSession, index_path: str) -> DataFrame:
+    # A partition folder cannot tell an empty model id from null.
+    stored = spark.read.schema(_VECTORS_SCHEMA).parquet(files.join(index_path, "vectors"))
+    return stored.fillna({"model_id": ""})
+
+
+def build_index(
+    vectors: DataFrame, index_path: str, k: int = DEFAULT_HITS, recall: float = TARGET_RECALL
+) -> None:
+    """Index usable vectors by ``model_id`` and ``vector_id``, for searches of about ``k`` hits."""
+    spark = vectors.sparkSession
+    vectors = vectors.select("model_id", "vector_id", F.col(VECTOR).cast("array<float>"))
+    largest = vectors.groupBy("model_id").count().where(F.col("count") >= MIN_DIVIDED_VECTORS)
+    counts = dict(largest.orderBy(F.desc("count"), "model_id").take(MAX_DIVIDED_MODELS))
+    cells = _train_cells(vectors, counts) if counts else {}
+
+    assigned = vectors.withColumn("cell", F.get(_nearest_cells(spark, cells), 0))
+    clustered = assigned.hint("rebalance", "model_id", "cell").sortWithinPartitions("model_id", "cell")
+    save_table(clustered, files.join(index_path, "vectors"), "model_id")
+
+    indexed = _read_vectors(spark, index_path).where(F.col("model_id").isin(*cells))
+    sizes = indexed.groupBy("model_id", "cell").agg(F.count("*").alias("n_vectors")).toArrow()
+    probes = _measure_probes(indexed, counts, cells, k, recall) if cells else {}
+    keys = list(zip(sizes["model_id"].to_pylist(), sizes["cell"].to_pylist()))
+    table = sizes.add_column(2, "centre", [[cells[model].centres[cell] for model, cell in keys]])
+    table = table.append_column("n_probes", [[probes.get(model, MAX_CELLS) for model, _ in keys]])
+    save_table(spark.createDataFrame(table, _CELLS_SCHEMA).coalesce(1), files.join(index_path, "cells"))
+
+
+def _read_cells(spark: SparkSession, index_path: str, k: int, effort: float) -> dict[str, _Cells]:
+    stored = spark.read.schema(_CELLS_SCHEMA).parquet(files.join(index_path, "cells")).toArrow()
+    cells = {}
+    for (model,), rows in split_by(stored, ["model_id"], then_by=["cell"]):
+        # Even the smallest cells must add up to k candidates.
+        to_fill = int(np.searchsorted(np.sort(rows["n_vectors"]).cumsum(), k)) + 1
+        n_probes = max(to_fill, math.ceil(effort * rows["n_probes"][0].as_py()))
+        cells[model] = _Cells(rows["cell"].to_numpy(), to_matrix(rows["centre"]), n_probes)
+    return cells
+
+
+def search_index(
+    questions: DataFrame, index_path: str, k: int = DEFAULT_HITS, effort: float = 2.0
+) -> DataFrame:
+    """About the ``k`` best vectors of its model for each usable question, with their true cosine.
+
+    ``effort`` multiplies the measured number of cells. The default allows for questions that are
+    less like the stored vectors than those are like each other.
+    """
+    spark = questions.sparkSession
+    cells = _nearest_cells(spark, _read_cells(spark, index_path, k, effort))
+    probes = (
+        questions.dropna(subset="model_id")
+        .select("query_id", "model_id", VECTOR, cells.alias("cell"))
+        .withColumn("cell", F.explode("cell"))
+    )
+    indexed = _read_vectors(spark, index_path)
+    few = collect_if_small(probes, BLOCK_ROWS)
+    if few is not None:
+        # Known cells become a filter on the scan, which then skips the rest of the index.
+        probes = spark.createDataFrame(few, probes.schema)
+        indexed = indexed.where(F.col("cell").isin(few["cell"].unique().to_pylist()))
+    return nearest(probes, indexed, ["vector_id"], k=k, on=["model_id", "cell"]).drop("cell")
+
+
+def nearest_neighbours(vectors: DataFrame, key: str, k: int = DEFAULT_HITS) -> DataFrame:
+    """For every usable vector, about the ``k`` most similar others, as ``neighbour_id``."""
+    points = materialize(vectors.select("model_id", F.col(key).alias("vector_id"), VECTOR), "points")
+    # Ties go to the smallest id, so only the first k + 1 copies of a vector can be anyone's
+    # neighbour. Indexing just these keeps a large group of copies from meeting itself.
+    candidates = top_per_key(points, ["model_id", VECTOR], ["vector_id"], k + 1, "copy")
+    index_path = scratch_path(vectors.sparkSession, "index")
+    build_index(materialize(candidates, "candidates"), index_path, k)
+    hits = search_index(points.withColumnRenamed("vector_id", "query_id"), index_path, k + 1, 1.0)
+    others = top_per_key(
+        hits.where("vector_id != query_id"), ["query_id"], by_score("vector_id"), k, "hit_rank"
+    )
+    return others.select(
+        F.col("query_id").alias(key), "hit_rank", F.col("vector_id").alias("neighbour_id"), "score"
+    )
