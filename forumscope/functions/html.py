@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forumscope.functions.binding import bind
 from forumscope.functions.text import SPACE, character, lookup_text, replace_escapes
 
 # Tags that start a new line of text.
@@ -17,7 +18,7 @@ NAMED_ENTITIES = {"amp;": "&", "lt;": "<", "gt;": ">", "quot;": '"', "nbsp;": "\
 NAME_END = r"(?=[\s/>])"
 HIDDEN = "|".join(
     [r"!--(?:.*?-->|.*)"]
-    + [rf"{name}{NAME_END}(?:.*?</{name}{NAME_END}[^>]*+>|.*)" for name in ("script", "style")]
+    + [rf"{name}{NAME_END}(?:.*?</{name}{NAME_END}[^>]*+>?|.*)" for name in ("script", "style")]
 )
 ATTRIBUTE_NAME = r"[^\s/>][^\s/>=]*+"
 ATTRIBUTE_VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
@@ -42,13 +43,18 @@ def decode_entities(text: Column) -> Column:
     return replace_escapes(text, "&", "|".join([*NAMED_ENTITIES, *numeric]), decode)
 
 
+def _without_tags(markup: Column) -> Column:
+    # No tag ends after the last ">". Looking for one from each later "<" would be quadratic.
+    tagged, rest = F.regexp_extract(markup, r"(?s)\A.*>", 0), F.substring_index(markup, ">", -1)
+    # One pass finds all tags. Block tags become line feeds, and others stubs that the next removes.
+    tag = f"(?i)</?(?:{BLOCK_TAGS}){NAME_END}[^>]*+>|(<[a-z/!])[^>]*+(>)"
+    stubs = F.regexp_replace(tagged, tag, "$1\n$2")
+    return F.concat(F.regexp_replace(stubs, r"<[a-zA-Z/!]\n>", ""), rest)
+
+
 def page_text(html: Column | str) -> Column:
     """The visible text, with one trimmed line per block element and no empty lines."""
-    # The second branch steps over a tag that never ends. Retrying at each later "<" is quadratic.
-    unfinished = r"(<[a-z/!][^>]*+\z)"
-    visible = F.regexp_replace(html, f"(?is)<(?:{HIDDEN})", "")
-    marked = F.regexp_replace(visible, f"(?i)</?(?:{BLOCK_TAGS}){NAME_END}[^>]*+>", "\n")
-    text = decode_entities(F.regexp_replace(marked, f"(?i)<[a-z/!][^>]*+>|{unfinished}", "$1"))
+    text = decode_entities(bind(F.regexp_replace(html, f"<(?is:{HIDDEN})", ""), _without_tags))
     blank = rf"[{SPACE}&&[^\n]]"
     spaced = F.regexp_replace(text, f"{blank}{{2,}}|[{blank}&&[^ ]]", " ")
     return F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
@@ -63,7 +69,7 @@ def link_targets(html: Column | str) -> Column:
     )
     # Other tags are matched too, so that markup inside their attribute values is passed over.
     other_tag = rf"[a-z][^\s/>]*+(?:{ATTRIBUTE})*+"
-    values = F.regexp_extract_all(html, F.lit(f"(?is)<(?:{HIDDEN}|{anchor}|{other_tag})"), 1)
+    values = F.regexp_extract_all(html, F.lit(f"<(?is:{HIDDEN}|{anchor}|{other_tag})"), 1)
 
     def target(value: Column) -> Column:
         unquoted = F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")

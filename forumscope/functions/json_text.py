@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forumscope.functions.binding import bind
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of cell"
 
@@ -27,5 +29,4 @@ def decode_objects(text: Column | str, members: Sequence[str]) -> Column:
         is_whole = end[members[0]] == _END_MARK
         return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
 
-    # Going through a one-element array parses the text once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    return bind(parsed, unwrap)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forumscope.functions.binding import bind
+
 # Java's plain \s is ASCII only. This class is Unicode's White_Space, no-break spaces included.
 SPACE = r"\p{IsWhite_Space}"
 
@@ -47,13 +49,17 @@ def replace_escapes(
     An escape is the character ``marker`` followed by a match of the pattern ``escape``. ``decode``
     gets what follows the marker, and returns null to leave the escape as it is.
     """
-    pieces = F.regexp_extract_all(text, F.lit(rf"\{marker}(?:{escape})?|[^\{marker}]+"), 0)
+    piece_pattern = F.lit(rf"\{marker}(?:{escape})?|[^\{marker}]+")
 
     def decode_piece(piece: Column) -> Column:
         decoded = F.when(piece.startswith(marker), decode(F.substr(piece, F.lit(2))))
         return F.coalesce(decoded, piece)
 
-    return F.array_join(F.transform(pieces, decode_piece), "")
+    def decode_all(whole: Column) -> Column:
+        pieces = F.transform(F.regexp_extract_all(whole, piece_pattern, 0), decode_piece)
+        return F.when(whole.contains(marker), F.array_join(pieces, "")).otherwise(whole)
+
+    return bind(text, decode_all)
 
 
 def lookup_text(table: dict[str, str], key: Column) -> Column:

@@ -1,14 +1,17 @@
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from forumscope.session import create_session
+from tests.odd_rows import ODD_ROWS
+
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from forumscope.session import create_session
-
     session = create_session(
         "local[*]",
         {
@@ -35,6 +38,38 @@ def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture(scope="session", params=["sample"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def make_tables(sample_dir, tmp_path_factory):
+    """Writes a data folder from rows per table name, alone or after the sample's own rows."""
+
+    def make(with_sample: bool = False, **rows_by_table: list[dict]) -> str:
+        folder = tmp_path_factory.mktemp("tables")
+        for name in ODD_ROWS:
+            sample = pq.read_table(os.path.join(sample_dir, f"{name}.parquet"))
+            added = pa.Table.from_pylist(rows_by_table.get(name, []), sample.schema)
+            parts = [sample, added] if with_sample or name == "size_classes" else [added]
+            pq.write_table(pa.concat_tables(parts), folder / f"{name}.parquet")
+        return str(folder)
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def data_dir(make_tables):
+    """The sample tables together with the odd rows."""
+    return make_tables(with_sample=True, **ODD_ROWS)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

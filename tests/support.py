@@ -1,11 +1,15 @@
 """Reading tables without Spark, and comparing results."""
 
+import contextlib
+import io
 import math
+import random
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def read_rows(data_dir, table: str) -> list[dict]:
@@ -16,6 +20,33 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def evaluate(spark, expression, texts: list) -> list:
+    """The value of a column function for each of ``texts``."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return rows.select(expression(F.col("text"))).toArrow().column(0).to_pylist()
+
+
+def assert_agrees(spark, expression, plain_function, texts: list) -> None:
+    for text, value in zip(texts, evaluate(spark, expression, texts), strict=True):
+        assert value == plain_function(text), repr(text)
+
+
+def scrambles(fragments: list[str], count: int = 2_000, longest: int = 16) -> list[str]:
+    """Random sequences of ``fragments``, the same in every run."""
+    chooser = random.Random(0)
+    return ["".join(chooser.choices(fragments, k=chooser.randint(0, longest))) for _ in range(count)]
+
+
+def plan_of(result) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def modification_times(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(statement: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
