@@ -31,7 +31,7 @@ class HashingModel(Model):
     model_id: str = "stand-in"
     dimension: int = 64
     vocabulary_size: int = 50_000
-    batch_size: int = 2_048
+    batch_size: int = 10_000
 
     def tokenize(self, texts: list[str]) -> list[np.ndarray]:
         text_numbers, ids = self._tokens(texts)
@@ -65,12 +65,13 @@ class HashingModel(Model):
         """For all tokens in order, the number of their text and their id."""
         pieces = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         words = pieces.flatten().dictionary_encode()
-        distinct_ids = [
-            1 + _word_hash(word) % self.vocabulary_size if word else 0
-            for word in words.dictionary.to_pylist()
-        ]
-        ids = np.array(distinct_ids, dtype=np.int32)[words.indices.to_numpy()]
-        return pc.list_parent_indices(pieces).to_numpy()[ids > 0], ids[ids > 0]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(_word_hash, distinct), dtype=np.int64)
+        # White space at either end of a text leaves an empty piece, which is no token.
+        distinct_ids = np.where(distinct == "", 0, 1 + hashes % self.vocabulary_size)
+        ids = distinct_ids.astype(np.int32)[words.indices.to_numpy()]
+        is_token = ids > 0
+        return pc.list_parent_indices(pieces).to_numpy()[is_token], ids[is_token]
 
     def _signs(self, ids: np.ndarray) -> np.ndarray:
         return 1 - 2 * (ids // self.dimension % 2)

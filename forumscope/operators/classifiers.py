@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.functions.text import terms
-from forumscope.operators.posts import with_features
+from forumscope.operators.posts import current_posts, post_features
 
 SENTIMENTS = ("negative", "neutral", "positive")
-TERM_BUCKETS = 1 << 16
+TERM_BUCKETS = 1 << 15
 
 # The L2 penalty weighs as much as this many examples, so it fades as the training set grows.
 _PRIOR_WEIGHT = 5.0
@@ -27,7 +27,7 @@ _MAX_ITERATIONS = 12
 _IDENTITY = ("post_id", "community", "posted_at")
 
 
-def virality_examples(posts: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
+def virality_examples(dump: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
     """Posts by community size, length, form and time of day. The label is 1 for viral, else 0."""
     clock_angle = F.col("hour_of_day") * (2 * math.pi / 24)
     features = [
@@ -44,17 +44,20 @@ def virality_examples(posts: DataFrame, labels: DataFrame, records: DataFrame) -
     vector = array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
     known = labels.where(F.col("viral").isin(0, 1))
     return (
-        with_features(posts.dropna(subset="posted_at").join(known, "post_id", "left"), records)
+        post_features(dump, records)
+        .dropna(subset="posted_at")
+        .join(known, "post_id", "left")
         .select(*_IDENTITY, vector.alias("features"), F.col("viral").cast("double").alias("label"))
     )
 
 
-def sentiment_examples(posts: DataFrame, labels: DataFrame) -> DataFrame:
+def sentiment_examples(dump: DataFrame, labels: DataFrame) -> DataFrame:
     """Posts and comments by the words they use. The label is an index into :data:`SENTIMENTS`."""
     known = labels.where(F.col("sentiment").isin(*SENTIMENTS))
     label = F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment")) - 1.0
     texts = (
-        posts.dropna(subset=["text", "posted_at"])
+        current_posts(dump)
+        .dropna(subset=["text", "posted_at"])
         .join(known, "post_id", "left")
         .select(*_IDENTITY, terms("text").alias("terms"), label.alias("label"))
     )

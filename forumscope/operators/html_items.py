@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from forumscope.functions.html import ATTRIBUTE, ATTRIBUTE_NAME, ATTRIBUTE_VALUE, HIDDEN
-from forumscope.tasks import batch_udf
+from forumscope.tasks import batch_udf, to_strings
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -154,7 +154,7 @@ def extract_items(html: Column | str, schema: ItemSchema = LISTING_SCHEMA) -> Co
         ]
 
     def extract(pages: pa.Array) -> pa.Array:
-        items = [None if page is None else items_of(page) for page in pages.to_pylist()]
+        items = [None if page is None else items_of(page) for page in to_strings(pages)]
         return pa.array(items, pa.list_(pa.struct([(name, pa.string()) for name in schema.names])))
 
     fields = ", ".join(f"`{name}`: string" for name in schema.names)

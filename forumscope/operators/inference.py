@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forumscope.models import STAND_IN, Message, Model
 from forumscope.operators.quantiles import cumulative_counts, percentile_of
-from forumscope.tasks import batch_udf, from_matrix, map_batches
+from forumscope.tasks import batch_udf, from_matrix, map_batches, to_strings
 
 SEQUENCE_LENGTH = 160
 STATE_BATCH_SIZE = 64
@@ -33,7 +33,7 @@ def _call_model(
         if not len(present):
             return pa.nulls(len(texts))
         results = [
-            call(present[start : start + batch_size].to_pylist())
+            call(to_strings(present[start : start + batch_size]))
             for start in range(0, len(present), batch_size)
         ]
         is_present = texts.is_valid().to_numpy(zero_copy_only=False)
@@ -95,7 +95,7 @@ def token_states(
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.slice(start, batch_size)
-                input_ids, mask = _pad(model, part["text"].to_pylist(), length)
+                input_ids, mask = _pad(model, to_strings(part["text"]), length)
                 states = np.asarray(model.token_states(input_ids, mask), dtype=np.float32)
                 row_numbers, positions = np.indices(input_ids.shape, dtype=np.int32)
                 yield pa.record_batch(

@@ -192,6 +192,16 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
     return lost.select(*ITEM_COLUMNS, F.col("outcome").alias("reason"), "error_message")
 
 
+def retry_queue(outcomes: DataFrame) -> DataFrame:
+    """The URLs worth fetching again, each with its ``reason`` and the number of losses it caused."""
+    return (
+        rejects_of(outcomes)
+        .where(F.col("reason") != NO_LINK)
+        .groupBy(F.coalesce("detail_url", "listing_url").alias("url"), "reason", "error_message")
+        .agg(F.count("*").alias("n_lost"))
+    )
+
+
 def funnel(outcomes: DataFrame, size_classes: DataFrame) -> DataFrame:
     """Per size class, how much is left after each step from listings to distinct communities."""
     outcome, position = F.col("outcome"), F.col("item_pos")

@@ -6,7 +6,7 @@ exactly (Chan, Golub and LeVeque, 1979), without the cancellation that raw sums
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,8 +66,10 @@ class _Moments(NamedTuple):
         return np.where(is_real, variances, 0.0), directions * signs * is_real, total
 
 
-def _partial_moments(vectors: DataFrame) -> DataFrame:
-    """At most a few hundred rows of moments per model, however many tasks read the vectors."""
+def _per_model(
+    vectors: DataFrame, finish: Callable[[_Moments, str], pa.Table], schema: str
+) -> DataFrame:
+    """``finish(moments, model_id)`` for each model. The tasks' moments merge in two levels."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, _Moments] = {}
@@ -78,24 +80,28 @@ def _partial_moments(vectors: DataFrame) -> DataFrame:
         for model_id, moments in totals.items():
             yield from moments.as_row(model_id).to_batches()
 
-    def merge(rows: pa.Table) -> pa.Table:
-        return _Moments.of_rows(rows).as_row(rows["model_id"][0].as_py())
+    def merge(rows: DataFrame, keys: list[str], then: Callable, result_schema: str) -> DataFrame:
+        def run(parts: pa.Table) -> pa.Table:
+            return then(_Moments.of_rows(parts), parts["model_id"][0].as_py())
+
+        return map_groups(rows, keys, run, result_schema)
 
     partials = map_batches(vectors.select("model_id", VECTOR), per_task, _MOMENTS_SCHEMA)
     grouped = partials.withColumn("group", F.pmod(F.xxhash64("mean"), F.lit(_MERGE_GROUPS)))
-    return map_groups(grouped, ["model_id", "group"], merge, _MOMENTS_SCHEMA)
+    fewer = merge(grouped, ["model_id", "group"], _Moments.as_row, _MOMENTS_SCHEMA)
+    return merge(fewer, ["model_id"], finish, schema)
 
 
 def explained_variance(vectors: DataFrame, n_components: int) -> DataFrame:
     """The variance along each model's leading components. A model without any gives no rows."""
 
-    def explain(rows: pa.Table) -> pa.Table:
-        variances, _, total = _Moments.of_rows(rows).components(n_components)
+    def explain(moments: _Moments, model_id: str) -> pa.Table:
+        variances, _, total = moments.components(n_components)
         if total == 0:
             return pa.table({})
         return pa.table(
             {
-                "model_id": pa.repeat(rows["model_id"][0], len(variances)),
+                "model_id": [model_id] * len(variances),
                 "component": np.arange(1, len(variances) + 1, dtype=np.int32),
                 "explained": variances,
                 "share": variances / total,
@@ -104,17 +110,17 @@ def explained_variance(vectors: DataFrame, n_components: int) -> DataFrame:
         )
 
     schema = "model_id string, component int, explained double, share double, cumulative_share double"
-    return map_groups(_partial_moments(vectors), ["model_id"], explain, schema)
+    return _per_model(vectors, explain, schema)
 
 
 def project(vectors: DataFrame, model_id: str, n_components: int = 2) -> DataFrame:
     """One model's vectors with their centred coordinates ``pc1``, ``pc2`` and so on."""
     points = vectors.where(F.col("model_id") == model_id)
-    partials = _partial_moments(points).toArrow()
+    summary = _per_model(points, _Moments.as_row, _MOMENTS_SCHEMA).toArrow()
     names = [f"pc{number}" for number in range(1, n_components + 1)]
-    if not len(partials):
+    if not len(summary):
         return points.withColumns(dict.fromkeys(names, F.lit(0.0)))
-    moments = _Moments.of_rows(partials)
+    moments = _Moments.of_rows(summary)
     mean, directions = moments.mean, moments.components(n_components)[1]
 
     def coordinates(batch: pa.Array) -> pa.Array:

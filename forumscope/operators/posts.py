@@ -13,6 +13,7 @@ from forumscope.operators.inference import embed
 from forumscope.operators.keyed import latest_per_key, lookup, top_per_key
 from forumscope.operators.quantiles import medians
 from forumscope.operators.timeline import Timeline
+from forumscope.sources.scratch import materialize
 
 FEATURE_COLUMNS = (
     "n_chars",
@@ -46,10 +47,11 @@ def with_subscribers(rows: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(rows, sizes, ["community"])
 
 
-def with_features(posts: DataFrame, records: DataFrame) -> DataFrame:
-    """Posts without comments, described by what is known at the moment they are posted."""
+def post_features(dump: DataFrame, records: DataFrame) -> DataFrame:
+    """The current posts, without comments, by what is known at the moment they are posted."""
     text = F.col("text")
-    described = posts.where(F.col("kind") == "post").withColumns(
+    # Describing the texts first keeps them out of the shuffle that picks the current versions.
+    described = dump.withColumns(
         {
             "n_chars": F.length(text),
             "n_words": word_count(text),
@@ -59,14 +61,18 @@ def with_features(posts: DataFrame, records: DataFrame) -> DataFrame:
             "day_of_week": F.weekday("posted_at") + 1,
         }
     )
-    return with_subscribers(described, records)
+    posts = current_posts(described.drop("text")).where(F.col("kind") == "post")
+    return with_subscribers(posts, records)
 
 
 def engagement(posts: DataFrame, metrics: DataFrame, records: DataFrame) -> DataFrame:
     """Per community: its activity, and the votes and replies at its posts' final readings."""
     finals = latest_per_key(metrics.dropna(subset="upvotes"), ["post_id"], by=["observed_at"])
-    tracked = posts.dropna(subset="community").join(
-        finals.select("post_id", "upvotes", F.col("n_comments").alias("replies")), "post_id", "left"
+    tracked = materialize(
+        posts.dropna(subset="community")
+        .join(finals, "post_id", "left")
+        .select("community", "kind", "author", "upvotes", F.col("n_comments").alias("replies")),
+        "tracked",
     )
     totals = tracked.groupBy("community").agg(
         F.count_if(F.col("kind") == "post").alias("n_posts"),

@@ -16,11 +16,12 @@ def cumulative_counts(rows: DataFrame, groups: Sequence[str], value: str) -> Dat
     ``n`` rows have the value, ``n_up_to`` have it or a smaller one, and ``n_total`` have any.
     Values are summed up within bands of 65,536 numbers, and the bands' totals apart from them.
     """
+    # Nulls go by their count. A filter on the value would be pushed down and compute it twice.
     histogram = (
-        rows.dropna(subset=[*groups, value])
-        .groupBy(*groups, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("_band", F.shiftright(value, _BAND_BITS))
+        rows.groupBy(*groups, value)
+        .agg(F.count(value).alias("n"))
+        .where("n > 0")
+        .withColumn("_band", F.zeroifnull(F.shiftright(value, _BAND_BITS)))
     )
     group, band = Window.partitionBy(*groups), Window.partitionBy(*groups, "_band")
     bands = (

@@ -15,7 +15,7 @@ from forumscope.functions.prompts import clean_prompt, render_prompt
 from forumscope.functions.vectors import DIMENSION, norm
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import complete, embed
-from forumscope.operators.keyed import lookup
+from forumscope.operators.keyed import broadcast_if_small, lookup
 from forumscope.operators.similarity import DEFAULT_HITS, nearest
 from forumscope.operators.vector_tables import corpus_shape, current_vectors, usable
 
@@ -178,4 +178,4 @@ def search_within_size_class(
     )
     scoped = usable(questions, dimension).withColumn("scope", F.coalesce(own_class, any_class))
     hits = nearest(scoped, candidates, ["record_id"], k=k, on=["model_id", "scope"])
-    return hits.drop("scope").join(records, "record_id")
+    return lookup(broadcast_if_small(hits.drop("scope")), records, ["record_id"], "inner")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumscope.operators.keyed import broadcast_if_small, collect_if_small, lookup, top_per_key
+from forumscope.operators.keyed import collect_if_small, lookup, top_per_key
 from forumscope.sources.scratch import materialize
 from forumscope.tasks import map_batches, ship_package, split_by, to_matrix
 
@@ -90,12 +90,12 @@ def _match_in_blocks(
     schema: StructType,
     block_rows: int,
 ) -> DataFrame:
-    # Both sides are read twice, to be counted and to be cut, and may come from model calls.
-    sides = [materialize(side.withColumn("_all", F.lit(0)), "vectors") for side in (small, large)]
+    sides = [side.withColumn("_all", F.lit(0)) for side in (small, large)]
     group = ["_all", *on]
     n_blocks = F.ceil(F.count("*") / block_rows)
     counts = [side.groupBy(*group).agg(n_blocks.alias(f"_n{i}")) for i, side in enumerate(sides)]
-    grid = broadcast_if_small(counts[0].join(counts[1], group))
+    # Both sides must be cut by the same grid, whatever is recomputed.
+    grid = materialize(counts[0].join(counts[1], group), "grid")
 
     def blocks(own: int, other: int):
         return (

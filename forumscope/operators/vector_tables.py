@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.functions.vectors import DIMENSION, defect, is_usable, is_zero, squared_norm
+from forumscope.functions.vectors import DIMENSION, cosine, defect, is_usable, is_zero, squared_norm
 from forumscope.operators.keyed import latest_per_key
 
 # The model whose delivered vectors are used where only one can be.
@@ -38,6 +38,25 @@ def corpus_shape(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     )
 
 
+def drift(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """For records that a model embedded more than once, the ``cosine`` of first and last vector.
+
+    A low value means that the record changed, or that the model did under the same name.
+    """
+    version = F.struct(*VECTOR_VERSION)
+    return (
+        usable(vectors, dimension)
+        .groupBy(*VECTOR_KEY)
+        .agg(
+            F.count("*").alias("n_vectors"),
+            F.min_by("embedding", version).alias("first"),
+            F.max_by("embedding", version).alias("last"),
+        )
+        .where("n_vectors > 1")
+        .select(*VECTOR_KEY, "n_vectors", cosine("first", "last").alias("cosine"))
+    )
+
+
 def coverage(vectors: DataFrame, records: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Per model: its vectors by quality, those without a record, and records without a good one."""
     qualities = ("null", "wrong_length", "not_finite", "zero", "good")

@@ -19,7 +19,6 @@ from forumscope.operators.classifiers import (
     sentiment_examples,
     virality_examples,
 )
-from forumscope.operators.posts import current_posts
 from forumscope.sources import files
 from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import save_table
@@ -44,10 +43,10 @@ class Predictions:
 def _train_and_score(
     examples: DataFrame, cutoff: datetime, output: str, name: str, prediction: Column, untrained
 ) -> DataFrame:
-    examples = materialize(examples, "examples")
     is_earlier = F.col("posted_at") < moment(cutoff)
+    examples = materialize(examples.where(F.isnotnull("label") | ~is_earlier), "examples")
     later = examples.where(~is_earlier)
-    fitted = fit_classifier(examples.where(is_earlier).dropna(subset="label"))
+    fitted = fit_classifier(examples.where(is_earlier))
     if fitted is None:
         scored = later.withColumn(name, F.lit(untrained))
     else:
@@ -62,7 +61,7 @@ def predict_virality(
 ) -> Predictions:
     """Give every post from ``cutoff`` on its probability ``p_viral``, learnt from those before."""
     rows = _train_and_score(
-        virality_examples(current_posts(dump), labels, records),
+        virality_examples(dump, labels, records),
         cutoff,
         output,
         "p_viral",
@@ -90,7 +89,7 @@ def predict_sentiment(
     def sentiment(index: str) -> Column:
         return F.get(F.lit(list(SENTIMENTS)), F.col(index).cast("int"))
 
-    examples = sentiment_examples(current_posts(dump), labels)
+    examples = sentiment_examples(dump, labels)
     rows = _train_and_score(examples, cutoff, output, "predicted", sentiment("prediction"), USUAL_SENTIMENT)
     is_right = F.col("predicted") == sentiment("label")
     quality = rows.agg(

@@ -9,9 +9,12 @@ from forumscope.functions.vectors import norm
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import embed
 from forumscope.operators.posts import current_posts, embedded_posts
+from forumscope.sources.chunks import CHUNK_NAME, load_chunks
 from forumscope.sources.merge_table import MergeTable, last_write_wins
+from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import POSTS, save_table
 
+_VECTOR_SOURCE = ("model_id", "text_digest")
 _EMBEDDING_SCHEMA = (
     "post_id bigint, model_id string, text_digest binary, embedded_in int, embedding array<float>"
 )
@@ -24,6 +27,13 @@ def merge_chunks(dump: DataFrame, table_path: str) -> DataFrame:
     return table.read()
 
 
+def merge_chunk_range(
+    spark: SparkSession, folder: str, start: int, stop: int, table_path: str, *, name: str = CHUNK_NAME
+) -> DataFrame:
+    """Fold the numbered chunks ``start`` to ``stop`` of a dump into the table of current posts."""
+    return merge_chunks(load_chunks(spark, folder, start, stop, name=name).rows, table_path)
+
+
 def embed_posts(
     spark: SparkSession, posts_path: str, output: str, *, model: Model = STAND_IN
 ) -> DataFrame:
@@ -33,22 +43,35 @@ def embed_posts(
     return save_table(marked, output)
 
 
+def _outdated(dump: DataFrame, store: DataFrame) -> DataFrame:
+    """The ``post_id`` and ``chunk`` of the current posts whose stored vector does not fit them."""
+    current = current_posts(dump.select("post_id", "chunk", *_VECTOR_SOURCE))
+    embedded = store.select("post_id", F.struct(*_VECTOR_SOURCE).alias("source"))
+    return (
+        current.join(embedded, "post_id", "left")
+        .where(~F.col("source").eqNullSafe(F.struct(*_VECTOR_SOURCE)))
+        .select("post_id", "chunk")
+    )
+
+
 def refresh_embeddings(
     dump: DataFrame, store_path: str, *, run: int, model: Model = STAND_IN
 ) -> DataFrame:
     """Embed only the posts that the store lacks, or holds for another text or model.
 
-    New vectors are marked with ``run`` and merged in. Earlier ones are never rewritten in place,
-    so a stop loses nothing but the current run. Returns the store.
+    They are found by comparing digests, and their vectors are marked with ``run`` and merged in.
+    Nothing is rewritten in place, so a stop loses only the current run. Returns the store.
     """
     store = MergeTable(dump.sparkSession, store_path, _EMBEDDING_SCHEMA, last_write_wins("post_id"))
-    embedded = store.read().select("post_id", F.struct("model_id", "text_digest").alias("source"))
-    posts = current_posts(dump).withColumns(
+    work = dump.withColumns(
         {"model_id": F.lit(model.model_id), "text_digest": F.unhex(F.sha2("text", 256))}
     )
-    changed = posts.join(embedded, "post_id", "left").where(
-        ~F.col("source").eqNullSafe(F.struct("model_id", "text_digest"))
-    )
+    if store.exists():
+        outdated = materialize(_outdated(work, store.read()), "outdated")
+        if outdated.isEmpty():
+            return store.read().dropna(subset="embedding")
+        work = work.join(outdated, outdated.columns, "left_semi")
     # A post that lost its text gets an entry without a vector, which hides the earlier one.
-    store.merge(changed.withColumns({"embedded_in": F.lit(run), "embedding": embed("text", model)}))
+    vectors = {"embedded_in": F.lit(run), "embedding": embed("text", model)}
+    store.merge(current_posts(work).withColumns(vectors))
     return store.read().dropna(subset="embedding")

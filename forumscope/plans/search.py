@@ -11,8 +11,9 @@ from forumscope.functions.vectors import DIMENSION, decode_vector, defect
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import embed
 from forumscope.operators.ingest import LISTED_RECORD_SCHEMA
-from forumscope.operators.search import search_by_text
+from forumscope.operators.search import questions_from, search_by_text
 from forumscope.operators.similarity import DEFAULT_HITS, nearest
+from forumscope.operators.vector_index import TARGET_RECALL, build_index, search_index
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.ingest import RECORDS, save_records_and_rejects, trace_crawl
 from forumscope.plans.steps import is_pending, report_losses
@@ -24,6 +25,37 @@ from forumscope.sources.tables import PROCESSED_ROWS, save_table
 VECTORS = "vectors"
 
 
+def ask(
+    spark: SparkSession,
+    embedded_path: str,
+    texts: Sequence[str],
+    *,
+    key: str = "record_id",
+    model: Model = STAND_IN,
+    k: int = DEFAULT_HITS,
+) -> DataFrame:
+    """The ``k`` rows closest to each text, in a saved table of embedded records or posts."""
+    stored = spark.read.parquet(embedded_path).where(F.col("model_id") == model.model_id)
+    if stored.isEmpty():
+        raise ValueError(f"{embedded_path} holds no vectors of the model {model.model_id!r}.")
+    hits = search_by_text(questions_from(spark, texts), stored, [key], model, k)
+    return hits.orderBy("query_id", "hit_rank")
+
+
+def index_vectors(
+    vectors: DataFrame, index_path: str, *, recall: float = TARGET_RECALL, dimension: int = DIMENSION
+) -> None:
+    """Save an index of every model's usable vectors."""
+    build_index(usable(vectors, dimension), index_path, recall=recall)
+
+
+def search_indexed_vectors(
+    questions: DataFrame, index_path: str, *, k: int = DEFAULT_HITS, dimension: int = DIMENSION
+) -> DataFrame:
+    """Answer the questions that have a usable ``embedding`` from a saved index."""
+    return search_index(usable(questions, dimension), index_path, k)
+
+
 def search_csv(
     questions: DataFrame,
     csv_path: str,
@@ -33,12 +65,15 @@ def search_csv(
     vector_column: str = "embs",
     k: int = DEFAULT_HITS,
     dimension: int = DIMENSION,
+    model: Model | None = None,
 ) -> DataFrame:
-    """The ``k`` rows closest to each question's ``embedding``, in a CSV file with text vectors.
+    """The ``k`` rows closest to each question, in a CSV file with text vectors.
 
-    Only vectors of the given ``dimension`` are compared, on both sides. Rows whose vector cannot
-    be used are reported.
+    A question brings its own ``embedding``, unless a ``model`` is given to embed its ``text``. Only
+    vectors of the given ``dimension`` are compared. Rows whose vector cannot be used are reported.
     """
+    if model:
+        questions = questions.withColumn("embedding", embed("text", model))
     rows = read_csv(questions.sparkSession, csv_path, schema)
     vector = decode_vector(vector_column).alias("embedding")
     decoded = materialize(rows.select(*rows.drop(vector_column).columns, vector), "decoded")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumscope.functions.page_figures import growth_columns, profile_columns
 from forumscope.operators import fetches, ingest
+from forumscope.operators.union import union_tables
 from forumscope.plans.community_table import load_communities, merge_crawl
 from forumscope.plans.ingest import ingest_crawl, quarantine_rejects, read_outcomes, trace_crawl
 from forumscope.sources.scratch import scratch_path
@@ -46,6 +47,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejects(spark, *_inputs(data_dir), scratch_path(spark, "rejects"))
 
 
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings and detail pages to fetch again, with how many losses each would repair."""
+    return ingest.retry_queue(trace_crawl(spark, *_inputs(data_dir)))
+
+
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per size class, where the crawl loses items between listings and records."""
     return ingest.funnel(trace_crawl(spark, *_inputs(data_dir)), SIZE_CLASSES.load(spark, data_dir))
@@ -58,6 +64,12 @@ def community_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_crawl(spark, *_inputs(data_dir), table_path)
 
 
+def union_record_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier records and the crawl's as one table. Each lacks the other's own columns."""
+    crawled = ingest.records_of(trace_crawl(spark, *_inputs(data_dir)))
+    return union_tables(spark, [COMMUNITY_RECORDS.load(spark, data_dir), crawled])
+
+
 def community_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each community's subscribers and ranking moved from one visit to the next."""
     return fetches.community_history(CRAWL_RESULTS.load(spark, data_dir))

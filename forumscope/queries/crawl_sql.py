@@ -81,6 +81,13 @@ SELECT listing_url, -1, size_class, NULL, if(success, 'bad_json', 'listing_faile
 FROM listings WHERE NOT readable
 """
 
+RETRY_QUEUE = f"""
+SELECT if(item_pos = -1, listing_url, detail_url) AS url, reason, error_message, count(*) AS n_lost
+FROM ({CRAWL_REJECTS}) WHERE reason <> 'no_link' GROUP BY ALL
+"""
+
+ALL_RECORDS = f"SELECT * FROM community_records UNION ALL BY NAME SELECT * FROM ({CRAWLED_RECORDS})"
+
 CRAWL_FUNNEL = f"""
 {_TRACED}
 SELECT c.size_class,

@@ -65,7 +65,7 @@ def cluster_profiles(
     """Each cluster of communities by its centre, its size and its most typical member."""
     clusters = describe_clusters(_points(spark, data_dir, model_id), "vector_id", k)
     # With the at most k examples picked out first, the records are scanned but not shuffled.
-    examples = materialize(clusters.select("cluster_id", "centre", "n_members", "example.*"), "clusters")
+    examples = materialize(clusters.select("*", "example.*"), "clusters")
     names = COMMUNITY_RECORDS.load(spark, data_dir).join(examples, "record_id", "left_semi")
     return examples.join(names, "record_id", "left").select(
         "cluster_id",

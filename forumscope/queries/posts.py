@@ -62,8 +62,8 @@ def embed_refresh(
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's length, form, time of posting and community size."""
-    described = posts.with_features(_current(spark, data_dir), COMMUNITY_RECORDS.load(spark, data_dir))
-    return described.select("post_id", "community", *posts.FEATURE_COLUMNS)
+    dump, records = POSTS.load(spark, data_dir), COMMUNITY_RECORDS.load(spark, data_dir)
+    return posts.post_features(dump, records).select("post_id", "community", *posts.FEATURE_COLUMNS)
 
 
 def community_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from forumscope.models import STAND_IN, Model
 from forumscope.operators import search
 from forumscope.operators.posts import current_posts, embedded_posts
 from forumscope.operators.similarity import DEFAULT_HITS, all_scores
-from forumscope.operators.vector_index import build_index, nearest_neighbours, search_index
+from forumscope.operators.vector_index import nearest_neighbours
 from forumscope.operators.vector_tables import MAIN_MODEL, current_vectors, usable
 from forumscope.plans import search as search_plans
 from forumscope.records import RECORD_COLUMNS
@@ -131,8 +131,9 @@ def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save an index of all vectors, then answer each question from a few of its cells."""
     questions, vectors = _questions_and_vectors(spark, data_dir)
     index_path = scratch_path(spark, "index")
-    build_index(usable(vectors), index_path)
-    return search_index(usable(questions), index_path).select(*_HIT, "vector_id", "score")
+    search_plans.index_vectors(vectors, index_path)
+    hits = search_plans.search_indexed_vectors(questions, index_path)
+    return hits.select(*_HIT, "vector_id", "score")
 
 
 def similar_communities(spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL) -> DataFrame:

@@ -43,6 +43,11 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each re-embedded record's latest vector has turned from its first."""
+    return vector_tables.drift(RECORD_VECTORS.load(spark, data_dir))
+
+
 def vector_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest usable vector per model and record, and quarantine the unusable."""
     return build_vector_store(

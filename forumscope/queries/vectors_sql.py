@@ -1,6 +1,6 @@
 """The results of the queries on delivered vectors, in DuckDB SQL."""
 
-from forumscope.queries.common_sql import USABLE, norm
+from forumscope.queries.common_sql import USABLE, cosine, norm
 
 _BLANK = r"[ \t\r\n]*"
 _NUMBER = rf"{_BLANK}-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?{_BLANK}"
@@ -48,6 +48,13 @@ SELECT model_id, count(*) AS n_vectors, count(*) FILTER (grade = 'null') AS n_nu
 FROM graded GROUP BY model_id
 """
 
+EMBEDDING_DRIFT = f"""
+SELECT model_id, record_id, len(versions) AS n_vectors,
+       {cosine("versions[1]", "versions[-1]")} AS cosine
+FROM (SELECT model_id, record_id, list(embedding ORDER BY embedded_at, vector_id) AS versions
+      FROM record_vectors WHERE {USABLE} GROUP BY ALL HAVING count(*) > 1)
+"""
+
 VECTOR_STORE = f"""
 SELECT model_id, record_id, vector_id, embedded_at, embedding, {norm("embedding")} AS norm
 FROM record_vectors WHERE {USABLE}

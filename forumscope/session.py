@@ -9,12 +9,20 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Without Hadoop's native library, the default manager starts a process for every local rename.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def create_session(
@@ -24,4 +32,6 @@ def create_session(
     builder = SparkSession.builder.appName("forumscope")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

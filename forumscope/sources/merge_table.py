@@ -49,12 +49,24 @@ class MergeTable:
     resolve: Resolver
     partition_by: tuple[str, ...] = ()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later changes do not affect the returned DataFrame.
+
+        ``only`` holds the keys to read, which spares ``resolve`` the rest of the table.
+        """
         live = self._live_commits()
         rows = self._scan(live)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         return (self.resolve(rows) if len(live) > 1 else rows).select(*self._columns())
 
+    def read_unresolved(self) -> DataFrame:
+        """The current rows among others that they have replaced, by a scan without a shuffle."""
+        return self._scan(self._live_commits()).select(*self._columns())
+
+    def exists(self) -> bool:
+        return bool(self._live_commits())
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
         self._commit(rows, self._next_commit(), _SNAPSHOT_MARKER)
@@ -66,10 +78,10 @@ class MergeTable:
         as large as its snapshot, so a small batch does not cost a copy of a large table.
         """
         live, number = self._live_commits(), self._next_commit()
-        incoming = batch.select(*self._columns(), F.lit(number).alias(COMMIT))
         if self._has_room_for_delta(live):
-            self._commit(self.resolve(incoming), number, _DELTA_MARKER)
+            self._commit(batch, number, _DELTA_MARKER)
         else:
+            incoming = batch.select(*self._columns(), F.lit(number).alias(COMMIT))
             merged = self.resolve(incoming.unionByName(self._scan(live)))
             self._commit(merged, number, _SNAPSHOT_MARKER)
 

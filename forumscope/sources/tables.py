@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumscope.records import RECORD_SCHEMA
 from forumscope.sources import files
 
-# Spark does not cut files into pieces smaller than this (spark.sql.files.openCostInBytes).
+# The range of sizes into which Spark cuts files by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
 # Below this much compressed text per task, starting the task costs more than it saves.
 _SMALLEST_TASK_BYTES = 128 << 10
 
@@ -71,20 +73,24 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that is too small to be split, ahead of expensive work on each row.
+    """Share out a scan that would keep few cores busy, ahead of expensive work on each row.
 
-    A few megabytes of compressed text are one task for Spark, but seconds of pattern matching or
-    minutes of model time. An input that fills the cluster by itself is never shuffled.
+    A small file or a single row group is one task for Spark, but can be seconds of pattern matching
+    or minutes of model time. An input that fills the cluster by itself is never shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = scan.inputFiles()
-    if len(paths) >= cores:
+    if 2 * len(paths) > cores:
         return scan
     size = sum(files.size_in_bytes(spark, path) for path in paths)
+    if size > cores * _LARGEST_SPLIT_BYTES:
+        return scan
+    busy = len(paths)
+    if size > _SMALLEST_SPLIT_BYTES:
+        busy = scan.select(F.spark_partition_id()).distinct().count()
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    splits = max(len(paths), size // _SMALLEST_SPLIT_BYTES, 1)
-    return scan.repartition(tasks) if tasks >= 2 * splits else scan
+    return scan.repartition(tasks) if 0 < 2 * busy <= tasks else scan
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

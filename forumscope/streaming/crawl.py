@@ -15,11 +15,11 @@ from forumscope.operators.ingest import (
     best_attempts,
     crawled_listings,
     crawled_pages,
-    listed_items,
+    listing_rows,
     records_of,
     trace_items,
 )
-from forumscope.operators.keyed import latest_per_key, lookup
+from forumscope.operators.keyed import broadcast_if_small, latest_per_key, lookup
 from forumscope.plans.steps import run_together
 from forumscope.sources import files
 from forumscope.sources.merge_table import MergeTable, last_write_wins
@@ -34,32 +34,38 @@ def ingest_continuously(
 
     A stream-to-stream join cannot take back a record when a newer page replaces it. So the best
     attempt on each URL is stored, and a batch redoes the listings that it touches: those that it
-    fetched, and those with an item whose page it fetched.
+    fetched, and those with an item whose page it fetched. For a small batch the stored tables are
+    scanned, but neither shuffled nor rewritten.
     """
     spark = feed.spark
     outcomes = MergeTable(
         spark, files.join(output, "outcomes"), OUTCOME_SCHEMA, last_write_wins("listing_url")
     )
 
-    def remember(name: str, attempts: DataFrame) -> DataFrame:
+    def remember(name: str, attempts: DataFrame) -> MergeTable:
         schema = attempts.schema.toNullable().toDDL()
         table = MergeTable(spark, files.join(output, name), schema, best_attempts)
         table.merge(attempts)
-        return table.read()
+        return table
+
+    def urls(rows: DataFrame, column: str) -> DataFrame:
+        return broadcast_if_small(rows.select(F.col(column).alias("url")).distinct())
 
     def handle(batch: DataFrame) -> None:
-        listings, pages = run_together(
+        listings, pages, fetched = run_together(
             spark,
             [
                 lambda: remember("listings", crawled_listings(batch, size_classes, site)),
                 lambda: remember("pages", crawled_pages(batch)),
+                lambda: urls(batch, "url"),
             ],
         )
-        fetched = batch.select("url").distinct()
-        links = listed_items(listings, site).select("listing_url", F.col("detail_url").alias("url"))
-        linking = lookup(links, fetched, ["url"], "left_semi").select(F.col("listing_url").alias("url"))
-        touched = listings.join(fetched.union(linking), "url", "left_semi")
-        outcomes.merge(trace_items(touched, pages, site))
+        sources = F.explode(F.array("listing_url", "detail_url")).alias("url")
+        dependencies = listing_rows(listings.read_unresolved(), site).select("listing_url", sources)
+        stale = lookup(dependencies, fetched, ["url"], "left_semi")
+        touched = listings.read(only=urls(stale, "listing_url"))
+        linked = pages.read(only=urls(listing_rows(touched, site), "detail_url"))
+        outcomes.merge(trace_items(touched, linked, site))
 
     query = feed.for_each_batch(feed.read(CRAWL_RESULTS), handle)
     return RunningJob(query, lambda: records_of(outcomes.read()))

@@ -65,6 +65,11 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(function, schema)
 
 
+def to_strings(texts: pa.Array) -> list[str | None]:
+    """Like ``to_pylist``, but several times faster."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
     """Stack one or more equally long, non-null lists as the rows of a matrix."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

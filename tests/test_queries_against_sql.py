@@ -32,7 +32,9 @@ STATEMENTS = {
     crawl.growth_blocks: crawl_sql.GROWTH_BLOCKS,
     crawl.ingest_communities: crawl_sql.CRAWLED_RECORDS,
     crawl.ingest_rejects: crawl_sql.CRAWL_REJECTS,
+    crawl.retry_queue: crawl_sql.RETRY_QUEUE,
     crawl.crawl_funnel: crawl_sql.CRAWL_FUNNEL,
+    crawl.union_record_sources: crawl_sql.ALL_RECORDS,
     crawl.community_upsert: crawl_sql.UPSERTED_COMMUNITIES,
     crawl.community_history: crawl_sql.COMMUNITY_HISTORY,
     pages.page_fetch: pages_sql.PAGE_STATUSES,
@@ -60,6 +62,7 @@ STATEMENTS = {
     vectors.decode_vectors: vectors_sql.DECODED_VECTORS,
     vectors.corpus_shape: vectors_sql.CORPUS_SHAPE,
     vectors.vector_coverage: vectors_sql.VECTOR_COVERAGE,
+    vectors.embedding_drift: vectors_sql.EMBEDDING_DRIFT,
     vectors.vector_store_build: vectors_sql.VECTOR_STORE,
     vectors.vector_store_upsert: vectors_sql.UPDATED_VECTOR_STORE,
     search.semantic_search: search_sql.CLOSEST_RECORDS,
