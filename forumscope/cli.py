@@ -15,6 +15,7 @@ from forumscope.functions.site import Site
 from forumscope.models import STAND_IN, Model, OllamaModel, TokenizerFile, TransformersModel
 from forumscope.plans import classify, community_table, embed, exports, ingest, posts, search
 from forumscope.plans.crawl import crawl_site
+from forumscope.plans.vector_index import build_index, search_index
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
 from forumscope.queries.catalog import all_queries
 from forumscope.session import create_session
@@ -46,8 +47,8 @@ JOBS = {
     "update-vector-store": update_vector_store,
     "ask": search.ask,
     "search-csv": search.search_csv,
-    "build-index": search.index_vectors,
-    "search-index": search.search_indexed_vectors,
+    "build-index": build_index,
+    "search-index": search_index,
     "crawl-to-search": search.crawl_to_search,
     "merge-chunks": posts.merge_chunk_range,
     "embed-posts": posts.embed_posts,

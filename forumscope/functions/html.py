@@ -11,7 +11,8 @@ from forumscope.functions.text import SPACE, character, lookup_text, replace_esc
 # Tags that start a new line of text.
 BLOCK_TAGS = "p|div|br|li|ul|ol|tr|td|th|nav|title|h[1-6]"
 # The named entities that are decoded. Other names stay as they are written.
-NAMED_ENTITIES = {"amp;": "&", "lt;": "<", "gt;": ">", "quot;": '"', "nbsp;": "\xa0"}
+TEXT_ENTITIES = {"amp;": "&", "lt;": "<", "gt;": ">", "quot;": '"', "nbsp;": "\xa0"}
+LINK_ENTITIES = {**TEXT_ENTITIES, "apos;": "'", "colon;": ":", "sol;": "/"}
 
 # These patterns mean the same in Java and in Python, ignoring ASCII case and with a dot that
 # matches line feeds. HIDDEN follows a "<": a comment, script or style, to the end if unclosed.
@@ -27,8 +28,8 @@ ATTRIBUTE = rf"[\s/]*+{ATTRIBUTE_NAME}(?:\s*+=\s*+(?>{ATTRIBUTE_VALUE}))?+"
 _ASCII_WHITESPACE = " \t\n\v\f\r"
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode the common named entities and all valid numeric ones, once."""
+def decode_entities(text: Column, named: dict[str, str]) -> Column:
+    """Decode the ``named`` entities and all valid numeric ones, once."""
 
     def decode(entity: Column) -> Column:
         digits = F.btrim(entity, F.lit("#xX;"))
@@ -37,10 +38,10 @@ def decode_entities(text: Column) -> Column:
             .when(entity.startswith("#"), digits)
             .try_cast("int")
         )
-        return F.coalesce(lookup_text(NAMED_ENTITIES, entity), character(code_point))
+        return F.coalesce(lookup_text(named, entity), F.when(code_point > 0, character(code_point)))
 
     numeric = ["#0*+[0-9]{1,7};", "#[xX]0*+[0-9a-fA-F]{1,6};"]
-    return replace_escapes(text, "&", "|".join([*NAMED_ENTITIES, *numeric]), decode)
+    return replace_escapes(text, "&", "|".join([*named, *numeric]), decode)
 
 
 def _without_tags(markup: Column) -> Column:
@@ -54,7 +55,8 @@ def _without_tags(markup: Column) -> Column:
 
 def page_text(html: Column | str) -> Column:
     """The visible text, with one trimmed line per block element and no empty lines."""
-    text = decode_entities(bind(F.regexp_replace(html, f"<(?is:{HIDDEN})", ""), _without_tags))
+    visible = F.regexp_replace(html, f"<(?is:{HIDDEN})", "")
+    text = decode_entities(bind(visible, _without_tags), TEXT_ENTITIES)
     blank = rf"[{SPACE}&&[^\n]]"
     spaced = F.regexp_replace(text, f"{blank}{{2,}}|[{blank}&&[^ ]]", " ")
     return F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
@@ -73,7 +75,7 @@ def link_targets(html: Column | str) -> Column:
 
     def target(value: Column) -> Column:
         unquoted = F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
-        return F.btrim(decode_entities(unquoted), F.lit(_ASCII_WHITESPACE))
+        return F.btrim(decode_entities(unquoted, LINK_ENTITIES), F.lit(_ASCII_WHITESPACE))
 
     return F.transform(F.array_remove(values, ""), target)
 

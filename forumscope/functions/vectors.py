@@ -71,7 +71,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two vectors of one row; 0 if either is all zeros, null if the lengths differ."""
+    """The cosine within one row; 0 if either is all zeros, null if the lengths differ."""
     return dot(left, right) / F.greatest(norm(left) * norm(right), F.lit(_TINY))
 
 

@@ -110,7 +110,9 @@ class TransformersModel(Model):
             pad_token_id=self.pad_id,
         )
         return [
-            Completion(tokenizer.decode(ids, skip_special_tokens=True), int((ids != self.pad_id).sum()))
+            Completion(
+                tokenizer.decode(ids, skip_special_tokens=True), int((ids != self.pad_id).sum())
+            )
             for ids in sequences[:, batch["input_ids"].shape[1] :]
         ]
 

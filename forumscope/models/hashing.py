@@ -51,7 +51,9 @@ class HashingModel(Model):
 
     def complete(self, prompts: list[str], max_new_tokens: int) -> list[Completion]:
         # Bytes split at ASCII white space only, where strings would split at Unicode's too.
-        echoes = (prompt.encode().split(None, max_new_tokens)[:max_new_tokens] for prompt in prompts)
+        echoes = (
+            prompt.encode().split(None, max_new_tokens)[:max_new_tokens] for prompt in prompts
+        )
         return [Completion(b" ".join(words).decode(), len(words)) for words in echoes]
 
     def chat(self, messages: Iterable[Message], max_new_tokens: int) -> str | None:

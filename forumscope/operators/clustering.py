@@ -50,7 +50,8 @@ def uniform_draw(key: str, seed: int) -> Column:
 
 def centre_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """For blocks of points, their squared distance to each centre, less a constant per point."""
-    origin = centres.mean(axis=0)
+    # Measuring from amid the centres keeps precision when the data lies far from zero.
+    origin = np.median(centres, axis=0)
     shifted = centres - origin
     squares, weights = np.einsum("ij,ij->i", shifted, shifted), -2 * shifted.T
     step = max(1, _DISTANCES_PER_PRODUCT // len(centres))
@@ -69,10 +70,18 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(labels)
 
 
-def _sum_by_label(labels: np.ndarray, values: np.ndarray, n_labels: int) -> np.ndarray:
-    cells = labels[:, None] * values.shape[1] + np.arange(values.shape[1])
-    sums = np.bincount(cells.ravel(), values.ravel(), minlength=n_labels * values.shape[1])
-    return sums.reshape(n_labels, -1)
+def _cluster_totals(
+    points: np.ndarray, centres: np.ndarray, previous: np.ndarray | None
+) -> np.ndarray:
+    """A row per centre: its points, how many moved, their squared offsets and their offsets."""
+    labels = nearest_centre(points, centres)
+    moved = labels != (labels if previous is None else nearest_centre(points, previous))
+    offsets = points - centres[labels]
+    squares = np.einsum("ij,ij->i", offsets, offsets)
+    values = np.column_stack([np.ones(len(points)), moved, squares, offsets])
+    width = values.shape[1]
+    slots = labels[:, None] * width + np.arange(width)
+    return np.bincount(slots.ravel(), values.ravel(), len(centres) * width).reshape(-1, width)
 
 
 def lloyd_pass(
@@ -97,12 +106,8 @@ def lloyd_pass(
             for group, rows in split_by(batch, groups):
                 matrix = to_matrix(rows[VECTOR])
                 for name in now.keys() & (group or names):
-                    labels = nearest_centre(matrix, now[name])
-                    earlier = nearest_centre(matrix, before[name]) if name in before else labels
-                    offsets = matrix - now[name][labels]
-                    squares = np.einsum("ij,ij->i", offsets, offsets)
-                    values = np.column_stack([np.ones(len(rows)), labels != earlier, squares, offsets])
-                    totals[name] = totals.get(name, 0) + _sum_by_label(labels, values, len(now[name]))
+                    sums = _cluster_totals(matrix, now[name], before.get(name))
+                    totals[name] = totals.get(name, 0) + sums
         for name, sums in totals.items():
             slots = np.flatnonzero(sums)
             fits = np.full(len(slots), names.index(name))
@@ -240,10 +245,13 @@ def describe_clusters(points: DataFrame, key: str, k: int, seed: int = 0) -> Dat
 def cost_by_k(points: DataFrame, key: str, ks: Sequence[int], seed: int = 0) -> DataFrame:
     """The ``cost`` of clustering with each of ``ks``, beside the ``total_cost`` of one cluster."""
     fits = fit_kmeans(points, key, sorted({1, *ks}), seed)
-    rows = [
-        (k, int(fit.sizes.sum()), fits[1].cost, int((fit.sizes > 0).sum()), min(fit.cost, fits[1].cost))
-        for k, fit in fits.items()
-        if k in ks
-    ]
+    asked = [k for k in ks if k in fits]
+    table = {
+        "k": asked,
+        "n_points": [fits[1].sizes[0] for _ in asked],
+        "total_cost": [fits[1].cost for _ in asked],
+        "n_clusters": [np.count_nonzero(fits[k].sizes) for k in asked],
+        "cost": [min(fits[k].cost, fits[1].cost) for k in asked],
+    }
     schema = "k int, n_points bigint, total_cost double, n_clusters int, cost double"
-    return points.sparkSession.createDataFrame(rows, schema)
+    return points.sparkSession.createDataFrame(pa.table(table), schema)

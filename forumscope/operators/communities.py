@@ -29,7 +29,9 @@ def with_growth_numbers(records: DataFrame) -> DataFrame:
         **{f"abs_{period}": (growth_count, f"growth_absolute_{period}") for period in _PERIODS},
     }
     numbers = {name: read(text) for name, (read, text) in readers.items()}
-    unreadable = [(F.isnotnull(text) & F.isnull(name)).cast("int") for name, (_, text) in readers.items()]
+    unreadable = [
+        (F.isnotnull(text) & F.isnull(name)).cast("int") for name, (_, text) in readers.items()
+    ]
     return records.withColumns(numbers).withColumn("n_unreadable", sum(unreadable))
 
 

@@ -23,22 +23,24 @@ def parse_files(export_files: DataFrame) -> DataFrame:
 
     A file without records still gives one row, whose ``record`` is null.
     """
-    first_line = F.transform(F.slice("records", 1, 1), raw_cells)
+
+    def with_cells(record: Column) -> Column:
+        return F.struct(record.alias("record"), raw_cells(record).alias("cells"))
+
+    first_line = F.transform(F.slice("lines", 1, 1), raw_cells)
     names = F.flatten(F.filter(first_line, lambda cells: ~has_open_quote(cells)))
-    records = (
-        export_files.select("file_id", "file_name", csv_records("content").alias("records"))
+    # Cells are cut before the explode. After it, every filter on them would cut them again.
+    records = F.transform(F.slice("lines", 2, F.array_size("lines")), with_cells)
+    is_ragged = F.array_size("cells") != F.array_size("header")
+    defect = F.when(has_open_quote("cells"), "open_quote").when(is_ragged, "wrong_cell_count")
+    per_file = ("file_id", "file_name", "header")
+    return (
+        export_files.withColumn("lines", csv_records("content"))
         .withColumn("header", F.transform(names, unquote))
-        .select(
-            "file_id",
-            "file_name",
-            "header",
-            F.posexplode_outer(F.slice("records", 2, F.array_size("records"))).alias("position", "record"),
-        )
-    )
-    defect = F.when(has_open_quote("cells"), "open_quote").when(
-        F.array_size("cells") != F.array_size("header"), "wrong_cell_count"
+        .select(*per_file, F.posexplode_outer(records).alias("position", "parsed"))
+        .select(*per_file, "position", "parsed.*")
+        .withColumn("defect", defect)
     )
-    return records.withColumn("cells", raw_cells("record")).withColumn("defect", defect)
 
 
 def _is_good() -> Column:

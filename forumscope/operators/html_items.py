@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from forumscope.functions.html import ATTRIBUTE, ATTRIBUTE_NAME, ATTRIBUTE_VALUE, HIDDEN
-from forumscope.tasks import batch_udf, to_strings
+from forumscope.tasks import batch_udf, to_values
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -28,6 +28,7 @@ _MARKUP = re.compile(
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(rf"({ATTRIBUTE_NAME})(?:\s*+=\s*+({ATTRIBUTE_VALUE}))?", _FLAGS)
+_ENTITY = re.compile(r"&#?\w+;")
 _SELECTOR = re.compile(r"(?=.)([a-zA-Z][\w-]*)?((?:\.(?:[\w-]|\\?[:/])+)*)")
 
 
@@ -86,7 +87,9 @@ class _Element:
     def attribute(self, name: str) -> str | None:
         for found, value in _ATTRIBUTE.findall(self.attributes):
             if found.lower() == name:
-                return unescape(value[1:-1] if value.startswith(("'", '"')) else value)
+                bare = value[1:-1] if value.startswith(("'", '"')) else value
+                # Without its semicolon, "&copy" in a query string is a parameter and no entity.
+                return _ENTITY.sub(lambda entity: unescape(entity[0]), bare)
         return None
 
     def matches(self, tag: str, classes: frozenset[str]) -> bool:
@@ -154,7 +157,7 @@ def extract_items(html: Column | str, schema: ItemSchema = LISTING_SCHEMA) -> Co
         ]
 
     def extract(pages: pa.Array) -> pa.Array:
-        items = [None if page is None else items_of(page) for page in to_strings(pages)]
+        items = [None if page is None else items_of(page) for page in to_values(pages)]
         return pa.array(items, pa.list_(pa.struct([(name, pa.string()) for name in schema.names])))
 
     fields = ", ".join(f"`{name}`: string" for name in schema.names)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forumscope.models import STAND_IN, Message, Model
 from forumscope.operators.quantiles import cumulative_counts, percentile_of
-from forumscope.tasks import batch_udf, from_matrix, map_batches, to_strings
+from forumscope.tasks import batch_udf, from_matrix, map_batches, to_values
 
 SEQUENCE_LENGTH = 160
 STATE_BATCH_SIZE = 64
@@ -33,7 +33,7 @@ def _call_model(
         if not len(present):
             return pa.nulls(len(texts))
         results = [
-            call(to_strings(present[start : start + batch_size]))
+            call(to_values(present[start : start + batch_size]))
             for start in range(0, len(present), batch_size)
         ]
         is_present = texts.is_valid().to_numpy(zero_copy_only=False)
@@ -70,7 +70,7 @@ def _pad(model: Model, texts: list[str], length: int) -> tuple[np.ndarray, np.nd
 def fixed_tokens(
     text: Column | str, model: Model = STAND_IN, length: int = SEQUENCE_LENGTH
 ) -> Column:
-    """A struct of ``input_ids`` and ``attention_mask``, cut or padded on the right to ``length``."""
+    """A struct of ``input_ids`` and ``attention_mask``, cut or right-padded to ``length``."""
 
     def call(texts: list[str]) -> pa.Array:
         arrays = [from_matrix(matrix) for matrix in _pad(model, texts, length)]
@@ -87,7 +87,7 @@ def token_states(
     model: Model = STAND_IN,
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """One row per ``key`` with a text and position ``pos``, padding included, with its ``state``."""
+    """The ``state`` at each position ``pos`` of every non-null text, padding included."""
     texts = rows.select(key, text.alias("text")).dropna(subset="text")
     batch_size = min(model.batch_size, STATE_BATCH_SIZE)
 
@@ -95,7 +95,7 @@ def token_states(
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.slice(start, batch_size)
-                input_ids, mask = _pad(model, to_strings(part["text"]), length)
+                input_ids, mask = _pad(model, to_values(part["text"]), length)
                 states = np.asarray(model.token_states(input_ids, mask), dtype=np.float32)
                 row_numbers, positions = np.indices(input_ids.shape, dtype=np.int32)
                 yield pa.record_batch(
@@ -129,7 +129,8 @@ def pooled_states(
         total = states.sum(axis=1, dtype=np.float64, where=mask[..., None] == 1)
         mean = total / np.maximum(n_tokens, 1)[:, None]
         return pa.StructArray.from_arrays(
-            [n_tokens, from_matrix(last), from_matrix(mean)], ["n_tokens", "last_state", "mean_state"]
+            [n_tokens, from_matrix(last), from_matrix(mean)],
+            ["n_tokens", "last_state", "mean_state"],
         )
 
     data_type = "struct<n_tokens: int, last_state: array<float>, mean_state: array<double>>"
@@ -199,7 +200,7 @@ def chat(
         return {"conv_id": conv_id, "n_messages": n_messages + n_unread, "reply": reply}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(*map(to_values, batch.columns)))
         answers = (answer(*conversation) for conversation in groupby(rows, itemgetter(0)))
         schema = pa.schema({"conv_id": pa.int64(), "n_messages": pa.int64(), "reply": pa.string()})
         while part := list(islice(answers, _REPLIES_PER_BATCH)):

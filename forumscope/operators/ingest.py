@@ -193,7 +193,7 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
 
 
 def retry_queue(outcomes: DataFrame) -> DataFrame:
-    """The URLs worth fetching again, each with its ``reason`` and the number of losses it caused."""
+    """The URLs worth fetching again, with the ``reason`` and the number of losses each caused."""
     return (
         rejects_of(outcomes)
         .where(F.col("reason") != NO_LINK)

@@ -22,6 +22,9 @@ NOISE_SHARE = 1e-9
 
 _MERGE_GROUPS = 512
 _MOMENTS_SCHEMA = "model_id string, n bigint, mean array<double>, scatter array<double>"
+_VARIANCE_SCHEMA = (
+    "model_id string, component int, explained double, share double, cumulative_share double"
+)
 
 
 class _Moments(NamedTuple):
@@ -76,7 +79,8 @@ def _per_model(
         for batch in batches:
             for (model_id,), rows in split_by(batch, ["model_id"]):
                 part = _Moments.of_points(to_matrix(rows[VECTOR]))
-                totals[model_id] = _Moments.merged(totals[model_id], part) if model_id in totals else part
+                earlier = totals.get(model_id)
+                totals[model_id] = _Moments.merged(earlier, part) if earlier else part
         for model_id, moments in totals.items():
             yield from moments.as_row(model_id).to_batches()
 
@@ -109,8 +113,7 @@ def explained_variance(vectors: DataFrame, n_components: int) -> DataFrame:
             }
         )
 
-    schema = "model_id string, component int, explained double, share double, cumulative_share double"
-    return _per_model(vectors, explain, schema)
+    return _per_model(vectors, explain, _VARIANCE_SCHEMA)
 
 
 def project(vectors: DataFrame, model_id: str, n_components: int = 2) -> DataFrame:
@@ -128,5 +131,7 @@ def project(vectors: DataFrame, model_id: str, n_components: int = 2) -> DataFra
 
     projected = points.withColumn("_coordinates", batch_udf(coordinates, "array<double>")(VECTOR))
     return projected.select(
-        *points.columns, *(F.get("_coordinates", index).alias(name) for index, name in enumerate(names))
+        *points.columns, *(
+            F.get("_coordinates", index).alias(name) for index, name in enumerate(names)
+        )
     )

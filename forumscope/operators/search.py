@@ -67,9 +67,10 @@ def answer_from_records(
 ) -> DataFrame:
     """Retrieve each question's closest records, and let the model ``answer`` from that context."""
     hits = search_records(questions, records, model, k).fillna("", ["name", "description"])
+    pieces = _in_rank_order(F.concat_ws(": ", "name", "description"))
     contexts = hits.groupBy("query_id").agg(
         _in_rank_order(F.col("record_id")).alias("record_ids"),
-        F.array_join(_in_rank_order(F.concat_ws(": ", "name", "description")), "\n").alias("context"),
+        F.array_join(pieces, "\n").alias("context"),
     )
     answer = complete(F.concat_ws("\n", "text", "context"), model)["completion"]
     return contexts.join(questions.select("query_id", "text"), "query_id").select(
@@ -77,7 +78,9 @@ def answer_from_records(
     )
 
 
-def compare_with_true_growth(hits: DataFrame, records: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+def compare_with_true_growth(
+    hits: DataFrame, records: DataFrame, k: int = DEFAULT_HITS
+) -> DataFrame:
     """Set one question's ``k`` hits beside their ``true_place`` by absolute monthly growth.
 
     The hits become thresholds in one aggregation, so the records are neither sorted nor joined.
@@ -85,9 +88,8 @@ def compare_with_true_growth(hits: DataFrame, records: DataFrame, k: int = DEFAU
     growth = growth_count("growth_absolute_month").alias("abs_month")
     shown = hits.select("hit_rank", "record_id", "name", "score", growth)
     found = shown.orderBy("hit_rank").limit(k).toArrow()
-    places = [
-        1 + F.count_if(F.col("abs_month") > F.lit(value)) for value in found["abs_month"].to_pylist()
-    ]
+    thresholds = map(F.lit, found["abs_month"].to_pylist())
+    places = [1 + F.count_if(F.col("abs_month") > threshold) for threshold in thresholds]
     truth = records.select(growth).agg(
         F.struct(
             F.array(*places).cast("array<bigint>").alias("places"),
@@ -98,7 +100,9 @@ def compare_with_true_growth(hits: DataFrame, records: DataFrame, k: int = DEFAU
     return (
         records.sparkSession.createDataFrame(found, shown.schema)
         .withColumn("truth", truth.scalar())
-        .select(*shown.columns, place.alias("true_place"), F.col("truth.largest").alias("max_abs_month"))
+        .select(
+            *shown.columns, place.alias("true_place"), F.col("truth.largest").alias("max_abs_month")
+        )
     )
 
 
@@ -172,9 +176,8 @@ def search_within_size_class(
     candidates = (
         current_vectors(vectors, dimension)
         .join(records.select("record_id", "size_class"), "record_id")
-        .select(
-            "model_id", "record_id", "embedding", F.explode(F.array(any_class, own_class)).alias("scope")
-        )
+        .withColumn("scope", F.explode(F.array(any_class, own_class)))
+        .select("model_id", "scope", "record_id", "embedding")
     )
     scoped = usable(questions, dimension).withColumn("scope", F.coalesce(own_class, any_class))
     hits = nearest(scoped, candidates, ["record_id"], k=k, on=["model_id", "scope"])

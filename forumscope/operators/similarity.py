@@ -1,18 +1,13 @@
 """Exact scoring of question vectors against a corpus, as matrix products inside tasks.
 
 Both sides hold usable vectors in the column ``embedding``. A question only meets the corpus rows
-that equal it in the ``on`` columns, and there are two ways to bring them together:
-
-* Few questions are broadcast, after a check of their number. The corpus is not shuffled.
-* Otherwise both sides are cut into blocks of bounded size and co-grouped, so that a group with
-  most of the rows is still spread over the cluster.
-
-A search ranks inside the task, so only a few rows per question ever leave it.
+that equal it in the ``on`` columns. A search ranks inside the task, so only a few rows per question
+ever leave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,22 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumscope.operators.keyed import collect_if_small, lookup, top_per_key
-from forumscope.sources.scratch import materialize
-from forumscope.tasks import map_batches, ship_package, split_by, to_matrix
+from forumscope.operators.keyed import top_per_key
+from forumscope.operators.pairing import BLOCK_ROWS, Side, match_groups
+from forumscope.tasks import to_matrix
 
 VECTOR = "embedding"
 DEFAULT_HITS = 5
-BLOCK_ROWS = 4_096
 # Scores that agree to this many decimals tie, so that floating-point noise never decides an order.
 SCORE_DECIMALS = 9
 
 _SCORES_PER_PRODUCT = 1 << 18
 
-#: Gets the rows of the small side that belong to one group, and returns the function that turns
-#: any rows of the large side in that group into output batches.
-Kernel = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]]
-
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. A zero row stays zero, so its cosine with anything is 0."""
@@ -46,80 +36,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.where(lengths > 0, lengths, 1)
 
 
-def _one_batch(table: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
-
-
-def match_groups(
-    small: DataFrame,
-    large: DataFrame,
-    keys: tuple[Sequence[str], Sequence[str]],
-    on: Sequence[str],
-    kernel: Kernel,
-    schema: StructType,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Run ``kernel`` so that each row of ``small`` meets each row of ``large`` in its group once.
-
-    ``keys`` names the columns that identify a row on either side. The rows of ``large`` reach the
-    kernel sorted by theirs. A group of ``small`` with at most ``block_rows`` rows is never split.
-    """
-    if on:
-        small, large = small.dropna(subset=list(on)), large.dropna(subset=list(on))
-    few = collect_if_small(small, block_rows)
-    if few is None:
-        return _match_in_blocks(small, large, keys, on, kernel, schema, block_rows)
-    shared = large.sparkSession.sparkContext.broadcast(few)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernels = {group: kernel(_one_batch(rows)) for group, rows in split_by(shared.value, on)}
-        for batch in batches:
-            for group, rows in split_by(batch, on, then_by=keys[1]):
-                if group in kernels:
-                    yield from kernels[group](rows)
-
-    return map_batches(large, run, schema)
-
-
-def _match_in_blocks(
-    small: DataFrame,
-    large: DataFrame,
-    keys: tuple[Sequence[str], Sequence[str]],
-    on: Sequence[str],
-    kernel: Kernel,
-    schema: StructType,
-    block_rows: int,
-) -> DataFrame:
-    sides = [side.withColumn("_all", F.lit(0)) for side in (small, large)]
-    group = ["_all", *on]
-    n_blocks = F.ceil(F.count("*") / block_rows)
-    counts = [side.groupBy(*group).agg(n_blocks.alias(f"_n{i}")) for i, side in enumerate(sides)]
-    # Both sides must be cut by the same grid, whatever is recomputed.
-    grid = materialize(counts[0].join(counts[1], group), "grid")
-
-    def blocks(own: int, other: int):
-        return (
-            lookup(sides[own], grid, group, "inner")
-            .withColumn(f"_block{own}", F.pmod(F.xxhash64(*keys[own]), f"_n{own}"))
-            .withColumn(f"_block{other}", F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
-            .select(*sides[own].columns, "_block0", "_block1")
-            .groupBy(*group, "_block0", "_block1")
-        )
-
-    small_columns, large_columns = small.columns, large.columns
-
-    def run(small_block: pa.Table, large_block: pa.Table) -> pa.Table:
-        batches = []
-        if len(small_block) and len(large_block):
-            ordered = large_block.sort_by([(name, "ascending") for name in keys[1]])
-            process = kernel(_one_batch(small_block.select(small_columns)))
-            batches = list(process(_one_batch(ordered.select(large_columns))))
-        return pa.Table.from_batches(batches).combine_chunks() if batches else pa.table({})
-
-    ship_package(large.sparkSession)
-    return blocks(0, 1).cogroup(blocks(1, 0)).applyInArrow(run, schema)
-
-
 def _best_columns(ranks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's ``k`` largest entries; the first column wins a tie."""
     rows = np.arange(len(ranks))
@@ -151,10 +67,9 @@ class _BestMatches:
 
     def __call__(self, corpus: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vectors = self._matrix(corpus)
-        if vectors.shape[1] != self.questions.shape[1]:
-            raise ValueError(
-                f"Questions have {self.questions.shape[1]} dimensions, the corpus {vectors.shape[1]}."
-            )
+        asked, stored = self.questions.shape[1], vectors.shape[1]
+        if asked != stored:
+            raise ValueError(f"The questions have {asked} dimensions, but the corpus has {stored}.")
         step = max(1, _SCORES_PER_PRODUCT // len(vectors))
         parts = []
         for start in range(0, len(self.questions), step):
@@ -191,11 +106,13 @@ def nearest(
     cosine: bool = True,
     question_key: str = "query_id",
     block_rows: int = BLOCK_ROWS,
+    many: bool = False,
 ) -> DataFrame:
     """Each question's exact ``k`` best corpus rows, by cosine or else by inner product.
 
     Returns ``question_key``, the corpus columns without the vector, ``score`` and ``hit_rank``.
     Ties go to the smallest ``corpus_key``, which must identify a row within its group.
+    ``block_rows`` and ``many`` are those of :func:`~forumscope.operators.pairing.match_groups`.
     """
     if k < 1:
         raise ValueError("A search needs at least one hit per question.")
@@ -203,13 +120,13 @@ def nearest(
         [questions.schema[question_key], *corpus.drop(VECTOR).schema, *_doubles("score")]
     )
     candidates = match_groups(
-        questions.select(question_key, *on, VECTOR),
-        corpus,
-        ([question_key], corpus_key),
+        Side(questions.select(question_key, *on, VECTOR), [question_key]),
+        Side(corpus, corpus_key),
         on,
         partial(_BestMatches, key=question_key, k=k, cosine=cosine),
         schema,
-        block_rows,
+        block_rows=block_rows,
+        many=many,
     )
     return top_per_key(candidates, [question_key], by_score(*corpus_key), k, "hit_rank")
 
@@ -253,11 +170,10 @@ def all_scores(
 
     scores = _doubles("dot", "query_norm", "vector_norm", "cosine")
     return match_groups(
-        questions.select(question_key, *on, VECTOR),
-        corpus.select(corpus_key, *on, VECTOR),
-        ([question_key], [corpus_key]),
+        Side(questions.select(question_key, *on, VECTOR), [question_key]),
+        Side(corpus.select(corpus_key, *on, VECTOR), [corpus_key]),
         on,
         kernel,
         StructType([questions.schema[question_key], corpus.schema[corpus_key], *scores]),
-        block_rows,
+        block_rows=block_rows,
     )

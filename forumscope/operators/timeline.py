@@ -58,9 +58,8 @@ class Timeline:
         is_hot = F.col(self.key).isin(*self.hot_keys)
         time_slice = F.when(is_hot, window_start(self.time, SLICE)).otherwise(moment(EPOCH))
         sliced = rows.withColumn("_slice", time_slice)
-        earlier = (
-            Window.partitionBy(self.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        slices = Window.partitionBy(self.key).orderBy("_slice")
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             sliced.where(is_hot)
             .groupBy(self.key, "_slice")

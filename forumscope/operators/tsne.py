@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from forumscope.operators.clustering import uniform_draw
 from forumscope.operators.keyed import top_per_key
-from forumscope.operators.similarity import BLOCK_ROWS, VECTOR, match_groups, unit_rows
+from forumscope.operators.pairing import BLOCK_ROWS, Side, match_groups
+from forumscope.operators.similarity import VECTOR, unit_rows
 from forumscope.tasks import from_matrix, map_groups, to_matrix
 
 LANDMARKS = 500
@@ -108,7 +109,7 @@ def tsne_map(
 
         def place(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             parts = np.array_split(_directions(rows), len(rows) // _POINTS_PER_STEP + 1)
-            x, y = np.concatenate([_place(part, landmarks, layout) for part in parts], dtype=float).T
+            x, y = np.vstack([_place(part, landmarks, layout) for part in parts], dtype=float).T
             yield rows.drop_columns([VECTOR]).append_column("x", x).append_column("y", y)
 
         return place
@@ -118,11 +119,10 @@ def tsne_map(
     ).select("model_id", "landmark", VECTOR)
     layout_schema = f"{chosen.schema.toNullable().toDDL()}, position array<float>"
     return match_groups(
-        map_groups(chosen, ["model_id"], lay_out, layout_schema),
-        vectors,
-        (["landmark"], [key]),
+        Side(map_groups(chosen, ["model_id"], lay_out, layout_schema), ["landmark"]),
+        Side(vectors, [key]),
         ["model_id"],
         kernel,
         StructType([*vectors.drop(VECTOR).schema, *StructType.fromDDL("x double, y double")]),
-        max(n_landmarks, BLOCK_ROWS),
+        block_rows=max(n_landmarks, BLOCK_ROWS),
     )

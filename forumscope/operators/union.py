@@ -42,7 +42,9 @@ def union_tables(
     """
     conflicts = _conflicting_columns(tables)
     aligned = [
-        table.withColumns({name: table[name].cast("string") for name in conflicts & {*table.columns}})
+        table.withColumns(
+            {name: table[name].cast("string") for name in conflicts & {*table.columns}}
+        )
         for table in tables
     ]
     rows = _union(aligned) if aligned else spark.createDataFrame([], StructType())

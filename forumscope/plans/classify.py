@@ -51,9 +51,12 @@ def _train_and_score(
         scored = later.withColumn(name, F.lit(untrained))
     else:
         model_path = files.join(output, MODEL)
-        fitted.write().overwrite().save(model_path)
-        scored = LogisticRegressionModel.load(model_path).transform(later).withColumn(name, prediction)
-    return save_table(scored.select("post_id", "community", name, "label"), files.join(output, PREDICTIONS))
+        fitted.save(model_path)
+        saved = LogisticRegressionModel.load(model_path)
+        scored = saved.transform(later).withColumn(name, prediction)
+    return save_table(
+        scored.select("post_id", "community", name, "label"), files.join(output, PREDICTIONS)
+    )
 
 
 def predict_virality(
@@ -90,7 +93,9 @@ def predict_sentiment(
         return F.get(F.lit(list(SENTIMENTS)), F.col(index).cast("int"))
 
     examples = sentiment_examples(dump, labels)
-    rows = _train_and_score(examples, cutoff, output, "predicted", sentiment("prediction"), USUAL_SENTIMENT)
+    rows = _train_and_score(
+        examples, cutoff, output, "predicted", sentiment("prediction"), USUAL_SENTIMENT
+    )
     is_right = F.col("predicted") == sentiment("label")
     quality = rows.agg(
         F.count("label").alias("n_labelled"), F.avg(is_right.cast("int")).alias("accuracy")

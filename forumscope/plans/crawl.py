@@ -25,7 +25,7 @@ def _fetch_wave(urls: DataFrame, fetch: Fetcher, output: str, wave: int) -> Data
     spark, path = urls.sparkSession, files.join(output, f"wave={wave}")
     if is_pending(spark, path):
         fetch_id = F.monotonically_increasing_id() + (wave << 56)
-        save_table(fetch(urls).select(fetch_id.alias("fetch_id"), "*"), path)
+        save_table(fetch(urls).select(fetch_id.alias("fetch_id"), "*"), path, replace=True)
     return FETCHED_PAGES.read(spark, path)
 
 
@@ -66,7 +66,9 @@ def crawl_site(
         if not open_classes:
             break
         first, last = last + 1, 2 * last
-    _fetch_wave(links.select(site.detail_url("link").alias("url")).distinct(), fetch, output, wave + 1)
+    _fetch_wave(
+        links.select(site.detail_url("link").alias("url")).distinct(), fetch, output, wave + 1
+    )
     return FETCHED_PAGES.read(spark, output).drop("wave")
 
 

@@ -26,9 +26,10 @@ def embed_records(
     spark: SparkSession, records_path: str, output: str, *, model: Model = STAND_IN
 ) -> DataFrame:
     """Save each community record with its prompt and the vector of that prompt, uncleaned."""
-    records = spread(COMMUNITY_RECORDS.read(spark, records_path)).withColumn("prompt", render_prompt())
+    records = spread(COMMUNITY_RECORDS.read(spark, records_path))
+    prompts = records.withColumn("prompt", render_prompt())
     vectors = {"model_id": F.lit(model.model_id), "embedding": embed("prompt", model)}
-    return save_table(records.withColumns(vectors), output)
+    return save_table(prompts.withColumns(vectors), output)
 
 
 def _write_embedded_csv(prompts: DataFrame, path: str, model: Model) -> None:
@@ -61,7 +62,8 @@ def embed_exports(
 
     A restart skips a stage whose output is complete.
     """
-    prompts_path, embeddings_path = files.join(output, PROMPTS_FILE), files.join(output, EMBEDDINGS_FILE)
+    prompts_path = files.join(output, PROMPTS_FILE)
+    embeddings_path = files.join(output, EMBEDDINGS_FILE)
     prompts_schema = f"{MERGED_SCHEMA}, prompt string"
     if is_pending(spark, prompts_path):
         merged = merge_and_quarantine(spark, exports_path, output)

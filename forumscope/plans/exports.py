@@ -10,7 +10,7 @@ from forumscope.operators.numbering import number_rows
 from forumscope.plans.steps import report_losses, run_together
 from forumscope.sources import files
 from forumscope.sources.csv_files import save_csv
-from forumscope.sources.tables import COMMUNITY_RECORDS, EXPORT_FILES, save_table
+from forumscope.sources.tables import COMMUNITY_RECORDS, EXPORT_FILES, save_table, spread
 
 MERGED = "merged"
 MALFORMED = "malformed"
@@ -26,8 +26,12 @@ def collect_exports(spark: SparkSession, folder: str, output: str, *, run_id: in
 
     The parts of an output that Spark wrote are files of their own, under the output's name.
     """
-    found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    contents = found.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    found = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    contents = found.select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    )
     table = number_rows(contents.orderBy("path"), "file_id").select(
         "file_id",
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -42,12 +46,13 @@ def merge_and_quarantine(spark: SparkSession, exports_path: str, output: str) ->
     export_files = EXPORT_FILES.read(spark, exports_path)
 
     def quarantine() -> None:
-        malformed = save_table(malformed_records(export_files), files.join(output, MALFORMED))
-        report_losses(malformed, "CSV records", "defect")
+        malformed, path = malformed_records(spread(export_files)), files.join(output, MALFORMED)
+        report_losses(save_table(malformed, path, replace=True), "CSV records", "defect")
 
     return run_together(spark, [lambda: merge_files(export_files), quarantine])[0]
 
 
 def merge_exports(spark: SparkSession, exports_path: str, output: str) -> DataFrame:
     """Write the tables ``merged`` and ``malformed``, replacing earlier ones. Returns the first."""
-    return save_table(merge_and_quarantine(spark, exports_path, output), files.join(output, MERGED))
+    merged = merge_and_quarantine(spark, exports_path, output)
+    return save_table(merged, files.join(output, MERGED), replace=True)

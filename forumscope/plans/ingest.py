@@ -67,25 +67,21 @@ def ingest_crawl(
     failed page and dropped item can be looked up.
     """
     size_classes = SIZE_CLASSES.read(spark, size_classes_path)
-    paths = {entry.label: files.join(output, entry.file_name) for entry in list_size_classes(size_classes)}
+    classes = list_size_classes(size_classes)
+    paths = {entry.label: files.join(output, entry.file_name) for entry in classes}
     pending = [label for label, path in paths.items() if is_pending(spark, path)]
     if not pending:
         return IngestReport()
 
-    crawl_outcomes(
-        CRAWL_RESULTS.read(spark, crawl_path),
-        size_classes.where(F.col("size_class").isin(pending)),
-        site,
-        thousands,
-    ).write.option("partitionOverwriteMode", "dynamic").parquet(
-        files.join(output, OUTCOMES), mode="overwrite", partitionBy="size_class"
-    )
+    crawl, size_class = CRAWL_RESULTS.read(spark, crawl_path), F.col("size_class")
+    traced = crawl_outcomes(crawl, size_classes.where(size_class.isin(pending)), site, thousands)
+    # A dynamic overwrite leaves the outcomes of finished classes alone.
+    writer = traced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("size_class").parquet(files.join(output, OUTCOMES))
 
-    outcomes = read_outcomes(spark, output).where(F.col("size_class").isin(pending))
+    outcomes = read_outcomes(spark, output).where(size_class.isin(pending))
     records = records_of(outcomes)
-    writes = [
-        partial(write, records.where(F.col("size_class") == label), paths[label]) for label in pending
-    ]
+    writes = [partial(write, records.where(size_class == label), paths[label]) for label in pending]
     report = partial(report_losses, rejects_of(outcomes), "Listings and items")
     return IngestReport(pending, run_together(spark, [report, *writes])[0])
 
@@ -105,9 +101,10 @@ def quarantine_rejects(
 def save_records_and_rejects(outcomes: DataFrame, output: str) -> DataFrame:
     """Write the tables ``rejects`` and then ``records``, by size class. Returns the records."""
     outcomes = materialize(outcomes, "outcomes")
-    rejects = save_table(rejects_of(outcomes), files.join(output, REJECTS))
+    rejects = save_table(rejects_of(outcomes), files.join(output, REJECTS), replace=True)
+    records, records_path = records_of(outcomes), files.join(output, RECORDS)
     steps = [
-        partial(save_table, records_of(outcomes), files.join(output, RECORDS), "size_class"),
+        partial(save_table, records, records_path, "size_class", replace=True),
         partial(report_losses, rejects, "Listings and items"),
     ]
     return run_together(outcomes.sparkSession, steps)[0]

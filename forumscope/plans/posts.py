@@ -28,7 +28,13 @@ def merge_chunks(dump: DataFrame, table_path: str) -> DataFrame:
 
 
 def merge_chunk_range(
-    spark: SparkSession, folder: str, start: int, stop: int, table_path: str, *, name: str = CHUNK_NAME
+    spark: SparkSession,
+    folder: str,
+    start: int,
+    stop: int,
+    table_path: str,
+    *,
+    name: str = CHUNK_NAME,
 ) -> DataFrame:
     """Fold the numbered chunks ``start`` to ``stop`` of a dump into the table of current posts."""
     return merge_chunks(load_chunks(spark, folder, start, stop, name=name).rows, table_path)

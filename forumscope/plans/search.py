@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from forumscope.operators.inference import embed
 from forumscope.operators.ingest import LISTED_RECORD_SCHEMA
 from forumscope.operators.search import questions_from, search_by_text
 from forumscope.operators.similarity import DEFAULT_HITS, nearest
-from forumscope.operators.vector_index import TARGET_RECALL, build_index, search_index
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.ingest import RECORDS, save_records_and_rejects, trace_crawl
 from forumscope.plans.steps import is_pending, report_losses
@@ -24,6 +25,8 @@ from forumscope.sources.tables import PROCESSED_ROWS, save_table
 
 VECTORS = "vectors"
 
+_VECTORS_SCHEMA = f"{LISTED_RECORD_SCHEMA}, embedding array<float>"
+
 
 def ask(
     spark: SparkSession,
@@ -42,20 +45,6 @@ def ask(
     return hits.orderBy("query_id", "hit_rank")
 
 
-def index_vectors(
-    vectors: DataFrame, index_path: str, *, recall: float = TARGET_RECALL, dimension: int = DIMENSION
-) -> None:
-    """Save an index of every model's usable vectors."""
-    build_index(usable(vectors, dimension), index_path, recall=recall)
-
-
-def search_indexed_vectors(
-    questions: DataFrame, index_path: str, *, k: int = DEFAULT_HITS, dimension: int = DIMENSION
-) -> DataFrame:
-    """Answer the questions that have a usable ``embedding`` from a saved index."""
-    return search_index(usable(questions, dimension), index_path, k)
-
-
 def search_csv(
     questions: DataFrame,
     csv_path: str,
@@ -106,6 +95,7 @@ def crawl_to_search(
     if is_pending(spark, vectors_path):
         records = spark.read.schema(LISTED_RECORD_SCHEMA).parquet(records_path)
         prompts = records.withColumn("prompt", render_prompt())
-        save_table(prompts.withColumn("embedding", embed(clean_prompt("prompt"), model)), vectors_path)
-    stored = spark.read.schema(f"{LISTED_RECORD_SCHEMA}, embedding array<float>").parquet(vectors_path)
+        vectors = prompts.withColumn("embedding", embed(clean_prompt("prompt"), model))
+        save_table(vectors, vectors_path, replace=True)
+    stored = spark.read.schema(_VECTORS_SCHEMA).parquet(vectors_path)
     return search_by_text(questions, stored, ["listing_url", "item_pos"], model, k)

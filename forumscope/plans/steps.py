@@ -25,7 +25,7 @@ def is_pending(spark: SparkSession, output: str) -> bool:
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
-    """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    """Submit independent Spark actions at once, so that small ones leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -29,6 +29,11 @@ def _entries(vectors: DataFrame, dimension: int) -> DataFrame:
     return current_vectors(vectors, dimension).withColumn("norm", norm("embedding"))
 
 
+def _quarantine(vectors: DataFrame, path: str, dimension: int) -> None:
+    unusable = vectors.withColumn("reason", defect("embedding", dimension)).dropna(subset="reason")
+    report_losses(save_table(unusable, path, replace=True), "Vectors")
+
+
 def read_vector_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored entries. ``outcome`` says what the latest build or update did to each."""
     # A partition folder cannot tell an empty model id from null.
@@ -47,8 +52,7 @@ def build_vector_store(
     entries = _entries(vectors, dimension).withColumn("outcome", F.lit("inserted"))
     steps = [partial(_store(spark, store_path).replace, entries)]
     if quarantine_path:
-        unusable = vectors.withColumn("reason", defect("embedding", dimension)).dropna(subset="reason")
-        steps.append(lambda: report_losses(save_table(unusable, quarantine_path), "Vectors"))
+        steps.append(partial(_quarantine, vectors, quarantine_path, dimension))
     run_together(spark, steps)
     return read_vector_store(spark, store_path)
 
@@ -60,7 +64,9 @@ def update_vector_store(
     spark = vectors.sparkSession
 
     def is_newer(new: Column, old: Column) -> Column:
-        new_version, old_version = (F.struct(*(row[c] for c in VECTOR_VERSION)) for row in (new, old))
+        new_version, old_version = (
+            F.struct(*(row[c] for c in VECTOR_VERSION)) for row in (new, old)
+        )
         return new_version > old_version
 
     merged = upsert(

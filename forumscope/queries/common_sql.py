@@ -44,7 +44,7 @@ def cleaned(prompt: str) -> str:
 
 def _figure(text: str, pattern: str, data_type: str) -> str:
     bare = f"regexp_replace({text}, '{SPACE}|[,%]', '', 'g')"
-    return f"CASE WHEN regexp_full_match({bare}, '{pattern}') THEN TRY_CAST({bare} AS {data_type}) END"
+    return f"if(regexp_full_match({bare}, '{pattern}'), TRY_CAST({bare} AS {data_type}), NULL)"
 
 
 def percent(text: str) -> str:
@@ -61,11 +61,12 @@ def words(text: str) -> str:
 
 def echo(text: str) -> str:
     """What the stand-in model generates."""
-    return f"CASE WHEN {text} IS NOT NULL THEN coalesce(array_to_string({words(text)}[:256], ' '), '') END"
+    return f"if({text} IS NULL, NULL, coalesce(array_to_string({words(text)}[:256], ' '), ''))"
 
 
 def token_ids(text: str) -> str:
-    return f"list_transform({words(text)}, lambda w: (1 + ('0x' || md5(w)[:8])::BIGINT % 50000)::INT)"
+    token_id = "(1 + ('0x' || md5(word)[:8])::BIGINT % 50000)::INT"
+    return f"list_transform({words(text)}, lambda word: {token_id})"
 
 
 def state(ids: str) -> str:
@@ -79,11 +80,13 @@ def state(ids: str) -> str:
 
 def embedded(relation: str, text: str) -> str:
     """The rows of ``relation`` with the stand-in model's ``ids`` and ``vector`` for ``text``."""
-    return f"(SELECT *, {state('ids')} AS vector FROM (SELECT *, {token_ids(text)} AS ids FROM {relation}))"
+    tokenised = f"(SELECT *, {token_ids(text)} AS ids FROM {relation})"
+    return f"(SELECT *, {state('ids')} AS vector FROM {tokenised})"
 
 
 def dot(left: str, right: str) -> str:
-    return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: p[1]::DOUBLE * p[2]::DOUBLE))"
+    pairs = f"list_zip({left}, {right})"
+    return f"list_sum(list_transform({pairs}, lambda pair: pair[1]::DOUBLE * pair[2]::DOUBLE))"
 
 
 def norm(vector: str) -> str:

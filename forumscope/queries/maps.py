@@ -76,7 +76,9 @@ def cluster_profiles(
     )
 
 
-def post_topics(spark: SparkSession, data_dir: str, model: Model = STAND_IN, k: int = 24) -> DataFrame:
+def post_topics(
+    spark: SparkSession, data_dir: str, model: Model = STAND_IN, k: int = 24
+) -> DataFrame:
     """Each post's topic: its k-means cluster by the direction of its vector."""
     vectors = embedded_posts(current_posts(POSTS.load(spark, data_dir)), model)
     directions = vectors.where(~is_zero("embedding")).select(

@@ -48,10 +48,13 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_report(FETCHED_PAGES.load(spark, data_dir))
 
 
-def listing_items(spark: SparkSession, data_dir: str, schema: ItemSchema = LISTING_SCHEMA) -> DataFrame:
+def listing_items(
+    spark: SparkSession, data_dir: str, schema: ItemSchema = LISTING_SCHEMA
+) -> DataFrame:
     """One row per item on each fetched page, with the fields that ``schema`` describes."""
     items = F.posexplode(extract_items("html", schema)).alias("item_pos", "item")
-    return _loaded_pages(spark, data_dir).select("fetch_id", items).select("fetch_id", "item_pos", "item.*")
+    rows = _loaded_pages(spark, data_dir).select("fetch_id", items)
+    return rows.select("fetch_id", "item_pos", "item.*")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

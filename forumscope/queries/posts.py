@@ -34,7 +34,9 @@ def load_post_chunks(
     return load_chunks(spark, folder, start, stop).rows
 
 
-def merge_post_chunks(spark: SparkSession, data_dir: str, split: int = SECOND_DELIVERY) -> DataFrame:
+def merge_post_chunks(
+    spark: SparkSession, data_dir: str, split: int = SECOND_DELIVERY
+) -> DataFrame:
     """The current posts after merging the later chunks, then the earlier ones, delivered twice."""
     dump, table_path = POSTS.load(spark, data_dir), scratch_path(spark, "posts")
     earlier, later = dump.where(F.col("chunk") < split), dump.where(F.col("chunk") >= split)
@@ -92,7 +94,9 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def virality_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def virality_classifier(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Each later post's probability of going viral, from a saved model of the earlier ones."""
     predictions = predict_virality(
         POSTS.load(spark, data_dir),
@@ -104,7 +108,9 @@ def virality_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = T
     return predictions.rows.select("post_id", "p_viral")
 
 
-def sentiment_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def sentiment_classifier(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Each later text's sentiment, from a saved model of the earlier ones."""
     predictions = predict_sentiment(
         POSTS.load(spark, data_dir),

@@ -9,9 +9,9 @@ from forumscope.models import STAND_IN, Model
 from forumscope.operators import search
 from forumscope.operators.posts import current_posts, embedded_posts
 from forumscope.operators.similarity import DEFAULT_HITS, all_scores
-from forumscope.operators.vector_index import nearest_neighbours
 from forumscope.operators.vector_tables import MAIN_MODEL, current_vectors, usable
 from forumscope.plans import search as search_plans
+from forumscope.plans.vector_index import build_index, nearest_neighbours, search_index
 from forumscope.records import RECORD_COLUMNS
 from forumscope.sources.csv_files import write_csv
 from forumscope.sources.scratch import scratch_path
@@ -56,7 +56,9 @@ def growth_question_check(spark: SparkSession, data_dir: str, model: Model = STA
     """Whether search can answer a numeric question: its hits beside their true place by growth."""
     records = COMMUNITY_RECORDS.load(spark, data_dir)
     question = search.questions_from(spark, [GROWTH_QUESTION])
-    return search.compare_with_true_growth(search.search_records(question, spread(records), model), records)
+    return search.compare_with_true_growth(
+        search.search_records(question, spread(records), model), records
+    )
 
 
 def post_search(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -> DataFrame:
@@ -66,7 +68,9 @@ def post_search(spark: SparkSession, data_dir: str, model: Model = STAND_IN) ->
     return hits.select(*_HIT, "post_id", "score", "community", "text")
 
 
-def community_search_by_posts(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -> DataFrame:
+def community_search_by_posts(
+    spark: SparkSession, data_dir: str, model: Model = STAND_IN
+) -> DataFrame:
     """The communities closest to each question by what is posted in them."""
     posts = current_posts(POSTS.load(spark, data_dir)).dropna(subset="community")
     corpus = search.community_vectors(embedded_posts(posts, model))
@@ -87,7 +91,9 @@ def crawl_to_search(spark: SparkSession, data_dir: str, model: Model = STAND_IN)
     return hits.select(*_HIT, "listing_url", "item_pos", "name", "subscribers", "score")
 
 
-def search_processed_file(spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL) -> DataFrame:
+def search_processed_file(
+    spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL
+) -> DataFrame:
     """Save the processed rows as CSV, and search that file with the questions of its model."""
     csv_path = scratch_path(spark, "processed")
     write_csv(spread(PROCESSED_ROWS.load(spark, data_dir)), csv_path)
@@ -131,12 +137,13 @@ def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save an index of all vectors, then answer each question from a few of its cells."""
     questions, vectors = _questions_and_vectors(spark, data_dir)
     index_path = scratch_path(spark, "index")
-    search_plans.index_vectors(vectors, index_path)
-    hits = search_plans.search_indexed_vectors(questions, index_path)
-    return hits.select(*_HIT, "vector_id", "score")
+    build_index(vectors, index_path)
+    return search_index(questions, index_path).select(*_HIT, "vector_id", "score")
 
 
-def similar_communities(spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL) -> DataFrame:
+def similar_communities(
+    spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL
+) -> DataFrame:
     """Every record's most similar other records, found through an index."""
     vectors = RECORD_VECTORS.load(spark, data_dir).where(F.col("model_id") == model_id)
     return nearest_neighbours(current_vectors(vectors), "record_id")

@@ -26,8 +26,8 @@ class LoadedChunks:
 
 
 def write_chunks(rows: DataFrame, folder: str) -> None:
-    """Lay ``rows`` out by their ``chunk`` column. A large chunk is split over several files."""
-    rows.hint("rebalance", "chunk").write.mode("overwrite").partitionBy("chunk").parquet(folder)
+    """Lay ``rows`` out in a new folder by ``chunk``. A large chunk is split over several files."""
+    rows.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(folder)
 
 
 def load_chunks(
@@ -48,10 +48,8 @@ def load_chunks(
     numbers = range(start, stop + 1)
     loaded = [number for number in numbers if name.format(number) in present]
     missing = [number for number in numbers if name.format(number) not in present]
-    log.log(
-        logging.WARNING if missing else logging.INFO,
-        "Chunks loaded: %s; missing: %s", loaded, missing,
-    )
+    level = logging.WARNING if missing else logging.INFO
+    log.log(level, "Chunks loaded: %s; missing: %s", loaded, missing)
 
     declared = StructType.fromDDL(schema)
     stored = StructType([field for field in declared if field.name != "chunk"])

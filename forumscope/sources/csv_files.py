@@ -1,7 +1,7 @@
 """CSV in the RFC 4180 dialect that spreadsheets and pandas use.
 
 Spark's defaults escape quotes with a backslash, trim cells and end a record at any line break.
-With the options here text survives a round trip, except that an empty string comes back as null.
+With the options here text is read back as written, except that an empty string becomes null.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumscope.records import RECORD_FIELDS, RECORD_SCHEMA
+from forumscope.sources import files
 
 _DIALECT = {
     "header": True,
@@ -23,8 +24,9 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as the CSV output at ``path``: a folder of parts, each with the header."""
-    rows.write.mode("overwrite").csv(path, emptyValue="", lineSep="\n", **_DIALECT)
+    """Write a CSV output in place of any earlier one: a folder of parts, each with the header."""
+    mode = files.save_mode(rows.sparkSession, path, replace=True)
+    rows.write.csv(path, mode, emptyValue="", lineSep="\n", **_DIALECT)
 
 
 def read_csv(

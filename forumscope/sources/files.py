@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_|\.spark-staging-")
+
 
 def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
@@ -42,6 +45,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def save_mode(spark: SparkSession, output: str, replace: bool) -> str:
+    """The mode for writing ``output``. Only what an earlier Spark write left can be replaced."""
+    if not replace:
+        return "errorifexists"
+    for name in list_names(spark, output):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{output} is not replaced, because it holds {name}.")
+    return "overwrite"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

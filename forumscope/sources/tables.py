@@ -93,7 +93,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if 0 < 2 * busy <= tasks else scan
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return the stored rows."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def save_table(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, or ``replace`` one. Returns the stored rows."""
+    spark = rows.sparkSession
+    rows.write.mode(files.save_mode(spark, path, replace)).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

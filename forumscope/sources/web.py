@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from forumscope import __version__
 from forumscope.operators.fetches import resolve_urls
+from forumscope.operators.keyed import broadcast_if_small, lookup
 from forumscope.tasks import map_batches
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
-ATTEMPT_SCHEMA = "url string, fetched_at timestamp_ntz, success boolean, error_message string, html string"
+ATTEMPT_SCHEMA = (
+    "url string, fetched_at timestamp_ntz, success boolean, error_message string, html string"
+)
 USER_AGENT = f"forumscope/{__version__}"
 
 _ARROW_TYPES = (pa.string(), pa.timestamp("us"), pa.bool_(), pa.string(), pa.string())
@@ -52,7 +55,9 @@ class HttpFetcher:
     get: Callable[[str], str] = http_get
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        return map_batches(urls.select("url").repartition(self.tasks, "url"), self._run, ATTEMPT_SCHEMA)
+        return map_batches(
+            urls.select("url").repartition(self.tasks, "url"), self._run, ATTEMPT_SCHEMA
+        )
 
     def _run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in ATTEMPT_SCHEMA.split(",")]
@@ -85,11 +90,13 @@ class ArchiveFetcher:
     fetched_pages: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        is_missing = F.col("status") == "missing"
-        return resolve_urls(urls, self.fetched_pages).select(
+        wanted = broadcast_if_small(urls.select("url"))
+        attempts = lookup(self.fetched_pages, wanted, ["url"], "left_semi")
+        error = F.when(F.col("status") == "missing", "Not in the archive")
+        return resolve_urls(wanted, attempts).select(
             "url",
             F.coalesce("fetched_at", F.localtimestamp()).alias("fetched_at"),
             (F.col("status") == "ok").alias("success"),
-            F.when(is_missing, "Not in the archive").otherwise(F.col("error_message")).alias("error_message"),
+            F.coalesce(error, "error_message").alias("error_message"),
             "html",
         )

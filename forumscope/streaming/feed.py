@@ -7,12 +7,14 @@ in a way that makes the repeat harmless. Together, no row is lost or counted twi
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forumscope.session import temporary_settings
 from forumscope.sources import files
 from forumscope.sources.merge_table import MergeTable, Resolver, last_write_wins
 from forumscope.sources.scratch import scratch_path
@@ -27,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _REPLAY_FILE_BYTES = 8 << 20
+_REPLAY_PARTITION_BYTES = 512 << 10
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps polling. Without one it works through
     what has arrived and ends, to go on from its ``checkpoint`` when it is started again.
+    ``partitions`` overrides the number of shuffle partitions, which also divide the state.
     """
 
     spark: SparkSession
@@ -54,6 +60,7 @@ class Feed:
     checkpoint: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.schema)
@@ -61,17 +68,18 @@ class Feed:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A query copies the session's settings when it starts, so they can be put back at once.
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
-
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+        conf = self.spark.conf
+        with _starting:
+            wanted = {name: conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+            if self.partitions:
+                wanted["spark.sql.shuffle.partitions"] = str(self.partitions)
+            # A query copies the session's settings when it starts, so they can be put back at once.
+            with temporary_settings(self.spark, wanted):
+                return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Start a query that hands each batch of new or changed rows to ``handle``."""
         writer = rows.writeStream.outputMode("update")
         return self.start(writer.foreachBatch(lambda batch, _: handle(batch)))
@@ -87,9 +95,15 @@ class Feed:
 
 
 def replay(spark: SparkSession, table: Table, data_dir: str, n_batches: int = 3) -> Feed:
-    """A feed that delivers all rows of a stored table in ``n_batches``, in no particular order."""
-    size = files.size_in_bytes(spark, table.path_in(data_dir))
-    files_per_batch = max(1, math.ceil(size / n_batches / _REPLAY_FILE_BYTES))
+    """A feed that delivers all rows of a stored table in about ``n_batches``."""
+    rows, size = table.load(spark, data_dir), files.size_in_bytes(spark, table.path_in(data_dir))
+    wanted_files = n_batches * (size // (n_batches * _REPLAY_FILE_BYTES) + 1)
     folder = scratch_path(spark, "feed")
-    table.load(spark, data_dir).repartition(n_batches * files_per_batch).write.parquet(folder)
-    return Feed(spark, folder, scratch_path(spark, "checkpoint"), files_per_batch)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted_files)).parquet(folder)
+    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
+    files_per_batch = max(1, round(n_files / n_batches))
+    # Every state partition is committed in every batch, so a small table gets few.
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, size // _REPLAY_PARTITION_BYTES + 1)
+    checkpoint = scratch_path(spark, "checkpoint")
+    return Feed(spark, folder, checkpoint, files_per_batch, partitions=partitions)

@@ -42,7 +42,10 @@ def track_activity(
         )
         .dropDuplicates()
         .groupBy("community", "window_start")
-        .agg(F.count_if("is_post").alias("n_posts"), F.count_if(~F.col("is_post")).alias("n_comments"))
+        .agg(
+            F.count_if("is_post").alias("n_posts"),
+            F.count_if(~F.col("is_post")).alias("n_comments"),
+        )
     )
     return feed.keep_totals(activity, table_path, "community", "window_start")
 

@@ -65,9 +65,9 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(function, schema)
 
 
-def to_strings(texts: pa.Array) -> list[str | None]:
-    """Like ``to_pylist``, but several times faster."""
-    return texts.to_numpy(zero_copy_only=False).tolist()
+def to_values(array: pa.Array) -> list:
+    """Like ``to_pylist`` for strings or non-null numbers, but several times faster."""
+    return array.to_numpy(zero_copy_only=False).tolist()
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from forumscope.session import create_session
+from forumscope.session import create_session, temporary_settings
 from tests.odd_rows import ODD_ROWS
 
 pytest.register_assert_rewrite("tests.support")
@@ -63,13 +64,5 @@ def data_dir(make_tables):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(values: dict) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(temporary_settings(spark, values))

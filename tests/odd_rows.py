@@ -1,4 +1,4 @@
-"""Rows that the tests add to the sample tables. All are made up, and most are damaged on purpose."""
+"""Rows that the tests add to the sample tables. All are made up, most damaged on purpose."""
 
 import json
 import math
@@ -24,7 +24,7 @@ TEXTS = [
     " \t\n",
     "0",
     "None",
-    "a\xa0b c\vd\fe",
+    "a\xa0b\u2003c\vd\fe",
     ' "quoted", \\ back\\n\r\nnext\rline ',
     "#not a comment",
     "🌿 é ゆ?",
@@ -50,10 +50,13 @@ def _numbered(key: str, rows: list[dict]) -> list[dict]:
 
 
 _LINKS = ["///c/odd", "c/odd", "", None, "/c/odd-failed", "/c/odd-blank", "/c/ODD", 7, True]
+_GAPS_AND_OVERFLOW = "Subscribers\n0\nCreated\n \nRanking\n1" + "0" * 30
 _CRAWL = _numbered(
     "result_id",
     [
-        listing(900, [{"link": link, "link_name": "r/odd", "extra": [1]} for link in _LINKS] + [{}]),
+        listing(
+            900, [{"link": link, "link_name": "r/odd", "extra": [1]} for link in _LINKS] + [{}]
+        ),
         listing(901, [{"link": "c/odd"}], at=NIGHT - DAY),
         listing(901, '[{"link": "c/od'),
         listing(902, [{"link": "c/odd", "link_name": ""}], at=NIGHT - DAY),
@@ -61,14 +64,16 @@ _CRAWL = _numbered(
         listing(903, [{"link": "c/odd"}], success=False),
         *(
             listing(910 + number, content)
-            for number, content in enumerate([None, "", "[]", "{}", "[1]", "[null]", "[{}] x", "null"])
+            for number, content in enumerate(
+                [None, "", "[]", "{}", "[1]", "[null]", "[{}] x", "null"]
+            )
         ),
         attempt(f"{LISTING}0-100&page=", extracted_content="[{}]"),
         attempt(f"{LISTING}0-1000", extracted_content="[{}]"),
         attempt(f"{DETAIL}odd", markdown=PAGE_TEXT, links={"external": [None, {"href": "second"}]}),
         attempt(f"{DETAIL}odd", markdown=PAGE_TEXT.replace("1200", "5")),
         attempt(f"{DETAIL}odd", NIGHT - TICK, markdown=f"Subscribers\r\n\xa0{BIGINT_MAX}"),
-        attempt(f"{DETAIL}odd", NIGHT - DAY, markdown="Subscribers\n0\nCreated\n \nRanking\n1" + "0" * 30),
+        attempt(f"{DETAIL}odd", NIGHT - DAY, markdown=_GAPS_AND_OVERFLOW),
         attempt(f"{DETAIL}odd", NIGHT + DAY, success=False, markdown=PAGE_TEXT),
         attempt(f"{DETAIL}odd-failed", success=False, error_message=" tie\n"),
         attempt(f"{DETAIL}odd-failed", success=False, error_message="loses the tie"),
@@ -106,7 +111,9 @@ _RECORDS = [
 ]
 
 _PROMPTS = [*TEXTS, "[]", "['']", r"['a\\n  b\n']", "x " * 160, "x " * 161]
-_EMBS = [str(vector()), str(vector(1.0)), str(vector(2.0)), "[]", " [ 1 ,\n2E+3 ] ", "[1e999]", "[1,]"]
+_EMBS = [
+    str(vector()), str(vector(1.0)), str(vector(2.0)), "[]", " [ 1 ,\n2E+3 ] ", "[1e999]", "[1,]"
+]
 
 _BAD_VECTORS = [None, [], [1.0], vector(None), vector(math.nan), vector(-math.inf)]
 _VECTORS = [
@@ -119,7 +126,10 @@ _VECTORS = [
 ]
 
 _QUESTIONS = [
-    *({"text": text, "model_id": "lm-last", "embedding": bad} for text, bad in zip(TEXTS, _BAD_VECTORS)),
+    *(
+        {"text": text, "model_id": "lm-last", "embedding": bad}
+        for text, bad in zip(TEXTS, _BAD_VECTORS)
+    ),
     *(
         {"model_id": model, "embedding": vector(1, 0), "size_class": size_class}
         for model in ("", "007/a b:%", "unusable", "zeros")
@@ -175,7 +185,9 @@ ODD_ROWS = {
     "crawl_results": _CRAWL + _CRAWL[::2],
     "fetched_pages": _numbered("fetch_id", _PAGES),
     "export_files": _numbered(
-        "file_id", [{"run_id": -1, "file_name": "Results_0_100.csv", "content": c} for c in _EXPORTS]
+        "file_id", [
+            {"run_id": -1, "file_name": "Results_0_100.csv", "content": c} for c in _EXPORTS
+        ]
     ),
     "community_records": _numbered("record_id", _RECORDS),
     "processed_rows": _numbered(

@@ -1,4 +1,4 @@
-"""Slow, straightforward versions of what the library computes, for results that SQL cannot state."""
+"""Slow, straightforward versions of what the library computes, where SQL cannot state it."""
 
 import hashlib
 import re
@@ -6,7 +6,9 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-PERCENTAGE_CLASSES = "p-2 pl-3 text-xs md:text-sm text-gray-700 font-semibold col-span-3 sm:col-span-2"
+PERCENTAGE_CLASSES = (
+    "p-2 pl-3 text-xs md:text-sm text-gray-700 font-semibold col-span-3 sm:col-span-2"
+)
 DESCRIPTION_CLASSES = "text-xs font-thin text-gray-500"
 
 
@@ -78,7 +80,7 @@ def _entity(match: re.Match) -> str:
     if not name.startswith("#"):
         return {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0"}.get(name, match[0])
     code = int(name[2:], 16) if name[1] in "xX" else int(name[1:])
-    return chr(code) if code <= 0x10FFFF and not 0xD800 <= code <= 0xDFFF else match[0]
+    return chr(code) if 0 < code <= 0x10FFFF and not 0xD800 <= code <= 0xDFFF else match[0]
 
 
 def page_text(html: str | None) -> str | None:
@@ -181,8 +183,9 @@ def best_kmeans_cost(points: np.ndarray, k: int) -> float:
         while len(centres) < k:
             pull = squared_distances(points, centres).min(axis=1)
             centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        labels = None
-        while not np.array_equal(labels, labels := squared_distances(points, centres).argmin(axis=1)):
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+        earlier = None
+        while not np.array_equal(earlier, centres):
+            earlier, labels = centres, squared_distances(points, centres).argmin(axis=1)
+            centres = np.array([points[labels == n].mean(axis=0) for n in np.unique(labels)])
         costs.append(squared_distances(points, centres).min(axis=1).sum())
     return min(costs)

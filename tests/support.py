@@ -34,7 +34,9 @@ def assert_agrees(spark, expression, plain_function, texts: list) -> None:
 def scrambles(fragments: list[str], count: int = 2_000, longest: int = 16) -> list[str]:
     """Random sequences of ``fragments``, the same in every run."""
     chooser = random.Random(0)
-    return ["".join(chooser.choices(fragments, k=chooser.randint(0, longest))) for _ in range(count)]
+    return [
+        "".join(chooser.choices(fragments, k=chooser.randint(0, longest))) for _ in range(count)
+    ]
 
 
 def plan_of(result) -> str:
@@ -80,7 +82,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert [*map(_type_name, actual.schema.types)] == [*map(_type_name, expected.schema.types)]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -13,30 +13,41 @@ from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 
 
 def test_virality_on_held_out_posts(spark, large_sample_dir, tmp_path):
-    tables = [table.load(spark, large_sample_dir) for table in (POSTS, POST_LABELS, COMMUNITY_RECORDS)]
+    tables = [
+        table.load(spark, large_sample_dir) for table in (POSTS, POST_LABELS, COMMUNITY_RECORDS)
+    ]
     predictions = predict_virality(*tables, str(tmp_path), cutoff=TRAINING_CUTOFF)
     labels = {row["post_id"]: row["viral"] for row in read_rows(large_sample_dir, "post_labels")}
     scored = predictions.rows.collect()
-    quiet, viral = (np.array([r.p_viral for r in scored if labels.get(r.post_id) == v]) for v in (0, 1))
+    quiet, viral = (
+        np.array([r.p_viral for r in scored if labels.get(r.post_id) == v]) for v in (0, 1)
+    )
     area = (viral[:, None] > quiet).mean()
     assert area > 0.74 and predictions.quality["area_under_roc"] == pytest.approx(area, abs=0.005)
-    assert np.mean([*quiet, *viral]) == pytest.approx(len(viral) / (len(quiet) + len(viral)), abs=0.02)
+    assert np.mean([*quiet, *viral]) == pytest.approx(
+        len(viral) / (len(quiet) + len(viral)), abs=0.02
+    )
     assert (tmp_path / "model" / "metadata").is_dir()
 
 
 def test_sentiment_on_held_out_texts(spark, large_sample_dir, tmp_path):
     tables = [table.load(spark, large_sample_dir) for table in (POSTS, POST_LABELS)]
     predictions = predict_sentiment(*tables, str(tmp_path), cutoff=TRAINING_CUTOFF)
-    labels = {row["post_id"]: row["sentiment"] for row in read_rows(large_sample_dir, "post_labels")}
-    right = [r.predicted == labels[r.post_id] for r in predictions.rows.collect() if labels.get(r.post_id)]
-    assert np.mean(right) > 0.72 and predictions.quality["accuracy"] == pytest.approx(np.mean(right))
+    labels = {
+        row["post_id"]: row["sentiment"] for row in read_rows(large_sample_dir, "post_labels")
+    }
+    labelled = [row for row in predictions.rows.collect() if labels.get(row.post_id)]
+    accuracy = np.mean([row.predicted == labels[row.post_id] for row in labelled])
+    assert accuracy > 0.72 and predictions.quality["accuracy"] == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize(
     ("query", "condition"),
     [(virality_classifier, "kind = 'post'"), (sentiment_classifier, "text IS NOT NULL")],
 )
-def test_all_later_posts_are_scored_without_their_labels(spark, data_dir, make_tables, query, condition):
+def test_all_later_posts_are_scored_without_their_labels(
+    spark, data_dir, make_tables, query, condition
+):
     statement = f"{MERGED_POSTS} WHERE posted_at >= '{TRAINING_CUTOFF}' AND {condition}"
     later = set(run_sql(statement, data_dir)["post_id"].to_pylist())
     scored = rows_of(query(spark, data_dir))
@@ -59,7 +70,9 @@ def test_all_later_posts_are_scored_without_their_labels(spark, data_dir, make_t
 )
 def test_one_label_or_none_to_learn_from(spark, make_tables, labels, p_viral, sentiment):
     post = {"chunk": 1, "kind": "post", "text": "made up"}
-    dump = [{**post, "post_id": n, "posted_at": TRAINING_CUTOFF + timedelta(days=n)} for n in (-1, 0)]
+    dump = [
+        {**post, "post_id": n, "posted_at": TRAINING_CUTOFF + timedelta(days=n)} for n in (-1, 0)
+    ]
     folder = make_tables(posts=dump, post_labels=[{"post_id": -1, **labels}])
     assert virality_classifier(spark, folder).collect() == [(0, p_viral)]
     assert sentiment_classifier(spark, folder).collect() == [(0, None, sentiment)]

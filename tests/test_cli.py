@@ -31,7 +31,8 @@ def test_a_query_takes_options_and_saves_its_rows(spark, sample_dir, tmp_path):
 
 
 def test_ingested_files_can_be_collected_and_merged(spark, sample_dir, tmp_path):
-    run("ingest", CRAWL_RESULTS.path_in(sample_dir), SIZE_CLASSES.path_in(sample_dir), tmp_path / "csv")
+    inputs = [table.path_in(sample_dir) for table in (CRAWL_RESULTS, SIZE_CLASSES)]
+    run("ingest", *inputs, tmp_path / "csv")
     run("collect-exports", tmp_path / "csv", tmp_path / "files")
     run("merge-exports", tmp_path / "files", tmp_path / "all")
     outcomes = spark.read.parquet(str(tmp_path / "csv" / "outcomes"))
@@ -51,5 +52,7 @@ def test_a_record_is_found_by_its_own_prompt(spark, sample_dir, tmp_path):
 
 def test_a_streaming_job_works_through_what_has_arrived(spark, sample_dir, tmp_path, capsys):
     feed = replay(spark, POST_METRICS, sample_dir)
-    run("stream-viral-alerts", feed.folder, feed.checkpoint, f"{sample_dir}/posts.parquet", tmp_path)
+    run(
+        "stream-viral-alerts", feed.folder, feed.checkpoint, f"{sample_dir}/posts.parquet", tmp_path
+    )
     assert "r/" in capsys.readouterr().out

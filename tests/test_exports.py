@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, modification_times, read_rows, rows_
 @pytest.fixture(scope="module")
 def exports_dir(make_tables):
     """The sample and odd files, and scrambled ones with and without a proper header."""
-    bodies = scrambles(['"', '"', ",", ",", "\n", "\r\n", "\r", "1", ".0", "-", " ", "\\", "é"], 600)
+    bodies = scrambles(
+        ['"', '"', ",", ",", "\n", "\r\n", "\r", "1", ".0", "-", " ", "\\", "é"], 600
+    )
     contents = [f"ranking,description\n{body}" for body in bodies] + bodies[:100]
     scrambled = [
         {"file_id": 2**40 * number, "run_id": 0, "file_name": "scrambled.csv", "content": content}
@@ -96,7 +98,8 @@ def test_inferred_types(spark, exports_dir, parsed):
             return "empty"
         if all(re.fullmatch("[+-]?[0-9]+", v) and plain.bigint(v) is not None for v in values):
             return "bigint"
-        return "double" if all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v) for v in values) else "string"
+        is_double = all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v) for v in values)
+        return "double" if is_double else "string"
 
     columns = defaultdict(lambda: defaultdict(list))
     for file_id, (header, records, _) in parsed.items():
@@ -129,8 +132,11 @@ def test_embedding_exports_resumes_at_the_unfinished_stage(spark, sample_dir, tm
 
 
 def test_text_survives_csv_and_other_readers_agree(spark, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "null", "1", "🌿", "﻿", "\x00", " "]
-    given = [(text or None, text[::-1] or None, n) for n, text in enumerate(scrambles(pieces, longest=5))]
+    pieces = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "null", "1"]
+    pieces += ["🌿", "\ufeff", "\x00", "\u2028"]
+    given = [
+        (text or None, text[::-1] or None, n) for n, text in enumerate(scrambles(pieces, longest=5))
+    ]
     rows = spark.createDataFrame(given, "first string, second string, n bigint")
     assert_same_rows(rows_of(save_csv(rows, str(tmp_path))), given)
     elsewhere = []
@@ -156,5 +162,8 @@ def test_csv_files_on_disk_become_an_export_table(spark, tmp_path):
     table = collect_exports(spark, str(tmp_path / "run"), str(tmp_path / "table"), run_id=4)
     assert_same_rows(
         rows_of(table),
-        [(0, 4, "results_0_100.csv", "ranking\n1\n"), (1, 4, "results_101_1000.csv", "ranking\n2\n")],
+        [
+            (0, 4, "results_0_100.csv", "ranking\n1\n"),
+            (1, 4, "results_101_1000.csv", "ranking\n2\n"),
+        ],
     )

@@ -21,7 +21,9 @@ from tests.support import assert_agrees, evaluate, read_rows, rows_of, scrambles
 
 
 def figures(spark, texts, thousands=None):
-    found = evaluate(spark, lambda c: F.struct(*profile_columns(c, thousands), *growth_columns(c)), texts)
+    found = evaluate(
+        spark, lambda c: F.struct(*profile_columns(c, thousands), *growth_columns(c)), texts
+    )
     return [list(entry.values()) for entry in found]
 
 
@@ -49,7 +51,9 @@ def test_a_growth_block_borrows_from_the_next(spark):
 def test_figures_of_scrambled_pages(spark):
     blanks = ["\n", "\n", "\r\n", " ", "\xa0", "5", "x"]
     profile = scrambles(["Subscribers", "Created", "Ranking", "9" * 19, *blanks])
-    growth = scrambles(["New Subscribers per Period", *["Day:", "Week:", "Month:"] * 2, *blanks], 4_000, 22)
+    growth = scrambles(
+        ["New Subscribers per Period", *["Day:", "Week:", "Month:"] * 2, *blanks], 4_000, 22
+    )
     texts = profile + [f"%Subscriber Growth per Period{text}" for text in growth]
     for text, found in zip(texts, figures(spark, texts)):
         assert found == plain.page_figures(text), repr(text)
@@ -63,14 +67,14 @@ def test_a_long_page_without_its_last_label_is_rejected_quickly(spark):
 
 
 def test_white_space_and_words(spark):
-    texts = scrambles(["a", "É", "🌿", " ", "\t", "\n", "\v", "\f", "\r", "\xa0", "　", "\x85"])
+    texts = scrambles(["a", "É", "🌿", " ", "\t", "\n", "\v", "\f", "\r", "\xa0", "\u3000", "\x85"])
     assert_agrees(spark, squeeze_whitespace, lambda text: " ".join(text.split()), texts)
     assert_agrees(spark, word_count, lambda text: len(text.encode().split()), texts)
 
 
 def test_terms_are_runs_of_letters_and_marks(spark):
-    assert evaluate(spark, terms, ["Olé's 2nd_ЖУК 🔥ゆ", "", "42", None]) == [
-        ["olé", "s", "nd", "жук", "ゆ"],
+    assert evaluate(spark, terms, ["Ole\u0301's 2nd_ЖУК 🔥ゆ", "", "42", None]) == [
+        ["ole\u0301", "s", "nd", "жук", "ゆ"],
         [],
         [],
         None,
@@ -83,7 +87,9 @@ def test_only_whole_json_arrays_of_objects_decode(spark):
 
     good = '[{"link": "a", "x": 1}, {}, {"link": {"b": [1, null]}}, {"link": false}] '
     assert evaluate(spark, decode, [good, "[]"]) == [["a", None, '{"b":[1,null]}', "false"], []]
-    bad = [None, "", "{}", "[1]", "[{},null]", "[[]]", "[{}] x", "[{}],[{}]", "[{}]]", "[{'link':1}]"]
+    bad = [
+        None, "", "{}", "[1]", "[{},null]", "[[]]", "[{}] x", "[{}],[{}]", "[{}]]", "[{'link':1}]"
+    ]
     assert evaluate(spark, decode, bad) == [None] * len(bad)
 
 
@@ -96,7 +102,8 @@ def test_cleaning_and_splitting_a_printed_prompt(spark):
         "see [1]": "see [1",
     }
     assert evaluate(spark, prompts.clean_prompt, list(cleaned)) == list(cleaned.values())
-    assert evaluate(spark, prompts.split_prompt, [r"['a\n  b\n']", "[]"]) == [["a", "  b", ""], [""]]
+    pieces = evaluate(spark, prompts.split_prompt, [r"['a\n  b\n']", "[]"])
+    assert pieces == [["a", "  b", ""], [""]]
 
 
 def test_prompts_write_none_for_missing_values_only(spark):
@@ -110,16 +117,18 @@ def test_prompts_write_none_for_missing_values_only(spark):
 
 
 def test_printed_lists_decode_to_what_was_printed(spark):
-    strings = scrambles(["'", '"', "\\", "n", "x41", "\n", "\xa0", "﻿", "\U000e0001", "🌿", ", ", "]"])
+    strings = scrambles(
+        ["'", '"', "\\", "n", "x41", "\n", "\xa0", "\ufeff", "\U000e0001", "🌿", ", ", "]"]
+    )
     lists = [strings[start : start + start % 4] for start in range(len(strings))]
     assert evaluate(spark, prompts.decode_prompt_list, list(map(repr, lists))) == lists
 
 
 def test_malformed_lists_decode_to_null(spark):
     malformed = [
-        *[None, "", "plain", "['cut", "['a',]", "['a' 'b']", " ['a']", "['a']\n", "['a\nb']", "[1]"],
+        *[None, "", "plain", "['cut", "['a',]", "['a' 'b']", " ['a']", "['a']\n"],
         *[r"['\q']", r"['\x4']", r"['\ud800']", r"['\U00110000']", r"['\U0000DFFF']", r"['a\']"],
-        "[print('code')]",
+        *["['a\nb']", "[1]", "[print('code')]"],
     ]
     assert evaluate(spark, prompts.decode_prompt_list, malformed) == [None] * len(malformed)
 
@@ -142,7 +151,9 @@ def test_text_vectors_decode_like_strict_json(spark):
             return None
         return values if all(isinstance(v, float) and math.isfinite(v) for v in values) else None
 
-    pieces = ["1", "0", "-", "+", ".", "5", "e", "e999", ", ", ",", " ", "\n", "NaN", "null", '"', "]"]
+    pieces = [
+        "1", "0", "-", "+", ".", "5", "e", "e999", ", ", ",", " ", "\n", "NaN", "null", '"', "]"
+    ]
     texts = [f"[{inside}]" for inside in scrambles(pieces, 6_000, 5)]
     assert_agrees(spark, vectors.decode_vector, strictly, [*texts, str([0.1] * 20_000)])
 

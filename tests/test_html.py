@@ -42,14 +42,16 @@ def test_page_text_of_scrambled_markup(spark):
         *["<", ">", "</", "<!", "<!--", "-->", "<script>", "</script >", "<STYLE a>", "</style>"],
         *["<p>", "<p ", "<pre>", "<BR/>", "</h6>", "<h7>", "<b ", "<scripts>", "<p-x>"],
         *["&", "amp;", "&lt;", "&nbsp;", "&copy;", "&#10;", "&#x1F33f;", "&#xD800;", "&#1114112;"],
-        *["&#65279;", "&#0000000065;", "&#;", "p", "é", " ", "\n", "\r", " "],
+        *["&#65279;", "&#0000000065;", "&#;", "&#0;", "p", "é", " ", "\n", "\r", "\u2003"],
     ]
     assert_agrees(spark, page_text, plain.page_text, [None, *scrambles(fragments, 5_000, 10)])
 
 
 def test_first_external_link_of_scrambled_markup(spark):
     texts = [None, *scrambles(WHOLE_TAGS, longest=8)]
-    assert_agrees(spark, external_link, lambda html: plain.first_external_link(html, PAGE_URL), texts)
+    assert_agrees(
+        spark, external_link, lambda html: plain.first_external_link(html, PAGE_URL), texts
+    )
 
 
 def test_items_of_scrambled_markup(spark):
@@ -59,7 +61,9 @@ def test_items_of_scrambled_markup(spark):
 @pytest.mark.parametrize("opening", ["<!--", "<script>", "<style media=all>"])
 def test_unclosed_comments_and_scripts_hide_the_rest(spark, opening):
     html = f"seen{opening}<div class=item><a href='http://forum.example'>hidden</a></div>"
-    found = evaluate(spark, lambda c: F.struct(page_text(c), external_link(c), extract_items(c)), [html])
+    found = evaluate(
+        spark, lambda c: F.struct(page_text(c), external_link(c), extract_items(c)), [html]
+    )
     assert list(found[0].values()) == ["seen", "", []]
 
 

@@ -25,7 +25,8 @@ def assert_good_clusters(points, result: pa.Table, k: int, allowance: float):
     distances = np.linalg.norm(points - means[labels], axis=1)
     assert result["distance"].to_numpy() == pytest.approx(distances, abs=1e-9)
     assert (plain.squared_distances(points, means).argmin(axis=1) == labels).mean() >= 0.95
-    assert len(np.unique(np.column_stack([points, labels]), axis=0)) == len(np.unique(points, axis=0))
+    labelled_points = np.column_stack([points, labels])
+    assert len(np.unique(labelled_points, axis=0)) == len(np.unique(points, axis=0))
     assert (distances**2).sum() <= allowance * plain.best_kmeans_cost(points, k)
 
 
@@ -76,12 +77,16 @@ def test_topics(spark, data_dir):
 def test_rare_far_points_get_clusters_of_their_own(spark):
     points = np.random.default_rng(0).normal(size=(40_000, 2))
     points[:2] = [[1e5, 0], [0, -1e5]]
-    rows = spark.createDataFrame(pa.table({"key": range(len(points)), "embedding": points.tolist()}))
+    rows = spark.createDataFrame(
+        pa.table({"key": range(len(points)), "embedding": points.tolist()})
+    )
     assert max(cluster_points(rows, "key", 3).toArrow()["distance"].to_pylist()) < 10
 
 
 def test_fewer_distinct_points_than_clusters(spark):
-    rows = spark.createDataFrame([(n, [n % 2 * 1.0]) for n in range(6)], "key int, embedding array<float>")
+    rows = spark.createDataFrame(
+        [(n, [n % 2 * 1.0]) for n in range(6)], "key int, embedding array<float>"
+    )
     clustered = cluster_points(rows, "key", 12).collect()
     assert len({row.cluster_id for row in clustered}) == 2
     assert {row.distance for row in clustered} == {0}
@@ -100,7 +105,9 @@ def test_cost_by_number_of_clusters(spark, large_sample_dir, main_vectors):
 def test_cluster_profiles(spark, large_sample_dir, main_vectors):
     names = {r["record_id"]: r["name"] for r in read_rows(large_sample_dir, "community_records")}
     profiles = sorted(maps.cluster_profiles(spark, large_sample_dir).collect())
-    squares = plain.squared_distances(plain.matrix(main_vectors), np.array([p.centre for p in profiles]))
+    squares = plain.squared_distances(
+        plain.matrix(main_vectors), np.array([p.centre for p in profiles])
+    )
     assert sum(profile.n_members for profile in profiles) == len(main_vectors)
     for index, profile in enumerate(profiles):
         members = np.flatnonzero(squares.argmin(axis=1) == index)

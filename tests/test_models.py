@@ -48,7 +48,8 @@ def test_pooling_trusts_the_mask_and_not_the_padding(spark):
         def token_states(self, input_ids, attention_mask):
             return np.where(attention_mask, attention_mask.cumsum(axis=1), np.nan)[..., None]
 
-    assert evaluate(spark, lambda text: inference.pooled_states(text, EndTokenModel()), ["a", ""]) == [
+    pooled = evaluate(spark, lambda text: inference.pooled_states(text, EndTokenModel()), ["a", ""])
+    assert pooled == [
         {"n_tokens": 2, "last_state": [2.0], "mean_state": [1.5]},
         {"n_tokens": 0, "last_state": [0.0], "mean_state": [0.0]},
     ]
@@ -93,11 +94,14 @@ def test_a_refresh_calls_the_model_for_new_and_edited_posts_only(spark, tmp_path
 
 
 def test_a_tokenizer_file_pads_with_its_end_token(spark, tmp_path):
-    tokenizer = Tokenizer(models.WordLevel({"?": 0, "moss": 1, "fern": 2, "</s>": 3}, unk_token="?"))
+    tokenizer = Tokenizer(
+        models.WordLevel({"?": 0, "moss": 1, "fern": 2, "</s>": 3}, unk_token="?")
+    )
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     model = TokenizerFile(str(tmp_path / "tokenizer.json"), end_token="</s>")
-    assert evaluate(spark, lambda text: inference.fixed_tokens(text, model, 3), ["fern oak", "moss " * 4]) == [
+    texts = ["fern oak", "moss " * 4]
+    assert evaluate(spark, lambda text: inference.fixed_tokens(text, model, 3), texts) == [
         {"input_ids": [2, 0, 3], "attention_mask": [1, 1, 0]},
         {"input_ids": [1, 1, 1], "attention_mask": [1, 1, 1]},
     ]
@@ -108,13 +112,17 @@ def test_requests_to_a_model_service():
 
     def post(url, request):
         requests[url] = request
-        return {"embeddings": [[0.5]], "response": "more", "eval_count": 1, "message": {"content": "hi"}}
+        return {
+            "embeddings": [[0.5]], "response": "more", "eval_count": 1, "message": {"content": "hi"}
+        }
 
     model = OllamaModel("small", url="http://models.example", post=post)
     assert model.embed(["text"]).tolist() == [[0.5]]
     assert model.complete([""], 7) == [("more", 1)]
     assert model.chat(iter([Message("user", "hello")]), 7) == "hi"
-    embed, generate, chat = (requests[f"{model.url}/api/{name}"] for name in ("embed", "generate", "chat"))
+    embed, generate, chat = (
+        requests[f"{model.url}/api/{name}"] for name in ("embed", "generate", "chat")
+    )
     assert embed == {"model": "small", "input": ["text"], "truncate": False}
     assert (generate["options"]["num_predict"], generate["stream"]) == (7, False)
     assert chat["messages"] == [{"role": "user", "content": "hello"}]

@@ -26,7 +26,9 @@ from tests.support import assert_same_rows, assert_same_table, plan_of, rows_of,
 def skewed(spark):
     """Key 0 has a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 30_000, 1, 8).select("id", key.alias("key"), F.md5(F.bin("id")).alias("text"))
+    return spark.range(0, 30_000, 1, 8).select(
+        "id", key.alias("key"), F.md5(F.bin("id")).alias("text")
+    )
 
 
 def test_latest_rows_are_picked_before_the_shuffle(skewed):
@@ -92,7 +94,7 @@ def test_sliced_histories_give_the_same_changes(spark, data_dir):
 def test_sliced_histories_give_the_same_rates_and_peaks(spark, make_tables):
     chooser = random.Random(0)
     busy = [
-        {"post_id": 1, "observed_at": NIGHT + timedelta(seconds=s), "upvotes": chooser.randint(0, s)}
+        {"post_id": 1, "observed_at": NIGHT + timedelta(0, s), "upvotes": chooser.randint(0, s)}
         for s in chooser.sample(range(100_000), 2_000)
     ]
     folder = make_tables(with_sample=True, post_metrics=busy)
@@ -122,9 +124,13 @@ def test_estimated_quantiles_are_near_their_true_positions(spark, large_sample_d
     FROM (SELECT size_class, {percent("growth_month")} AS growth FROM community_records)
     WHERE size_class IS NOT NULL AND growth IS NOT NULL GROUP BY size_class
     """
-    truth = {r["size_class"]: r["growths"] for r in run_sql(statement, large_sample_dir).to_pylist()}
+    truth = {
+        r["size_class"]: r["growths"] for r in run_sql(statement, large_sample_dir).to_pylist()
+    }
     estimates = rows_of(communities.growth_quantiles(spark, large_sample_dir))
-    assert {r["size_class"]: r["n_values"] for r in estimates} == {c: len(v) for c, v in truth.items()}
+    assert {r["size_class"]: r["n_values"] for r in estimates} == {
+        c: len(v) for c, v in truth.items()
+    }
     for row in estimates:
         values, n = truth[row["size_class"]], row["n_values"]
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
@@ -133,10 +139,8 @@ def test_estimated_quantiles_are_near_their_true_positions(spark, large_sample_d
 
 
 def test_estimated_authors_are_near_the_true_numbers(spark, make_tables):
-    crowd = [
-        {"post_id": n, "chunk": 0, "community": "r/crowd", "author": str(n % 20_000), "posted_at": NIGHT}
-        for n in range(30_000)
-    ]
+    post = {"chunk": 0, "community": "r/crowd", "posted_at": NIGHT}
+    crowd = [{**post, "post_id": n, "author": str(n % 20_000)} for n in range(30_000)]
     lone = {**crowd[0], "post_id": -1, "community": "r/lone", "author": ""}
     folder = make_tables(with_sample=True, posts=[*crowd, lone])
     statement = """

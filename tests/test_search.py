@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from forumscope.models import HashingModel
 from forumscope.operators.search import questions_from
 from forumscope.operators.similarity import all_scores, nearest
-from forumscope.operators.vector_index import build_index, nearest_neighbours, search_index
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.search import crawl_to_search
+from forumscope.plans.vector_index import build_index, nearest_neighbours, search_index
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
 from forumscope.queries import search, search_sql, vectors_sql
 from forumscope.sources.tables import (
@@ -79,7 +79,9 @@ def test_extreme_magnitudes_keep_their_cosine(spark):
 
 
 def test_different_dimensions_are_an_error(spark):
-    hits = nearest(table_of(spark, "query_id", [[1, 0]]), table_of(spark, "key", [[1, 0, 0]]), ["key"])
+    hits = nearest(
+        table_of(spark, "query_id", [[1, 0]]), table_of(spark, "key", [[1, 0, 0]]), ["key"]
+    )
     with pytest.raises(PythonException, match="2 dimensions"):
         hits.collect()
 
@@ -121,12 +123,12 @@ def test_similar_communities_are_the_true_neighbours(spark, data_dir):
 def test_neighbours_hold_up_without_clusters_and_with_many_copies(spark):
     vectors = np.random.default_rng(0).normal(size=(1_500, 16)).astype(np.float32).astype(float)
     vectors[::3], vectors[1] = vectors[0], 0
-    hits = nearest_neighbours(table_of(spark, "key", vectors), "key").collect()
+    hits = nearest_neighbours(table_of(spark, "key", vectors), "key", dimension=16).collect()
     assert share_right(hits, scores_among(list(range(len(vectors))), vectors)) >= 0.95
 
 
 def test_an_index_of_clustered_vectors_visits_few_cells(spark, large_sample_dir, tmp_path):
-    build_index(usable(RECORD_VECTORS.load(spark, large_sample_dir)), str(tmp_path))
+    build_index(RECORD_VECTORS.load(spark, large_sample_dir), str(tmp_path))
     cells = spark.read.parquet(str(tmp_path / "cells")).groupBy("model_id", "n_probes").count()
     assert [row.n_probes <= row["count"] / 5 for row in cells.collect()] == [True, True]
     questions = usable(SEARCH_QUERIES.load(spark, large_sample_dir)).limit(1)
@@ -152,7 +154,9 @@ def test_the_chain_from_crawl_to_search_skips_finished_stages(spark, sample_dir,
 
     def run(crawl_path, **options):
         size_classes = SIZE_CLASSES.path_in(sample_dir)
-        return rows_of(crawl_to_search(spark, crawl_path, size_classes, questions, str(tmp_path), **options))
+        return rows_of(
+            crawl_to_search(spark, crawl_path, size_classes, questions, str(tmp_path), **options)
+        )
 
     whole = run(CRAWL_RESULTS.path_in(sample_dir))
     records = modification_times(tmp_path / "records")

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forumscope.operators.keyed import latest_per_key
 from forumscope.sources.chunks import load_chunks, write_chunks
 from forumscope.sources.merge_table import MergeTable, last_write_wins
 from forumscope.sources.scratch import materialize, shared_folder
-from forumscope.sources.tables import DOCUMENTS, POSTS, SIZE_CLASSES, spread
+from forumscope.sources.tables import DOCUMENTS, POSTS, SIZE_CLASSES, save_table, spread
 from tests.support import assert_same_rows, modification_times, read_rows, rows_of
 
 SCHEMA = "id bigint, version int"
@@ -24,7 +24,9 @@ def versions(spark, ids: range, version: int):
 
 
 def test_small_merges_leave_the_snapshot_alone_until_they_add_up(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, partial(latest_per_key, keys=["id"], by=["version"]))
+    table = MergeTable(
+        spark, str(tmp_path), SCHEMA, partial(latest_per_key, keys=["id"], by=["version"])
+    )
     assert table.read().collect() == []
     table.merge(versions(spark, range(10_000), 5))
     first, snapshot = table.read(), modification_times(tmp_path / "commit=1")
@@ -54,12 +56,15 @@ def test_unfinished_writes_are_never_seen(spark, tmp_path):
 
 
 def test_a_range_of_chunks_opens_only_its_own_files(spark, data_dir, tmp_path):
-    write_chunks(POSTS.load(spark, data_dir), str(tmp_path))
-    chunks = load_chunks(spark, str(tmp_path), 388, 391)
+    folder = str(tmp_path / "chunks")
+    write_chunks(POSTS.load(spark, data_dir), folder)
+    chunks = load_chunks(spark, folder, 388, 391)
     assert (chunks.loaded, chunks.missing) == ([388, 389], [390, 391])
     assert {path.split("/")[-2] for path in chunks.rows.inputFiles()} == {"chunk=388", "chunk=389"}
-    assert_same_rows(rows_of(chunks.rows), [r for r in read_rows(data_dir, "posts") if r["chunk"] >= 388])
-    assert load_chunks(spark, str(tmp_path), 1, 2).rows.collect() == []
+    assert_same_rows(
+        rows_of(chunks.rows), [r for r in read_rows(data_dir, "posts") if r["chunk"] >= 388]
+    )
+    assert load_chunks(spark, folder, 1, 2).rows.collect() == []
 
 
 def test_chunks_can_be_single_files_with_any_name(spark, tmp_path):
@@ -69,6 +74,16 @@ def test_chunks_can_be_single_files_with_any_name(spark, tmp_path):
     assert sorted(chunks.rows.collect()) == [(9, 9), (10, 10)]
 
 
+def test_only_earlier_outputs_are_replaced_and_only_on_request(spark, tmp_path):
+    path = str(tmp_path / "table")
+    save_table(spark.range(1), path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_table(spark.range(2), path)
+    assert save_table(spark.range(3), path, replace=True).count() == 3
+    with pytest.raises(FileExistsError, match="holds table"):
+        save_table(spark.range(4), str(tmp_path), replace=True)
+
+
 def test_lineage_is_cut_in_the_sessions_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3
@@ -84,5 +99,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_only_scans_that_cannot_fill_the_cores_are_spread(spark, large_sample_dir):
     tiny = SIZE_CLASSES.load(spark, large_sample_dir)
     assert spread(tiny) is tiny
-    tasks = spread(DOCUMENTS.load(spark, large_sample_dir)).select(F.spark_partition_id()).distinct()
+    documents = spread(DOCUMENTS.load(spark, large_sample_dir))
+    tasks = documents.select(F.spark_partition_id()).distinct()
     assert tasks.count() > spark.sparkContext.defaultParallelism / 2

@@ -1,9 +1,8 @@
 """Streaming jobs across stops, and with rows that arrive in a chosen order."""
 
 import dataclasses
-from pathlib import Path
-from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from forumscope.queries import crawl_sql, search_sql, streams_sql
@@ -42,25 +41,27 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, data_dir, tmp_path, job):
     stream, static, statement = JOBS[job]
-    parts = sorted(Path(urlparse(replay(spark, stream, data_dir, 2).folder).path).glob("*.parquet"))
+    rows = pq.read_table(stream.path_in(data_dir))
     arrivals, checkpoint = tmp_path / "arrivals", tmp_path / "checkpoint"
     arrivals.mkdir()
 
-    def deliver_and_run(part: Path):
-        (arrivals / part.name).write_bytes(part.read_bytes())
-        feed = Feed(spark, str(arrivals), str(checkpoint))
-        return job(feed, *(table.load(spark, data_dir) for table in static), str(tmp_path / "out")).wait()
+    def deliver_and_run(half: int):
+        pq.write_table(rows[half::2], arrivals / f"{half}.parquet")
+        feed = Feed(spark, str(arrivals), str(checkpoint), partitions=2)
+        tables = [table.load(spark, data_dir) for table in static]
+        return job(feed, *tables, str(tmp_path / "out")).wait()
 
-    first, second = parts
-    deliver_and_run(first)
+    deliver_and_run(1)
     # Without its commit entry, the first batch looks as if the process had died just before it.
     for entry in (checkpoint / "commits").iterdir():
         entry.unlink()
     expected = run_sql(statement, data_dir)
-    assert_same_table(deliver_and_run(second).select(*expected.schema.names).toArrow(), expected)
+    assert_same_table(deliver_and_run(0).select(*expected.schema.names).toArrow(), expected)
 
 
-def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, sample_dir, tmp_path):
+def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(
+    spark, sample_dir, tmp_path
+):
     before = spark.conf.getAll
     feed = dataclasses.replace(replay(spark, PROCESSED_ROWS, sample_dir), interval="0 seconds")
     job = embed_arriving_prompts(feed, str(tmp_path))
@@ -75,10 +76,14 @@ def test_newer_pages_replace_and_withdraw_records(spark, sample_dir, tmp_path):
     ids = iter(range(100))
 
     def deliver(*rows: dict) -> set:
-        arrived = spark.createDataFrame([{"result_id": next(ids), **r} for r in rows], CRAWL_RESULTS.schema)
+        arrived = spark.createDataFrame(
+            [{"result_id": next(ids), **r} for r in rows], CRAWL_RESULTS.schema
+        )
         arrived.coalesce(1).write.mode("append").parquet(feed.folder)
         job = ingest_continuously(feed, SIZE_CLASSES.load(spark, sample_dir), str(tmp_path / "out"))
-        return {(row.detail_url.removeprefix(DETAIL), row.subscribers) for row in job.wait().collect()}
+        return {
+            (row.detail_url.removeprefix(DETAIL), row.subscribers) for row in job.wait().collect()
+        }
 
     def page(slug, at=NIGHT, text=PAGE_TEXT):
         return attempt(DETAIL + slug, at, markdown=text)
