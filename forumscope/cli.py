@@ -20,13 +20,10 @@ from forumscope.plans.vector_store import build_vector_store, update_vector_stor
 from forumscope.queries.catalog import all_queries
 from forumscope.session import create_session
 from forumscope.sources import tables
-from forumscope.streaming.crawl import (
-    ingest_continuously,
-    track_community_stats,
-    track_fetch_health,
-)
+from forumscope.streaming.crawl import track_community_stats, track_fetch_health
 from forumscope.streaming.embeddings import embed_arriving_prompts, keep_best_hits
 from forumscope.streaming.feed import Feed, RunningJob
+from forumscope.streaming.ingest import ingest_continuously
 from forumscope.streaming.posts import alert_on_viral_posts, track_activity
 
 JOBS = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -32,10 +33,12 @@ class Site:
         later = F.concat(first, F.lit(self.page_parameter), page.cast("string"))
         return F.when(page == 1, first).otherwise(later)
 
-    def listed_class(self, listing_url: Column | str) -> Column:
-        """The size class label in a URL that starts with :attr:`listing_prefix`."""
-        rest = F.substr(listing_url, F.lit(len(self.listing_prefix) + 1))
-        return F.regexp_replace(rest, rf"{re.escape(self.page_parameter)}[0-9]+\z", "")
+    def listed_class(self, url: Column, labels: Sequence[str]) -> Column:
+        """The size class whose listing ``url`` is, among ``labels``; null for any other URL."""
+        classes = "|".join(map(re.escape, labels))
+        page = f"(?:{re.escape(self.page_parameter)}[0-9]+)?"
+        pattern = rf"\A{re.escape(self.listing_prefix)}({classes}){page}\z"
+        return F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))
 
     def detail_url(self, link: Column | str) -> Column:
         """The page that an item links to, whether or not the link starts with slashes."""

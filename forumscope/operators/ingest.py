@@ -21,6 +21,7 @@ from forumscope.functions.page_figures import growth_columns, profile_columns
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.html_items import LISTING_SCHEMA, extract_items
 from forumscope.operators.keyed import latest_per_key, lookup
+from forumscope.operators.size_classes import list_size_classes
 from forumscope.records import RECORD_COLUMNS, RECORD_SCHEMA
 
 # What can become of a listing as a whole. Such a row has the item position NO_ITEM.
@@ -50,42 +51,63 @@ def best_attempts(attempts: DataFrame, attempt_id: str = "result_id") -> DataFra
     return latest_per_key(attempts, ["url"], by=["success", "fetched_at", attempt_id])
 
 
-def listing_attempts(attempts: DataFrame, size_classes: DataFrame, site: Site) -> DataFrame:
-    """The attempts on listings of the given classes, with their ``size_class``."""
+def _size_class(size_classes: DataFrame, site: Site) -> Column:
+    labels = [entry.label for entry in list_size_classes(size_classes)]
+    return site.listed_class(F.col("url"), labels).alias("size_class")
+
+
+def _listing_attempts(attempts: DataFrame, size_classes: DataFrame, site: Site) -> DataFrame:
+    # The test of the prefix is redundant, but unlike a pattern it reaches the Parquet scan.
     return (
         attempts.where(F.col("url").startswith(site.listing_prefix))
-        .withColumn("size_class", site.listed_class("url"))
-        .join(size_classes.select("size_class"), "size_class", "left_semi")
+        .select("*", _size_class(size_classes, site))
+        .dropna(subset="size_class")
     )
 
 
-def crawled_listings(
-    crawl_results: DataFrame, size_classes: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """The listings in crawler results. ``items`` is null unless the JSON is an array of objects."""
+def _json_items() -> Column:
     items = decode_objects("extracted_content", LISTING_SCHEMA.names)
-    return best_attempts(listing_attempts(crawl_results, size_classes, site)).select(
-        "result_id", *_ATTEMPT_COLUMNS, "size_class", F.when(F.col("success"), items).alias("items")
-    )
+    return F.when(F.col("success"), items).alias("items")
 
 
 def _figures(text: str, thousands: str | None) -> list[Column]:
     return [*profile_columns(text, thousands), *growth_columns(text)]
 
 
+def _crawled_page(thousands: str | None) -> list[Column | str]:
+    link = F.get("links.external.href", 0).alias("external_link")
+    return ["result_id", *_ATTEMPT_COLUMNS, *_figures("markdown", thousands), link]
+
+
+def crawled_listings(
+    crawl_results: DataFrame, size_classes: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The listings in crawler results. ``items`` is null unless the JSON is an array of objects."""
+    attempts = best_attempts(_listing_attempts(crawl_results, size_classes, site))
+    return attempts.select(*_ATTEMPT_COLUMNS, "size_class", _json_items())
+
+
 def crawled_pages(crawl_results: DataFrame, thousands: str | None = None) -> DataFrame:
     """The pages in crawler results. Figures are read first, so that page text is never shuffled."""
-    link = F.get("links.external.href", 0).alias("external_link")
-    return best_attempts(
-        crawl_results.select("result_id", *_ATTEMPT_COLUMNS, *_figures("markdown", thousands), link)
-    )
+    return best_attempts(crawl_results.select(*_crawled_page(thousands)))
+
+
+def parsed_attempts(
+    crawl_results: DataFrame, size_classes: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Every crawler result with the columns of both a page and a listing. Works on a stream.
+
+    Only listings have a ``size_class``.
+    """
+    listing = [_size_class(size_classes, site), _json_items()]
+    return crawl_results.select(*_crawled_page(None), *listing)
 
 
 def html_listings(
     fetched_pages: DataFrame, size_classes: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The listings in raw HTML pages. ``items`` is null without a page."""
-    attempts = best_attempts(listing_attempts(fetched_pages, size_classes, site), "fetch_id")
+    attempts = best_attempts(_listing_attempts(fetched_pages, size_classes, site), "fetch_id")
     items = extract_items(F.when(F.col("success"), F.col("html")))
     return attempts.select(*_ATTEMPT_COLUMNS, "size_class", items.alias("items"))
 

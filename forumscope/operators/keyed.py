@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 10_000
 
 
 def top_per_key(

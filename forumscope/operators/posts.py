@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumscope.functions.binding import bind
 from forumscope.functions.text import terms, word_count
 from forumscope.functions.times import HOUR, elapsed
 from forumscope.models import STAND_IN, Model
@@ -132,21 +133,37 @@ def trending_terms(posts: DataFrame, n_terms: int = 10, history_days: int = 7) -
 
     Lift is the day's number of posts with the word over the earlier daily mean plus one.
     """
-    daily = (
-        posts.dropna(subset=["text", "posted_at"])
-        .select(
-            F.col("posted_at").cast("date").alias("post_date"),
-            "community",
-            F.explode(F.array_distinct(terms("text"))).alias("term"),
-        )
-        .groupBy("post_date", "term")
-        .agg(F.count("*").alias("n_posts"), F.count_distinct("community").alias("n_communities"))
+    dated = posts.dropna(subset=["text", "posted_at"]).select(
+        F.col("posted_at").cast("date").alias("post_date"), "community", "text"
     )
-    # By now even the commonest word has only one row per day.
+    # After counting, even the commonest word has only one row per day.
     earlier = (
         Window.partitionBy("term").orderBy(F.unix_date("post_date")).rangeBetween(-history_days, -1)
     )
-    scored = daily.withColumn("n_before", F.zeroifnull(F.sum("n_posts").over(earlier))).withColumn(
-        "lift", history_days * F.col("n_posts") / (F.col("n_before") + history_days)
+    scored = (
+        dated.select("post_date", F.explode(F.array_distinct(terms("text"))).alias("term"))
+        .groupBy("post_date", "term")
+        .agg(F.count("*").alias("n_posts"))
+        .withColumn("n_before", F.zeroifnull(F.sum("n_posts").over(earlier)))
+        .withColumn("lift", history_days * F.col("n_posts") / (F.col("n_before") + history_days))
+    )
+    best = top_per_key(scored, ["post_date"], [F.desc("lift"), "term"], n_terms, "place")
+    best = materialize(best, "trending")
+    return best.join(_communities_using(best, dated), ["post_date", "term"])
+
+
+def _communities_using(chosen: DataFrame, dated: DataFrame) -> DataFrame:
+    """How many communities used each of a few ``chosen`` terms on its day.
+
+    Counting them for all terms would shuffle nearly every word of every post.
+    """
+    per_day = chosen.groupBy("post_date").agg(F.collect_list("term").alias("chosen"))
+    # A substring search rules out most posts, at a fraction of the cost of cutting them into terms.
+    may_match = bind(F.lower("text"), lambda text: F.exists("chosen", lambda t: text.contains(t)))
+    used = F.when(may_match, F.array_intersect("chosen", terms("text")))
+    return (
+        lookup(dated, per_day, ["post_date"], "inner")
+        .select("post_date", "community", F.explode(used).alias("term"))
+        .groupBy("post_date", "term")
+        .agg(F.count_distinct("community").alias("n_communities"))
     )
-    return top_per_key(scored, ["post_date"], [F.desc("lift"), "term"], n_terms, "place")

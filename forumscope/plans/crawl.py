@@ -12,6 +12,7 @@ from forumscope.operators.html_items import extract_items
 from forumscope.operators.size_classes import list_size_classes
 from forumscope.plans.steps import is_pending
 from forumscope.sources import files
+from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import FETCHED_PAGES, SIZE_CLASSES, save_table
 from forumscope.sources.web import Fetcher, HttpFetcher
 
@@ -54,24 +55,23 @@ def crawl_site(
             .select("size_class", page.alias("page"))
             .withColumn("url", site.listing_url("size_class", F.col("page")))
         )
-        found = (
-            _fetch_wave(wanted, fetch, output, wave)
-            .where("success")
-            .join(wanted, "url")
-            .select("size_class", "page", F.explode(extract_items("html")["link"]).alias("link"))
-            .dropna(subset="link")
-        )
+        found = _item_links(_fetch_wave(wanted, fetch, output, wave).join(wanted, "url"))
         links = found if links is None else links.unionByName(found)
         open_classes = _classes_with_new_links(links, last - BARREN_PAGES) if follow_pages else []
         if not open_classes:
             break
         first, last = last + 1, 2 * last
-    _fetch_wave(
-        links.select(site.detail_url("link").alias("url")).distinct(), fetch, output, wave + 1
-    )
+    detail_urls = links.select(site.detail_url("link").alias("url")).distinct()
+    _fetch_wave(detail_urls, fetch, output, wave + 1)
     return FETCHED_PAGES.read(spark, output).drop("wave")
 
 
+def _item_links(listings: DataFrame) -> DataFrame:
+    link = F.explode(extract_items("html")["link"]).alias("link")
+    found = listings.where("success").select("size_class", "page", link).dropna(subset="link")
+    return materialize(found, "links")
+
+
 def _classes_with_new_links(links: DataFrame, after_page: int) -> list[str]:
     first_seen = links.groupBy("size_class", "link").agg(F.min("page").alias("page"))
     growing = first_seen.where(F.col("page") > after_page).select("size_class").distinct()

@@ -15,13 +15,10 @@ from forumscope.sources.tables import (
     SEARCH_QUERIES,
     SIZE_CLASSES,
 )
-from forumscope.streaming.crawl import (
-    ingest_continuously,
-    track_community_stats,
-    track_fetch_health,
-)
+from forumscope.streaming.crawl import track_community_stats, track_fetch_health
 from forumscope.streaming.embeddings import embed_arriving_prompts, keep_best_hits
 from forumscope.streaming.feed import replay
+from forumscope.streaming.ingest import ingest_continuously
 from forumscope.streaming.posts import alert_on_viral_posts, track_activity
 
 

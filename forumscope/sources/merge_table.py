@@ -49,6 +49,11 @@ class MergeTable:
     resolve: Resolver
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def for_rows(cls, rows: DataFrame, path: str, resolve: Resolver) -> MergeTable:
+        """The table at ``path``, with the columns of ``rows``."""
+        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), resolve)
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame.
 

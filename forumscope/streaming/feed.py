@@ -86,7 +86,7 @@ class Feed:
 
     def merge_into(self, rows: DataFrame, table_path: str, resolve: Resolver) -> RunningJob:
         """Start a job that merges each batch of ``rows`` into a stored table."""
-        table = MergeTable(self.spark, table_path, rows.schema.toNullable().toDDL(), resolve)
+        table = MergeTable.for_rows(rows, table_path, resolve)
         return RunningJob(self.for_each_batch(rows, table.merge), table.read)
 
     def keep_totals(self, totals: DataFrame, table_path: str, *keys: str) -> RunningJob:

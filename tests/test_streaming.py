@@ -1,6 +1,7 @@
 """Streaming jobs across stops, and with rows that arrive in a chosen order."""
 
 import dataclasses
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,13 +16,10 @@ from forumscope.sources.tables import (
     SEARCH_QUERIES,
     SIZE_CLASSES,
 )
-from forumscope.streaming.crawl import (
-    ingest_continuously,
-    track_community_stats,
-    track_fetch_health,
-)
+from forumscope.streaming.crawl import track_community_stats, track_fetch_health
 from forumscope.streaming.embeddings import embed_arriving_prompts, keep_best_hits
 from forumscope.streaming.feed import Feed, replay
+from forumscope.streaming.ingest import ingest_continuously
 from forumscope.streaming.posts import alert_on_viral_posts, track_activity
 from tests.odd_rows import DAY, DETAIL, NIGHT, PAGE_TEXT, attempt, listing
 from tests.support import assert_same_table, run_sql
@@ -71,16 +69,22 @@ def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(
     assert spark.conf.getAll == before
 
 
+def test_redoing_only_affected_listings_gives_all_records(spark, data_dir, tmp_path):
+    feed, size_classes = replay(spark, CRAWL_RESULTS, data_dir), SIZE_CLASSES.load(spark, data_dir)
+    job = ingest_continuously(feed, size_classes, str(tmp_path), rebuild_share=math.inf)
+    assert_same_table(job.wait().toArrow(), run_sql(crawl_sql.CRAWLED_RECORDS, data_dir))
+
+
 def test_newer_pages_replace_and_withdraw_records(spark, sample_dir, tmp_path):
     feed = Feed(spark, str(tmp_path / "arrivals"), str(tmp_path / "checkpoint"))
-    ids = iter(range(100))
+    size_classes, ids = SIZE_CLASSES.load(spark, sample_dir), iter(range(100))
 
     def deliver(*rows: dict) -> set:
         arrived = spark.createDataFrame(
             [{"result_id": next(ids), **r} for r in rows], CRAWL_RESULTS.schema
         )
         arrived.coalesce(1).write.mode("append").parquet(feed.folder)
-        job = ingest_continuously(feed, SIZE_CLASSES.load(spark, sample_dir), str(tmp_path / "out"))
+        job = ingest_continuously(feed, size_classes, str(tmp_path / "out"), rebuild_share=math.inf)
         return {
             (row.detail_url.removeprefix(DETAIL), row.subscribers) for row in job.wait().collect()
         }
