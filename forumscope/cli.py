@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumscope.functions.site import Site
 from forumscope.models import STAND_IN, Model, OllamaModel, TokenizerFile, TransformersModel
 from forumscope.plans import classify, community_table, embed, exports, ingest, posts, search
-from forumscope.plans.crawl import crawl_site
+from forumscope.plans.crawl import crawl_site, write_size_classes
 from forumscope.plans.vector_index import build_index, search_index
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
 from forumscope.queries.catalog import all_queries
@@ -27,6 +27,7 @@ from forumscope.streaming.ingest import ingest_continuously
 from forumscope.streaming.posts import alert_on_viral_posts, track_activity
 
 JOBS = {
+    "write-size-classes": write_size_classes,
     "crawl": crawl_site,
     "ingest": ingest.ingest_crawl,
     "ingest-html": ingest.ingest_html,

@@ -30,6 +30,7 @@ MIN_DIVIDED_VECTORS = 256
 _TRAINING_POINTS_PER_CELL = 32
 _TRAINING_PASSES = 2
 _TRIAL_QUESTIONS = 200
+_NEAR_COPY_COSINE = 1 - 2e-7
 
 
 @dataclass(frozen=True)
@@ -122,5 +123,7 @@ def measure_probes(
         blocks = centre_distances(unit_rows(to_matrix(vectors)), cells[model].centres)
         distances = (row for block in blocks for row in block)
         places = [(row <= row[cell]).sum() for row, cell in zip(distances, rows["cell"].to_numpy())]
-        needed[model] = int(np.quantile(places, recall, method="higher"))
+        # Near-copies are interchangeable, and a vector's own cell has some.
+        visits = np.where(rows["score"].to_numpy() >= _NEAR_COPY_COSINE, 1, places)
+        needed[model] = int(np.quantile(visits, recall, method="higher"))
     return needed

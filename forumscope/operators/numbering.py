@@ -26,9 +26,10 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     partition = F.shiftright("_id", _POSITION_BITS).cast("int")
     counts = dict(placed.groupBy(partition).count().collect())
     sizes = [counts.get(index, 0) for index in range(max(counts, default=0))]
+    # As JSON the offsets are a single literal, however many partitions there are.
     starts = F.from_json(F.lit(str(np.cumsum([0, *sizes]).tolist())), "array<bigint>")
     position = F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return placed.select((F.get(starts, partition) + position).alias(name), *ordered.columns)
+    return placed.select((F.get(starts, partition) + position).alias(name), "*").drop("_id")
 
 
 def number_within(

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.site import DEFAULT_SITE, Site
 
+# The classes by which the site lists communities, as inclusive ranges of subscribers.
+STANDARD_LABELS = (
+    "0-100",
+    "101-1000",
+    "1001-10000",
+    "10001-50000",
+    "50001-100000",
+    "100001-1000000",
+    "1000001-100000000",
+)
 MAX_SIZE_CLASSES = 1_000
 
 
@@ -23,6 +35,13 @@ class SizeClass(NamedTuple):
         return f"results_{self.label.replace('-', '_')}.csv"
 
 
+def size_class_table(spark: SparkSession, labels: Sequence[str] = STANDARD_LABELS) -> DataFrame:
+    """A ``size_classes`` table from labels of the form ``lo-hi``."""
+    bounds = F.split("size_class", "-").cast("array<bigint>")
+    table = spark.createDataFrame(pa.table({"size_class": labels}))
+    return table.select("size_class", bounds[0].alias("lo"), bounds[1].alias("hi"))
+
+
 def list_size_classes(size_classes: DataFrame) -> list[SizeClass]:
     """The classes, smallest first. They are configuration, so a large table is a mistake."""
     rows = size_classes.select("size_class", "lo", "hi").take(MAX_SIZE_CLASSES + 1)

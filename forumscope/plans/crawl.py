@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.html_items import extract_items
-from forumscope.operators.size_classes import list_size_classes
+from forumscope.operators.size_classes import list_size_classes, size_class_table
 from forumscope.plans.steps import is_pending
 from forumscope.sources import files
 from forumscope.sources.scratch import materialize
@@ -21,6 +21,11 @@ FIRST_WAVE_PAGES = 32
 BARREN_PAGES = 8
 
 
+def write_size_classes(spark: SparkSession, output: str) -> DataFrame:
+    """Save the site's standard size classes, which a first crawl starts from."""
+    return save_table(size_class_table(spark).coalesce(1), output)
+
+
 def _fetch_wave(urls: DataFrame, fetch: Fetcher, output: str, wave: int) -> DataFrame:
     """Fetch and store ``urls`` unless that is done. All later steps read the stored pages."""
     spark, path = urls.sparkSession, files.join(output, f"wave={wave}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from forumscope.functions.vectors import DIMENSION, decode_vector, defect
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import embed
 from forumscope.operators.ingest import LISTED_RECORD_SCHEMA
+from forumscope.operators.numbering import number_rows
 from forumscope.operators.search import questions_from, search_by_text
-from forumscope.operators.similarity import DEFAULT_HITS, nearest
+from forumscope.operators.similarity import DEFAULT_HITS, VECTOR, nearest
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.ingest import RECORDS, save_records_and_rejects, trace_crawl
-from forumscope.plans.steps import is_pending, report_losses
+from forumscope.plans.steps import is_pending, report_losses, run_together
 from forumscope.sources import files
 from forumscope.sources.csv_files import read_csv
 from forumscope.sources.scratch import materialize
-from forumscope.sources.tables import PROCESSED_ROWS, save_table
+from forumscope.sources.tables import save_table
 
 VECTORS = "vectors"
 
@@ -49,9 +51,9 @@ def search_csv(
     questions: DataFrame,
     csv_path: str,
     *,
-    schema: str = PROCESSED_ROWS.schema,
-    key: str = "row_id",
-    vector_column: str = "embs",
+    schema: str | None = None,
+    key: str = "row_no",
+    vector_column: str = "embedding",
     k: int = DEFAULT_HITS,
     dimension: int = DIMENSION,
     model: Model | None = None,
@@ -59,16 +61,21 @@ def search_csv(
     """The ``k`` rows closest to each question, in a CSV file with text vectors.
 
     A question brings its own ``embedding``, unless a ``model`` is given to embed its ``text``. Only
-    vectors of the given ``dimension`` are compared. Rows whose vector cannot be used are reported.
+    vectors of the given ``dimension`` are compared, and all others are reported. A file without the
+    column ``key`` has its rows numbered.
     """
+    spark = questions.sparkSession
     if model:
-        questions = questions.withColumn("embedding", embed("text", model))
-    rows = read_csv(questions.sparkSession, csv_path, schema)
-    vector = decode_vector(vector_column).alias("embedding")
-    decoded = materialize(rows.select(*rows.drop(vector_column).columns, vector), "decoded")
-    unusable = decoded.select(defect("embedding", dimension).alias("reason")).dropna()
-    report_losses(unusable, "Rows with unusable vectors")
-    return nearest(usable(questions, dimension), usable(decoded, dimension), [key], k=k)
+        questions = materialize(questions.withColumn(VECTOR, embed("text", model)), "questions")
+    rows = read_csv(spark, csv_path, schema).withColumnRenamed(vector_column, VECTOR)
+    rows = rows.withColumn(VECTOR, decode_vector(VECTOR))
+    rows = materialize(rows, "decoded") if key in rows.columns else number_rows(rows, key)
+
+    def report(side: DataFrame, what: str) -> None:
+        report_losses(side.select(defect(VECTOR, dimension).alias("reason")).dropna(), what)
+
+    run_together(spark, [partial(report, questions, "Questions"), partial(report, rows, "Rows")])
+    return nearest(usable(questions, dimension), usable(rows, dimension), [key], k=k)
 
 
 def crawl_to_search(

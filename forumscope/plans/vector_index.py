@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.functions.vectors import DIMENSION
+from forumscope.functions.vectors import DIMENSION, unit_vector
 from forumscope.operators.cells import (
     MAX_CELLS,
     Cells,
@@ -37,6 +37,8 @@ TARGET_RECALL = 0.99
 VECTORS = "vectors"
 CELLS = "cells"
 
+# Rescaling a float vector changes its direction by far less than this in each coordinate.
+_SAME_COORDINATE = 1e-6
 _VECTORS_SCHEMA = "model_id string, vector_id bigint, embedding array<float>, cell int"
 _CELLS_SCHEMA = "model_id string, cell int, n_vectors bigint, centre array<double>, n_probes int"
 
@@ -128,14 +130,18 @@ def nearest_neighbours(
     vectors: DataFrame, key: str, *, k: int = DEFAULT_HITS, dimension: int = DIMENSION
 ) -> DataFrame:
     """For every usable vector, about the ``k`` most similar others, as ``neighbour_id``."""
-    # Ties go to the smallest id, so only the first k + 1 copies of a vector can be anyone's
-    # neighbour. Indexing just these keeps a large group of copies from meeting itself. Sorting by
-    # the hash first saves comparing whole vectors.
-    points = materialize(
-        vectors.select("model_id", F.col(key).alias("vector_id"), VECTOR), "points"
+    points = vectors.select("model_id", F.col(key).alias("vector_id"), VECTOR)
+    points = materialize(usable(points, dimension), "points")
+    # Vectors of one direction tie, and ties go to the smallest id, so only the first k + 1 of them
+    # can be anyone's neighbour. Indexing just these keeps a large group from meeting itself.
+    direction = F.xxhash64(F.transform(unit_vector(VECTOR), lambda x: F.rint(x / _SAME_COORDINATE)))
+    candidates = top_per_key(
+        points.withColumn("direction", direction),
+        ["direction", "model_id"],
+        ["vector_id"],
+        k + 1,
+        "copy",
     )
-    hashed = points.withColumn("hash", F.xxhash64(VECTOR))
-    candidates = top_per_key(hashed, ["hash", "model_id", VECTOR], ["vector_id"], k + 1, "copy")
     index_path = scratch_path(vectors.sparkSession, "index")
     build_index(materialize(candidates, "candidates"), index_path, k=k, dimension=dimension)
 

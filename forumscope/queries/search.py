@@ -98,7 +98,9 @@ def search_processed_file(
     csv_path = scratch_path(spark, "processed")
     write_csv(spread(PROCESSED_ROWS.load(spark, data_dir)), csv_path)
     questions = SEARCH_QUERIES.load(spark, data_dir).where(F.col("model_id") == model_id)
-    hits = search_plans.search_csv(questions, csv_path)
+    hits = search_plans.search_csv(
+        questions, csv_path, schema=PROCESSED_ROWS.schema, key="row_id", vector_column="embs"
+    )
     return hits.select(*_HIT, "row_id", "score", "name", "prompt")
 
 

@@ -5,8 +5,16 @@ import pytest
 
 from forumscope.cli import JOBS, main, parse_model
 from forumscope.models import STAND_IN, OllamaModel
-from forumscope.sources.tables import COMMUNITY_RECORDS, CRAWL_RESULTS, POST_METRICS, SIZE_CLASSES
+from forumscope.sources.tables import (
+    COMMUNITY_RECORDS,
+    CRAWL_RESULTS,
+    POST_METRICS,
+    SEARCH_QUERIES,
+    SIZE_CLASSES,
+)
 from forumscope.streaming.feed import replay
+from tests import plain
+from tests.support import assert_same_rows, read_rows
 
 
 def run(*arguments) -> None:
@@ -30,6 +38,22 @@ def test_a_query_takes_options_and_saves_its_rows(spark, sample_dir, tmp_path):
     assert set(pq.read_table(tmp_path / "hits")["hit_rank"].to_pylist()) == {1, 2}
 
 
+def test_the_standard_size_classes_are_those_of_the_tables(spark, sample_dir, tmp_path):
+    run("write-size-classes", SIZE_CLASSES.path_in(str(tmp_path)))
+    assert_same_rows(read_rows(tmp_path, "size_classes"), read_rows(sample_dir, "size_classes"))
+
+
+def test_a_csv_file_without_ids_can_be_searched_by_text(spark, make_tables, tmp_path):
+    lines = [f'{name},"{plain.stand_in_vector(name)}"' for name in ("oak", "moss", "fern")]
+    (tmp_path / "old.csv").write_text("\n".join(["name,model3.2_embs", *lines]))
+    folder = make_tables(search_queries=[{"query_id": 1, "text": "moss"}])
+    questions = SEARCH_QUERIES.path_in(folder)
+    options = ["--vector-column", "model3.2_embs", "--model", "stand-in", "--k", 1]
+    run("--save", tmp_path / "hits", "search-csv", questions, tmp_path / "old.csv", *options)
+    [hit] = pq.read_table(tmp_path / "hits").to_pylist()
+    assert (hit["row_no"], hit["name"], hit["score"]) == (1, "moss", 1)
+
+
 def test_ingested_files_can_be_collected_and_merged(spark, sample_dir, tmp_path):
     inputs = [table.path_in(sample_dir) for table in (CRAWL_RESULTS, SIZE_CLASSES)]
     run("ingest", *inputs, tmp_path / "csv")

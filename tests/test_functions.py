@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumscope.functions import prompts, vectors
+from forumscope.functions.csv_text import csv_records, raw_cells
+from forumscope.functions.html import page_text
 from forumscope.functions.json_text import decode_objects
 from forumscope.functions.page_figures import growth_columns, profile_columns
-from forumscope.functions.text import squeeze_whitespace, terms, word_count
+from forumscope.functions.text import squeeze_whitespace, terms, trim_whitespace, word_count
 from forumscope.queries.prompts import decode_prompt_lists
 from forumscope.queries.vectors import encode_vectors
 from tests import plain
@@ -66,6 +68,28 @@ def test_a_long_page_without_its_last_label_is_rejected_quickly(spark):
     assert time.monotonic() - start < 20
 
 
+@pytest.mark.parametrize(
+    "function",
+    [
+        csv_records,
+        page_text,
+        prompts.clean_prompt,
+        prompts.decode_prompt_list,
+        raw_cells,
+        terms,
+        trim_whitespace,
+        vectors.decode_vector,
+    ],
+    ids=lambda function: function.__name__,
+)
+def test_very_long_texts_take_linear_time_and_no_stack(spark, function):
+    pieces = ["a🌿", "a,", '""', "\\n", "', '", "1, ", " \t", "\r", "&amp;"]
+    texts = [f"{start}{piece * 100_000}x" for piece in pieces for start in ("['", '"', "[")]
+    start = time.monotonic()
+    assert len(evaluate(spark, lambda text: F.hash(function(text)), texts)) == len(texts)
+    assert time.monotonic() - start < 20
+
+
 def test_white_space_and_words(spark):
     texts = scrambles(["a", "É", "🌿", " ", "\t", "\n", "\v", "\f", "\r", "\xa0", "\u3000", "\x85"])
     assert_agrees(spark, squeeze_whitespace, lambda text: " ".join(text.split()), texts)

@@ -1,18 +1,22 @@
 """How jobs call a model, and the adapters for real ones. Texts and chat turns are made up."""
 
+import os
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from forumscope.models import HashingModel, Message, Model, OllamaModel, TokenizerFile
 from forumscope.operators import inference
-from forumscope.plans.posts import refresh_embeddings
+from forumscope.plans.posts import embed_posts, refresh_embeddings
+from forumscope.queries.posts_sql import POST_EMBEDDINGS
 from forumscope.sources.tables import POSTS
 from tests import plain
 from tests.odd_rows import TEXTS
-from tests.support import evaluate
+from tests.support import assert_same_table, evaluate, run_sql
 
 
 @pytest.mark.parametrize("batch_size", [1, 3, 1_000])
@@ -93,6 +97,20 @@ def test_a_refresh_calls_the_model_for_new_and_edited_posts_only(spark, tmp_path
     assert refresh(5, later, set(later), model_id="another") == {0: 5, 1: 5, 3: 5}
 
 
+def test_a_job_survives_the_loss_of_its_workers(spark, sample_dir, tmp_path):
+    full_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+    class Crashing(HashingModel):
+        def embed(self, texts):
+            # A short batch is a task's last, so the task has already produced rows.
+            if TaskContext.get().attemptNumber() == 0 and len(texts) < full_batch:
+                os._exit(1)
+            return super().embed(texts)
+
+    saved = embed_posts(spark, POSTS.path_in(sample_dir), str(tmp_path / "out"), model=Crashing())
+    assert_same_table(saved.drop("model_id").toArrow(), run_sql(POST_EMBEDDINGS, sample_dir))
+
+
 def test_a_tokenizer_file_pads_with_its_end_token(spark, tmp_path):
     tokenizer = Tokenizer(
         models.WordLevel({"?": 0, "moss": 1, "fern": 2, "</s>": 3}, unk_token="?")

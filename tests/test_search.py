@@ -127,6 +127,20 @@ def test_neighbours_hold_up_without_clusters_and_with_many_copies(spark):
     assert share_right(hits, scores_among(list(range(len(vectors))), vectors)) >= 0.95
 
 
+@pytest.mark.parametrize("noise", [0, 1e-5])
+def test_a_crowd_of_near_copies_needs_no_more_probes(spark, tmp_path, noise):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(1_500, 3)) @ random.normal(size=(3, 64))
+    crowd = vectors[0] + noise * random.normal(size=(500, 64))
+    vectors[::3] = crowd * random.uniform(1, 2, size=(500, 1))
+    vectors = vectors.astype(np.float32).astype(float)
+    rows = table_of(spark, "vector_id", vectors)
+    build_index(rows, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "cells")).first().n_probes <= 5
+    truth = scores_among(list(range(len(vectors))), vectors)
+    assert share_right(nearest_neighbours(rows, "vector_id").collect(), truth) >= 0.95
+
+
 def test_an_index_of_clustered_vectors_visits_few_cells(spark, large_sample_dir, tmp_path):
     build_index(RECORD_VECTORS.load(spark, large_sample_dir), str(tmp_path))
     cells = spark.read.parquet(str(tmp_path / "cells")).groupBy("model_id", "n_probes").count()
