@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,6 +100,7 @@ _READERS = {
     "float": {"type": float},
     "int": {"type": int},
     "str": {},
+    "timedelta": {"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"},
 }
 
 

@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside a column expression."""
+"""Keeping Spark from computing an expensive expression several times per row."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark shares repeated subexpressions by itself, but not inside branches or lambda functions.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read, instead of getting their own copy of it.
+
+    It is a generator of exactly one row, so a ``select`` can have only one.
+    """
+    return F.explode_outer(F.array(value))

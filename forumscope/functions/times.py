@@ -11,6 +11,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
+_SECONDS = "decimal(18, 6)"
+
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
@@ -20,11 +22,20 @@ def moment(value: datetime) -> Column:
 def elapsed(start: str, end: str, unit: timedelta) -> Column:
     """The time between two columns in multiples of ``unit``, fractions included."""
     # timestamp_diff would convert to the session's zone, and be an hour off around clock changes.
-    seconds = (F.col(end) - F.col(start)).cast("decimal(18, 6)")
+    seconds = (F.col(end) - F.col(start)).cast(_SECONDS)
     return seconds.cast("double") / unit.total_seconds()
 
 
-def window_start(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
-    """The start of the window that holds ``time``. With a ``slide``, one row for each that does."""
-    durations = (f"{int(span.total_seconds())} seconds" for span in (length, slide or length))
-    return F.window(time, *durations)["start"]
+def as_instant(time: str) -> Column:
+    """A ``timestamp_ntz`` column, taken as UTC, as the ``timestamp`` that watermarks require."""
+    return F.timestamp_seconds((F.col(time) - moment(EPOCH)).cast(_SECONDS))
+
+
+def from_instant(instant: str) -> Column:
+    """The reverse of :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+
+
+def duration(span: timedelta) -> str:
+    """A span as windows and watermarks take it."""
+    return f"{int(span.total_seconds())} seconds"

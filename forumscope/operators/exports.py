@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumscope.functions.binding import computed_once
 from forumscope.functions.csv_text import csv_records, has_open_quote, raw_cells, unquote
 from forumscope.functions.numbers import DECIMAL, INTEGER, extract_number, whole_number
 from forumscope.operators.numbering import number_rows
@@ -23,22 +24,16 @@ def parse_files(export_files: DataFrame) -> DataFrame:
 
     A file without records still gives one row, whose ``record`` is null.
     """
-
-    def with_cells(record: Column) -> Column:
-        return F.struct(record.alias("record"), raw_cells(record).alias("cells"))
-
     first_line = F.transform(F.slice("lines", 1, 1), raw_cells)
     names = F.flatten(F.filter(first_line, lambda cells: ~has_open_quote(cells)))
-    # Cells are cut before the explode. After it, every filter on them would cut them again.
-    records = F.transform(F.slice("lines", 2, F.array_size("lines")), with_cells)
+    records = F.posexplode_outer(F.slice("lines", 2, F.array_size("lines")))
     is_ragged = F.array_size("cells") != F.array_size("header")
     defect = F.when(has_open_quote("cells"), "open_quote").when(is_ragged, "wrong_cell_count")
-    per_file = ("file_id", "file_name", "header")
     return (
         export_files.withColumn("lines", csv_records("content"))
         .withColumn("header", F.transform(names, unquote))
-        .select(*per_file, F.posexplode_outer(records).alias("position", "parsed"))
-        .select(*per_file, "position", "parsed.*")
+        .select("file_id", "file_name", "header", records.alias("position", "record"))
+        .withColumn("cells", computed_once(raw_cells("record")))
         .withColumn("defect", defect)
     )
 
@@ -115,6 +110,7 @@ def infer_column_types(export_files: DataFrame) -> DataFrame:
         .groupBy("file_id", "column_name")
         .agg(F.count_if(value != "").alias("n_values"), F.max(width).alias("width"))
     )
+    # No file is wider than the whole, so those that differ are the non-empty ones less the widest.
     files_by_width = F.array(*(F.count_if(F.col("width") == w) for w in range(len(CELL_TYPES))))
     n_narrower = F.count_if(F.col("width") > 0) - F.get(files_by_width, F.max("width"))
     return per_file.groupBy("column_name").agg(

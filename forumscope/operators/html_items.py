@@ -9,8 +9,11 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from html import unescape
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,6 +35,14 @@ _ENTITY = re.compile(r"&#?\w+;")
 _SELECTOR = re.compile(r"(?=.)([a-zA-Z][\w-]*)?((?:\.(?:[\w-]|\\?[:/])+)*)")
 
 
+@cache
+def _parse_selector(selector: str) -> tuple[str, frozenset[str]]:
+    match = _SELECTOR.fullmatch(selector)
+    if not match:
+        raise ValueError(f"Expected a selector like 'tag.class.class', got {selector!r}.")
+    return (match[1] or "").lower(), frozenset(match[2].replace("\\", "").split(".")[1:])
+
+
 @dataclass(frozen=True)
 class FieldRule:
     """A field is read from the item's first descendant that matches: an attribute, or its text."""
@@ -48,6 +59,10 @@ class ItemSchema:
     selector: str
     fields: tuple[FieldRule, ...]
 
+    def __post_init__(self) -> None:
+        for selector in (self.selector, *(rule.selector for rule in self.fields)):
+            _parse_selector(selector)
+
     @property
     def names(self) -> list[str]:
         return [rule.name for rule in self.fields]
@@ -68,13 +83,6 @@ LISTING_SCHEMA = ItemSchema(
 )
 
 
-def _parse_selector(selector: str) -> tuple[str, frozenset[str]]:
-    match = _SELECTOR.fullmatch(selector)
-    if not match:
-        raise ValueError(f"Expected a selector like 'tag.class.class', got {selector!r}.")
-    return (match[1] or "").lower(), frozenset(match[2].replace("\\", "").split(".")[1:])
-
-
 @dataclass(slots=True)
 class _Element:
     """An element holds the page's text pieces from ``start`` up to ``stop``."""
@@ -98,66 +106,64 @@ class _Element:
         return not classes or classes.issubset((self.attribute("class") or "").split())
 
 
-def _scan(html: str) -> tuple[list[_Element], list[str]]:
-    """The page's elements in order, and the pieces of text between its tags.
+def _elements(tags: Iterable[tuple], n_pieces: int) -> list[_Element]:
+    """The elements that a page's tags open, in order. Piece ``n`` of text follows the n-th tag.
 
     An unclosed element ends with its parent or the page. An end tag that closes nothing is ignored.
     """
-    elements, pieces, open_elements, open_tags, position = [], [], [], Counter(), 0
-    for markup in _MARKUP.finditer(html):
-        pieces.append(html[position : markup.start()])
-        position = markup.end()
-        closing, tag, attributes, end = markup.groups()
+    elements, open_elements, open_tags = [], [], Counter()
+    for position, (closing, tag, attributes, end) in enumerate(tags, start=1):
         if not tag or not end.endswith(">"):
             continue
         tag = tag.lower()
-        if not closing:
-            is_empty = tag in VOID_TAGS or end.endswith("/>")
-            stop = len(pieces) if is_empty else len(html)
-            elements.append(_Element(tag, attributes, len(pieces), stop))
-            if not is_empty:
-                open_elements.append(elements[-1])
-                open_tags[tag] += 1
-        elif open_tags[tag]:
-            still_open = open_tags[tag] - 1
+        if closing:
+            still_open = max(open_tags[tag] - 1, 0)
             while open_tags[tag] > still_open:
                 element = open_elements.pop()
-                element.stop = len(pieces)
+                element.stop = position
                 open_tags[element.tag] -= 1
-    return elements, [*pieces, html[position:]]
+        elif tag in VOID_TAGS or end.endswith("/>"):
+            elements.append(_Element(tag, attributes, position, position))
+        else:
+            elements.append(_Element(tag, attributes, position, n_pieces))
+            open_elements.append(elements[-1])
+            open_tags[tag] += 1
+    return elements
+
+
+def _items_of(page: str, schema: ItemSchema) -> list[dict]:
+    parts, step = _MARKUP.split(page), _MARKUP.groups + 1
+    pieces, closings, tags, attributes, ends = (parts[index::step] for index in range(step))
+    # Most pages have no items, and show it by lacking their classes anywhere in a tag.
+    all_attributes = unescape(" ".join(filter(None, attributes)))
+    if not all(name in all_attributes for name in _parse_selector(schema.selector)[1]):
+        return []
+    elements = _elements(zip(closings, tags, attributes, ends), len(pieces))
+
+    @cache
+    def matching(selector: str) -> list[_Element]:
+        tag, classes = _parse_selector(selector)
+        return [element for element in elements if element.matches(tag, classes)]
+
+    def read(item: _Element, rule: FieldRule) -> str | None:
+        candidates = matching(rule.selector)
+        index = bisect_right(candidates, item.start, key=attrgetter("start"))
+        if index == len(candidates) or candidates[index].start >= item.stop:
+            return None
+        element = candidates[index]
+        if rule.attribute:
+            return element.attribute(rule.attribute.lower())
+        return "".join(map(unescape, pieces[element.start : element.stop])).strip()
+
+    items = matching(schema.selector)
+    return [{rule.name: read(item, rule) for rule in schema.fields} for item in items]
 
 
 def extract_items(html: Column | str, schema: ItemSchema = LISTING_SCHEMA) -> Column:
     """The page's items in order, as an array of structs of strings. Null for a null page."""
-    selectors = {
-        selector: _parse_selector(selector)
-        for selector in (schema.selector, *(rule.selector for rule in schema.fields))
-    }
-
-    def items_of(page: str) -> list[dict]:
-        elements, pieces = _scan(page)
-        matching = {
-            selector: [element for element in elements if element.matches(*parsed)]
-            for selector, parsed in selectors.items()
-        }
-
-        def read(item: _Element, rule: FieldRule) -> str | None:
-            candidates = matching[rule.selector]
-            index = bisect_right(candidates, item.start, key=lambda element: element.start)
-            if index == len(candidates) or candidates[index].start >= item.stop:
-                return None
-            element = candidates[index]
-            if rule.attribute:
-                return element.attribute(rule.attribute.lower())
-            return "".join(map(unescape, pieces[element.start : element.stop])).strip()
-
-        return [
-            {rule.name: read(item, rule) for rule in schema.fields}
-            for item in matching[schema.selector]
-        ]
 
     def extract(pages: pa.Array) -> pa.Array:
-        items = [None if page is None else items_of(page) for page in to_values(pages)]
+        items = [None if page is None else _items_of(page, schema) for page in to_values(pages)]
         return pa.array(items, pa.list_(pa.struct([(name, pa.string()) for name in schema.names])))
 
     fields = ", ".join(f"`{name}`: string" for name in schema.names)

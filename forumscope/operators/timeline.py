@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forumscope.functions.times import EPOCH, moment, window_start
+from forumscope.functions.times import EPOCH, duration, moment
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -56,8 +56,8 @@ class Timeline:
         if not self.hot_keys:
             return rows.withColumn(name, in_slice)
         is_hot = F.col(self.key).isin(*self.hot_keys)
-        time_slice = F.when(is_hot, window_start(self.time, SLICE)).otherwise(moment(EPOCH))
-        sliced = rows.withColumn("_slice", time_slice)
+        start = F.window(self.time, duration(SLICE))["start"]
+        sliced = rows.withColumn("_slice", F.when(is_hot, start).otherwise(moment(EPOCH)))
         slices = Window.partitionBy(self.key).orderBy("_slice")
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (

@@ -41,8 +41,14 @@ class Predictions:
 
 
 def _train_and_score(
-    examples: DataFrame, cutoff: datetime, output: str, name: str, prediction: Column, untrained
+    examples: DataFrame,
+    cutoff: datetime,
+    output: str,
+    name: str,
+    prediction: Column,
+    untrained: float | str,
 ) -> DataFrame:
+    """Save the model, and as the column ``name`` its ``prediction`` for each later example."""
     is_earlier = F.col("posted_at") < moment(cutoff)
     examples = materialize(examples.where(F.isnotnull("label") | ~is_earlier), "examples")
     later = examples.where(~is_earlier)
@@ -59,6 +65,11 @@ def _train_and_score(
     )
 
 
+def _measure(rows: DataFrame, **measures: Column) -> dict[str, float]:
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.agg(F.count("label").alias("n_labelled"), *named).first().asDict()
+
+
 def predict_virality(
     dump: DataFrame, labels: DataFrame, records: DataFrame, output: str, *, cutoff: datetime
 ) -> Predictions:
@@ -72,11 +83,7 @@ def predict_virality(
         USUAL_VIRAL_SHARE,
     )
     labelled = rows.dropna(subset="label")
-    quality = labelled.agg(
-        F.count("*").alias("n_labelled"),
-        F.avg("label").alias("viral_share"),
-        F.avg("p_viral").alias("mean_p_viral"),
-    ).first().asDict()
+    quality = _measure(labelled, viral_share=F.avg("label"), mean_p_viral=F.avg("p_viral"))
     if quality["n_labelled"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_viral")
         quality["area_under_roc"] = evaluator.evaluate(labelled)
@@ -97,8 +104,6 @@ def predict_sentiment(
         examples, cutoff, output, "predicted", sentiment("prediction"), USUAL_SENTIMENT
     )
     is_right = F.col("predicted") == sentiment("label")
-    quality = rows.agg(
-        F.count("label").alias("n_labelled"), F.avg(is_right.cast("int")).alias("accuracy")
-    ).first().asDict()
+    quality = _measure(rows, accuracy=F.avg(is_right.cast("int")))
     log.info("Sentiment of posts from %s on: %s", cutoff, quality)
     return Predictions(rows, quality)

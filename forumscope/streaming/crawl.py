@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from forumscope.functions.times import HOUR, window_start
+from forumscope.functions.times import HOUR, from_instant
 from forumscope.operators.fetches import subscriber_readings
 from forumscope.operators.keyed import latest_per_key
 from forumscope.sources.tables import CRAWL_RESULTS
 from forumscope.streaming.feed import Feed, RunningJob
+from forumscope.streaming.windows import with_window
 
 
 def track_community_stats(feed: Feed, table_path: str) -> RunningJob:
@@ -19,17 +21,20 @@ def track_community_stats(feed: Feed, table_path: str) -> RunningJob:
     return feed.merge_into(subscriber_readings(feed.read(CRAWL_RESULTS)), table_path, newest)
 
 
-def track_fetch_health(feed: Feed, table_path: str) -> RunningJob:
+def track_fetch_health(
+    feed: Feed, table_path: str, *, max_lateness: timedelta | None = None
+) -> RunningJob:
     """Keep the fetches, failures and failure rate of every hour.
 
-    There is no watermark, because no row may be too late. The state is one id per result.
+    The state is one id per result, so that a repeat counts once. ``max_lateness`` bounds it.
     """
+    results = feed.read(CRAWL_RESULTS).select("result_id", "success", "fetched_at")
     hourly = (
-        feed.read(CRAWL_RESULTS)
-        .select("result_id", "success", window_start("fetched_at", HOUR).alias("hour_start"))
-        .dropDuplicates(["result_id"])
-        .groupBy("hour_start")
+        with_window(results, "fetched_at", HOUR, HOUR, max_lateness)
+        .dropDuplicates(["window", "result_id"])
+        .groupBy("window")
         .agg(F.count("*").alias("n_fetches"), F.count_if(~F.col("success")).alias("n_failed"))
+        .select(from_instant("window.start").alias("hour_start"), "n_fetches", "n_failed")
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_fetches"))
     )
     return feed.keep_totals(hourly, table_path, "hour_start")

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.functions.times import DAY, HOUR, elapsed, window_start
+from forumscope.functions.times import DAY, HOUR, elapsed, from_instant
 from forumscope.operators.keyed import first_per_key, lookup
 from forumscope.operators.posts import current_posts
 from forumscope.sources.merge_table import MergeTable
 from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import POST_METRICS, POSTS
 from forumscope.streaming.feed import Feed, RunningJob
+from forumscope.streaming.windows import with_window
 
 _ALERT_SCHEMA = (
     "post_id bigint, community string, posted_at timestamp_ntz, "
@@ -23,29 +24,34 @@ _ALERT_SCHEMA = (
 
 
 def track_activity(
-    feed: Feed, table_path: str, *, window: timedelta = DAY, slide: timedelta = 6 * HOUR
+    feed: Feed,
+    table_path: str,
+    *,
+    window: timedelta = DAY,
+    slide: timedelta = 6 * HOUR,
+    max_lateness: timedelta | None = None,
 ) -> RunningJob:
     """Keep each community's distinct posts and comments per sliding window.
 
-    There is no watermark, because no row may be too late. The state is one key per post and
-    window, since a post that is sent again may have moved into other windows.
+    The state is one key per post and window, since a post that is sent again may have moved into
+    other windows. ``max_lateness`` bounds it.
     """
-    activity = (
+    posts = (
         feed.read(POSTS)
         .dropna(subset=["community", "posted_at"])
         .where(F.col("kind").isin("post", "comment"))
-        .select(
-            "community",
-            window_start("posted_at", window, slide).alias("window_start"),
-            (F.col("kind") == "post").alias("is_post"),
-            "post_id",
-        )
+        .select("community", "post_id", "posted_at", (F.col("kind") == "post").alias("is_post"))
+    )
+    activity = (
+        with_window(posts, "posted_at", window, slide, max_lateness)
         .dropDuplicates()
-        .groupBy("community", "window_start")
+        .groupBy("community", "window")
         .agg(
             F.count_if("is_post").alias("n_posts"),
             F.count_if(~F.col("is_post")).alias("n_comments"),
         )
+        .withColumn("window_start", from_instant("window.start"))
+        .select("community", "window_start", "n_posts", "n_comments")
     )
     return feed.keep_totals(activity, table_path, "community", "window_start")
 

@@ -69,6 +69,17 @@ def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("max_lateness", "n_counted"), [(None, 2), (DAY, 1)])
+def test_late_rows_count_unless_a_limit_is_set(spark, tmp_path, max_lateness, n_counted):
+    feed = Feed(spark, str(tmp_path / "arrivals"), str(tmp_path / "checkpoint"), partitions=1)
+    for arrival in ({1: NIGHT, 2: NIGHT + 9 * DAY}, {1: NIGHT, 3: NIGHT}):
+        rows = [{"result_id": number, **attempt(DETAIL, at)} for number, at in arrival.items()]
+        arrived = spark.createDataFrame(rows, CRAWL_RESULTS.schema)
+        arrived.coalesce(1).write.mode("append").parquet(feed.folder)
+        hours = track_fetch_health(feed, str(tmp_path / "out"), max_lateness=max_lateness).wait()
+    assert min(hours.collect())[:2] == (NIGHT.replace(minute=0), n_counted)
+
+
 def test_redoing_only_affected_listings_gives_all_records(spark, data_dir, tmp_path):
     feed, size_classes = replay(spark, CRAWL_RESULTS, data_dir), SIZE_CLASSES.load(spark, data_dir)
     job = ingest_continuously(feed, size_classes, str(tmp_path), rebuild_share=math.inf)
