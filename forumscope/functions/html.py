@@ -53,13 +53,17 @@ def _without_tags(markup: Column) -> Column:
     return F.concat(F.regexp_replace(stubs, r"<[a-zA-Z/!]\n>", ""), rest)
 
 
+def _tidy_lines(text: Column) -> Column:
+    # A lone plain space is not matched. Replacing each by itself would only cost time.
+    spaced = F.regexp_replace(text, rf"{SPACE}(?<!\n)(?:[{SPACE}&&[^\n]]++|(?<! ))", " ")
+    right_trimmed = F.replace(spaced, F.lit(" \n"), F.lit("\n"))
+    return F.btrim(F.regexp_replace(right_trimmed, r"\n[ \n]++", "\n"), F.lit(" \n"))
+
+
 def page_text(html: Column | str) -> Column:
     """The visible text, with one trimmed line per block element and no empty lines."""
     visible = F.regexp_replace(html, f"<(?is:{HIDDEN})", "")
-    text = decode_entities(bind(visible, _without_tags), TEXT_ENTITIES)
-    blank = rf"[{SPACE}&&[^\n]]"
-    spaced = F.regexp_replace(text, f"{blank}{{2,}}|[{blank}&&[^ ]]", " ")
-    return F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+    return _tidy_lines(decode_entities(bind(visible, _without_tags), TEXT_ENTITIES))
 
 
 def link_targets(html: Column | str) -> Column:

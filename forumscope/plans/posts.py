@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumscope.functions.vectors import norm
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import embed
+from forumscope.operators.keyed import lookup
 from forumscope.operators.posts import current_posts, embedded_posts
 from forumscope.sources.chunks import CHUNK_NAME, load_chunks
 from forumscope.sources.merge_table import MergeTable, last_write_wins
@@ -69,15 +70,19 @@ def refresh_embeddings(
     Nothing is rewritten in place, so a stop loses only the current run. Returns the store.
     """
     store = MergeTable(dump.sparkSession, store_path, _EMBEDDING_SCHEMA, last_write_wins("post_id"))
-    work = dump.withColumns(
+    marked = dump.withColumns(
         {"model_id": F.lit(model.model_id), "text_digest": F.unhex(F.sha2("text", 256))}
     )
+
+    def entries(posts: DataFrame) -> DataFrame:
+        # A post without text gets an entry without a vector, which hides any earlier one.
+        vectors = {"embedded_in": F.lit(run), "embedding": embed("text", model)}
+        return current_posts(posts).withColumns(vectors)
+
     if store.exists():
-        outdated = materialize(_outdated(work, store.read()), "outdated")
-        if outdated.isEmpty():
-            return store.read().dropna(subset="embedding")
-        work = work.join(outdated, outdated.columns, "left_semi")
-    # A post that lost its text gets an entry without a vector, which hides the earlier one.
-    vectors = {"embedded_in": F.lit(run), "embedding": embed("text", model)}
-    store.merge(current_posts(work).withColumns(vectors))
+        outdated = materialize(_outdated(marked, store.read()), "outdated")
+        if not outdated.isEmpty():
+            store.merge(entries(lookup(marked, outdated, outdated.columns, "left_semi")))
+    else:
+        store.replace(entries(marked))
     return store.read().dropna(subset="embedding")

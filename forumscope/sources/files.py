@@ -60,14 +60,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file. An existing file is an error."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. An existing file is an error."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    file_system.create(location, False).close()
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> str:

@@ -134,4 +134,4 @@ class MergeTable:
     def _commit(self, rows: DataFrame, number: int, marker: str) -> None:
         folder = self._folder(number)
         rows.select(*self._columns()).write.partitionBy(*self.partition_by).parquet(folder)
-        files.write_bytes(self.spark, files.join(folder, marker))
+        files.create_marker(self.spark, files.join(folder, marker))

@@ -97,7 +97,8 @@ class Feed:
 def replay(spark: SparkSession, table: Table, data_dir: str, n_batches: int = 3) -> Feed:
     """A feed that delivers all rows of a stored table in about ``n_batches``."""
     rows, size = table.load(spark, data_dir), files.size_in_bytes(spark, table.path_in(data_dir))
-    wanted_files = n_batches * (size // (n_batches * _REPLAY_FILE_BYTES) + 1)
+    cores = spark.sparkContext.defaultParallelism
+    wanted_files = n_batches * min(cores, size // (n_batches * _REPLAY_FILE_BYTES) + 1)
     folder = scratch_path(spark, "feed")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted_files)).parquet(folder)
     n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))

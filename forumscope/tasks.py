@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -12,13 +12,10 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.sources import files
-from forumscope.sources.scratch import scratch_path
-
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -28,13 +25,14 @@ def ship_package(spark: SparkSession) -> None:
     # A package that is no folder came in an archive through --py-files, which Spark ships itself.
     if spark.sparkContext in _contexts_with_package or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    # Spark serves added files to the executors itself, also to those that join later.
+    folder = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
+    folder.mkdir()
+    path = folder / f"{package.name}-{folder.name}.zip"
+    with zipfile.ZipFile(path, "x", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = scratch_path(spark, package.name) + ".zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(str(path))
     _contexts_with_package.add(spark.sparkContext)
 
 
