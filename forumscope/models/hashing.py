@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -57,11 +58,12 @@ class HashingModel(Model):
         return [Completion(b" ".join(words).decode(), len(words)) for words in echoes]
 
     def chat(self, messages: Iterable[Message], max_new_tokens: int) -> str | None:
-        question = None
-        for message in messages:
-            if message.role == "user":
-                question = message.content
-        return None if question is None else self.complete([question], max_new_tokens)[0].text
+        questions = [message.content for message in self.condense(messages)]
+        return self.complete(questions, max_new_tokens)[0].text if questions else None
+
+    def condense(self, messages: Iterable[Message]) -> Iterable[Message]:
+        """Only the user's last message affects the reply."""
+        return deque((message for message in messages if message.role == "user"), maxlen=1)
 
     def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For all tokens in order, the number of their text and their id."""

@@ -9,6 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> tuple:
+    """The values of ``key`` with more than ``min_rows`` rows, for splitting their work.
+
+    Any value beyond the :data:`MAX_HOT_KEYS` largest has at most a thousandth of the rows.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > min_rows)
+    return tuple(row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
 def top_per_key(

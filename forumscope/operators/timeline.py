@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumscope.functions.times import EPOCH, duration, moment
+from forumscope.operators.keyed import hot_keys
 
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+HOT_KEY_ROWS = 20_000
 SLICE = timedelta(minutes=10)
 
 
@@ -29,13 +29,8 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, hot_key_rows: int = HOT_KEY_ROWS) -> Timeline:
-        """Find the hot keys in ``rows``. They decide how the work is split, never its result.
-
-        Any key beyond the :data:`MAX_HOT_KEYS` largest has at most a thousandth of the rows.
-        """
-        counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(key, time, tuple(row[key] for row in hottest))
+        """Find the hot keys in ``rows``. They decide how the work is split, never its result."""
+        return cls(key, time, hot_keys(rows, key, hot_key_rows))
 
     def with_previous(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Add the struct ``previous``: the time and ``columns`` of the key's row before."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumscope.functions.prompts import clean_prompt
 from forumscope.models import STAND_IN, Model
 from forumscope.operators import inference
+from forumscope.operators.chat import chat
 from forumscope.plans import embed
 from forumscope.sources.scratch import scratch_path
 from forumscope.sources.tables import (
@@ -72,7 +73,7 @@ def pooled_states(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -
 
 def chat_generate(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -> DataFrame:
     """The model's next message in every conversation."""
-    return inference.chat(CONVERSATIONS.load(spark, data_dir), model)
+    return chat(CONVERSATIONS.load(spark, data_dir), model)
 
 
 def complete_text(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -> DataFrame:
