@@ -42,13 +42,15 @@ _STRING_LIST = rf"\A\[ *+(?:(?:{_STRING}) *+(?:, *+(?:{_STRING}) *+)*+)?+\]\z"
 def render_prompt(tags: Sequence[tuple[str, str]] = PROMPT_TAGS) -> Column:
     """A record as tagged lines, from ``(tag, column)`` pairs.
 
-    Null, empty text and the number 0 are written ``None``. The text ``0`` stays.
+    Null, empty text, NaN and the number 0 are written ``None``. The text ``0`` stays.
     """
+    no_text, no_number = F.lit([""]), F.lit(["0", "0.0", "NaN"])
 
     def line(tag: str, column: str) -> Column:
         text = F.col(column).cast("string")
-        missing = F.when(F.typeof(column) == "string", "").otherwise("0")
-        return F.concat(F.lit(f"<|{tag}|>"), F.when(text != missing, text).otherwise(MISSING_VALUE))
+        missing = F.when(F.typeof(column) == "string", no_text).otherwise(no_number)
+        value = F.when(~F.array_contains(missing, text), text).otherwise(MISSING_VALUE)
+        return F.concat(F.lit(f"<|{tag}|>"), value)
 
     lines = [line(tag, column) for tag, column in tags]
     return F.concat_ws(PROMPT_SEPARATOR, F.lit(PROMPT_START), *lines, F.lit(PROMPT_END))

@@ -24,6 +24,8 @@ from forumscope.tasks import map_batches, ship_package, split_by
 
 BLOCK_ROWS = 4_096
 
+_COPIES_WORTH_SHARING = 16
+
 #: Gets the rows of the small side that belong to one group, and returns the function that turns
 #: any rows of the large side in that group into output batches.
 Kernel = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]]
@@ -88,12 +90,16 @@ def _match_in_blocks(
 
     grid = count_blocks(small, "small").join(count_blocks(large, "large"), group)
     grid = materialize(grid, "grid")
+    most = grid.agg(F.max("_n_small").alias("small"), F.max("_n_large").alias("large")).first()
 
     def tiles(side: Side, own: str, other: str) -> GroupedData:
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1))
+        rows = lookup(grouped(side), grid, group, "inner")
+        if (most[other] or 0) > _COPIES_WORTH_SHARING:
+            # A few rows that go to very many tiles would otherwise all be copied by one task.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *side.key)
         return (
-            lookup(grouped(side), grid, group, "inner")
-            .withColumn(f"_{own}", F.pmod(F.xxhash64(*side.key), f"_n_{own}"))
+            rows.withColumn(f"_{own}", F.pmod(F.xxhash64(*side.key), f"_n_{own}"))
             .withColumn(f"_{other}", every_block)
             .select(*side.rows.columns, "_small", "_large")
             .groupBy(*on, "_small", "_large")

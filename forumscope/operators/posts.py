@@ -50,7 +50,8 @@ def with_subscribers(rows: DataFrame, records: DataFrame) -> DataFrame:
 
 def post_features(dump: DataFrame, records: DataFrame) -> DataFrame:
     """The current posts, without comments, by what is known at the moment they are posted."""
-    text = F.col("text")
+    is_post = F.col("kind") == "post"
+    text = F.when(is_post, F.col("text"))
     # Describing the texts first keeps them out of the shuffle that picks the current versions.
     described = dump.withColumns(
         {
@@ -62,7 +63,7 @@ def post_features(dump: DataFrame, records: DataFrame) -> DataFrame:
             "day_of_week": F.weekday("posted_at") + 1,
         }
     )
-    posts = current_posts(described.drop("text")).where(F.col("kind") == "post")
+    posts = current_posts(described.drop("text")).where(is_post)
     return with_subscribers(posts, records)
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, NumericType, StructType
 
 from forumscope.operators.numbering import number_rows
@@ -41,11 +42,10 @@ def union_tables(
     names a new column that counts the rows from 0, table after table.
     """
     conflicts = _conflicting_columns(tables)
-    aligned = [
-        table.withColumns(
-            {name: table[name].cast("string") for name in conflicts & {*table.columns}}
-        )
-        for table in tables
-    ]
-    rows = _union(aligned) if aligned else spark.createDataFrame([], StructType())
+
+    def align(table: DataFrame) -> DataFrame:
+        mixed = conflicts.intersection(table.columns)
+        return table.withColumns({name: F.col(f"`{name}`").cast("string") for name in mixed})
+
+    rows = _union([*map(align, tables)]) if tables else spark.createDataFrame([], StructType())
     return number_rows(rows, row_number) if row_number else rows

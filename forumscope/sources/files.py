@@ -6,7 +6,7 @@ import posixpath
 import re
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -45,6 +45,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def few_input_files(scan: DataFrame, max_files: int) -> list[str]:
+    """The files that ``scan`` reads, or none if there are more than ``max_files``."""
+    # DataFrame.inputFiles would fetch the names one by one, even if there are millions.
+    paths = scan._jdf.inputFiles()
+    return list(paths) if len(paths) <= max_files else []
+
+
 def save_mode(spark: SparkSession, output: str, replace: bool) -> str:
     """The mode for writing ``output``. Only what an earlier Spark write left can be replaced."""
     if not replace:

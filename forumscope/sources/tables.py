@@ -80,11 +80,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = scan.inputFiles()
-    if 2 * len(paths) > cores:
-        return scan
+    paths = files.few_input_files(scan, cores // 2)
     size = sum(files.size_in_bytes(spark, path) for path in paths)
-    if size > cores * _LARGEST_SPLIT_BYTES:
+    if not paths or size > cores * _LARGEST_SPLIT_BYTES:
         return scan
     busy = len(paths)
     if size > _SMALLEST_SPLIT_BYTES:

@@ -1,11 +1,15 @@
-"""Every query copes with tables that have no rows."""
+"""Every query copes with tables that have no rows, and plans no cross join or row-wise UDF."""
+
+import re
 
 import pytest
 
 from forumscope.queries.catalog import all_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
 def empty_dir(make_tables):
@@ -15,7 +19,9 @@ def empty_dir(make_tables):
 @pytest.mark.parametrize("name", all_queries())
 def test_query_on_empty_tables(spark, empty_dir, name):
     query = all_queries()[name]
-    result = query(spark, empty_dir).toArrow()
+    rows = query(spark, empty_dir)
+    assert not UNSCALABLE_OPERATORS.search(plan_of(rows))
+    result = rows.toArrow()
     if query in STATEMENTS:
         assert_same_table(result, run_sql(STATEMENTS[query], empty_dir))
     elif name == "live_crawl":

@@ -138,6 +138,9 @@ def test_prompts_write_none_for_missing_values_only(spark):
         ["<|t|> ", "<|n|>None"],
         ["<|t|>None", "<|n|>-12"],
     ]
+    doubles = spark.createDataFrame([(math.nan,), (0.0,), (0.5,)], "number double")
+    rendered = doubles.select(prompts.render_prompt([("n", "number")])).collect()
+    assert [row[0].split()[-2] for row in rendered] == ["<|n|>None", "<|n|>None", "<|n|>0.5"]
 
 
 def test_printed_lists_decode_to_what_was_printed(spark):
