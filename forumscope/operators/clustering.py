@@ -50,8 +50,8 @@ def uniform_draw(key: str, seed: int) -> Column:
 
 def centre_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """For blocks of points, their squared distance to each centre, less a constant per point."""
-    # Measuring from amid the centres keeps precision when the data lies far from zero.
-    origin = np.median(centres, axis=0)
+    # Measuring from the innermost centre keeps precision when all, or just some, lie far from zero.
+    origin = centres[np.abs(centres).sum(axis=1).argmin()]
     shifted = centres - origin
     squares, weights = np.einsum("ij,ij->i", shifted, shifted), -2 * shifted.T
     step = max(1, _DISTANCES_PER_PRODUCT // len(centres))

@@ -83,6 +83,12 @@ def test_rare_far_points_get_clusters_of_their_own(spark):
     assert max(cluster_points(rows, "key", 3).toArrow()["distance"].to_pylist()) < 10
 
 
+def test_many_huge_outliers_do_not_blur_the_other_clusters(spark):
+    points = [[-1.0, 0.0], [1.0, 0.0]] * 50 + [[1e30 * n, 1e30] for n in range(1, 6)]
+    rows = spark.createDataFrame(list(enumerate(points)), "key int, embedding array<float>")
+    assert {row.distance for row in cluster_points(rows, "key", 7).collect()} == {0}
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     rows = spark.createDataFrame(
         [(n, [n % 2 * 1.0]) for n in range(6)], "key int, embedding array<float>"
