@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
+_SALTS_PER_CORE = 4
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int) -> tuple:
-    """The values of ``key`` with more than ``min_rows`` rows, for splitting their work.
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> tuple:
+    """The non-null values of ``key`` with more than ``min_rows`` rows, for splitting their work.
 
     Any value beyond the :data:`MAX_HOT_KEYS` largest has at most a thousandth of the rows.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > min_rows)
+    counts = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > min_rows)
     return tuple(row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
@@ -44,20 +47,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Sequence = (),
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``dimension`` with one row per key.
 
-    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the hot
-    partitions of the facts. It can only split when both sides come straight from a shuffle that
-    later steps do not rely on, which is not so for a dimension that was just grouped by the key.
-    Joining on a hash of the key as well gives the join shuffles of its own.
+    Values of the first key that are known to be ``hot`` are salted: their facts are dealt out over
+    all cores, and their dimension rows copied to each.
+
+    Any other hot key is left to adaptive execution. That can only split a partition when both sides
+    come straight from a shuffle that later steps do not rely on, which is not so for a dimension
+    that was just grouped by the key. Joining on a salt as well gives the join shuffles of its own.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
-    joined = facts.select("*", key_hash).join(
-        dimension.select("*", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    fact_salt = dimension_salt = F.hash(*keys)
+    if hot:
+        is_hot = F.col(keys[0]).isin(*hot)
+        n_salts = facts.sparkSession.sparkContext.defaultParallelism * _SALTS_PER_CORE
+        all_salts = F.sequence(F.lit(0), F.lit(n_salts - 1))
+        dimension_salt = F.explode(F.when(is_hot, all_salts).otherwise(F.array(dimension_salt)))
+        fact_salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(n_salts))).otherwise(fact_salt)
+    salted = dimension.withColumn("_salt", dimension_salt)
+    return facts.withColumn("_salt", fact_salt).join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from forumscope.functions.times import HOUR, elapsed
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.communities import current_records
 from forumscope.operators.inference import embed
-from forumscope.operators.keyed import latest_per_key, lookup, top_per_key
+from forumscope.operators.keyed import hot_keys, latest_per_key, lookup, top_per_key
 from forumscope.operators.quantiles import medians
 from forumscope.operators.timeline import Timeline
 from forumscope.sources.scratch import materialize
@@ -42,10 +44,10 @@ def embedded_posts(posts: DataFrame, model: Model = STAND_IN) -> DataFrame:
     )
 
 
-def with_subscribers(rows: DataFrame, records: DataFrame) -> DataFrame:
+def with_subscribers(rows: DataFrame, records: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
     """Add the ``subscribers`` of each row's ``community``, from its current record."""
     sizes = current_records(records).select(F.col("name").alias("community"), "subscribers")
-    return lookup(rows, sizes, ["community"])
+    return lookup(rows, sizes, ["community"], hot=hot)
 
 
 def post_features(dump: DataFrame, records: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def post_features(dump: DataFrame, records: DataFrame) -> DataFrame:
         }
     )
     posts = current_posts(described.drop("text")).where(is_post)
-    return with_subscribers(posts, records)
+    return with_subscribers(posts, records, hot=hot_keys(dump, "community"))
 
 
 def engagement(posts: DataFrame, metrics: DataFrame, records: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ def vote_rates(metrics: DataFrame, posts: DataFrame, timeline: Timeline | None =
         (gain / elapsed("previous.observed_at", "observed_at", HOUR)).alias("votes_per_hour"),
     )
     peaks = timeline.with_running_max(rates, "votes_per_hour", "peak_per_hour")
-    return lookup(peaks, posts.select("post_id", "posted_at"), ["post_id"]).select(
+    posted = posts.select("post_id", "posted_at")
+    return lookup(peaks, posted, ["post_id"], hot=timeline.hot_keys).select(
         *readings.columns,
         elapsed("posted_at", "observed_at", HOUR).alias("age_hours"),
         "votes_per_hour",

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forumscope.functions.times import EPOCH, duration, moment
-from forumscope.operators.keyed import hot_keys
+from forumscope.operators.keyed import HOT_KEY_ROWS, hot_keys
 
-HOT_KEY_ROWS = 20_000
 SLICE = timedelta(minutes=10)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.functions.times import DAY, HOUR, elapsed, from_instant
-from forumscope.operators.keyed import first_per_key, lookup
+from forumscope.operators.keyed import first_per_key, hot_keys, lookup
 from forumscope.operators.posts import current_posts
 from forumscope.sources.merge_table import MergeTable
 from forumscope.sources.scratch import materialize
@@ -71,7 +71,8 @@ def alert_on_viral_posts(
 
     def handle(readings: DataFrame) -> None:
         is_early = elapsed("posted_at", "observed_at", within).between(0, 1)
-        table.merge(lookup(readings, posts, ["post_id"], "inner").where(is_early))
+        dated = lookup(readings, posts, ["post_id"], "inner", hot=hot_keys(readings, "post_id"))
+        table.merge(dated.where(is_early))
 
     high_readings = feed.read(POST_METRICS).where(F.col("upvotes") >= min_upvotes)
     return RunningJob(feed.for_each_batch(high_readings, handle), table.read)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forumscope.operators import fetches, posts
-from forumscope.operators.keyed import broadcast_if_small, latest_per_key, lookup
+from forumscope.operators.keyed import broadcast_if_small, hot_keys, latest_per_key, lookup
 from forumscope.operators.numbering import number_within
 from forumscope.operators.quantiles import medians
 from forumscope.operators.timeline import Timeline
@@ -53,6 +53,15 @@ def test_lookup_splits_a_hot_key_even_between_groupings_by_it(skewed, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_known_hot_keys_are_salted_without_adaptive_execution(skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sizes = skewed.where("key < 100").groupBy("key").count()
+    joined = lookup(skewed, sizes, ["key"], hot=hot_keys(skewed, "key", 1_000))
+    assert_same_rows(rows_of(joined), rows_of(skewed.join(sizes, "key", "left")))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count"))
+    assert max(row[1] for row in per_task.collect()) < 8_000
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for max_rows, is_broadcast in ((10, True), (9, False)):
