@@ -101,7 +101,8 @@ def _match_in_blocks(
         return (
             rows.withColumn(f"_{own}", F.pmod(F.xxhash64(*side.key), f"_n_{own}"))
             .withColumn(f"_{other}", every_block)
-            .select(*side.rows.columns, "_small", "_large")
+            # New aliases keep the two sides apart when both come from one table.
+            .select(*(F.col(f"`{c}`").alias(c) for c in side.rows.columns), "_small", "_large")
             .groupBy(*on, "_small", "_large")
         )
 

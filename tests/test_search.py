@@ -103,6 +103,15 @@ def test_too_many_questions_to_broadcast_give_the_same_results(spark, data_dir):
     )
 
 
+def test_a_table_searches_itself_alike_in_tiles_and_by_broadcast(spark):
+    vectors = np.random.default_rng(0).integers(-1, 2, size=(200, 3))
+    corpus = table_of(spark, "key", vectors)
+    questions = corpus.withColumnRenamed("key", "query_id")
+    tiled, broadcast = (nearest(questions, corpus, ["key"], block_rows=n) for n in (30, 200))
+    assert "CoGroup" in plan_of(tiled) and "CoGroup" not in plan_of(broadcast)
+    assert_same_rows(rows_of(tiled), rows_of(broadcast))
+
+
 def test_approximate_search_finds_the_true_hits(spark, data_dir):
     vectors = read_rows(data_dir, "record_vectors")
     truth = {}
