@@ -21,6 +21,8 @@ EMBEDDINGS_FILE = "embeddings.csv"
 # The columns that embedding adds to a CSV file of prompts.
 EMBEDDED_COLUMNS = "prompt_clean string, embedding string"
 
+_STATES_PER_TASK = 1_000_000
+
 
 def embed_records(
     spark: SparkSession, records_path: str, output: str, *, model: Model = STAND_IN
@@ -83,5 +85,8 @@ def save_token_states(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Save the model's state at each of the ``length`` positions of every cleaned prompt."""
-    rows = spread(PROCESSED_ROWS.read(spark, rows_path))
+    rows = PROCESSED_ROWS.read(spark, rows_path)
+    # States are many times larger than their prompts, so tasks are sized by their output.
+    n_tasks = max(spark.sparkContext.defaultParallelism, rows.count() * length // _STATES_PER_TASK)
+    rows = rows.repartition(n_tasks, "row_id")
     return save_table(token_states(rows, "row_id", clean_prompt("prompt"), model, length), output)
