@@ -73,11 +73,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a new folder that goes away with the application, and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder and return its full URI. An existing one is an error."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Like :func:`make_folder`, for a folder that goes away with the application."""
+    folder = make_folder(spark, path)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
