@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from forumscope.llm.corpus import held_out, with_ids
 from forumscope.llm.decontamination import flag_contamination
 from forumscope.llm.language import fit_languages, identify_languages
+from forumscope.llm.likelihood import fit_word_model, score_documents
 from forumscope.llm.near_duplicates import find_near_duplicates
 from forumscope.llm.packing import cut_pieces, pack_pieces
+from forumscope.llm.pseudonyms import pseudonymise
 from forumscope.llm.quality import fit_likeness, judge_quality
 from forumscope.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from forumscope.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -20,6 +22,11 @@ from forumscope.sources.scratch import scratch_path
 from forumscope.sources.tables import spread
 
 CLASSIFIER_FOLDS = 4
+WORD_MODEL_FOLDS = 7
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.forumscope.surrogate.secret"
+
+_TRIAL_KEY = "public key for trials"
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +44,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(_documents(spark, data_dir), BENCHMARK.load(spark, data_dir))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates or, with a warning, a public one."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so surrogates use a public key.", SURROGATE_KEY_SETTING)
+    return key or _TRIAL_KEY
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and how many it got."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return pseudonymise(docs, surrogate_key(spark), count_as="n_replaced")
+
+
 def packed_checksums(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with the CRC-32 of their token ids in place of the ids."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
@@ -59,6 +80,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a recurrent model trained on six sevenths of them."""
+    docs = _documents(spark, data_dir)
+    model = fit_word_model(docs.where(~held_out(WORD_MODEL_FOLDS)))
+    return _with_held_out(score_documents(docs, model), WORD_MODEL_FOLDS)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, and list what reading them back finds."""
     folder = scratch_path(spark, "archives")
