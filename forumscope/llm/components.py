@@ -30,7 +30,8 @@ def connect(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """The ``node`` and ``root`` of all nodes that stored ``links`` (a, b) join to a smaller one.
 
     The root is the smallest node of the component. Pass earlier ``roots`` to add links to them.
-    Each pass hooks every root to its smallest neighbour, which takes a logarithmic number of passes.
+    Each pass hooks every root to its smallest neighbour, which takes a logarithmic number of
+    passes.
     """
     while True:
         if roots is not None:

@@ -144,14 +144,14 @@ class Network:
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """For one window of time steps by lanes: its mean loss, the gradient, and the last state."""
+        """For one window of time steps by lanes: its mean loss, the gradient and the last state."""
         size = self.shape.hidden
         steps = list(self._advance(inputs, state))
         gradient = Network(self.shape, np.zeros_like(self.parameters))
         slopes = np.hstack([step.state for step in steps])
         loss = -self._predict(slopes, targets.ravel(), gradient).mean()
         from_later, to_embedded = 0, []
-        for symbols, step, own in zip(inputs[::-1], steps[::-1], np.hsplit(slopes, len(steps))[::-1]):
+        for symbols, step, own in reversed([*zip(inputs, steps, np.hsplit(slopes, len(steps)))]):
             to_state = own + from_later
             reset, keep = step.gates[:size], step.gates[size:]
             to_proposal = to_state * (1 - keep) * (1 - step.proposal * step.proposal)
@@ -190,10 +190,12 @@ class Network:
         state, done = np.zeros((self.shape.hidden, len(lanes)), self.parameters.dtype), 0
         while len(lanes := lanes[sizes[lanes] > done]):
             # A window stops where half of its lanes have ended, so most of it is never padding.
-            stop = min(done + 1 + _TOKENS_PER_SCORING_WINDOW // len(lanes), sizes[lanes[len(lanes) // 2]])
+            n_steps = 1 + _TOKENS_PER_SCORING_WINDOW // len(lanes)
+            stop = min(done + n_steps, sizes[lanes[len(lanes) // 2]])
             times = np.arange(done, stop)[:, None]
             places = starts[lanes] + np.minimum(times, sizes[lanes] - 1)
-            states = [step.state for step in self._advance(symbols[places - 1], state[:, : len(lanes)])]
+            steps = self._advance(symbols[places - 1], state[:, : len(lanes)])
+            states = [step.state for step in steps]
             scores = self._predict(np.hstack(states), symbols[places].ravel()).reshape(places.shape)
             totals[lanes] += scores.sum(axis=0, dtype=np.float64, where=times < sizes[lanes])
             state, done = states[-1], stop

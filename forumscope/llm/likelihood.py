@@ -45,7 +45,7 @@ def _n_direct(shape: Shape) -> int:
 
 
 def _tokens(texts: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the ending's symbol of each word and each text's end, and the tokens per text."""
+    """The hash and the ending's symbol of each token, and the number of tokens per text."""
     words = Words.split(texts)
     ends, n_endings = np.cumsum(words.counts), shape.n_symbols - _n_direct(shape)
     endings = (mix(words.endings(_ENDING_BYTES)).astype(np.uint32) % n_endings).astype(np.int32)

@@ -36,9 +36,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each whole text, add ``end_id``, and cut it into pieces of ``capacity`` tokens.
 
-    A piece has ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens, and their
-    ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is the end id alone.
-    Every input row is cut, so a repeated row gives its pieces again.
+    A piece has ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens, and
+    their ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is the end id
+    alone. Every input row is cut, so a repeated row gives its pieces again.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
@@ -82,8 +82,8 @@ def _slots(demand: np.ndarray) -> pa.Table:
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece a ``sequence_id`` from 0 and a gapless ``offset``, in few sequences.
 
-    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are kept.
-    Pieces of equal length are placed in the order of their ids. No pieces give no rows.
+    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
+    kept. Pieces of equal length are placed in the order of their ids. No pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -108,14 +108,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One training row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One training row per ``sequence_id``: its ``ids``, with ``doc_ids`` and ``lengths``."""
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

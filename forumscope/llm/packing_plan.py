@@ -3,8 +3,8 @@
 A configuration is a multiset of lengths that fits one sequence. The program asks for the fewest
 sequences, as fractional numbers of configurations, that cover the histogram (Gilmore and Gomory,
 1961). It is solved approximately by multiplicative weights (Young, "Sequential and Parallel
-Algorithms for Mixed Packing and Covering", 2001) and then rounded. The work depends on the capacity,
-not on the number of pieces.
+Algorithms for Mixed Packing and Covering", 2001) and then rounded. The work depends on the
+capacity, not on the number of pieces.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ _NEGLIGIBLE = 1e-9
 def best_filling(weights: np.ndarray, room: int) -> list[int]:
     """The lengths of most total weight that fit ``room``; each may be used any number of times.
 
-    ``best[c]`` is one piece or two smaller fillings. Unless one piece is most of it, a filling splits
-    into parts of at most two thirds each, so the table can grow by half in one array operation.
+    ``best[c]`` is one piece or two smaller fillings. Unless one piece is most of it, a filling
+    splits into parts of at most two thirds each, so the table can grow by half in one array
+    operation.
     """
     single = np.maximum.accumulate(weights[: room + 1])
     padded = np.concatenate([np.zeros(room, single.dtype), single])

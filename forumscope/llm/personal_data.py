@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth
-        Emily Emma Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria
-        Marie Mary Monika Olivia Patricia Sarah Sophie Susan Ursula""".split(),
-    ("latin", "male"): """Andrew Antonio Carlos Charles Daniel David François George Hans Henry
-        Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Lukas Matthew Michael Miguel
-        Oliver Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Павел Сергей".split(),
+    ("latin", "female"): """
+        Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah
+        Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria Marie Mary
+        Monika Olivia Patricia Sarah Sophie Susan Ursula""".split(),
+    ("latin", "male"): """
+        Andrew Antonio Carlos Charles Daniel David François George Hans Henry Jacques James Javier
+        John José Joseph Juan Jürgen Klaus Louis Lukas Matthew Michael Miguel Oliver Paul Peter
+        Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
+    ("cyrillic", "female"): """
+        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна""".split(),
+    ("cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Павел Сергей""".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ειρήνη Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
@@ -30,7 +34,8 @@ _START, _END = f"(?<![{_SIGNS}])", f"(?![{_SIGNS}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # The first pattern that matches decides the kind. Every repetition is bounded, so scans are linear.
 PATTERNS = {
-    "email": rf"[{_SIGNS}][{_SIGNS}._%+-]{{0,63}}+@(?:[{_SIGNS}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}?",
+    "email": rf"[{_SIGNS}][{_SIGNS}._%+-]{{0,63}}+"
+    rf"@(?:[{_SIGNS}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}?",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -68,7 +73,8 @@ def name_parts(text: Column) -> Column:
 
 def mention_pattern(parts: Column) -> Column:
     """Matches every entity of a text. Its name ``parts`` also count alone, and in capitals."""
-    names = F.array_join(F.transform(parts, lambda p: F.concat_ws("|", F.lit(""), p, F.upper(p))), "")
+    spellings = F.concat(F.lit([""]), parts, F.transform(parts, lambda part: F.upper(part)))
+    names = F.array_join(spellings, "|")
     fixed = rf"""{_START}(?:{_SELF_EVIDENT}|(?<=[="']|= )(?<={_ASSIGNMENT}){_SECRET_VALUE}"""
     return F.concat(F.lit(fixed), names, F.lit(f"){_END}"))
 

@@ -35,7 +35,7 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``start``, its role, ``after_role``, its text and ``end``. The default is ChatML."""
+    """A turn is ``start``, its role, ``after_role``, its text and ``end``; by default in ChatML."""
 
     start: str = "<|im_start|>"
     after_role: str = "\n"
@@ -64,7 +64,7 @@ def _parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     collected = turns.groupBy("conv_id", "part").agg(
         *(F.collect_set(F.when(F.col("side") == side, turn)).alias(side) for side in SIDES)
     )
-    rendered = collected.withColumns({side: template.segments(F.sort_array(side)) for side in SIDES})
+    rendered = collected.withColumns({own: template.segments(F.sort_array(own)) for own in SIDES})
     first_difference = F.array_position(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
     return rendered.withColumn("differs_after", (F.nullifzero(first_difference) - 1).cast("int"))
 
@@ -109,8 +109,8 @@ def format_preferences(
     is then the concatenation over the parts. No task ever holds more than a part.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows count once, a
-    null role is the template's default, a null text is empty, and rows without ``conv_id`` belong to
-    no pair. Equal conversations are all prompt, and a missing side has an empty completion.
+    null role is the template's default, a null text is empty, and rows without ``conv_id`` belong
+    to no pair. Equal conversations are all prompt, and a missing side has an empty completion.
     """
     columns = [
         F.col("conv_id").cast("long"),

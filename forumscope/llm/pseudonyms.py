@@ -27,8 +27,8 @@ _ENTITY = ["kind", "value"]
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per ``mention`` with its document's key ``row``, ``place``, ``kind`` and ``value``.
 
-    The kinds are email, phone, ipv4, card, ssn, secret, given_name and family_name. ``place`` counts
-    the text's earlier mentions, and ``value`` is the same for all spellings of an entity.
+    The kinds are email, phone, ipv4, card, ssn, secret, given_name and family_name. ``place``
+    counts the text's earlier mentions, and ``value`` is the same for all spellings of an entity.
     """
     text, parts, mention, kind = map(F.col, ("text", "parts", "mention", "kind"))
     mentions = F.regexp_extract_all(text, personal_data.mention_pattern(parts), 0)
@@ -85,10 +85,11 @@ def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None) -> Data
         raise ValueError("Surrogates need a key.")
     mentions = materialize(find_mentions(docs), "mentions")
     styled = surrogates.styled_like(*map(F.col, ("mention", "kind", "value", "surrogate")))
+    in_order = F.sort_array(F.collect_set(F.struct("place", styled.alias("new"))))
     edits = (
         lookup(mentions, assign_surrogates(mentions, key), _ENTITY, "inner")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct("place", styled.alias("new"))))["new"].alias("new"))
+        .agg(in_order["new"].alias("new"))
     )
     if mentions.count() <= _MAX_BROADCAST_MENTIONS:
         edits = F.broadcast(edits)

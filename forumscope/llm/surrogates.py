@@ -95,7 +95,8 @@ def _with_check_digit(number: Column, original: Column) -> Column:
 def _address(value: Column, digest: Column, is_faithful: Column) -> Column:
     def redraw(octet: Column, place: Column) -> Column:
         width = F.when(is_faithful, F.length(octet)).otherwise(0)
-        lowest, n_choices = F.get(F.lit([0, 1, 10, 100]), width), F.get(F.lit([256, 9, 90, 155]), width)
+        lowest = F.get(F.lit([0, 1, 10, 100]), width)
+        n_choices = F.get(F.lit([256, 9, 90, 155]), width)
         return (lowest + _pick(digest, place, n_choices)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
@@ -122,12 +123,12 @@ def candidate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     is_hex = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
 
     def generate(digest: Column) -> Column:
-        return F.when(kind == "ipv4", _address(value, digest, attempt < FAITHFUL_ATTEMPTS)).otherwise(
-            bind(
-                F.concat(head, _redrawn(template, digest, is_hex), tail),
-                lambda new: F.when(kind == "card", _with_check_digit(new, value)).otherwise(new),
-            )
+        address = _address(value, digest, attempt < FAITHFUL_ATTEMPTS)
+        other = bind(
+            F.concat(head, _redrawn(template, digest, is_hex), tail),
+            lambda new: F.when(kind == "card", _with_check_digit(new, value)).otherwise(new),
         )
+        return F.when(kind == "ipv4", address).otherwise(other)
 
     return bind(F.sha2(F.concat(F.lit(key), inner), 256), generate)
 

@@ -27,8 +27,8 @@ _PROBE = "  It's 12 o'clock,\tsaid\r\n\nZoë ...  ́twice\x0b\x0c 's "
 class Encoder:
     """Encodes texts without adding special tokens, and never truncates or pads them.
 
-    Many tokenizers drop white space and treat each word by itself. With those, the ids of a word are
-    remembered, which spares the tokenizer about nine tenths of the text.
+    Many tokenizers drop white space and treat each word by itself. With those, the ids of a word
+    are remembered, which spares the tokenizer about nine tenths of the text.
     """
 
     def __init__(self, definition: str) -> None:

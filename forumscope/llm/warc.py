@@ -45,7 +45,9 @@ RECORDS = pa.schema(
 
 # The standard's name for a revisit that stands for an equal payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BUFFER_BYTES = 4 << 20
 _BYTES_PER_EMPTY_RECORD = 1 << 10

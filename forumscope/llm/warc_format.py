@@ -20,7 +20,7 @@ _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 @dataclass(frozen=True)
 class Record:
-    """The record at byte ``offset``. Header names are in lower case; ``error`` says what is wrong."""
+    """The record at byte ``offset``, with header names in lower case and any ``error`` in it."""
 
     offset: int
     headers: Mapping[str, str] = field(default_factory=dict)
@@ -83,7 +83,8 @@ def _matches(label: str | None, content: bytes) -> bool:
     if algorithm not in _DIGEST_ALGORITHMS:
         return False
     digest = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return value in (digest.hex(), in_base_32, in_base_32.rstrip("="))
 
 
 def _parse(member: _Member, offset: int) -> Record:

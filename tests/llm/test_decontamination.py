@@ -67,7 +67,8 @@ def test_odd_rows_ties_and_other_spellings(spark):
     clean = [(doc_id, False, 0, 0, None) for doc_id, _ in ODD_DOCUMENTS]
     leaks = [(doc_id, True, 2, 13, 7) for doc_id in (1, 1, None)]
     assert_same_rows(rows_of(flag_contamination(docs, items)), clean + leaks)
-    assert_same_rows(rows_of(drop_contaminated(docs, items)), rows_of(documents(spark, ODD_DOCUMENTS)))
+    kept = drop_contaminated(docs, items)
+    assert_same_rows(rows_of(kept), rows_of(documents(spark, ODD_DOCUMENTS)))
 
 
 def test_empty_tables(spark):

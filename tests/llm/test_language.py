@@ -52,7 +52,7 @@ def test_few_landmarks_classify_new_texts_and_odd_rows_have_defined_results(spar
 
 def test_without_examples_every_language_is_undetermined(spark):
     model = fit_languages(labelled(spark, [(1, "123"), (9999, "no label")]))
-    assert_same_rows(rows_of(identify_languages(documents(spark, [(1, "a")]), model)), [(1, "und", 0.0)])
+    assert identify_languages(documents(spark, [(1, "a")]), model).collect() == [(1, "und", 0.0)]
     assert identify_languages(documents(spark, []), fit_languages(labelled(spark, []))).count() == 0
 
 

@@ -71,7 +71,8 @@ def test_counts_are_exact_also_for_words_that_are_not_broadcast(spark):
     training = rows[10:-7]
     model = fit_word_model(documents(spark, training), SMALL, schedule=(), max_broadcast_words=25)
     scores = rows_of(score_documents(documents(spark, rows), model))
-    assert_same_rows([tuple(row.values())[:-1] for row in scores], plain_base_scores(training, rows))
+    counted = [tuple(row.values())[:-1] for row in scores]
+    assert_same_rows(counted, plain_base_scores(training, rows))
     # Untrained, it is the unigram model, but for an unknown word of each ending in place of one.
     assert all(row["score"] == pytest.approx(row["base_score"], rel=1e-3) for row in scores)
 

@@ -49,7 +49,8 @@ def test_the_encoder_gives_the_ids_of_its_tokenizer(name, by_word):
     assert encoder.by_word == by_word
     for _ in ("new words", "remembered words"):
         ids, sizes = encoder(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, sizes.cumsum()[:-1])] == [e.ids for e in expected]
+        found = [own.tolist() for own in np.split(ids, sizes.cumsum()[:-1])]
+        assert found == [encoding.ids for encoding in expected]
 
 
 @settings(deadline=None, database=None)
@@ -92,7 +93,8 @@ def test_odd_rows_survive_cutting_packing_and_assembly(spark):
 
 def test_no_pieces_clashing_columns_and_pieces_that_cannot_fit(spark):
     assert pack_pieces(cut_pieces(documents(spark, []))).count() == 0
-    pieces = spark.createDataFrame([(1, 0, 9, "a", "b", "c")], "doc_id piece length rank uses offset".split())
+    names = ["doc_id", "piece", "length", "rank", "uses", "offset"]
+    pieces = spark.createDataFrame([(1, 0, 9, "a", "b", "c")], names)
     assert [*map(tuple, pack_pieces(pieces, 9).collect())] == [(1, 0, 9, "a", "b", 0, 0)]
     with pytest.raises(ValueError, match="no length from 1 to 8"):
         pack_pieces(pieces, 8)

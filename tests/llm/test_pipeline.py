@@ -46,7 +46,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_others_alone(spark, sam
 
 
 def test_the_length_column_follows_the_text(spark, sample_dir):
-    docs = spark.createDataFrame([(1, "four", None, None, 99), (2, None, None, None, None)], DOCUMENTS.schema)
+    rows = [(1, "four", None, None, 99), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS.schema)
     rewritten = corpus_pipeline.replace_personal_data(spark, docs, sample_dir)
     assert dict(rewritten.select("doc_id", "n_chars").collect()) == {1: 4, 2: None}
 

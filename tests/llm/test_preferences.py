@@ -29,7 +29,8 @@ def turns(spark, rows):
 
 
 def plain_conversation(rows, conv_id):
-    own = {(n is None, n or 0, role or "user", text or "") for i, n, role, text in rows if i == conv_id}
+    rows = [row[1:] for row in rows if row[0] == conv_id]
+    own = {(n is None, n or 0, role or "user", text or "") for n, role, text in rows}
     return [turn[2:] for turn in sorted(own)]
 
 
@@ -40,7 +41,8 @@ def render(conversation):
 def test_a_pair_spelled_out(spark, tokenizer_path):
     shared = [(1, 0, "system", "Be brief."), (1, 1, "user", "Two and two?")]
     chosen = [*shared, (1, 2, "assistant", "Four.")]
-    rejected = [*shared, (1, 5, "assistant", "Five."), (1, 6, "user", "No."), (1, 7, "assistant", "Six.")]
+    worse = [(1, 5, "assistant", "Five."), (1, 6, "user", "No."), (1, 7, "assistant", "Six.")]
+    rejected = shared + worse
     (pair,) = format_preferences(turns(spark, chosen), turns(spark, rejected)).collect()
     assert pair.prompt == render(row[2:] for row in shared) + "<|im_start|>assistant\n"
     assert (pair.part, pair.n_prompt_turns, pair.chosen) == (0, 2, "Four.<|im_end|>\n")
@@ -59,7 +61,8 @@ def test_random_pairs_equal_a_plain_rendering(spark, tokenizer_path, turns_per_p
         for n in range(i % 12)
     ]
     rejected = [row if chooser.random() < 0.9 else (*row[:3], "worse") for row in chosen[3:]]
-    rejected = [row for row in rejected if chooser.random() < 0.95] + [(99, 0, "assistant", "alone")]
+    rejected = [row for row in rejected if chooser.random() < 0.95]
+    rejected += [(99, 0, "assistant", "alone")]
     chosen += [*chosen[::7], (None, 0, "user", "in no conversation")]
     formatted = format_preferences(
         turns(spark, chosen),
@@ -76,7 +79,10 @@ def test_random_pairs_equal_a_plain_rendering(spark, tokenizer_path, turns_per_p
     assert set(pairs) == {row[0] for row in chosen + rejected} - {None}
     decode = Tokenizer.from_file(tokenizer_path).decode
     for conv_id, pair in pairs.items():
-        sides = {"chosen": plain_conversation(chosen, conv_id), "rejected": plain_conversation(rejected, conv_id)}
+        sides = {
+            "chosen": plain_conversation(chosen, conv_id),
+            "rejected": plain_conversation(rejected, conv_id),
+        }
         prefix = os.path.commonprefix(list(sides.values()))
         assert pair["n_prompt_turns"] == len(prefix) and pair["prompt"].startswith(render(prefix))
         assert decode(pair["prompt_ids"]) == pair["prompt"]

@@ -69,7 +69,8 @@ def test_with_an_empty_table_everything_is_clean(spark, n_toxic, n_unlabelled):
 def test_held_out_labels_have_no_effect(spark, sample_dir):
     docs, labels = DOCUMENTS.load(spark, sample_dir), LABELS.load(spark, sample_dir)
     flipped = F.when(held_out(CLASSIFIER_FOLDS), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    first, second = (learn_toxicity(docs, own) for own in (labels, labels.withColumn("toxic", flipped)))
+    first = learn_toxicity(docs, labels)
+    second = learn_toxicity(docs, labels.withColumn("toxic", flipped))
     np.testing.assert_array_equal(first.lexicon.terms, second.lexicon.terms)
     np.testing.assert_allclose(first.weights, second.weights, atol=0.1)
 

@@ -38,7 +38,8 @@ def plain_index(rows):
     for page_id, _, html in rows:
         payload = (html or "").encode()
         holder = max(i for i, _, other in rows if (other or "") == (html or "") and i is not None)
-        kind = ("revisit", holder) if len(payload) >= 1_000 and holder != page_id else ("response", None)
+        is_revisit = len(payload) >= 1_000 and holder != page_id
+        kind = ("revisit", holder) if is_revisit else ("response", None)
         yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
 
@@ -87,12 +88,15 @@ def test_files_of_failed_attempts_are_not_read(spark, tmp_path):
         (b"resource", b"resource\r\nWARC-Payload-Digest: sha1:00", "payload digest"),
     ],
 )
-def test_a_damaged_record_is_reported_and_its_neighbours_are_read(monkeypatch, read_bytes, old, new, error):
+def test_a_damaged_record_is_reported_and_its_neighbours_are_read(
+    monkeypatch, read_bytes, old, new, error
+):
     monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
     damaged = gzip.compress(gzip.decompress(resource(b"middle")).replace(old, new), mtime=0)
     archive = resource(b"a" * 100_000) + damaged + resource(b"last")
     first, middle, last = read_records(io.BytesIO(archive))
-    assert (first.payload, first.error, last.payload, last.error) == (b"a" * 100_000, None, b"last", None)
+    assert (first.payload, last.payload) == (b"a" * 100_000, b"last")
+    assert first.error is last.error is None
     assert error in middle.error and archive[last.offset :] == resource(b"last")
 
 

@@ -36,5 +36,5 @@ def test_vectors_are_summed_over_all_tasks(spark):
     def terms(batches):
         return (np.array([len(batch), batch["id"].to_numpy().sum()]) for batch in batches)
 
-    assert sum_over_tasks(spark.range(1_000, numPartitions=7), terms, 2).tolist() == [1_000, 499_500]
+    assert sum_over_tasks(spark.range(0, 1_000, 1, 7), terms, 2).tolist() == [1_000, 499_500]
     assert sum_over_tasks(spark.range(0), terms, 2).tolist() == [0, 0]
