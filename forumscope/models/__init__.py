@@ -2,10 +2,11 @@
 
 from forumscope.models.adapters import OllamaModel, TokenizerFile, TransformersModel
 from forumscope.models.base import Completion, Message, Model
-from forumscope.models.hashing import STAND_IN, HashingModel
+from forumscope.models.hashing import STAND_IN, WIDE_STAND_IN, HashingModel
 
 __all__ = [
     "STAND_IN",
+    "WIDE_STAND_IN",
     "Completion",
     "HashingModel",
     "Message",

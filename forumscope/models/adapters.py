@@ -68,6 +68,8 @@ class TransformersModel(Model):
 
     def embed(self, texts: list[str]) -> np.ndarray:
         tokenizer, _ = _load_transformer(self.model_id)
+        # Some tokenizers give an empty text no token, and so no state.
+        texts = [text or tokenizer.eos_token for text in texts]
         batch = tokenizer(texts, padding=True, padding_side="right", return_tensors="np")
         states = self._last_layer(batch["input_ids"], batch["attention_mask"])
         last_positions = (batch["attention_mask"].sum(axis=1) - 1).tolist()
@@ -78,6 +80,7 @@ class TransformersModel(Model):
 
     def complete(self, prompts: list[str], max_new_tokens: int) -> list[Completion]:
         tokenizer, _ = _load_transformer(self.model_id)
+        prompts = [prompt or tokenizer.eos_token for prompt in prompts]
         batch = tokenizer(prompts, padding=True, padding_side="left", return_tensors="pt")
         return self._generate(batch, max_new_tokens)
 

@@ -51,10 +51,3 @@ class Model:
     def chat(self, messages: Iterable[Message], max_new_tokens: int) -> str | None:
         """The next message of one conversation. ``messages`` can be read once, in order."""
         raise NotImplementedError(f"{type(self).__name__} does not chat.")
-
-    def condense(self, messages: Iterable[Message]) -> Iterable[Message]:
-        """What :meth:`chat` needs of one stretch of a very long conversation; by default, all.
-
-        The stretches are read by different tasks, and their results joined in order.
-        """
-        return messages

@@ -58,12 +58,8 @@ class HashingModel(Model):
         return [Completion(b" ".join(words).decode(), len(words)) for words in echoes]
 
     def chat(self, messages: Iterable[Message], max_new_tokens: int) -> str | None:
-        questions = [message.content for message in self.condense(messages)]
-        return self.complete(questions, max_new_tokens)[0].text if questions else None
-
-    def condense(self, messages: Iterable[Message]) -> Iterable[Message]:
-        """Only the user's last message affects the reply."""
-        return deque((message for message in messages if message.role == "user"), maxlen=1)
+        asked = deque((message.content for message in messages if message.role == "user"), maxlen=1)
+        return self.complete(list(asked), max_new_tokens)[0].text if asked else None
 
     def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For all tokens in order, the number of their text and their id."""
@@ -82,3 +78,4 @@ class HashingModel(Model):
 
 
 STAND_IN = HashingModel()
+WIDE_STAND_IN = HashingModel("stand-in-128", dimension=128)

@@ -1,13 +1,12 @@
 """The next message of every conversation.
 
 Spark sorts the messages and they reach the model as a stream, so no conversation is ever gathered
-in memory. One that is far too long for a single task is first cut into consecutive stretches, which
-the model condenses in parallel.
+in memory. The model must see a conversation whole, so each passes through a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -17,39 +16,13 @@ from pyspark.sql import functions as F
 
 from forumscope.models import STAND_IN, Message, Model
 from forumscope.operators.inference import MAX_NEW_TOKENS
-from forumscope.operators.keyed import hot_keys
 from forumscope.tasks import map_batches, to_values
 
-LONG_CONVERSATION = 10_000
-
-_ORDER = ("conv_id", "turn", "role", "text")
-_MESSAGES_PER_BATCH = 1_000
-
-
-def _per_conversation(
-    ordered: DataFrame, respond: Callable[[Iterator[Message]], Iterable[Message]]
-) -> DataFrame:
-    """Replace the messages of each conversation in a sorted partition by ``respond(messages)``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(to_values, batch.columns)))
-        results = (
-            (conv_id, *message)
-            for conv_id, own in groupby(rows, itemgetter(0))
-            for message in respond(Message(role, text) for _, role, text in own if role is not None)
-        )
-        fields = pa.struct({"conv_id": pa.int64(), "role": pa.string(), "text": pa.string()})
-        while part := list(islice(results, _MESSAGES_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(part, fields))
-
-    return map_batches(ordered.drop("turn"), run, "conv_id bigint, role string, text string")
+_REPLIES_PER_BATCH = 1_000
 
 
 def chat(
-    conversations: DataFrame,
-    model: Model = STAND_IN,
-    max_new_tokens: int = MAX_NEW_TOKENS,
-    long_conversation: int = LONG_CONVERSATION,
+    conversations: DataFrame, model: Model = STAND_IN, max_new_tokens: int = MAX_NEW_TOKENS
 ) -> DataFrame:
     """The model's ``reply`` in each ``conv_id``, given rows of ``turn``, ``role`` and ``text``.
 
@@ -60,17 +33,19 @@ def chat(
     messages = conversations.select("conv_id", *parts).distinct()
     counts = messages.groupBy("conv_id").agg(F.count("turn").alias("n_messages"))
 
-    long_ids = hot_keys(conversations, "conv_id", long_conversation)
-    if long_ids:
-        is_long = F.col("conv_id").isin(*long_ids)
-        condensed = _per_conversation(messages.where(is_long).orderBy(*_ORDER), model.condense)
-        in_order = condensed.withColumn("turn", F.monotonically_increasing_id())
-        messages = messages.where(~is_long).unionByName(in_order)
+    def reply_to(rows: Iterator[tuple]) -> str | None:
+        own = (Message(role, text) for _, role, text in rows if role is not None)
+        return model.chat(own, max_new_tokens)
 
-    replies = _per_conversation(
-        messages.repartition("conv_id").sortWithinPartitions(*_ORDER),
-        lambda own: [Message("assistant", model.chat(own, max_new_tokens))],
-    )
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(to_values, batch.columns)))
+        results = ((conv_id, reply_to(own)) for conv_id, own in groupby(rows, itemgetter(0)))
+        fields = pa.struct({"conv_id": pa.int64(), "reply": pa.string()})
+        while part := list(islice(results, _REPLIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(part, fields))
+
+    ordered = messages.repartition("conv_id").sortWithinPartitions(*messages.columns)
+    replies = map_batches(ordered.drop("turn"), answer, "conv_id bigint, reply string")
     return counts.join(replies, "conv_id", "left").select(
-        *counts.columns, F.lit("assistant").alias("reply_role"), F.col("text").alias("reply")
+        *counts.columns, F.lit("assistant").alias("reply_role"), "reply"
     )

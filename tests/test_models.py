@@ -13,9 +13,8 @@ from forumscope.models import HashingModel, Message, Model, OllamaModel, Tokeniz
 from forumscope.operators import inference
 from forumscope.operators.chat import chat
 from forumscope.plans.posts import embed_posts, refresh_embeddings
-from forumscope.queries.inference_sql import CHAT_REPLIES
 from forumscope.queries.posts_sql import POST_EMBEDDINGS
-from forumscope.sources.tables import CONVERSATIONS, POSTS
+from forumscope.sources.tables import POSTS
 from tests import plain
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_table, evaluate, run_sql
@@ -61,11 +60,8 @@ def test_pooling_trusts_the_mask_and_not_the_padding(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", [10, 10_000], ids=["in stretches", "in one piece"])
-def test_a_model_gets_each_whole_conversation_in_order(spark, settings, limit):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-    class Transcriber(Model):
+def test_a_model_gets_each_whole_conversation_in_order(spark):
+    class Transcriber(HashingModel):
         def chat(self, messages, max_new_tokens):
             return " ".join(f"{role}:{content}" for role, content in messages)
 
@@ -73,18 +69,11 @@ def test_a_model_gets_each_whole_conversation_in_order(spark, settings, limit):
         def chat(self, messages, max_new_tokens):
             return next(iter(messages)).content
 
-    turns = [(1, turn, "ab"[turn % 2], str(turn)) for turn in range(1_000)]
+    turns = [(1, turn, "ab"[turn % 2], str(turn)) for turn in range(10_001)]
     rows = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string")
     transcript = " ".join(f"{role}:{text}" for _, _, role, text in turns)
     for model, reply in ((Transcriber(), transcript), (Impatient(), "0")):
-        replies = chat(rows, model, long_conversation=limit)
-        assert replies.collect() == [(1, 1_000, "assistant", reply)]
-
-
-def test_condensing_changes_no_reply(spark, settings, data_dir):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    replies = chat(CONVERSATIONS.load(spark, data_dir), long_conversation=1)
-    assert_same_table(replies.toArrow(), run_sql(CHAT_REPLIES, data_dir))
+        assert chat(rows, model).collect() == [(1, 10_001, "assistant", reply)]
 
 
 def test_a_refresh_calls_the_model_for_new_and_edited_posts_only(spark, tmp_path):
