@@ -7,6 +7,7 @@ needs.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,9 +24,10 @@ TERM_BUCKETS = 1 << 15
 
 # The L2 penalty weighs as much as this many examples, so it fades as the training set grows.
 _PRIOR_WEIGHT = 5.0
-_MAX_ITERATIONS = 12
 _IDENTITY = ("post_id", "community", "posted_at")
 
+log = logging.getLogger(__name__)
+
 
 def virality_examples(dump: DataFrame, labels: DataFrame, records: DataFrame) -> DataFrame:
     """Posts by community size, length, form and time of day. The label is 1 for viral, else 0."""
@@ -65,11 +67,26 @@ def sentiment_examples(dump: DataFrame, labels: DataFrame) -> DataFrame:
     return words.transform(texts).drop("terms")
 
 
-def fit_classifier(training: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression on labelled examples, or None if there are none."""
+def fit_classifier(
+    training: DataFrame, tolerance: float = 1e-3, max_iterations: int = 1_000
+) -> LogisticRegressionModel | None:
+    """A logistic regression on labelled examples, or None if there are none.
+
+    The fit ends once the loss or its gradient has settled to within ``tolerance``. One that is
+    still moving after ``max_iterations`` is logged as not converged.
+    """
     n_examples = training.count()
     if not n_examples:
         return None
-    return LogisticRegression(
-        regParam=_PRIOR_WEIGHT / n_examples, standardization=False, maxIter=_MAX_ITERATIONS
+    model = LogisticRegression(
+        regParam=_PRIOR_WEIGHT / n_examples,
+        standardization=False,
+        tol=tolerance,
+        maxIter=max_iterations,
     ).fit(training)
+    n_iterations = model.summary.totalIterations
+    if n_iterations < max_iterations:
+        log.info("The classifier converged in %d iterations.", n_iterations)
+    else:
+        log.warning("The classifier has not converged in %d iterations.", n_iterations)
+    return model

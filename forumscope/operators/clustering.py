@@ -8,6 +8,7 @@ of k share each one, where separate MLlib fits would each scan the table some tw
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ MOVED_SHARE = 0.02
 
 _DISTANCES_PER_PRODUCT = 1 << 20
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -201,6 +204,8 @@ def fit_kmeans(
         # A pass that moves few points vouches for the clustering before it, which therefore stays.
         unsettled = [k for k, fit in refined.items() if fit.n_moved > MOVED_SHARE * fit.sizes.sum()]
         fits.update({k: refined[k] for k in unsettled})
+    if unsettled:
+        log.warning("K-means has not converged in %d passes for k in %s.", MAX_PASSES, unsettled)
     return fits
 
 

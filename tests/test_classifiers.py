@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from forumscope.operators.classifiers import fit_classifier, sentiment_examples
 from forumscope.plans.classify import predict_sentiment, predict_virality
 from forumscope.queries.posts import TRAINING_CUTOFF, sentiment_classifier, virality_classifier
 from forumscope.queries.posts_sql import MERGED_POSTS
@@ -76,3 +77,14 @@ def test_one_label_or_none_to_learn_from(spark, make_tables, labels, p_viral, se
     folder = make_tables(posts=dump, post_labels=[{"post_id": -1, **labels}])
     assert virality_classifier(spark, folder).collect() == [(0, p_viral)]
     assert sentiment_classifier(spark, folder).collect() == [(0, None, sentiment)]
+
+
+@pytest.mark.parametrize(
+    "options, message", [({}, "converged in"), ({"max_iterations": 2}, "has not")]
+)
+def test_a_fit_says_whether_it_converged(spark, sample_dir, caplog, options, message):
+    caplog.set_level("INFO", "forumscope")
+    dump, labels = POSTS.load(spark, sample_dir), POST_LABELS.load(spark, sample_dir)
+    examples = sentiment_examples(dump, labels)
+    fit_classifier(examples.dropna(subset="label"), **options)
+    assert f"The classifier {message}" in caplog.text
