@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from forumscope.functions.text import SPACE, character, lookup_text, replace_esc
 
 # Tags that start a new line of text.
 BLOCK_TAGS = "p|div|br|li|ul|ol|tr|td|th|nav|title|h[1-6]"
-# The named entities that are decoded. Other names stay as they are written.
+# The named entities that are decoded in text. Other names stay as they are written.
 TEXT_ENTITIES = {"amp;": "&", "lt;": "<", "gt;": ">", "quot;": '"', "nbsp;": "\xa0"}
-LINK_ENTITIES = {**TEXT_ENTITIES, "apos;": "'", "colon;": ":", "sol;": "/"}
+# In links, all of HTML's. Spark searches a map from its start, so the common ones come first.
+LINK_ENTITIES = TEXT_ENTITIES | {name: text for name, text in html5.items() if name.endswith(";")}
 
 # These patterns mean the same in Java and in Python, ignoring ASCII case and with a dot that
 # matches line feeds. HIDDEN follows a "<": a comment, script or style, to the end if unclosed.
@@ -40,8 +43,8 @@ def decode_entities(text: Column, named: dict[str, str]) -> Column:
         )
         return F.coalesce(lookup_text(named, entity), F.when(code_point > 0, character(code_point)))
 
-    numeric = ["#0*+[0-9]{1,7};", "#[xX]0*+[0-9a-fA-F]{1,6};"]
-    return replace_escapes(text, "&", "|".join([*named, *numeric]), decode)
+    forms = ["[A-Za-z][A-Za-z0-9]*+;", "#0*+[0-9]{1,7};", "#[xX]0*+[0-9a-fA-F]{1,6};"]
+    return replace_escapes(text, "&", "|".join(forms), decode)
 
 
 def _without_tags(markup: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -64,5 +65,5 @@ def replace_escapes(
 
 def lookup_text(table: dict[str, str], key: Column) -> Column:
     """The entry of a small literal table, or null."""
-    entries = F.create_map(*(F.lit(text) for entry in table.items() for text in entry))
+    entries = F.from_json(F.lit(json.dumps(table, ensure_ascii=False)), "map<string, string>")
     return F.try_element_at(entries, key)

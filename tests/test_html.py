@@ -108,3 +108,16 @@ def test_page_queries_match_the_plain_versions(spark, data_dir):
             for position, item in enumerate(plain.listing_items(page["html"] or ""))
         ],
     )
+
+
+def test_links_decode_every_named_entity_once(spark):
+    links = {
+        "https://x.example/caf&eacute;?a&equals;1": "https://x.example/café?a=1",
+        "https://x.example/?a&amp;eacute;&nosuchname;&copy=1": (
+            "https://x.example/?a&eacute;&nosuchname;&copy=1"
+        ),
+        "https://stats&period;example/a": "",
+    }
+    anchors, page = [f'<a href="{link}">' for link in links], F.lit("https://stats.example/")
+    found = evaluate(spark, lambda html: first_external_link(html, page), anchors)
+    assert found == list(links.values())
