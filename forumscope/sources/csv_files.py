@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from forumscope.records import RECORD_FIELDS, RECORD_SCHEMA
 from forumscope.sources import files
+from forumscope.sources.tables import require_columns
 
 _DIALECT = {
     "header": True,
@@ -29,17 +30,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode, emptyValue="", lineSep="\n", **_DIALECT)
 
 
+def _read_as(spark: SparkSession, path: str | list[str], schema: StructType | None) -> DataFrame:
+    # Unless told not to enforce a schema, Spark binds it by position whatever the header says.
+    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_DIALECT)
+
+
 def read_csv(
     spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read CSV files. Without a ``schema`` the types are inferred, which takes a second pass."""
-    return spark.read.csv(path, schema, multiLine=True, inferSchema=schema is None, **_DIALECT)
+    """Read CSV files. Without a ``schema`` the types are inferred, which takes a second pass.
+
+    A schema picks its columns by their header names. It is an error if one is missing, or if the
+    files differ in their headers.
+    """
+    if schema is None:
+        return spark.read.csv(path, multiLine=True, inferSchema=True, **_DIALECT)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = _read_as(spark, path, None)
+    require_columns(as_text, declared.names, str(path))
+    typed = [declared[own.name] if own.name in declared.names else own for own in as_text.schema]
+    return _read_as(spark, path, StructType(typed)).select(*(f"`{n}`" for n in declared.names))
 
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as CSV and return them as read back, with the same types."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return _read_as(rows.sparkSession, path, rows.schema)
 
 
 def write_records_csv(records: DataFrame, path: str) -> None:
@@ -49,5 +65,7 @@ def write_records_csv(records: DataFrame, path: str) -> None:
 
 
 def read_records_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read what :func:`write_records_csv` wrote."""
-    return read_csv(spark, path, RECORD_SCHEMA)
+    """Read the twelve record columns by their exchange header names, in any order."""
+    columns = StructType.fromDDL(RECORD_SCHEMA)
+    headed = [StructField(own.csv_header, columns[own.column].dataType) for own in RECORD_FIELDS]
+    return read_csv(spark, path, StructType(headed)).toDF(*columns.names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from weakref import WeakKeyDictionary
@@ -15,16 +16,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if context.master.startswith("local"):
+        return configured or f"file://{tempfile.gettempdir()}"
+    if not configured:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    return f"file://{tempfile.gettempdir()}"
+    if configured.startswith("file:"):
+        log.warning("%s must be the same mounted folder on all machines.", configured)
+    return configured
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

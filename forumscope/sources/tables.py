@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,17 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 _SMALLEST_TASK_BYTES = 128 << 10
 
 
+def require_columns(rows: DataFrame, names: Iterable[str], source: str = "The input") -> None:
+    """Raise a ``ValueError`` unless ``rows`` have all these columns."""
+    present = set(rows.columns)
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{source} lacks the column {', '.join(missing)}; it has {rows.columns}.")
+
+
 @dataclass(frozen=True)
 class Table:
+    """A table's name and its columns, of which the first is its id."""
+
     name: str
     schema: str
 
@@ -26,11 +36,13 @@ class Table:
         return files.join(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the table from any place. Missing columns are null, but a missing id is an error."""
+        require_columns(spark.read.parquet(path), self.schema.split()[:1], path)
         return spark.read.schema(self.schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its usual place in a data folder."""
-        return self.read(spark, self.path_in(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path_in(data_dir))
 
 
 _FETCH = "url string, fetched_at timestamp_ntz, success boolean, error_message string"
@@ -95,4 +107,4 @@ def save_table(rows: DataFrame, path: str, *partition_by: str, replace: bool = F
     """Write ``rows`` as a new Parquet table, or ``replace`` one. Returns the stored rows."""
     spark = rows.sparkSession
     rows.write.mode(files.save_mode(spark, path, replace)).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*(f"`{c}`" for c in rows.columns))

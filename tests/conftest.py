@@ -1,14 +1,17 @@
 import os
+import re
 from contextlib import ExitStack
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from forumscope.session import create_session, temporary_settings
 from tests.odd_rows import ODD_ROWS
+from tests.support import plan_of
 
-pytest.register_assert_rewrite("tests.support")
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +70,17 @@ def settings(spark):
     """Changes session settings for one test."""
     with ExitStack() as stack:
         yield lambda values: stack.enter_context(temporary_settings(spark, values))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a test writes. None may plan a cross join or a row-wise UDF."""
+    frames, writer = [], DataFrame.write
+
+    def checked_writer(rows):
+        assert not UNSCALABLE_OPERATORS.search(plan_of(rows))
+        frames.append(rows)
+        return writer.fget(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(checked_writer))
+    return frames

@@ -142,10 +142,10 @@ def csv_file(content: str) -> tuple[list[str], list[list[str]], int]:
     return header, good, len(rest) - len(good)
 
 
-def stand_in_vector(text: str) -> list[float]:
-    state = [0.0] * 64
+def stand_in_vector(text: str, width: int = 64) -> list[float]:
+    state = [0.0] * width
     for word in text.encode().split():
-        block, axis = divmod(1 + int(hashlib.md5(word).hexdigest()[:8], 16) % 50_000, 64)
+        block, axis = divmod(1 + int(hashlib.md5(word).hexdigest()[:8], 16) % 50_000, width)
         state[axis] += -1 if block % 2 else 1
     return state
 

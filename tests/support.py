@@ -4,13 +4,18 @@ import contextlib
 import io
 import math
 import random
+import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from forumscope.queries.common_sql import CURRENT_POSTS, RENDERED_PROMPT
+from tests import plain
+
 
 def read_rows(data_dir, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
@@ -39,10 +44,27 @@ def scrambles(fragments: list[str], count: int = 2_000, longest: int = 16) -> li
     ]
 
 
-def plan_of(result) -> str:
+def plan_of(result, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+        result.explain(mode)
+    return printed.getvalue().split("== Initial Plan ==")[0 if mode == "simple" else -1]
+
+
+def exchanges_of(result) -> list[tuple[set[str], set[str]]]:
+    """For each hash shuffle of a plan, the names of its keys and of the columns that it moves."""
+    pattern = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning(.*)"
+    return [
+        tuple(set(re.findall(r"(\w+)#", names)) for names in (keys, columns))
+        for columns, keys in re.findall(pattern, plan_of(result, "formatted"))
+    ]
+
+
+def rows_scanned(result) -> int:
+    """How many rows the scans pass on while ``result`` is collected without adaptive execution."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def modification_times(folder) -> dict:
@@ -56,6 +78,19 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def wide_item_vectors(data_dir) -> dict[str, tuple[list[int], np.ndarray]]:
+    """For records and for posts, the sorted ids and their stand-in vectors of 128 elements."""
+    statements = {
+        "record": f"SELECT record_id, {RENDERED_PROMPT} FROM community_records",
+        "post": f"SELECT post_id, text FROM {CURRENT_POSTS} WHERE text IS NOT NULL",
+    }
+    items = {}
+    for source, statement in statements.items():
+        ids, texts = run_sql(f"{statement} ORDER BY 1", data_dir).to_pydict().values()
+        items[source] = ids, np.array([plain.stand_in_vector(text, 128) for text in texts])
+    return items
+
+
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,15 +1,12 @@
 """Every query copes with tables that have no rows, and plans no cross join or row-wise UDF."""
 
-import re
-
 import pytest
 
 from forumscope.queries.catalog import all_queries
+from tests.conftest import UNSCALABLE_OPERATORS
 from tests.support import assert_same_table, plan_of, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
-UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
-
 
 @pytest.fixture(scope="module")
 def empty_dir(make_tables):
