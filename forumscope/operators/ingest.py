@@ -20,9 +20,10 @@ from forumscope.functions.json_text import decode_objects
 from forumscope.functions.page_figures import growth_columns, profile_columns
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.html_items import LISTING_SCHEMA, extract_items
-from forumscope.operators.keyed import latest_per_key, lookup
+from forumscope.operators.keyed import HOT_KEY_ROWS, hot_keys, latest_per_key, lookup
 from forumscope.operators.size_classes import list_size_classes
 from forumscope.records import RECORD_COLUMNS, RECORD_SCHEMA
+from forumscope.sources.scratch import materialize
 
 # What can become of a listing as a whole. Such a row has the item position NO_ITEM.
 LISTING_FAILED = "listing_failed"
@@ -114,11 +115,12 @@ def html_listings(
 
 def html_pages(fetched_pages: DataFrame, thousands: str | None = None) -> DataFrame:
     """The pages in raw HTML. Figures are read first, so that HTML is never shuffled."""
+    loaded = F.when(F.col("success"), F.col("html"))
     texts = fetched_pages.select(
         "fetch_id",
         *_ATTEMPT_COLUMNS,
-        first_external_link("html", "url").alias("external_link"),
-        page_text("html").alias("text"),
+        first_external_link(loaded, "url").alias("external_link"),
+        page_text(loaded).alias("text"),
     )
     return best_attempts(texts.select("*", *_figures("text", thousands)).drop("text"), "fetch_id")
 
@@ -156,9 +158,10 @@ def trace_items(
 
     ``unreadable`` is the outcome of a listing that loaded but has null ``items``.
     """
-    rows = lookup(
-        listing_rows(listings, site), pages.withColumnRenamed("url", "detail_url"), ["detail_url"]
-    )
+    items = materialize(listing_rows(listings, site), "items")
+    # A much-listed page, and the lack of a link, can each hold a large share of the items.
+    hot = (None, *hot_keys(items, "detail_url", HOT_KEY_ROWS))
+    rows = lookup(items, pages.withColumnRenamed("url", "detail_url"), ["detail_url"], hot=hot)
     listing_failed, page_failed = ~F.col("listing_loaded"), ~F.col("success")
     derived = {
         "outcome": F.when(listing_failed, LISTING_FAILED)

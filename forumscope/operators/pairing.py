@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumscope.operators.keyed import collect_if_small, lookup
+from forumscope.operators.keyed import collect_if_small
 from forumscope.sources.scratch import materialize
 from forumscope.tasks import map_batches, ship_package, split_by
 
 BLOCK_ROWS = 4_096
+MAX_BROADCAST_GROUPS = 100_000
 
 _COPIES_WORTH_SHARING = 16
 
@@ -90,14 +91,24 @@ def _match_in_blocks(
 
     grid = count_blocks(small, "small").join(count_blocks(large, "large"), group)
     grid = materialize(grid, "grid")
-    most = grid.agg(F.max("_n_small").alias("small"), F.max("_n_large").alias("large")).first()
+    largest = (F.max(f"_n_{name}").alias(name) for name in ("small", "large"))
+    most = grid.agg(F.count("*").alias("n_groups"), *largest).first()
+    cores = grid.sparkSession.sparkContext.defaultParallelism
+
+    def with_grid(side: Side) -> DataFrame:
+        if most.n_groups <= MAX_BROADCAST_GROUPS:
+            return grouped(side).join(F.broadcast(grid), group)
+        # Each group's row is copied for those salts that its own rows have drawn.
+        salted = grouped(side).withColumn("_salt", F.pmod(F.hash(*side.key), F.lit(cores)))
+        copies = salted.select(*group, "_salt").distinct().join(grid, group)
+        return salted.join(copies, [*group, "_salt"])
 
     def tiles(side: Side, own: str, other: str) -> GroupedData:
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1))
-        rows = lookup(grouped(side), grid, group, "inner")
+        rows = with_grid(side)
         if (most[other] or 0) > _COPIES_WORTH_SHARING:
             # A few rows that go to very many tiles would otherwise all be copied by one task.
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *side.key)
+            rows = rows.repartition(cores, *side.key)
         return (
             rows.withColumn(f"_{own}", F.pmod(F.xxhash64(*side.key), f"_n_{own}"))
             .withColumn(f"_{other}", every_block)

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumscope.functions.binding import bind
 from forumscope.functions.text import terms, word_count
 from forumscope.functions.times import HOUR, elapsed
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.communities import current_records
 from forumscope.operators.inference import embed
-from forumscope.operators.keyed import hot_keys, latest_per_key, lookup, top_per_key
+from forumscope.operators.keyed import (
+    broadcast_if_small,
+    hot_keys,
+    latest_per_key,
+    lookup,
+    top_per_key,
+)
 from forumscope.operators.quantiles import medians
 from forumscope.operators.timeline import Timeline
 from forumscope.sources.scratch import materialize
@@ -138,36 +143,57 @@ def trending_terms(posts: DataFrame, n_terms: int = 10, history_days: int = 7) -
     Lift is the day's number of posts with the word over the earlier daily mean plus one.
     """
     dated = posts.dropna(subset=["text", "posted_at"]).select(
-        F.col("posted_at").cast("date").alias("post_date"), "community", "text"
+        F.col("posted_at").cast("date").alias("post_date"),
+        "community",
+        F.array_distinct(terms("text")).alias("terms"),
     )
+    uses = materialize(dated, "terms").withColumn("term", F.explode("terms")).drop("terms")
     # After counting, even the commonest word has only one row per day.
     earlier = (
         Window.partitionBy("term").orderBy(F.unix_date("post_date")).rangeBetween(-history_days, -1)
     )
     scored = (
-        dated.select("post_date", F.explode(F.array_distinct(terms("text"))).alias("term"))
-        .groupBy("post_date", "term")
+        uses.groupBy("post_date", "term")
         .agg(F.count("*").alias("n_posts"))
         .withColumn("n_before", F.zeroifnull(F.sum("n_posts").over(earlier)))
         .withColumn("lift", history_days * F.col("n_posts") / (F.col("n_before") + history_days))
     )
     best = top_per_key(scored, ["post_date"], [F.desc("lift"), "term"], n_terms, "place")
-    best = materialize(best, "trending")
-    return best.join(_communities_using(best, dated), ["post_date", "term"])
+    # Counting the communities of all terms would shuffle nearly every word of every post.
+    winners = lookup(uses, broadcast_if_small(best), ["post_date", "term"], "inner")
+    return winners.groupBy(*best.columns).agg(F.count_distinct("community").alias("n_communities"))
 
 
-def _communities_using(chosen: DataFrame, dated: DataFrame) -> DataFrame:
-    """How many communities used each of a few ``chosen`` terms on its day.
+def viral_rates(features: DataFrame, labels: DataFrame, size_class: Column) -> DataFrame:
+    """Per ``factor`` and ``level``, how many labelled posts went viral, and the ``lift`` over all.
 
-    Counting them for all terms would shuffle nearly every word of every post.
+    ``features`` are those of :func:`post_features`. Lengths are rounded down to a power of two.
     """
-    per_day = chosen.groupBy("post_date").agg(F.collect_list("term").alias("chosen"))
-    # A substring search rules out most posts, at a fraction of the cost of cutting them into terms.
-    may_match = bind(F.lower("text"), lambda text: F.exists("chosen", lambda t: text.contains(t)))
-    used = F.when(may_match, F.array_intersect("chosen", terms("text")))
+    n_bits = F.length(F.bin("n_words"))
+    factors = {
+        "hour_of_day": F.col("hour_of_day"),
+        "day_of_week": F.col("day_of_week"),
+        "has_question": F.col("has_question"),
+        "has_link": F.col("has_link"),
+        "length": F.least("n_words", F.pow(2, n_bits - 1).cast("long")),
+        "size_class": size_class,
+        "sentiment": F.col("sentiment"),
+    }
+    levels = (
+        F.struct(
+            F.lit(name).alias("factor"),
+            F.coalesce(value.cast("string"), F.lit("unknown")).alias("level"),
+        )
+        for name, value in factors.items()
+    )
+    # Every post has one level of each factor, so a factor's totals are those of all posts.
+    factor = Window.partitionBy("factor")
+    overall_rate = F.sum("n_viral").over(factor) / F.sum("n_posts").over(factor)
     return (
-        lookup(dated, per_day, ["post_date"], "inner")
-        .select("post_date", "community", F.explode(used).alias("term"))
-        .groupBy("post_date", "term")
-        .agg(F.count_distinct("community").alias("n_communities"))
+        features.join(labels.where(F.col("viral").isin(0, 1)), "post_id")
+        .select("viral", F.inline(F.array(*levels)))
+        .groupBy("factor", "level")
+        .agg(F.count("*").alias("n_posts"), F.sum("viral").alias("n_viral"))
+        .withColumn("viral_rate", F.col("n_viral") / F.col("n_posts"))
+        .withColumn("lift", F.try_divide("viral_rate", overall_rate))
     )

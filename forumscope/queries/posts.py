@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from forumscope.models import STAND_IN, Model
 from forumscope.operators import posts
+from forumscope.operators.size_classes import size_class_of
 from forumscope.plans import posts as post_plans
 from forumscope.plans.classify import predict_sentiment, predict_virality
 from forumscope.sources.chunks import load_chunks, write_chunks
 from forumscope.sources.scratch import scratch_path
-from forumscope.sources.tables import COMMUNITY_RECORDS, POST_LABELS, POST_METRICS, POSTS
+from forumscope.sources.tables import (
+    COMMUNITY_RECORDS,
+    POST_LABELS,
+    POST_METRICS,
+    POSTS,
+    SIZE_CLASSES,
+)
 
 # The first chunk of the dump's second delivery.
 SECOND_DELIVERY = 375
@@ -94,6 +101,16 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def virality_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viral rate and its lift by posting time, length, form, sentiment and community size."""
+    dump, records = POSTS.load(spark, data_dir), COMMUNITY_RECORDS.load(spark, data_dir)
+    return posts.viral_rates(
+        posts.post_features(dump, records),
+        POST_LABELS.load(spark, data_dir),
+        size_class_of(F.col("subscribers"), SIZE_CLASSES.load(spark, data_dir)),
+    )
+
+
 def virality_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

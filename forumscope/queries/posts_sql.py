@@ -72,3 +72,19 @@ SELECT post_date, row_number() OVER (PARTITION BY post_date ORDER BY lift DESC,
        term, n_posts, n_communities, n_before, lift
 FROM (SELECT *, 7 * n_posts / (n_before + 7) AS lift FROM scored) QUALIFY place <= 10
 """
+
+VIRAL_RATES = f"""
+WITH taken AS (
+    SELECT viral, hour_of_day::TEXT AS hour_of_day, day_of_week::TEXT AS day_of_week,
+           has_question::TEXT AS has_question, has_link::TEXT AS has_link, size_class, sentiment,
+           if(n_words = 0, 0, 1::BIGINT << floor(log2(n_words + 0.5))::INT)::TEXT AS length
+    FROM ({POST_FEATURES}) JOIN post_labels USING (post_id)
+    LEFT JOIN size_classes ON subscribers BETWEEN lo AND hi WHERE viral IN (0, 1)
+)
+SELECT factor, coalesce(value, 'unknown') AS level, count(*) AS n_posts,
+       sum(viral)::BIGINT AS n_viral, avg(viral) AS viral_rate,
+       avg(viral) / (SELECT nullif(avg(viral), 0) FROM taken) AS lift
+FROM taken UNPIVOT INCLUDE NULLS (value FOR factor IN (
+    hour_of_day, day_of_week, has_question, has_link, length, size_class, sentiment
+)) GROUP BY 1, 2
+"""

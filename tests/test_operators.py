@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forumscope.operators import fetches, posts
+from forumscope.operators import fetches, ingest, posts
 from forumscope.operators.keyed import broadcast_if_small, hot_keys, latest_per_key, lookup
 from forumscope.operators.numbering import number_within
 from forumscope.operators.quantiles import medians
@@ -16,10 +16,17 @@ from forumscope.operators.timeline import Timeline
 from forumscope.operators.union import union_tables
 from forumscope.queries import communities, crawl_sql, posts_sql
 from forumscope.queries.common_sql import percent
-from forumscope.queries.posts import approx_active_authors
-from forumscope.sources.tables import CRAWL_RESULTS, POST_METRICS, POSTS
-from tests.odd_rows import NIGHT
-from tests.support import assert_same_rows, assert_same_table, plan_of, rows_of, run_sql
+from forumscope.queries.posts import approx_active_authors, trending_terms
+from forumscope.sources.tables import CRAWL_RESULTS, POST_METRICS, POSTS, SIZE_CLASSES
+from tests.odd_rows import NIGHT, listing
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    exchanges_of,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -62,6 +69,33 @@ def test_known_hot_keys_are_salted_without_adaptive_execution(skewed, settings):
     assert max(row[1] for row in per_task.collect()) < 8_000
 
 
+@pytest.mark.parametrize("data_type", ["int", "double", "decimal(9, 0)"])
+def test_lookup_matches_keys_of_different_types(spark, data_type):
+    dimension = spark.range(3).select(F.col("id").cast(data_type))
+    assert lookup(spark.range(5), dimension, ["id"], "inner").count() == 3
+
+
+def test_a_much_listed_page_and_missing_links_are_spread(spark, settings, make_tables, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(ingest, "HOT_KEY_ROWS", 100)
+    items = [{"link": link} for n in range(1_000) for link in ("c/everywhere", None, f"c/{n}")]
+    folder = make_tables(crawl_results=[{"result_id": 1, **listing(2, items)}])
+    crawl, size_classes = CRAWL_RESULTS.load(spark, folder), SIZE_CLASSES.load(spark, folder)
+    outcomes = ingest.crawl_outcomes(crawl, size_classes)
+    shares = outcomes.groupBy(F.spark_partition_id(), "detail_url", "outcome").count().collect()
+    assert sum(row["count"] for row in shares) == 3_000
+    assert max(row["count"] for row in shares) < 400
+
+
+def test_trends_shuffle_the_text_once_and_never_by_day_alone(spark, settings, sample_dir, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = trending_terms(spark, sample_dir)
+    shuffles = [shuffle for rows in (*written, result) for shuffle in exchanges_of(rows)]
+    assert [keys for keys, columns in shuffles if "text" in columns] == [{"post_id"}]
+    # Only each task's ten best terms of a day meet by day.
+    assert all("lift" in columns for keys, columns in shuffles if keys == {"post_date"})
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark, skewed, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for max_rows, is_broadcast in ((10, True), (9, False)):

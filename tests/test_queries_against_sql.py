@@ -84,6 +84,7 @@ STATEMENTS = {
     posts.post_features: posts_sql.POST_FEATURES,
     posts.community_engagement: posts_sql.COMMUNITY_ENGAGEMENT,
     posts.virality_tracking: posts_sql.VOTE_RATES,
+    posts.virality_drivers: posts_sql.VIRAL_RATES,
     posts.trending_terms: posts_sql.TRENDING_TERMS,
     streams.stream_ingest: crawl_sql.CRAWLED_RECORDS,
     streams.stream_community_stats: streams_sql.NEWEST_READINGS,
