@@ -1,24 +1,38 @@
-"""Crawl the site: the listing pages of every size class, then the detail pages they link to."""
+"""Crawl the site: the listing pages of every size class, then the detail pages they link to.
+
+The output folder is a ``fetched_pages`` table. It holds the listings in one part, and the detail
+pages in numbered parts that are committed one by one. Since the number of listing pages is unknown,
+some requests go past the last one. All listing requests are therefore logged in a hidden folder,
+and only those for real pages are copied into the table.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+import logging
+import math
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.html_items import extract_items
+from forumscope.operators.ingest import best_attempts
 from forumscope.operators.size_classes import list_size_classes, size_class_table
-from forumscope.plans.steps import is_pending
 from forumscope.sources import files
-from forumscope.sources.scratch import materialize
+from forumscope.sources.scratch import materialize, scratch_path
 from forumscope.sources.tables import FETCHED_PAGES, SIZE_CLASSES, save_table
-from forumscope.sources.web import Fetcher, HttpFetcher
+from forumscope.sources.web import Fetcher, HttpFetcher, is_answered
 
 FIRST_WAVE_PAGES = 32
-# A class has ended once this many listing pages in a row failed or brought no new link.
-BARREN_PAGES = 8
+# A class has ended once this many pages after its last new link were absent, empty or repeats.
+CLOSING_PAGES = 8
+PAGES_PER_COMMIT = 20_000
+PROBES = "_probes"
+LISTINGS = "part=listings"
+
+log = logging.getLogger(__name__)
 
 
 def write_size_classes(spark: SparkSession, output: str) -> DataFrame:
@@ -26,13 +40,108 @@ def write_size_classes(spark: SparkSession, output: str) -> DataFrame:
     return save_table(size_class_table(spark).coalesce(1), output)
 
 
-def _fetch_wave(urls: DataFrame, fetch: Fetcher, output: str, wave: int) -> DataFrame:
-    """Fetch and store ``urls`` unless that is done. All later steps read the stored pages."""
-    spark, path = urls.sparkSession, files.join(output, f"wave={wave}")
-    if is_pending(spark, path):
-        fetch_id = F.monotonically_increasing_id() + (wave << 56)
-        save_table(fetch(urls).select(fetch_id.alias("fetch_id"), "*"), path, replace=True)
-    return FETCHED_PAGES.read(spark, path)
+@dataclass
+class _AttemptLog:
+    """Fetch attempts in numbered parts. A half-written last part is ignored, then replaced."""
+
+    spark: SparkSession
+    folder: str
+    fetch: Fetcher
+    parts: list[str] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        while files.is_complete(self.spark, self._next_part()):
+            self.parts.append(self._next_part())
+
+    def _next_part(self) -> str:
+        return files.join(self.folder, f"part={len(self.parts)}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(FETCHED_PAGES.schema).parquet(*self.parts)
+
+    def unanswered(self, urls: DataFrame) -> DataFrame:
+        if not self.parts:
+            return urls
+        return urls.join(self.read().where(is_answered()), "url", "left_anti")
+
+    def add(self, urls: DataFrame) -> None:
+        fetch_id = F.xxhash64("url", F.lit(self._next_part())).alias("fetch_id")
+        save_table(self.fetch(urls).select(fetch_id, "*"), self._next_part(), replace=True)
+        self.parts.append(self._next_part())
+
+
+class _Extent(NamedTuple):
+    """What the answers so far say about the length of a class's listing."""
+
+    last_answered: int
+    first_past_end: int | None
+    n_past_end: int
+
+
+def _extents(answers: DataFrame) -> dict[str, _Extent]:
+    """The extent of each class with ``answers``, which are its pages and the ``links`` on them."""
+    last_new = (
+        answers.select("size_class", "page", F.explode("links").alias("link"))
+        .groupBy("size_class", "link")
+        .agg(F.min("page").alias("first_seen"))
+        .groupBy("size_class")
+        .agg(F.max("first_seen").alias("last_new"))
+    )
+    past_end = F.when(F.col("page") > F.zeroifnull("last_new"), F.col("page"))
+    extents = (
+        answers.join(F.broadcast(last_new), "size_class", "left")
+        .groupBy("size_class")
+        .agg(F.max("page"), F.min(past_end), F.count(past_end))
+    )
+    return {label: _Extent(*figures) for label, *figures in extents.collect()}
+
+
+def _crawl_listings(
+    size_classes: DataFrame, probes: _AttemptLog, site: Site, follow_pages: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The attempts on real listing pages, and the links on these pages."""
+
+    def urls_of(labels: list[str], first: int, last: int) -> DataFrame:
+        page = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page")
+        pages = size_classes.where(F.col("size_class").isin(labels)).select("size_class", page)
+        return pages.withColumn("url", site.listing_url("size_class", F.col("page")))
+
+    open_classes = [entry.label for entry in list_size_classes(size_classes)]
+    first, last = 1, FIRST_WAVE_PAGES if follow_pages else 1
+    is_restart, asked, answers = bool(probes.parts), None, None
+    while open_classes or asked is None:
+        wave = urls_of(open_classes, first, last)
+        wanted = probes.unanswered(wave) if is_restart else wave
+        if not (is_restart and wanted.isEmpty()):
+            probes.add(wanted)
+        links = F.array_compact(extract_items(F.when(F.col("success"), F.col("html")))["link"])
+        answered = probes.read().where(is_answered()).join(wave, "url")
+        found = materialize(answered.select("size_class", "page", links.alias("links")), "links")
+        asked, answers = (asked.union(wave), answers.union(found)) if first > 1 else (wave, found)
+        extents = _extents(answers)
+        # A class whose whole wave failed cannot go on for now. Its pages count as gaps.
+        open_classes = [
+            label
+            for label, extent in extents.items()
+            if follow_pages and extent.last_answered >= first and extent.n_past_end < CLOSING_PAGES
+        ]
+        first, last = last + 1, 2 * last
+
+    ends = [F.when(F.col("size_class") == c, own.first_past_end) for c, own in extents.items()]
+    real = asked.where((F.col("page") == 1) | (F.col("page") < F.coalesce(*ends, F.lit(first))))
+    listings = best_attempts(probes.read().join(real, "url", "left_semi"), "fetch_id")
+    return listings, answers.select(F.explode("links").alias("link"))
+
+
+def _crawl_details(urls: DataFrame, details: _AttemptLog, pages_per_commit: int) -> None:
+    wanted = materialize(details.unanswered(urls.distinct()), "detail-urls")
+    n_buckets = math.ceil(wanted.count() / pages_per_commit)
+    wanted = wanted.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(n_buckets)))
+    if n_buckets > 1:
+        path = scratch_path(urls.sparkSession, "detail-buckets")
+        wanted = save_table(wanted.hint("rebalance", "bucket"), path, "bucket")
+    for bucket in range(n_buckets):
+        details.add(wanted.where(F.col("bucket") == bucket))
 
 
 def crawl_site(
@@ -43,41 +152,20 @@ def crawl_site(
     fetch: Fetcher = HttpFetcher(),
     site: Site = DEFAULT_SITE,
     follow_pages: bool = True,
+    pages_per_commit: int = PAGES_PER_COMMIT,
 ) -> DataFrame:
     """Save every fetched page with its status and error, as a ``fetched_pages`` table.
 
-    The number of listing pages is unknown, so they are asked for in waves of doubling size. A
-    restart keeps the waves that were saved. Without ``follow_pages`` only first pages are read.
+    Listing pages are asked for in waves of doubling size, until the site says that there are no
+    more. An outage never ends a class: its pages are reported as gaps, and a restart fetches these
+    and whatever else is missing. Without ``follow_pages`` only first pages are read.
     """
     size_classes = SIZE_CLASSES.read(spark, size_classes_path)
-    open_classes = [entry.label for entry in list_size_classes(size_classes)]
-    first, last = 1, FIRST_WAVE_PAGES if follow_pages else 1
-    links = None
-    for wave in count():
-        page = F.explode(F.sequence(F.lit(first), F.lit(last)))
-        wanted = (
-            size_classes.where(F.col("size_class").isin(open_classes))
-            .select("size_class", page.alias("page"))
-            .withColumn("url", site.listing_url("size_class", F.col("page")))
-        )
-        found = _item_links(_fetch_wave(wanted, fetch, output, wave).join(wanted, "url"))
-        links = found if links is None else links.unionByName(found)
-        open_classes = _classes_with_new_links(links, last - BARREN_PAGES) if follow_pages else []
-        if not open_classes:
-            break
-        first, last = last + 1, 2 * last
-    detail_urls = links.select(site.detail_url("link").alias("url")).distinct()
-    _fetch_wave(detail_urls, fetch, output, wave + 1)
-    return FETCHED_PAGES.read(spark, output).drop("wave")
-
-
-def _item_links(listings: DataFrame) -> DataFrame:
-    link = F.explode(extract_items("html")["link"]).alias("link")
-    found = listings.where("success").select("size_class", "page", link).dropna(subset="link")
-    return materialize(found, "links")
-
-
-def _classes_with_new_links(links: DataFrame, after_page: int) -> list[str]:
-    first_seen = links.groupBy("size_class", "link").agg(F.min("page").alias("page"))
-    growing = first_seen.where(F.col("page") > after_page).select("size_class").distinct()
-    return [row.size_class for row in growing.collect()]
+    probes = _AttemptLog(spark, files.join(output, PROBES), fetch)
+    listings, links = _crawl_listings(size_classes, probes, site, follow_pages)
+    gaps = save_table(listings, files.join(output, LISTINGS), replace=True).where(~is_answered())
+    if n_gaps := gaps.count():
+        log.warning("The crawl is incomplete: %d listing pages failed. Run it again.", n_gaps)
+    urls = links.select(site.detail_url("link").alias("url"))
+    _crawl_details(urls, _AttemptLog(spark, output, fetch), pages_per_commit)
+    return FETCHED_PAGES.read(spark, output).drop("part")

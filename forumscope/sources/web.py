@@ -13,12 +13,14 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumscope import __version__
-from forumscope.operators.fetches import resolve_urls
-from forumscope.operators.keyed import broadcast_if_small, lookup
+from forumscope.functions.site import DEFAULT_SITE, Site
+from forumscope.operators.ingest import best_attempts
+from forumscope.sources.scratch import scratch_path
+from forumscope.sources.tables import save_table
 from forumscope.tasks import map_batches
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -33,6 +35,12 @@ _TRANSIENT_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
 _PAGES_PER_BATCH = 256
 
 
+def is_answered() -> Column:
+    """Whether an attempt got the page or was told that there is none, so is not worth repeating."""
+    is_absent = F.col("error_message").rlike(r"(?i)\bHTTP(?: Error)? (?:404|410)\b")
+    return F.col("success") | is_absent.eqNullSafe(True)
+
+
 def http_get(url: str, timeout_seconds: float = 30) -> str:
     escaped = quote(url, safe="%/:?#[]@!$&'()*+,;=")
     request = urllib.request.Request(escaped, headers={"User-Agent": USER_AGENT})
@@ -83,20 +91,30 @@ class HttpFetcher:
         return url, datetime.now(UTC).replace(tzinfo=None), message is None, message, html
 
 
-@dataclass(frozen=True)
 class ArchiveFetcher:
-    """Answers from stored pages by a join, so that a crawl can be repeated without the site."""
+    """Answers from stored pages by a join, so that a crawl can be repeated without the site.
+
+    Each URL's best attempt is picked once, and listings are stored apart from the other pages.
+    """
 
-    fetched_pages: DataFrame
+    def __init__(self, fetched_pages: DataFrame, site: Site = DEFAULT_SITE) -> None:
+        self._is_listing = F.col("url").startswith(site.listing_prefix)
+        best = best_attempts(fetched_pages, "fetch_id").withColumn("is_listing", self._is_listing)
+        self._pages = save_table(best, scratch_path(best.sparkSession, "archive"), "is_listing")
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(urls.select("url"))
-        attempts = lookup(self.fetched_pages, wanted, ["url"], "left_semi")
-        error = F.when(F.col("status") == "missing", "Not in the archive")
-        return resolve_urls(wanted, attempts).select(
-            "url",
-            F.coalesce("fetched_at", F.localtimestamp()).alias("fetched_at"),
-            (F.col("status") == "ok").alias("success"),
-            F.coalesce(error, "error_message").alias("error_message"),
-            "html",
+        kinds = urls.agg(F.collect_set(self._is_listing)).first()[0]
+        pages = self._pages.where(F.col("is_listing").isin(kinds))
+        success = F.col("success")
+        error = F.when(success.isNull(), "HTTP 404: not in the archive")
+        return (
+            urls.select("url")
+            .join(pages, "url", "left")
+            .select(
+                "url",
+                F.coalesce("fetched_at", F.localtimestamp()).alias("fetched_at"),
+                success.eqNullSafe(True).alias("success"),
+                error.when(~success, F.col("error_message")).alias("error_message"),
+                F.when(success, F.col("html")).alias("html"),
+            )
         )

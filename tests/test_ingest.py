@@ -2,6 +2,7 @@
 
 import csv
 import re
+from functools import partial
 from urllib.error import HTTPError
 
 import pytest
@@ -101,36 +102,76 @@ def test_records_from_html_match_the_plain_version(spark, data_dir):
     assert_same_rows(rows_of(pages.ingest_from_html(spark, data_dir)), expected)
 
 
-def test_a_crawl_follows_pages_records_failures_and_feeds_ingestion(spark, sample_dir, tmp_path):
+def made_up_site(n_pages: int, broken=(), error=503, repeats_last_page=False) -> HttpFetcher:
+    """A site on which one class has ``n_pages`` listing pages of one community each."""
     first_page, detail, text = f"{LISTING}0-100", DETAIL, PAGE_TEXT
 
-    # A made-up site. One class has 40 listing pages, and repeats the last for any later number.
     def get(url):
-        if url == f"{detail}13":
-            raise TimeoutError("timed out")
+        if url in broken:
+            raise HTTPError(url, error, "Down", None, None) if error else TimeoutError("timed out")
         if url.startswith(detail):
             return text.replace("\n", "<br>")
-        if url.partition("&page=")[0] != first_page:
+        listing, _, number = url.partition("&page=")
+        page = int(number or 1)
+        if listing != first_page or (page > n_pages and not repeats_last_page):
             raise HTTPError(url, 404, "Not Found", None, None)
-        page = min(int(url.partition("&page=")[2] or 1), 40)
-        return f"<div class=item><a href=/c/{page}>r/{page}</a></div>"
+        return f"<div class=item><a href=/c/{min(page, n_pages)}>r/{min(page, n_pages)}</a></div>"
+
+    return HttpFetcher(get=get, backoff_seconds=0)
+
+
+def loaded_details(fetched) -> list[int]:
+    urls = [row.url for row in fetched.where("success").collect()]
+    return sorted(int(url.removeprefix(DETAIL)) for url in urls if url.startswith(DETAIL))
 
+
+def test_a_crawl_follows_pages_records_failures_and_feeds_ingestion(spark, sample_dir, tmp_path):
     size_classes, output = SIZE_CLASSES.path_in(sample_dir), tmp_path / "pages"
-    fetch = HttpFetcher(get=get, backoff_seconds=0)
+    fetch = made_up_site(40, broken=[f"{DETAIL}13"], error=None, repeats_last_page=True)
     fetched = rows_of(crawl_site(spark, size_classes, str(output), fetch=fetch))
     by_url = {page["url"]: page for page in fetched}
     assert len(by_url) == len({page["fetch_id"] for page in fetched}) == len(fetched)
     assert by_url[f"{DETAIL}13"]["error_message"] == "TimeoutError: timed out"
     assert "404" in by_url[f"{LISTING}101-1000"]["error_message"]
 
-    records = ingest_html(spark, str(output), size_classes, str(tmp_path / "ingested"))
-    assert {row.name for row in records.collect()} == {f"r/{n}" for n in range(1, 41) if n != 13}
-    rejects = spark.read.parquet(str(tmp_path / "ingested" / "rejects"))
-    assert {row.reason for row in rejects.collect()} == {"listing_failed", "fetch_failed"}
-
-    saved = modification_times(output)
-    crawl_site(spark, size_classes, str(output), fetch=fetch)
-    assert modification_times(output) == saved
+    records = ingest_html(spark, str(output), size_classes, str(tmp_path / "ingested")).collect()
+    assert sorted(row.name for row in records) == sorted(f"r/{n}" for n in range(1, 41) if n != 13)
+    rejects = spark.read.parquet(str(tmp_path / "ingested" / "rejects")).collect()
+    # The first pages of the six other classes are missing. Requests past an end are no rejects.
+    assert sorted(row.reason for row in rejects) == ["fetch_failed"] + ["listing_failed"] * 6
+
+    saved = modification_times(output / "_probes") | modification_times(output / "part=0")
+    fetched = crawl_site(spark, size_classes, str(output), fetch=made_up_site(40))
+    assert loaded_details(fetched) == list(range(1, 41))
+    assert modification_times(output / "_probes") | modification_times(output / "part=0") == saved
+
+
+@pytest.mark.parametrize("down, n_found", [(range(25, 33), 92), (range(25, 200), 24)])
+def test_a_restart_fills_the_gap_of_an_outage(spark, sample_dir, tmp_path, caplog, down, n_found):
+    crawl = partial(crawl_site, spark, SIZE_CLASSES.path_in(sample_dir), str(tmp_path / "pages"))
+    broken = {f"{LISTING}0-100&page={page}" for page in down}
+    assert len(loaded_details(crawl(fetch=made_up_site(100, broken)))) == n_found
+    assert "The crawl is incomplete" in caplog.text
+    caplog.clear()
+    repaired = crawl(fetch=made_up_site(100))
+    assert loaded_details(repaired) == list(range(1, 101))
+    assert repaired.count() == 206 and "incomplete" not in caplog.text
+
+
+def test_a_stop_among_the_detail_pages_keeps_the_finished_ones(spark, sample_dir, tmp_path):
+    crawl = partial(crawl_site, spark, SIZE_CLASSES.path_in(sample_dir), str(tmp_path / "pages"))
+    n_asked = []
+
+    def stop_once(urls):
+        n_asked.append(urls.count())
+        if len(n_asked) == 4:
+            raise InterruptedError
+        return made_up_site(20)(urls)
+
+    with pytest.raises(InterruptedError):
+        crawl(fetch=stop_once, pages_per_commit=5)
+    assert loaded_details(crawl(fetch=stop_once)) == list(range(1, 21))
+    assert n_asked[4:] == [20 - n_asked[1] - n_asked[2]]
 
 
 def test_only_transient_errors_are_tried_again(spark):
