@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -56,15 +56,16 @@ def lookup(
     """Join ``facts``, whose keys may be hot, to a ``dimension`` with one row per key.
 
     Values of the first key that are known to be ``hot`` are salted: their facts are dealt out over
-    all cores, and their dimension rows copied to each.
+    all cores, and their dimension rows copied to each. Null, if listed, is dealt out likewise.
 
     Any other hot key is left to adaptive execution. That can only split a partition when both sides
     come straight from a shuffle that later steps do not rely on, which is not so for a dimension
     that was just grouped by the key. Joining on a salt as well gives the join shuffles of its own.
     """
-    fact_salt = dimension_salt = F.hash(*keys)
+    fact_salt = dimension_salt = F.hash(*_comparable(facts, dimension, keys))
     if hot:
-        is_hot = F.col(keys[0]).isin(*hot)
+        is_hot = F.col(keys[0]).isin(*(value for value in hot if value is not None))
+        is_hot |= F.isnull(keys[0]) & F.lit(None in hot)
         n_salts = facts.sparkSession.sparkContext.defaultParallelism * _SALTS_PER_CORE
         all_salts = F.sequence(F.lit(0), F.lit(n_salts - 1))
         dimension_salt = F.explode(F.when(is_hot, all_salts).otherwise(F.array(dimension_salt)))
@@ -73,6 +74,12 @@ def lookup(
     return facts.withColumn("_salt", fact_salt).join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
+def _comparable(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in a type that fits both sides. Equal values of two types would hash differently."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(keys, common)]
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if there are at most ``max_rows``, else None. No more are ever fetched."""
     head = rows.limit(max_rows + 1).toArrow()
@@ -83,28 +90,3 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """Mark narrow ``rows`` for broadcast if they prove few. Otherwise joins will shuffle them."""
     few = collect_if_small(rows, max_rows)
     return rows if few is None else F.broadcast(rows.sparkSession.createDataFrame(few, rows.schema))
-
-
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    replaces: Callable[[Column, Column], Column] | None = None,
-) -> DataFrame:
-    """Merge two tables that each have one row per key, and say what happened in ``outcome``.
-
-    The outcome is ``inserted``, ``updated`` or ``kept``. ``replaces(new, old)`` gets both rows as
-    structs and decides whether the incoming one wins. By default it always does.
-    """
-    values = F.struct(*(column for column in incoming.columns if column not in keys))
-    both = stored.select(*keys, values.alias("old")).join(
-        incoming.select(*keys, values.alias("new")), list(keys), "full"
-    )
-    old, new = F.col("old"), F.col("new")
-    wins = new.isNotNull() & (replaces(new, old) if replaces else F.lit(True))
-    merged = both.select(
-        *keys,
-        F.when(old.isNull() | wins, new).otherwise(old).alias("row"),
-        F.when(old.isNull(), "inserted").when(wins, "updated").otherwise("kept").alias("outcome"),
-    )
-    return merged.select(*keys, "row.*", "outcome")

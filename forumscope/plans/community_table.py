@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.communities import current_records
 from forumscope.operators.ingest import records_of
-from forumscope.operators.keyed import first_per_key, upsert
+from forumscope.operators.keyed import first_per_key
 from forumscope.plans.ingest import trace_crawl
 from forumscope.records import RECORD_COLUMNS, RECORD_SCHEMA
-from forumscope.sources.merge_table import MergeTable, last_write_wins
+from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import COMMUNITY_RECORDS
+from forumscope.sources.upserts import UpsertTable
 
 
-def community_table(spark: SparkSession, table_path: str) -> MergeTable:
+def community_table(spark: SparkSession, table_path: str) -> UpsertTable:
     """The column ``outcome`` says what the latest merge did to each record."""
-    schema = f"{RECORD_SCHEMA}, size_class string, outcome string"
-    return MergeTable(spark, table_path, schema, last_write_wins("name"))
+    return UpsertTable(spark, table_path, f"{RECORD_SCHEMA}, size_class string", ["name"])
 
 
 def load_communities(spark: SparkSession, records_path: str, table_path: str) -> None:
     """Start the table from earlier records, taking the newest of each name."""
     named = COMMUNITY_RECORDS.read(spark, records_path).where(F.col("name") != "")
-    records = current_records(named).withColumn("outcome", F.lit("inserted"))
-    community_table(spark, table_path).replace(records)
+    community_table(spark, table_path).replace(current_records(named))
 
 
 def merge_crawl(
@@ -42,5 +41,5 @@ def merge_crawl(
         records.where(F.col("name") != ""), ["name"], ["listing_url", "item_pos"]
     ).select(*RECORD_COLUMNS, "size_class")
     table = community_table(spark, table_path)
-    table.replace(upsert(table.read(), incoming, ["name"]))
+    table.upsert(materialize(incoming, "crawled-communities"))
     return table.read()

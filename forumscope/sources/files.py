@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. An existing file is an error."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, by default an empty marker. An existing file is an error."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

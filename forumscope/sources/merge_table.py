@@ -2,6 +2,9 @@
 
 Each change is written to a new folder ``commit=N`` and counts once its marker file exists. Nothing
 is changed in place, so a failed write is simply never seen. A table has one writer at a time.
+
+Rows can be sorted by a hash bucket of one column. A read of a few keys then passes their buckets to
+the Parquet scan, which skips the files, row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +20,12 @@ from forumscope.sources import files
 
 COMMIT = "commit"
 MAX_DELTAS = 16
+N_BUCKETS = 1 << 16
+MAX_BROADCAST_KEYS = 200_000
 
+_BUCKET = "hash_bucket"
+_MAX_FILTERED_BUCKETS = 4_096
+_SCHEMA_FILE = "_SCHEMA"
 _SNAPSHOT_MARKER = "_SNAPSHOT"
 _DELTA_MARKER = "_DELTA"
 
@@ -47,34 +55,52 @@ class MergeTable:
     path: str
     schema: str
     resolve: Resolver
+    #: Text columns without nulls that divide each commit into folders.
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @classmethod
-    def for_rows(cls, rows: DataFrame, path: str, resolve: Resolver) -> MergeTable:
+    def for_rows(
+        cls, rows: DataFrame, path: str, resolve: Resolver, bucket_by: str | None = None
+    ) -> MergeTable:
         """The table at ``path``, with the columns of ``rows``."""
-        return cls(rows.sparkSession, path, rows.schema.toNullable().toDDL(), resolve)
+        schema = rows.schema.toNullable().toDDL()
+        return cls(rows.sparkSession, path, schema, resolve, bucket_by=bucket_by)
+
+    @classmethod
+    def stored_schema(cls, spark: SparkSession, path: str) -> str | None:
+        """The schema of the latest commit at ``path``; None if there is no such table."""
+        table = cls(spark, path, "", last_write_wins())
+        if not table.exists():
+            return None
+        return files.read_text(spark, files.join(table._folder(table.last_commit()), _SCHEMA_FILE))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame.
 
-        ``only`` holds the keys to read, which spares ``resolve`` the rest of the table.
+        ``only`` holds the keys to read, which spares the scan and ``resolve`` the rest of the
+        table.
         """
         live = self._live_commits()
-        rows = self._scan(live)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+        rows = self._scan_only(live, only)
         return (self.resolve(rows) if len(live) > 1 else rows).select(*self._columns())
 
-    def read_unresolved(self) -> DataFrame:
+    def read_unresolved(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows among others that they have replaced, by a scan without a shuffle."""
-        return self._scan(self._live_commits()).select(*self._columns())
+        return self._scan_only(self._live_commits(), only).select(*self._columns())
 
     def exists(self) -> bool:
         return bool(self._live_commits())
 
+    def last_commit(self) -> int:
+        return max(self._live_commits(), default=0)
+
+    def next_commit(self) -> int:
+        return max(self._commits(), default=0) + 1
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
-        self._commit(rows, self._next_commit(), _SNAPSHOT_MARKER)
+        self._commit(rows, self.next_commit(), _SNAPSHOT_MARKER)
 
     def merge(self, batch: DataFrame) -> None:
         """Fold ``batch`` into the table.
@@ -82,12 +108,12 @@ class MergeTable:
         Usually only the batch is written. The table is rewritten once its deltas are many or half
         as large as its snapshot, so a small batch does not cost a copy of a large table.
         """
-        live, number = self._live_commits(), self._next_commit()
+        live, number = self._live_commits(), self.next_commit()
         if self._has_room_for_delta(live):
             self._commit(batch, number, _DELTA_MARKER)
         else:
             incoming = batch.select(*self._columns(), F.lit(number).alias(COMMIT))
-            merged = self.resolve(incoming.unionByName(self._scan(live)))
+            merged = self.resolve(incoming.unionByName(self._scan(live).drop(_BUCKET)))
             self._commit(merged, number, _SNAPSHOT_MARKER)
 
     def superseded_folders(self) -> list[str]:
@@ -105,9 +131,6 @@ class MergeTable:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))
         return sorted(int(number) for column, _, number in names if column == COMMIT)
 
-    def _next_commit(self) -> int:
-        return max(self._commits(), default=0) + 1
-
     def _live_commits(self) -> list[int]:
         """The newest snapshot, then the deltas after it."""
         deltas: list[int] = []
@@ -125,13 +148,38 @@ class MergeTable:
         return 2 * sum(deltas) < snapshot
 
     def _scan(self, commits: list[int]) -> DataFrame:
-        schema = f"{self.schema}, {COMMIT} int"
+        schema = f"{self.schema}, {_BUCKET} int, {COMMIT} int"
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
+        rows = reader.parquet(*map(self._folder, commits))
+        # A partition folder cannot tell an empty text from null.
+        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
+
+    def _bucket(self) -> Column:
+        as_text = F.col(self.bucket_by).cast("string")
+        return F.pmod(F.xxhash64(as_text), F.lit(N_BUCKETS)).cast("int")
+
+    def _scan_only(self, commits: list[int], keys: DataFrame | None) -> DataFrame:
+        rows = self._scan(commits)
+        if keys is None:
+            return rows
+        buckets = F.collect_set(self._bucket() if self.bucket_by in keys.columns else F.lit(None))
+        is_narrow = F.size(buckets) <= _MAX_FILTERED_BUCKETS
+        listed = F.when(is_narrow, F.array_join(buckets.cast("array<string>"), ", "))
+        n_keys, touched = keys.agg(F.count("*"), listed).first()
+        if touched:
+            rows = rows.where(f"{_BUCKET} in ({touched})")
+        wanted = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.distinct()
+        return rows.join(wanted, keys.columns, "left_semi")
 
     def _commit(self, rows: DataFrame, number: int, marker: str) -> None:
         folder = self._folder(number)
-        rows.select(*self._columns()).write.partitionBy(*self.partition_by).parquet(folder)
-        files.create_marker(self.spark, files.join(folder, marker))
+        rows = rows.select(*self._columns())
+        if self.bucket_by:
+            rows, order = rows.withColumn(_BUCKET, self._bucket()), [*self.partition_by, _BUCKET]
+            is_snapshot = marker == _SNAPSHOT_MARKER
+            rows = rows.orderBy(*order) if is_snapshot else rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        files.create_file(self.spark, files.join(folder, _SCHEMA_FILE), self.schema)
+        files.create_file(self.spark, files.join(folder, marker))

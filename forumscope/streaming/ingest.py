@@ -2,6 +2,8 @@
 
 A stream-to-stream join cannot take back a record when a newer page replaces it. So the best attempt
 on each URL is stored, already parsed, and each batch derives anew the outcomes that it can affect.
+Attempts are bucketed by their URL and outcomes by their detail page, so a batch reads only the
+buckets that it touches.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from __future__ import annotations
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forumscope.functions.site import DEFAULT_SITE, Site
 from forumscope.operators.ingest import (
@@ -20,14 +21,11 @@ from forumscope.operators.ingest import (
     records_of,
     trace_items,
 )
-from forumscope.operators.keyed import lookup
 from forumscope.sources import files
 from forumscope.sources.merge_table import MergeTable, last_write_wins
 from forumscope.sources.tables import CRAWL_RESULTS
 from forumscope.streaming.feed import Feed, RunningJob
 
-MAX_BROADCAST_URLS = 200_000
-
 
 def _cached(rows: DataFrame, caches: ExitStack) -> DataFrame:
     """Cache ``rows`` for one batch. They keep their lineage, so a lost executor loses nothing."""
@@ -35,57 +33,34 @@ def _cached(rows: DataFrame, caches: ExitStack) -> DataFrame:
     return rows.persist()
 
 
-def _distinct_urls(urls: DataFrame, caches: ExitStack) -> DataFrame:
-    distinct = _cached(urls.toDF("url").distinct(), caches)
-    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_URLS else distinct
-
-
-def _trace(listings: DataFrame, pages: DataFrame, site: Site) -> DataFrame:
-    return trace_items(
-        listings.dropna(subset="size_class"), pages.drop("size_class", "items"), site
-    )
-
-
 def _affected_outcomes(
     batch: DataFrame, attempts: MergeTable, outcomes: MergeTable, site: Site, caches: ExitStack
 ) -> DataFrame:
-    """The outcomes of the listings that a batch fetched, or whose detail pages it fetched.
-
-    While these are few, the stored tables are scanned but not shuffled.
-    """
-    links = outcomes.read_unresolved().withColumnRenamed("detail_url", "url")
-    linking = lookup(links, _distinct_urls(batch.select("url"), caches), ["url"], "left_semi")
+    """The outcomes of the listings that a batch fetched, or whose detail pages it fetched."""
+    linking = outcomes.read_unresolved(only=batch.select("url").toDF("detail_url"))
     affected = batch.dropna(subset="size_class").select("url").union(linking.select("listing_url"))
-    listings = attempts.read(only=_distinct_urls(affected, caches))
-    linked = _distinct_urls(listing_rows(listings, site).select("detail_url"), caches)
-    return _trace(listings, attempts.read(only=linked), site)
+    listings = _cached(attempts.read(only=affected), caches)
+    pages = attempts.read(only=listing_rows(listings, site).select("detail_url").toDF("url"))
+    return trace_items(listings, pages.drop("size_class", "items"), site)
 
 
 def ingest_continuously(
-    feed: Feed,
-    size_classes: DataFrame,
-    output: str,
-    *,
-    site: Site = DEFAULT_SITE,
-    rebuild_share: float = 0.05,
+    feed: Feed, size_classes: DataFrame, output: str, *, site: Site = DEFAULT_SITE
 ) -> RunningJob:
-    """Keep community records current, whichever of listing and detail page arrives first.
-
-    A batch with more than ``rebuild_share`` of the stored attempts affects most listings. Then all
-    outcomes are derived again, which costs less than finding out which are affected.
-    """
+    """Keep community records current, whichever of listing and detail page arrives first."""
     parsed = parsed_attempts(feed.read(CRAWL_RESULTS), size_classes, site)
-    attempts = MergeTable.for_rows(parsed, files.join(output, "attempts"), best_attempts)
+    attempts = MergeTable.for_rows(parsed, files.join(output, "attempts"), best_attempts, "url")
     outcomes = MergeTable(
-        feed.spark, files.join(output, "outcomes"), OUTCOME_SCHEMA, last_write_wins("listing_url")
+        feed.spark,
+        files.join(output, "outcomes"),
+        OUTCOME_SCHEMA,
+        last_write_wins("listing_url"),
+        bucket_by="detail_url",
     )
 
     def handle(batch: DataFrame) -> None:
         with ExitStack() as caches:
             attempts.merge(_cached(batch, caches))
-            if batch.count() > rebuild_share * attempts.read_unresolved().count():
-                outcomes.replace(_trace(attempts.read(), attempts.read(), site))
-            else:
-                outcomes.merge(_affected_outcomes(batch, attempts, outcomes, site, caches))
+            outcomes.merge(_affected_outcomes(batch, attempts, outcomes, site, caches))
 
     return RunningJob(feed.for_each_batch(parsed, handle), lambda: records_of(outcomes.read()))

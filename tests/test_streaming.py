@@ -1,7 +1,6 @@
 """Streaming jobs across stops, and with rows that arrive in a chosen order."""
 
 import dataclasses
-import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,10 +79,17 @@ def test_late_rows_count_unless_a_limit_is_set(spark, tmp_path, max_lateness, n_
     assert min(hours.collect())[:2] == (NIGHT.replace(minute=0), n_counted)
 
 
-def test_redoing_only_affected_listings_gives_all_records(spark, data_dir, tmp_path):
-    feed, size_classes = replay(spark, CRAWL_RESULTS, data_dir), SIZE_CLASSES.load(spark, data_dir)
-    job = ingest_continuously(feed, size_classes, str(tmp_path), rebuild_share=math.inf)
-    assert_same_table(job.wait().toArrow(), run_sql(crawl_sql.CRAWLED_RECORDS, data_dir))
+def test_a_small_batch_writes_only_the_listings_that_it_affects(spark, large_sample_dir, tmp_path):
+    feed = Feed(spark, str(tmp_path / "arrivals"), str(tmp_path / "checkpoint"))
+    crawl = CRAWL_RESULTS.load(spark, large_sample_dir)
+    for batch in (crawl, crawl.where(crawl.url.startswith(DETAIL)).limit(10)):
+        batch.write.mode("append").parquet(feed.folder)
+        size_classes = SIZE_CLASSES.load(spark, large_sample_dir)
+        records = ingest_continuously(feed, size_classes, str(tmp_path / "out")).wait()
+    assert_same_table(records.toArrow(), run_sql(crawl_sql.CRAWLED_RECORDS, large_sample_dir))
+    assert len(pq.read_table(tmp_path / "out" / "attempts" / "commit=2")) == 10
+    rewritten = pq.read_table(tmp_path / "out" / "outcomes" / "commit=2")
+    assert 0 < len(rewritten["listing_url"].unique()) <= 15
 
 
 def test_newer_pages_replace_and_withdraw_records(spark, sample_dir, tmp_path):
@@ -95,7 +101,7 @@ def test_newer_pages_replace_and_withdraw_records(spark, sample_dir, tmp_path):
             [{"result_id": next(ids), **r} for r in rows], CRAWL_RESULTS.schema
         )
         arrived.coalesce(1).write.mode("append").parquet(feed.folder)
-        job = ingest_continuously(feed, size_classes, str(tmp_path / "out"), rebuild_share=math.inf)
+        job = ingest_continuously(feed, size_classes, str(tmp_path / "out"))
         return {
             (row.detail_url.removeprefix(DETAIL), row.subscribers) for row in job.wait().collect()
         }
