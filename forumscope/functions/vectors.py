@@ -30,7 +30,7 @@ def is_finite(vector: Column | str) -> Column:
     return (nan | high | low).eqNullSafe(False)
 
 
-def is_usable(vector: Column | str, dimension: int = DIMENSION) -> Column:
+def is_usable(vector: Column | str, dimension: Column | int = DIMENSION) -> Column:
     """Whether a vector can be scored: it is finite and has the model's dimension."""
     return F.array_size(vector).eqNullSafe(dimension) & is_finite(vector)
 
@@ -39,7 +39,7 @@ def is_zero(vector: Column | str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
-def defect(vector: Column | str, dimension: int = DIMENSION) -> Column:
+def defect(vector: Column | str, dimension: Column | int = DIMENSION) -> Column:
     """Why a vector is unusable: ``null``, ``wrong_length`` or ``not_finite``. Null if usable."""
     return (
         F.when(F.isnull(vector), "null")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.functions.vectors import DIMENSION, cosine, defect, is_usable, is_zero, squared_norm
-from forumscope.operators.keyed import latest_per_key
+from forumscope.operators.keyed import broadcast_if_small, latest_per_key, lookup
 
 # The model whose delivered vectors are used where only one can be.
 MAIN_MODEL = "lm-last"
@@ -14,11 +14,26 @@ VECTOR_KEY = ("model_id", "record_id")
 VECTOR_VERSION = ("embedded_at", "vector_id")
 
 
-def usable(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def usable(vectors: DataFrame, dimension: Column | int = DIMENSION) -> DataFrame:
     """The rows whose ``embedding`` can be scored."""
     return vectors.where(is_usable("embedding", dimension))
 
 
+def with_defects(vectors: DataFrame, dimension: int | None) -> DataFrame:
+    """Add the ``reason`` why a vector is unusable, or null.
+
+    Without a ``dimension``, each model's is the commonest length of its non-empty vectors.
+    """
+    rows, width = vectors, F.lit(dimension)
+    if dimension is None:
+        commonest = F.mode(F.nullifzero(F.array_size("embedding")), deterministic=True)
+        widths = vectors.groupBy("model_id").agg(commonest.alias("_width"))
+        rows = lookup(vectors, broadcast_if_small(widths), ["model_id"])
+        width = F.coalesce("_width", F.lit(DIMENSION))
+    reason = F.when(F.isnull("model_id"), "no_model").otherwise(defect("embedding", width))
+    return rows.withColumn("reason", reason).drop("_width")
+
+
 def current_vectors(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """The latest usable vector of each model and record."""
     return latest_per_key(usable(vectors, dimension), VECTOR_KEY, by=VECTOR_VERSION)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from forumscope.operators.exports import malformed_records, merge_files
 from forumscope.operators.numbering import number_rows
-from forumscope.plans.steps import report_losses, run_together
+from forumscope.plans.steps import report_losses
 from forumscope.sources import files
 from forumscope.sources.csv_files import save_csv
 from forumscope.sources.tables import COMMUNITY_RECORDS, EXPORT_FILES, save_table, spread
+from forumscope.tasks import run_together
 
 MERGED = "merged"
 MALFORMED = "malformed"

@@ -18,11 +18,12 @@ from forumscope.operators.ingest import (
     rejects_of,
 )
 from forumscope.operators.size_classes import list_size_classes
-from forumscope.plans.steps import is_pending, report_losses, run_together
+from forumscope.plans.steps import is_pending, report_losses
 from forumscope.sources import files
 from forumscope.sources.csv_files import write_records_csv
 from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import CRAWL_RESULTS, FETCHED_PAGES, SIZE_CLASSES, save_table, spread
+from forumscope.tasks import run_together
 
 OUTCOMES = "outcomes"
 RECORDS = "records"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,29 @@ def merge_chunk_range(
     return merge_chunks(load_chunks(spark, folder, start, stop, name=name).rows, table_path)
 
 
+def import_chunks(
+    spark: SparkSession,
+    folder: str,
+    start: int,
+    stop: int,
+    output: str,
+    *,
+    rename: Mapping[str, str] | None = None,
+    name: str = CHUNK_NAME,
+) -> DataFrame:
+    """Save the current posts of numbered chunks that each have their own columns.
+
+    Columns are matched by name after ``rename``, and every chunk must then have a ``post_id``. A
+    post's row is that of its highest chunk, with nulls for the columns that this chunk lacks.
+    """
+    chunks = load_chunks(
+        spark, folder, start, stop, name=name, schema=None, rename=rename, required=["post_id"]
+    )
+    if not chunks.loaded:
+        raise FileNotFoundError(f"{folder} holds no chunk from {start} to {stop}.")
+    return save_table(current_posts(chunks.rows), output)
+
+
 def embed_posts(
     spark: SparkSession, posts_path: str, output: str, *, model: Model = STAND_IN
 ) -> DataFrame:

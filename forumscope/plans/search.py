@@ -19,11 +19,12 @@ from forumscope.operators.search import questions_from, search_by_text
 from forumscope.operators.similarity import DEFAULT_HITS, VECTOR, nearest
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.ingest import RECORDS, save_records_and_rejects, trace_crawl
-from forumscope.plans.steps import is_pending, report_losses, run_together
+from forumscope.plans.steps import is_pending, report_losses
 from forumscope.sources import files
 from forumscope.sources.csv_files import read_csv
 from forumscope.sources.scratch import materialize
 from forumscope.sources.tables import save_table
+from forumscope.tasks import run_together
 
 VECTORS = "vectors"
 

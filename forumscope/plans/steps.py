@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forumscope.operators.vector_tables import with_defects
 from forumscope.sources import files
+from forumscope.sources.tables import require_columns, save_table
 
 log = logging.getLogger(__name__)
 
-MAX_CONCURRENT_STEPS = 8
-
 
 def is_pending(spark: SparkSession, output: str) -> bool:
     """Whether a stage still has to write ``output``. A half-written output is pending."""
@@ -24,15 +22,27 @@ def is_pending(spark: SparkSession, output: str) -> bool:
     return True
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
-    """Submit independent Spark actions at once, so that small ones leave no cores idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
 def report_losses(rejects: DataFrame, what: str, reason: str = "reason") -> dict[str, int]:
     """Log and return how many rows were set aside for each of a few reasons."""
     counts = dict(sorted(rejects.groupBy(reason).count().collect()))
     log.log(logging.WARNING if counts else logging.INFO, "%s set aside: %s", what, counts or "none")
     return counts
+
+
+def usable_or_reported(
+    vectors: DataFrame,
+    keys: Sequence[str],
+    dimension: int | None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """The usable vectors. The others are counted in the log, and saved if there is a path for that.
+
+    A table without its id columns ``keys`` is an error.
+    """
+    require_columns(vectors, [*keys, "model_id", "embedding"], "The table of vectors")
+    judged = with_defects(vectors, dimension)
+    unusable = judged.dropna(subset="reason")
+    if quarantine_path:
+        unusable = save_table(unusable, quarantine_path, replace=True)
+    report_losses(unusable, "Vectors")
+    return judged.where("reason is null").drop("reason")

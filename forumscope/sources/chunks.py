@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forumscope.operators.union import union_tables
 from forumscope.sources import files
-from forumscope.sources.tables import POSTS
+from forumscope.sources.tables import POSTS, require_columns
+from forumscope.tasks import run_together
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +35,17 @@ def write_chunks(rows: DataFrame, folder: str) -> None:
     rows.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(folder)
 
 
+def _layouts(spark: SparkSession, paths: list[str], schema: str | None) -> dict[str, list[str]]:
+    """The paths by the schema to read them with, so that equal chunks share one scan."""
+    if schema is not None:
+        return {schema: paths}
+    layouts = defaultdict(list)
+    opened = run_together(spark, [partial(spark.read.parquet, path) for path in paths])
+    for path, rows in zip(paths, opened):
+        layouts[rows.schema.toNullable().toDDL()].append(path)
+    return layouts
+
+
 def load_chunks(
     spark: SparkSession,
     folder: str,
@@ -37,12 +53,18 @@ def load_chunks(
     stop: int,
     *,
     name: str = CHUNK_NAME,
-    schema: str = POSTS.schema,
+    schema: str | None = POSTS.schema,
+    rename: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
 ) -> LoadedChunks:
     """Load the chunks ``start`` to ``stop`` inclusive as one table, opening no others.
 
     ``name`` is the name of a chunk's file or folder, with ``{}`` for its number. That number fills
     the ``chunk`` column. Numbers without a chunk are reported and are no error.
+
+    With ``schema=None`` each chunk brings its own columns. They are matched by name after
+    ``rename``, and are null in chunks that lack them. A chunk without a ``required`` column is an
+    error.
     """
     present = set(files.list_names(spark, folder))
     numbers = range(start, stop + 1)
@@ -51,13 +73,13 @@ def load_chunks(
     level = logging.WARNING if missing else logging.INFO
     log.log(level, "Chunks loaded: %s; missing: %s", loaded, missing)
 
-    declared = StructType.fromDDL(schema)
-    stored = StructType([field for field in declared if field.name != "chunk"])
-    paths = [files.join(folder, name.format(number)) for number in loaded]
-    rows = spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
     before, after = map(re.escape, name.split("{}"))
     number = F.regexp_extract(F.input_file_name(), f".*/{before}(-?[0-9]+){after}(?:/|$)", 1)
-    columns = dict.fromkeys([*declared.names, "chunk"])
-    return LoadedChunks(
-        rows.withColumn("chunk", number.cast("int")).select(*columns), loaded, missing
-    )
+    paths, tables = [files.join(folder, name.format(number)) for number in loaded], []
+    for layout, own_paths in _layouts(spark, paths, schema).items():
+        rows = spark.read.schema(layout).parquet(*own_paths)
+        columns = dict.fromkeys([*StructType.fromDDL(layout).names, "chunk"])
+        rows = rows.withColumn("chunk", number.cast("int")).select(*(f"`{c}`" for c in columns))
+        tables.append(rows.withColumnsRenamed(dict(rename or {})))
+        require_columns(tables[-1], required, ", ".join(own_paths[:1]))
+    return LoadedChunks(union_tables(spark, tables), loaded, missing)

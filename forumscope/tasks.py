@@ -1,10 +1,11 @@
-"""Running NumPy and Arrow code inside Spark tasks."""
+"""Running NumPy and Arrow code inside Spark tasks, and several jobs at once."""
 
 from __future__ import annotations
 
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -12,10 +13,12 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_CONCURRENT_STEPS = 8
+
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -36,6 +39,13 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def run_together(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Submit independent Spark actions at once, so that small ones leave no cores idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def batch_udf(function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
     """A UDF from Arrow arrays to an Arrow array, evaluated once per row.
 

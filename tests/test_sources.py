@@ -10,11 +10,14 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forumscope.operators.keyed import latest_per_key
+from forumscope.plans.posts import import_chunks
 from forumscope.sources.chunks import load_chunks, write_chunks
+from forumscope.sources.csv_files import read_csv
 from forumscope.sources.merge_table import MergeTable, last_write_wins
 from forumscope.sources.scratch import materialize, shared_folder
 from forumscope.sources.tables import DOCUMENTS, POSTS, SIZE_CLASSES, save_table, spread
-from tests.support import assert_same_rows, modification_times, read_rows, rows_of
+from forumscope.sources.upserts import UpsertTable
+from tests.support import assert_same_rows, modification_times, read_rows, rows_of, rows_scanned
 
 SCHEMA = "id bigint, version int"
 
@@ -55,6 +58,58 @@ def test_unfinished_writes_are_never_seen(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_an_upsert_reads_the_touched_buckets_and_writes_the_changed_rows(
+    spark, settings, tmp_path, written
+):
+    settings({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "500"})
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(versions(spark, range(200_000), 5))
+    batch = versions(spark, range(199_996, 200_002), 6).union(versions(spark, range(3), 4))
+    table.upsert(batch, newer_by=["version"], deleted=spark.range(7, 8))
+    assert rows_scanned(written[-1]) < 12_000
+    assert len(pq.read_table(tmp_path / "commit=2")) == 7
+    outcomes = dict(table.read().groupBy("outcome").count().collect())
+    assert outcomes == {"inserted": 2, "updated": 4, "kept": 199_995}
+
+
+def test_deleted_rows_stay_deleted_until_they_are_inserted_again(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(versions(spark, range(3), 1))
+    for version in range(2, 6):
+        table.upsert(versions(spark, range(1), version), deleted=spark.range(2, 3))
+        assert sorted(table.read().collect()) == [(0, version, "updated"), (1, 1, "kept")]
+    table.upsert(versions(spark, range(2, 3), 0), newer_by=["version"])
+    assert sorted(table.read().collect()) == [(0, 5, "kept"), (1, 1, "kept"), (2, 0, "inserted")]
+
+
+def test_csv_columns_are_bound_by_their_header(spark, tmp_path):
+    path = tmp_path / "swapped.csv"
+    path.write_text("ranking,other,subscribers\n7,x,1200\n")
+    assert read_csv(spark, str(path), "subscribers bigint, ranking int").collect() == [(1200, 7)]
+    with pytest.raises(ValueError, match="lacks the column name"):
+        read_csv(spark, str(path), "name string")
+
+
+def test_chunks_with_their_own_columns_are_matched_by_name(spark, tmp_path):
+    chunks = {
+        1: {"body": ["old", "only"], "id": pa.array([1, 2], pa.int32()), "n.words": [1, 1]},
+        2: {"post_id": [1, 1], "author": ["a", "a"], "text": ["new", "new"]},
+        4: {"text": ["without an id"]},
+    }
+    for number, columns in chunks.items():
+        pq.write_table(pa.table(columns), tmp_path / f"part{number}.parquet")
+    rename = {"id": "post_id", "body": "text"}
+    run = partial(import_chunks, spark, str(tmp_path), rename=rename, name="part{}.parquet")
+    assert rows_of(run(0, 3, str(tmp_path / "out")).orderBy("post_id")) == [
+        {"post_id": 1, "chunk": 2, "text": "new", "author": "a", "n.words": None},
+        {"post_id": 2, "chunk": 1, "text": "only", "author": None, "n.words": 1},
+    ]
+    with pytest.raises(ValueError, match="part4.parquet lacks the column post_id"):
+        run(1, 4, str(tmp_path / "refused"))
+    with pytest.raises(ValueError, match="lacks the column post_id"):
+        POSTS.read(spark, str(tmp_path / "part4.parquet"))
+
+
 def test_a_range_of_chunks_opens_only_its_own_files(spark, data_dir, tmp_path):
     folder = str(tmp_path / "chunks")
     write_chunks(POSTS.load(spark, data_dir), folder)
