@@ -12,14 +12,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from forumscope.functions.site import Site
-from forumscope.models import STAND_IN, Model, OllamaModel, TokenizerFile, TransformersModel
+from forumscope.models import (
+    STAND_IN,
+    HashingModel,
+    Model,
+    OllamaModel,
+    TokenizerFile,
+    TransformersModel,
+)
 from forumscope.plans import classify, community_table, embed, exports, ingest, posts, search
 from forumscope.plans.crawl import crawl_site, write_size_classes
-from forumscope.plans.vector_index import build_index, search_index
-from forumscope.plans.vector_store import build_vector_store, update_vector_store
+from forumscope.plans.item_vectors import embed_and_map, embed_and_search
+from forumscope.plans.vector_index import build_index, nearest_neighbours, search_index
+from forumscope.plans.vector_maps import cluster_vectors, map_vectors, project_vectors
+from forumscope.plans.vector_store import build_vector_store, read_vectors, update_vector_store
 from forumscope.queries.catalog import all_queries
 from forumscope.session import create_session
 from forumscope.sources import tables
+from forumscope.sources.web import HttpFetcher
 from forumscope.streaming.crawl import track_community_stats, track_fetch_health
 from forumscope.streaming.embeddings import embed_arriving_prompts, keep_best_hits
 from forumscope.streaming.feed import Feed, RunningJob
@@ -39,6 +49,7 @@ JOBS = {
     "merge-exports": exports.merge_exports,
     "embed-records": embed.embed_records,
     "embed-prompts": embed.embed_prompts,
+    "embed-questions": embed.embed_questions,
     "embed-exports": embed.embed_exports,
     "token-states": embed.save_token_states,
     "build-vector-store": build_vector_store,
@@ -47,8 +58,15 @@ JOBS = {
     "search-csv": search.search_csv,
     "build-index": build_index,
     "search-index": search_index,
+    "neighbours": nearest_neighbours,
+    "cluster": cluster_vectors,
+    "project": project_vectors,
+    "tsne": map_vectors,
+    "embed-and-search": embed_and_search,
+    "embed-and-map": embed_and_map,
     "crawl-to-search": search.crawl_to_search,
     "merge-chunks": posts.merge_chunk_range,
+    "import-chunks": posts.import_chunks,
     "embed-posts": posts.embed_posts,
     "refresh-embeddings": posts.refresh_embeddings,
     "predict-virality": classify.predict_virality,
@@ -62,8 +80,13 @@ JOBS = {
     "stream-viral-alerts": alert_on_viral_posts,
 }
 
+
+def _stand_in(width: str) -> Model:
+    return HashingModel(f"stand-in-{width}", int(width)) if width else STAND_IN
+
+
 _MODEL_KINDS = {
-    "stand-in": lambda _: STAND_IN,
+    "stand-in": _stand_in,
     "transformers": TransformersModel,
     "ollama": OllamaModel,
     "tokenizer": TokenizerFile,
@@ -81,16 +104,26 @@ def parse_model(text: str) -> Model:
 
 # DataFrame parameters are given as the path of a table.
 _TABLE_PARAMETERS = {
-    "dump": tables.POSTS,
-    "labels": tables.POST_LABELS,
-    "questions": tables.SEARCH_QUERIES,
-    "records": tables.COMMUNITY_RECORDS,
-    "size_classes": tables.SIZE_CLASSES,
-    "vectors": tables.RECORD_VECTORS,
+    "dump": tables.POSTS.read,
+    "items": lambda spark, path: spark.read.parquet(path),
+    "labels": tables.POST_LABELS.read,
+    "questions": tables.SEARCH_QUERIES.read,
+    "records": tables.COMMUNITY_RECORDS.read,
+    "size_classes": tables.SIZE_CLASSES.read,
+    "vectors": read_vectors,
 }
 # How to read a parameter, by its annotation. Others can only be set from Python.
 _READERS = {
     "DataFrame": {"help": "path of a Parquet table"},
+    "Fetcher": {
+        "type": lambda text: HttpFetcher(*map(int, text.split("x"))),
+        "metavar": "TASKSxTHREADS",
+        "help": "how many requests may be open at once, such as 4x4",
+    },
+    "Mapping[str, str]": {
+        "type": lambda text: dict(pair.split("=") for pair in text.split(",")),
+        "metavar": "OLD=NEW,...",
+    },
     "Model": {"type": parse_model, "metavar": "KIND:NAME"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
@@ -144,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _call(spark: SparkSession, function: Callable, **arguments):
     parameters = inspect.signature(function).parameters
     for name in _TABLE_PARAMETERS.keys() & arguments.keys():
-        arguments[name] = _TABLE_PARAMETERS[name].read(spark, arguments[name])
+        arguments[name] = _TABLE_PARAMETERS[name](spark, arguments[name])
     if "spark" in parameters:
         arguments["spark"] = spark
     if "feed" in parameters:

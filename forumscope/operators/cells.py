@@ -1,129 +1,169 @@
-"""The cells of an inverted file (Sivic and Zisserman, 2003): training, lookup and calibration.
+"""A k-means tree over the directions of each model's vectors (Nistér and Stewénius, 2006).
 
-A model's n vectors are divided by direction among about sqrt(n) k-means cells. All functions take
-usable vectors with ``model_id`` and ``vector_id``.
+Every cell with over :data:`CELL_VECTORS` vectors is split, whatever its model. The centres are a
+table, and vectors find their cells through the same block-wise matching as exact search.
+
+A question's *gap* to a cell adds up, over the levels, how much less similar it is to the centre on
+that path than to the best one beside it. It visits all cells within a margin, so a question in a
+clear cluster visits few and one between clusters many. The margin is measured for a target recall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forumscope.functions.vectors import unit_vector
-from forumscope.operators.clustering import centre_distances, lloyd_pass, uniform_draw
+from forumscope.operators.clustering import uniform_draw
+from forumscope.operators.keyed import broadcast_if_small, lookup
+from forumscope.operators.pairing import Side, match_groups
 from forumscope.operators.similarity import VECTOR, nearest, unit_rows
 from forumscope.sources.scratch import materialize
-from forumscope.tasks import batch_udf, from_matrix, split_by, to_matrix
+from forumscope.tasks import from_matrix, map_groups, to_matrix
 
-# About how many cells all models may have together, which bounds what is broadcast. Small models,
-# and any beyond the largest few, stay undivided and are searched exactly.
-MAX_CELLS = 1 << 16
-MAX_DIVIDED_MODELS = 16
-MIN_DIVIDED_VECTORS = 256
+CELL_VECTORS = 64
+FAN_OUT = 128
+# A cell's number is that of its parent, followed by so many bits. The root is 0.
+CHILD_BITS = 10
+PLACE = ("model_id", "parent")
 
-_TRAINING_POINTS_PER_CELL = 32
-_TRAINING_PASSES = 2
+_TRAINING_POINTS_PER_CELL = 48
+_TRAINING_PASSES = 8
 _TRIAL_QUESTIONS = 200
 _NEAR_COPY_COSINE = 1 - 2e-7
+_ROWS_PER_PRODUCT = 2_048
+_VISITS_SCHEMA = "cells array<bigint>, gaps array<double>"
 
 
-@dataclass(frozen=True)
-class Cells:
-    """The cells of one model, and how many of them a vector visits."""
-
-    ids: np.ndarray
-    centres: np.ndarray
-    n_probes: int = 1
-
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """The ids of each vector's ``n_probes`` nearest cells."""
-        n = min(self.n_probes, len(self.ids))
-        blocks = centre_distances(unit_rows(vectors), self.centres)
-        if n == 1:
-            return np.vstack([self.ids[block.argmin(axis=1, keepdims=True)] for block in blocks])
-        return np.vstack([self.ids[block.argpartition(n - 1, axis=1)[:, :n]] for block in blocks])
-
-
-def nearest_cells(spark: SparkSession, cells: Mapping[str, Cells]) -> Column:
-    """The cells to visit for a row's model and vector. An undivided model has the one cell 0."""
-    shared = spark.sparkContext.broadcast(dict(cells))
-
-    def run(models: pa.Array, vectors: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"model": models, VECTOR: vectors, "row": np.arange(len(models))})
-        found, rows = [], []
-        for (model,), part in split_by(batch, ["model"]):
-            ids = np.zeros((len(part), 1))
-            if model in shared.value:
-                ids = shared.value[model].nearest(to_matrix(part[VECTOR]))
-            found.append(from_matrix(ids.astype(np.int32)))
-            rows.append(part["row"].to_numpy())
-        return pa.concat_arrays(found).take(np.concatenate(rows).argsort())
-
-    return batch_udf(run, "array<int>")("model_id", VECTOR)
+def _train(sample: pa.Table) -> pa.Table:
+    """One cell's children. They start at random vectors, so dense regions get many."""
+    sample = sample.sort_by("draw")
+    points = unit_rows(to_matrix(sample[VECTOR]))
+    centres = np.unique(points[: sample["n_children"][0].as_py()].round(6), axis=0)
+    for _ in range(_TRAINING_PASSES):
+        labels = (points @ centres.T).argmax(axis=1)
+        centres = unit_rows(np.array([points[labels == n].sum(axis=0) for n in np.unique(labels)]))
+    cells = (sample["parent"][0].as_py() << CHILD_BITS) + np.arange(len(centres))
+    children = sample.select(PLACE).slice(0, len(centres)).append_column("cell", [cells])
+    return children.append_column("centre", from_matrix(centres))
+
+
+def _children(vectors: DataFrame, key: str, levels_left: int) -> DataFrame:
+    """The centres one level down, each cell's from a sample of bounded size."""
+    wanted = F.ceil(F.pow(F.col("count") / CELL_VECTORS, 1 / levels_left))
+    parents = vectors.groupBy(*PLACE).count()
+    parents = parents.withColumn("n_children", F.least(wanted, F.lit(1 << CHILD_BITS)))
+    sample = (
+        lookup(vectors, broadcast_if_small(parents), PLACE, "inner")
+        .withColumn("draw", uniform_draw(key, levels_left))
+        .where(F.col("draw") * F.col("count") < _TRAINING_POINTS_PER_CELL * F.col("n_children"))
+    )
+    schema = "model_id string, parent bigint, cell bigint, centre array<double>"
+    return materialize(map_groups(sample, PLACE, _train, schema), "centres")
+
+
+def _visit_children(rows: DataFrame, key: str, children: DataFrame, k: int) -> DataFrame:
+    """Add the ``cells`` under each row's ``parent`` that lie within its ``margin``, and their gaps.
+
+    The nearest ones are always among them, until they hold ``k`` vectors.
+    """
 
+    def kernel(siblings: pa.RecordBatch):
+        centres, ids = to_matrix(siblings["centre"]).T, siblings["cell"].to_numpy()
+        sizes = siblings["n_vectors"].to_numpy()
 
-def models_to_divide(vectors: DataFrame) -> dict[str, int]:
-    """The models that are worth dividing into cells, with their numbers of vectors."""
-    large = vectors.groupBy("model_id").count().where(F.col("count") >= MIN_DIVIDED_VECTORS)
-    return dict(large.orderBy(F.desc("count"), "model_id").take(MAX_DIVIDED_MODELS))
+        def visit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+                part = batch.slice(start, _ROWS_PER_PRODUCT)
+                scores = unit_rows(to_matrix(part[VECTOR])) @ centres
+                gaps = (part["gap"].to_numpy() + scores.max(axis=1))[:, None] - scores
+                chosen = gaps <= part["margin"].to_numpy()[:, None]
+                while len(short := np.flatnonzero(chosen @ sizes < min(k, sizes.sum()))):
+                    chosen[short, np.where(chosen, np.inf, gaps)[short].argmin(axis=1)] = True
+                offsets = np.append(0, chosen.sum(axis=1).cumsum()).astype(np.int32)
+                for name, values in (("cells", ids[chosen.nonzero()[1]]), ("gaps", gaps[chosen])):
+                    part = part.append_column(name, pa.ListArray.from_arrays(offsets, values))
+                yield part
 
+        return visit
 
-def _draw(vectors: DataFrame, shares: Mapping[str, float], seed: int) -> DataFrame:
-    """About the given share of each model's vectors. A smaller share draws a subset of a larger."""
-    share = F.coalesce(*(F.when(F.col("model_id") == model, s) for model, s in shares.items()))
-    return vectors.where(uniform_draw("vector_id", seed) < share)
+    schema = StructType([*rows.schema, *StructType.fromDDL(_VISITS_SCHEMA)])
+    return match_groups(Side(children, ["cell"]), Side(rows, [key]), PLACE, kernel, schema)
 
 
-def train_cells(vectors: DataFrame, counts: Mapping[str, int]) -> dict[str, Cells]:
-    """Cells for the models in ``counts``, from Lloyd passes over some vectors per cell.
+def grow_tree(vectors: DataFrame, key: str, most_vectors: int) -> tuple[DataFrame, DataFrame]:
+    """The usable ``vectors`` with their ``parent`` and ``cell``, and the centres of each ``level``.
 
-    They start at random vectors, so dense regions get many cells and the sizes stay even.
+    The depth suits a model of ``most_vectors``; smaller ones get fewer children per cell.
     """
-    if not counts:
-        return {}
-    scale = min(1.0, MAX_CELLS / sum(map(math.sqrt, counts.values())))
-    start_shares = {model: scale / math.sqrt(n) for model, n in counts.items()}
-    shares = {model: _TRAINING_POINTS_PER_CELL * share for model, share in start_shares.items()}
-    directions = _draw(vectors, shares, seed=1).withColumn(VECTOR, unit_vector(VECTOR))
-    training = materialize(directions, "training")
-    starts = _draw(training, start_shares, seed=1).toArrow()
-    centres = {
-        model: np.unique(to_matrix(rows[VECTOR]), axis=0)
-        for (model,), rows in split_by(starts, ["model_id"])
-    }
-    for _ in range(_TRAINING_PASSES):
-        fits = lloyd_pass(training, centres, by="model_id")
-        centres = {model: fit.means[fit.sizes > 0] for model, fit in fits.items()}
-    return {model: Cells(np.arange(len(found)), found) for model, found in centres.items()}
+    n_levels = max(1, math.ceil(math.log(max(1, most_vectors) / CELL_VECTORS, FAN_OUT)))
+    placed, centres = vectors.withColumn("cell", F.lit(0).cast("long")), None
+    for level in range(n_levels):
+        rows = placed.select(*vectors.columns, F.col("cell").alias("parent"))
+        rows = materialize(rows, "placed") if level else rows
+        children = _children(rows, key, n_levels - level).withColumn("level", F.lit(level))
+        greedy = rows.withColumns({"gap": F.lit(0.0), "margin": F.lit(-1.0)})
+        visits = _visit_children(greedy, key, children.withColumn("n_vectors", F.lit(1)), k=1)
+        placed = visits.select(*rows.columns, F.get("cells", 0).alias("cell"))
+        centres = centres.union(children) if level else children
+    return placed, centres.withColumn("height", n_levels - 1 - F.col("level")).drop("level")
+
+
+def with_sizes(centres: DataFrame, placed: DataFrame) -> DataFrame:
+    """The centres that have any of the ``placed`` vectors under them, with their ``n_vectors``."""
+    heights = F.explode(F.sequence(F.lit(0), centres.agg(F.max("height")).scalar()))
+    sizes = (
+        placed.groupBy("model_id", "cell")
+        .count()
+        .withColumn("height", heights)
+        .withColumn("cell", F.expr(f"shiftright(cell, {CHILD_BITS} * height)"))
+        .groupBy("model_id", "height", "cell")
+        .agg(F.sum("count").alias("n_vectors"))
+    )
+    return centres.join(sizes, ["model_id", "height", "cell"])
+
+
+def descend(questions: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """One row per question and ``parent`` of smallest cells, with the ``cells`` to visit there.
+
+    A question, which brings its ``margin``, is thus copied once per parent and not once per cell.
+    """
+    rows = questions.withColumns({"parent": F.lit(0).cast("long"), "gap": F.lit(0.0)})
+    for height in range(cells.agg(F.max("height")).first()[0] or 0, -1, -1):
+        visits = _visit_children(rows, "query_id", cells.where(F.col("height") == height), k)
+        below = F.arrays_zip(F.col("cells").alias("parent"), F.col("gaps").alias("gap"))
+        rows = visits.select(*questions.columns, F.inline(below))
+    return visits
 
 
-def measure_probes(
-    indexed: DataFrame, counts: Mapping[str, int], cells: Mapping[str, Cells], k: int, recall: float
-) -> dict[str, int]:
-    """Per model, how many cells a search must visit to find ``recall`` of the true neighbours.
+def measure_margins(
+    placed: DataFrame, key: str, cells: DataFrame, models: DataFrame, k: int, recall: float
+) -> DataFrame:
+    """The ``models`` with the ``margin`` that holds ``recall`` of their true nearest neighbours.
 
-    Some of the ``indexed`` vectors are searched for exactly. Each neighbour's ``cell`` then has a
-    place in that vector's order of cells, and the answer is a quantile of these places.
+    Some of the stored vectors are searched for exactly, and the margin is a quantile of the gaps to
+    the cells of their hits.
     """
-    if not cells:
-        return {}
-    trial = _draw(indexed, {model: _TRIAL_QUESTIONS / counts[model] for model in cells}, seed=2)
-    asked = trial.withColumnRenamed("vector_id", "query_id").toArrow().sort_by("query_id")
-    questions = indexed.sparkSession.createDataFrame(asked)
-    hits = nearest(questions, indexed, ["vector_id"], k=k + 1, on=["model_id"])
-    needed = {}
-    for (model,), rows in split_by(hits.where("vector_id != query_id").toArrow(), ["model_id"]):
-        vectors = asked[VECTOR].take(np.searchsorted(asked["query_id"], rows["query_id"]))
-        blocks = centre_distances(unit_rows(to_matrix(vectors)), cells[model].centres)
-        distances = (row for block in blocks for row in block)
-        places = [(row <= row[cell]).sum() for row, cell in zip(distances, rows["cell"].to_numpy())]
-        # Near-copies are interchangeable, and a vector's own cell has some.
-        visits = np.where(rows["score"].to_numpy() >= _NEAR_COPY_COSINE, 1, places)
-        needed[model] = int(np.quantile(visits, recall, method="higher"))
-    return needed
+    trial = (
+        lookup(placed, models, ["model_id"], "inner")
+        .where(uniform_draw(key, 0) * F.col("n_vectors") < _TRIAL_QUESTIONS)
+        .select(F.xxhash64("model_id", key).alias("query_id"), "model_id", VECTOR)
+    )
+    trial = materialize(trial, "trial")
+    hits = nearest(trial, placed, [key], k=k + 1, on=["model_id"])
+    everywhere = descend(trial.withColumn("margin", F.lit(math.inf)), cells, k)
+    own_gap = F.element_at("gaps", F.array_position("cells", F.col("cell")).cast("int"))
+    # Near-copies are interchangeable, and a vector's own cell has some.
+    needed = F.when(F.col("score") >= _NEAR_COPY_COSINE, 0).otherwise(own_gap)
+    margins = (
+        hits.where(F.xxhash64("model_id", key) != F.col("query_id"))
+        .join(everywhere.select("query_id", "parent", "cells", "gaps"), ["query_id", "parent"])
+        .groupBy("model_id")
+        .agg(F.percentile(needed, recall).alias("margin"))
+    )
+    return models.join(margins, "model_id", "left").fillna({"margin": 0.0})

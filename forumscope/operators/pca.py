@@ -116,9 +116,9 @@ def explained_variance(vectors: DataFrame, n_components: int) -> DataFrame:
     return _per_model(vectors, explain, _VARIANCE_SCHEMA)
 
 
-def project(vectors: DataFrame, model_id: str, n_components: int = 2) -> DataFrame:
-    """One model's vectors with their centred coordinates ``pc1``, ``pc2`` and so on."""
-    points = vectors.where(F.col("model_id") == model_id)
+def project(vectors: DataFrame, model_id: str | None = None, n_components: int = 2) -> DataFrame:
+    """The named or only model's vectors with their centred coordinates ``pc1``, ``pc2``, ..."""
+    points = vectors if model_id is None else vectors.where(F.col("model_id") == model_id)
     summary = _per_model(points, _Moments.as_row, _MOMENTS_SCHEMA).toArrow()
     names = [f"pc{number}" for number in range(1, n_components + 1)]
     if not len(summary):

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,6 +88,34 @@ class _BestMatches:
         )
 
 
+def _best_in_cells(questions: pa.RecordBatch, k: int):
+    """The kernel of :func:`nearest_in_cells`: one product per cell, with just its visitors."""
+    asked, wanted = unit_rows(to_matrix(questions[VECTOR])), questions["cells"].flatten().to_numpy()
+    by_cell = wanted.argsort(kind="stable")
+    wanted, askers = wanted[by_cell], pc.list_parent_indices(questions["cells"]).to_numpy()[by_cell]
+
+    def search(corpus: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vectors, cells = unit_rows(to_matrix(corpus[VECTOR])), corpus["cell"].to_numpy()
+        best, rows = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), np.int64)
+        for cell in np.intersect1d(cells, wanted):
+            members = np.flatnonzero(cells == cell)
+            visitors = askers[slice(*np.searchsorted(wanted, [cell, cell + 1]))]
+            n_parts = 1 + len(visitors) * len(members) // _SCORES_PER_PRODUCT
+            for part in np.array_split(visitors, n_parts):
+                scores = np.hstack([best[part], asked[part] @ vectors[members].T])
+                columns, best[part] = _best_columns(scores, k)
+                earlier = np.take_along_axis(rows[part], columns.clip(max=k - 1), axis=1)
+                rows[part] = np.where(columns < k, earlier, members[(columns - k).clip(0)])
+        found = best > -np.inf
+        yield _pairs(
+            questions.select(["query_id"]).take(found.nonzero()[0]),
+            corpus.drop_columns([VECTOR]).take(rows[found]),
+            score=best[found] + 0.0,
+        )
+
+    return search
+
+
 def _doubles(*names: str) -> StructType:
     return StructType.fromDDL(", ".join(f"{name} double" for name in names))
 
@@ -131,6 +160,16 @@ def nearest(
     return top_per_key(candidates, [question_key], by_score(*corpus_key), k, "hit_rank")
 
 
+def nearest_in_cells(
+    questions: DataFrame, corpus: DataFrame, corpus_key: str, *, k: int, on: Sequence[str]
+) -> DataFrame:
+    """Like :func:`nearest`, but a question only meets rows whose ``cell`` is in its ``cells``."""
+    fields = [questions.schema["query_id"], *corpus.drop(VECTOR).schema, *_doubles("score")]
+    sides = Side(questions, ["query_id"]), Side(corpus, [corpus_key])
+    candidates = match_groups(*sides, on, partial(_best_in_cells, k=k), StructType(fields))
+    return top_per_key(candidates, ["query_id"], by_score(corpus_key), k, "hit_rank")
+
+
 def all_scores(
     questions: DataFrame,
     corpus: DataFrame,

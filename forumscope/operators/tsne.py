@@ -1,128 +1,206 @@
-"""A two-dimensional t-SNE map of every vector (van der Maaten and Hinton, 2008).
+"""A two-dimensional t-SNE map that is fitted on every vector (van der Maaten and Hinton, 2008).
 
-Plain t-SNE compares all pairs. Here a fixed number of landmarks per model is laid out that way.
-Every vector is then placed by descending its own t-SNE cost against the fixed landmarks (Kobak and
-Berens, 2019), which needs no shuffle and takes time linear in the number of vectors.
+Attraction runs along a sparse table of neighbours. The map starts as a random projection and is
+refined in sweeps. Each sweep cuts it into blocks of nearby points, and a task takes many steps on
+one block at a time. Points of a block repel each other exactly; all others repel them through a
+grid of totals that Spark aggregates. Only that grid, of fixed size per model, leaves the executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forumscope.operators.clustering import uniform_draw
-from forumscope.operators.keyed import top_per_key
-from forumscope.operators.pairing import BLOCK_ROWS, Side, match_groups
+from forumscope.operators.keyed import broadcast_if_small, lookup, top_per_key
 from forumscope.operators.similarity import VECTOR, unit_rows
-from forumscope.tasks import from_matrix, map_groups, to_matrix
-
-LANDMARKS = 500
-PERPLEXITY = 20.0
-
-_LAYOUT_STEPS = 300
-_EXAGGERATED_STEPS = 75
-_PLACEMENT_PERPLEXITY = 3.0
-_PLACEMENT_STEPS = 15
-_POINTS_PER_STEP = 256
-
-
-def _affinities(similarities: np.ndarray, perplexity: float) -> np.ndarray:
-    """Each row as a Gaussian distribution over its columns, with the width found by bisection."""
-    gaps = similarities.max(axis=1, keepdims=True) - similarities
-    log_precision, step = np.full((len(gaps), 1), 4, dtype=np.float32), 4.0
-    for _ in range(12):
-        exponents = np.minimum(gaps * np.exp(log_precision), 50)
+from forumscope.sources.scratch import materialize
+from forumscope.tasks import batch_udf, map_batches, split_by, to_matrix
+
+BLOCK_POINTS = 500
+GRID_SIDE = 24
+# By how much each sweep exaggerates the attraction. The early ones gather the clusters.
+EXAGGERATIONS = (8, 2, 1, 1)
+
+_SMOOTHING_STEPS = 3
+_STEPS_PER_SWEEP = 50
+_MOMENTUM = 0.8
+_LONGEST_STEP = 1.0
+# A vector that is a neighbour of very many others pulls them all, but follows only the closest.
+_PULLS_PER_PERPLEXITY = 6
+_CURVE_BITS = 24
+_POSITIONS_SCHEMA = "model_id string, id bigint, x double, y double"
+
+
+class _Grid(NamedTuple):
+    """One model's occupied squares, with the count and the sums of x and y of their points."""
+
+    pitch: float
+    squares: np.ndarray
+    totals: np.ndarray
+
+    def without(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts and mean positions that are left when ``points`` are taken out."""
+        squares = np.vstack([self.squares, np.floor(points / self.pitch).astype(np.int64)])
+        totals = np.vstack([self.totals, -np.column_stack([np.ones(len(points)), points])])
+        square = np.unique(squares, axis=0, return_inverse=True)[1]
+        left = np.column_stack([np.bincount(square, column) for column in totals.T])
+        left = left[left[:, 0] > 0]
+        return left[:, 0], left[:, 1:] / left[:, :1]
+
+
+def _affinities(scores: pa.ListArray, perplexity: float) -> pa.ListArray:
+    """Each list of cosines as a Gaussian distribution, with the width found by bisection."""
+    values, rows = scores.flatten().to_numpy(), pc.list_parent_indices(scores).to_numpy()
+    offsets = np.append(0, scores.value_lengths().to_numpy().cumsum()).astype(np.int32)
+    gaps = np.maximum.reduceat(values, offsets[:-1])[rows] - values
+    log_precision, step = np.full(len(scores), 6.0), 6.0
+    for _ in range(16):
+        exponents = gaps * np.exp(log_precision)[rows]
         weights = np.exp(-exponents)
-        totals = weights.sum(axis=1, keepdims=True)
-        entropy = np.log(totals) + (weights * exponents).sum(axis=1, keepdims=True) / totals
+        totals = np.bincount(rows, weights)
+        entropy = np.log(totals) + np.bincount(rows, weights * exponents) / totals
         log_precision += np.where(entropy > np.log(perplexity), step, -step)
         step /= 2
-    return weights / totals
-
-
-def _student_t(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
-    across, down = (positions[:, [axis]] - others[:, axis].copy() for axis in (0, 1))
-    return 1 / (1 + across * across + down * down)
-
-
-def _gradient(forces: np.ndarray, positions: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return forces.sum(axis=1, keepdims=True) * positions - forces @ others
-
-
-def _lay_out(landmarks: np.ndarray, perplexity: float, seed: int) -> np.ndarray:
-    n = len(landmarks)
-    positions = np.random.default_rng(seed).normal(0, 1e-4, (n, 2)).astype(np.float32)
-    if n == 1:
-        return positions
-    similarities = landmarks @ landmarks.T
-    np.fill_diagonal(similarities, -np.inf)
-    conditional = _affinities(similarities, min(perplexity, max((n - 1) / 3, 1)))
-    joint = (conditional + conditional.T) / (2 * n)
-    velocity = np.zeros_like(positions)
-    for step in range(_LAYOUT_STEPS):
-        exaggeration, momentum = (6, 0.5) if step < _EXAGGERATED_STEPS else (1, 0.8)
-        closeness = _student_t(positions, positions)
-        np.fill_diagonal(closeness, 0)
-        forces = (exaggeration * joint - closeness / closeness.sum()) * closeness
-        velocity = momentum * velocity - n / exaggeration * _gradient(forces, positions, positions)
-        positions += velocity
-    return positions
-
-
-def _place(points: np.ndarray, landmarks: np.ndarray, layout: np.ndarray) -> np.ndarray:
-    affinities = _affinities(points @ landmarks.T, _PLACEMENT_PERPLEXITY)
-    positions = layout[affinities.argmax(axis=1)]
-    for _ in range(_PLACEMENT_STEPS):
-        closeness = _student_t(positions, layout)
-        forces = (affinities - closeness / closeness.sum(axis=1, keepdims=True)) * closeness
-        positions -= _gradient(forces, positions, layout)
-    return positions
-
+    return pa.ListArray.from_arrays(offsets, weights / totals[rows])
+
+
+def _pulls(neighbours: DataFrame, perplexity: float) -> DataFrame:
+    """The symmetric ``weight`` with which each ``id`` is drawn to an ``other``."""
+    affinities = batch_udf(lambda scores: _affinities(scores, perplexity), "array<double>")
+    found = F.collect_list(F.struct("neighbour_id", "score")).alias("n")
+    weighted = F.arrays_zip(F.col("n.neighbour_id"), affinities("n.score"))
+    pairs = neighbours.groupBy("id").agg(found).select("id", F.inline(weighted))
+    ends = (F.struct(F.col(a).alias("id"), F.col(b).alias("other")) for a, b in ("ab", "ba"))
+    pulls = (
+        pairs.toDF("a", "b", "weight")
+        .select(F.inline(F.array(*ends)), "weight")
+        .groupBy("id", "other")
+        .agg((F.sum("weight") / 2).alias("weight"))
+    )
+    most = math.ceil(_PULLS_PER_PERPLEXITY * perplexity)
+    return top_per_key(pulls, ["id"], [F.desc("weight"), "other"], most, "place").drop("place")
+
+
+def _repulsion(points: np.ndarray, sources: np.ndarray, counts: np.ndarray, blur: float):
+    """The points' unnormalised push from weighted sources, and the sum of all their kernels."""
+    across, down = (points[:, [axis]] - sources[:, axis].copy() for axis in (0, 1))
+    kernel = 1 / (across * across + down * down + (1 + blur))
+    pushes = (kernel * kernel) @ np.column_stack([counts, sources * counts[:, None]])
+    return pushes[:, :1] * points - pushes[:, 1:], float((kernel @ counts).sum())
+
+
+def _relax(block: pa.Table, grid: _Grid, exaggeration: float) -> np.ndarray:
+    """The block's positions after gradient steps, with the rest of the map held still."""
+    start = np.column_stack([block["x"], block["y"]])
+    lists, origin = block["pulls"].combine_chunks(), start.mean(axis=0)
+    others, weights, *ends = lists.flatten().flatten()
+    rows, weights = pc.list_parent_indices(lists).to_numpy(), weights.to_numpy()
+    inside = pc.index_in(others, block["id"].combine_chunks()).fill_null(-1).to_numpy()
+    # A partner in another block moves too, so each of the two goes only half the way.
+    midway = (start[rows] + np.column_stack(ends)) / 2 - origin
+    counts, means = grid.without(start)
+    far = (means - origin).astype(np.float32), counts.astype(np.float32), grid.pitch**2 / 6
+    points, velocity = (start - origin).astype(np.float32), 0
+    for _ in range(_STEPS_PER_SWEEP):
+        own = points[rows]
+        offsets = np.where(inside[:, None] >= 0, own - points[inside], 2 * (own - midway))
+        strengths = exaggeration * weights / (1 + np.einsum("ij,ij->i", offsets, offsets))
+        pull = np.column_stack([np.bincount(rows, strengths * d, len(points)) for d in offsets.T])
+        near_push, near_total = _repulsion(points, points, np.ones_like(points[:, 0]), 0)
+        far_push, far_total = _repulsion(points, *far)
+        # The block's mean kernel sum stands in for that of the whole map.
+        normaliser = max((near_total + far_total) / len(points) - 1, 1e-3)
+        force = (near_push + far_push) / normaliser - pull
+        velocity = _MOMENTUM * velocity + force / exaggeration
+        points += velocity.clip(-_LONGEST_STEP, _LONGEST_STEP)
+    return points + origin
+
+
+def _place_on_curve(angle: float) -> Column:
+    """A point's place on a Z-order curve. Turning the curve moves the borders between blocks."""
+    turned = (
+        f"int((x * {a:f} + y * {b:f}) / radius * {1 << _CURVE_BITS - 2} + {1 << _CURVE_BITS - 1})"
+        for a, b in ((math.cos(angle), math.sin(angle)), (-math.sin(angle), math.cos(angle)))
+    )
+    # Reading a binary number in base 4 puts a zero between its bits.
+    across, down = (F.conv(F.bin(F.expr(value)), 4, 10).cast("long") for value in turned)
+    return 2 * across + down
+
+
+def _grids(framed: DataFrame) -> dict[str, _Grid]:
+    pitch = 2 * F.col("radius") / GRID_SIDE
+    square = F.array(F.floor(F.col("x") / pitch), F.floor(F.col("y") / pitch)).alias("square")
+    totals = F.array(F.count("*"), F.sum("x"), F.sum("y")).alias("totals")
+    squares = framed.groupBy("model_id", pitch.alias("pitch"), square).agg(totals).toArrow()
+    return {
+        model: _Grid(width, to_matrix(own["square"], np.int64), to_matrix(own["totals"]))
+        for (model, width), own in split_by(squares, ["model_id", "pitch"])
+    }
+
+
+def _with_other_end(links: DataFrame, positions: DataFrame) -> DataFrame:
+    return lookup(links, positions.withColumnRenamed("id", "other"), ["other"], "inner")
+
+
+def _sweep(positions: DataFrame, pulls: DataFrame, exaggeration: float, angle: float) -> DataFrame:
+    spark = positions.sparkSession
+    radius = F.max(F.greatest(F.abs("x"), F.abs("y"), F.lit(1e-9))).alias("radius")
+    extents = broadcast_if_small(positions.groupBy("model_id").agg(radius))
+    framed = lookup(positions, extents, ["model_id"])
+    grids = spark.sparkContext.broadcast(_grids(framed))
+
+    def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (model,), rows in split_by(pa.table(batch), ["model_id"]):
+                n_blocks = math.ceil(len(rows) / BLOCK_POINTS)
+                for block in map(rows.take, np.array_split(np.arange(len(rows)), n_blocks)):
+                    x, y = _relax(block, grids.value[model], exaggeration).T
+                    moved = block.select(["model_id", "id"]).append_column("x", [x])
+                    yield from moved.append_column("y", [y]).to_batches()
+
+    listed = F.collect_list(F.struct("other", "weight", "x", "y")).alias("pulls")
+    pulled = framed.join(_with_other_end(pulls, positions).groupBy("id").agg(listed), "id", "left")
+    n_blocks = int(sum(grid.totals[:, 0].sum() for grid in grids.value.values())) // BLOCK_POINTS
+    n_tasks = min(1 + n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    along = "model_id", _place_on_curve(angle), "id"
+    ordered = pulled.repartitionByRange(n_tasks, *along).sortWithinPartitions(*along)
+    return materialize(map_batches(ordered, relax, _POSITIONS_SCHEMA), "positions")
+
+
+def _first_positions(points: DataFrame, pulls: DataFrame, seed: int) -> DataFrame:
+    """A random projection, averaged over neighbours so that each cluster starts in one place."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in (part for batch in batches for part in split_by(batch, ["model_id"])):
+            directions = unit_rows(to_matrix(rows[VECTOR]))
+            x, y = np.random.default_rng(seed).normal(size=(2, directions.shape[1])) @ directions.T
+            yield rows.drop_columns([VECTOR]).append_column("x", x).append_column("y", y)
 
-def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unit_rows(to_matrix(rows[VECTOR])).astype(np.float32)
+    positions = map_batches(points.select("model_id", "id", VECTOR), project, _POSITIONS_SCHEMA)
+    links = pulls.select("id", "other").union(points.select("id", "id"))
+    for _ in range(_SMOOTHING_STEPS):
+        around = _with_other_end(links, positions).groupBy("model_id", "id")
+        positions = around.agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+    return materialize(positions, "positions")
 
 
-def tsne_map(
-    vectors: DataFrame,
-    key: str,
-    n_landmarks: int = LANDMARKS,
-    perplexity: float = PERPLEXITY,
-    seed: int = 0,
+def lay_out(
+    points: DataFrame, neighbours: DataFrame, perplexity: float, seed: int = 0
 ) -> DataFrame:
-    """Replace each usable ``embedding`` by ``x`` and ``y``, on one map per ``model_id``.
+    """The ``x`` and ``y`` of each usable vector, on one map per ``model_id``.
 
-    Vectors with a high cosine lie close together. Larger distances on the map carry no meaning.
+    ``points`` have a unique bigint ``id``; ``neighbours`` have ``id``, ``neighbour_id`` and the
+    cosine ``score``.
     """
-
-    def lay_out(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("landmark")
-        positions = _lay_out(_directions(rows), perplexity, seed)
-        return rows.append_column("position", from_matrix(positions))
-
-    def kernel(anchors: pa.RecordBatch):
-        landmarks, layout = _directions(anchors), to_matrix(anchors["position"], np.float32)
-
-        def place(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            parts = np.array_split(_directions(rows), len(rows) // _POINTS_PER_STEP + 1)
-            x, y = np.vstack([_place(part, landmarks, layout) for part in parts], dtype=float).T
-            yield rows.drop_columns([VECTOR]).append_column("x", x).append_column("y", y)
-
-        return place
-
-    chosen = top_per_key(
-        vectors, ["model_id"], [uniform_draw(key, seed), key], n_landmarks, "landmark"
-    ).select("model_id", "landmark", VECTOR)
-    layout_schema = f"{chosen.schema.toNullable().toDDL()}, position array<float>"
-    return match_groups(
-        Side(map_groups(chosen, ["model_id"], lay_out, layout_schema), ["landmark"]),
-        Side(vectors, [key]),
-        ["model_id"],
-        kernel,
-        StructType([*vectors.drop(VECTOR).schema, *StructType.fromDDL("x double, y double")]),
-        block_rows=max(n_landmarks, BLOCK_ROWS),
-    )
+    pulls = materialize(_pulls(neighbours, perplexity), "pulls")
+    positions = _first_positions(points, pulls, seed)
+    for number, exaggeration in enumerate(EXAGGERATIONS):
+        positions = _sweep(positions, pulls, exaggeration, angle=number)
+    return positions

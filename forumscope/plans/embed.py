@@ -14,7 +14,13 @@ from forumscope.plans.exports import merge_and_quarantine
 from forumscope.plans.steps import is_pending
 from forumscope.sources import files
 from forumscope.sources.csv_files import read_csv, write_csv
-from forumscope.sources.tables import COMMUNITY_RECORDS, PROCESSED_ROWS, save_table, spread
+from forumscope.sources.tables import (
+    COMMUNITY_RECORDS,
+    PROCESSED_ROWS,
+    SEARCH_QUERIES,
+    save_table,
+    spread,
+)
 
 PROMPTS_FILE = "prompts.csv"
 EMBEDDINGS_FILE = "embeddings.csv"
@@ -34,6 +40,14 @@ def embed_records(
     return save_table(prompts.withColumns(vectors), output)
 
 
+def embed_questions(
+    spark: SparkSession, questions_path: str, output: str, *, model: Model = STAND_IN
+) -> DataFrame:
+    """Save each question with the vector of its text, ready for the search of an index."""
+    vectors = {"model_id": F.lit(model.model_id), "embedding": embed("text", model)}
+    return save_table(SEARCH_QUERIES.read(spark, questions_path).withColumns(vectors), output)
+
+
 def _write_embedded_csv(prompts: DataFrame, path: str, model: Model) -> None:
     embedded = prompts.withColumn("prompt_clean", clean_prompt("prompt")).withColumn(
         "embedding", embed("prompt_clean", model)

@@ -1,155 +1,129 @@
 """Approximate search through a saved index.
 
-A question is scored exactly against the vectors of its nearest cells only. How many cells that
-takes is not a setting: the build measures it for the recall that is asked for.
+A question is scored exactly against the vectors of the cells near it only. How near that has to be
+is not a setting: the build measures it for the recall that is asked for.
 
-An index is two Parquet tables: ``vectors``, sorted by cell, and the small table of ``cells``.
+An index is three Parquet tables: ``vectors`` sorted by cell, their ``cells``, and the ``models``.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.functions.vectors import DIMENSION, unit_vector
-from forumscope.operators.cells import (
-    MAX_CELLS,
-    Cells,
-    measure_probes,
-    models_to_divide,
-    nearest_cells,
-    train_cells,
-)
-from forumscope.operators.keyed import collect_if_small, top_per_key
+from forumscope.functions.vectors import unit_vector
+from forumscope.operators.cells import PLACE, descend, grow_tree, measure_margins, with_sizes
+from forumscope.operators.keyed import broadcast_if_small, collect_if_small, lookup, top_per_key
 from forumscope.operators.pairing import BLOCK_ROWS
-from forumscope.operators.similarity import DEFAULT_HITS, VECTOR, by_score, nearest
+from forumscope.operators.similarity import DEFAULT_HITS, VECTOR, by_score, nearest_in_cells
 from forumscope.operators.vector_tables import usable
-from forumscope.plans.steps import run_together
+from forumscope.plans.steps import usable_or_reported
 from forumscope.sources import files
 from forumscope.sources.scratch import materialize, scratch_path
 from forumscope.sources.tables import save_table
-from forumscope.tasks import split_by, to_matrix
 
-TARGET_RECALL = 0.99
+TARGET_RECALL = 0.98
 VECTORS = "vectors"
 CELLS = "cells"
+MODELS = "models"
 
 # Rescaling a float vector changes its direction by far less than this in each coordinate.
 _SAME_COORDINATE = 1e-6
-_VECTORS_SCHEMA = "model_id string, vector_id bigint, embedding array<float>, cell int"
-_CELLS_SCHEMA = "model_id string, cell int, n_vectors bigint, centre array<double>, n_probes int"
 
 
-def _read_vectors(spark: SparkSession, index_path: str) -> DataFrame:
-    stored = spark.read.schema(_VECTORS_SCHEMA).parquet(files.join(index_path, VECTORS))
-    # A partition folder cannot tell an empty model id from null.
-    return stored.fillna({"model_id": ""})
+def _read(spark: SparkSession, index_path: str, table: str) -> DataFrame:
+    return spark.read.parquet(files.join(index_path, table))
+
+
+def describe_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """Each indexed ``model_id`` with its ``dimension``, ``n_vectors`` and search ``margin``."""
+    return _read(spark, index_path, MODELS)
+
+
+def _save_index(vectors: DataFrame, index_path: str, key: str, k: int, recall: float) -> None:
+    vectors = vectors.select("model_id", key, F.col(VECTOR).cast("array<float>"))
+    shapes = F.max(F.size(VECTOR)).alias("dimension"), F.count("*").alias("n_vectors")
+    models = broadcast_if_small(vectors.groupBy("model_id").agg(*shapes))
+    placed, centres = grow_tree(vectors, key, models.agg(F.max("n_vectors")).first()[0] or 0)
+    in_order = placed.hint("rebalance", *PLACE).sortWithinPartitions("model_id", "cell")
+    placed = save_table(in_order, files.join(index_path, VECTORS), replace=True)
+    cells = save_table(with_sizes(centres, placed), files.join(index_path, CELLS), replace=True)
+    margins = measure_margins(placed, key, cells, models, k, recall)
+    save_table(margins, files.join(index_path, MODELS), replace=True)
 
 
 def build_index(
     vectors: DataFrame,
     index_path: str,
     *,
+    key: str = "vector_id",
     k: int = DEFAULT_HITS,
     recall: float = TARGET_RECALL,
-    dimension: int = DIMENSION,
+    dimension: int | None = None,
 ) -> None:
-    """Save an index of every model's usable vectors, for searches of about ``k`` hits."""
-    spark, place = vectors.sparkSession, ("model_id", "cell")
-    vectors = usable(vectors, dimension).select(
-        "model_id", "vector_id", F.col(VECTOR).cast("array<float>")
-    )
-    counts = models_to_divide(vectors)
-    cells = train_cells(vectors, counts)
-    assigned = vectors.withColumn("cell", F.get(nearest_cells(spark, cells), 0))
-    in_order = assigned.hint("rebalance", *place).sortWithinPartitions(*place)
-    save_table(in_order, files.join(index_path, VECTORS), "model_id")
-
-    divided = _read_vectors(spark, index_path).where(F.col("model_id").isin(*cells))
-    sizes, probes = run_together(
-        spark,
-        [
-            divided.groupBy(*place).agg(F.count("*").alias("n_vectors")).toArrow,
-            lambda: measure_probes(divided, counts, cells, k, recall),
-        ],
-    )
-    filled = list(zip(sizes["model_id"].to_pylist(), sizes["cell"].to_pylist()))
-    centres = [cells[model].centres[cell] for model, cell in filled]
-    n_probes = [probes.get(model, MAX_CELLS) for model, _ in filled]
-    table = sizes.append_column("centre", [centres]).append_column("n_probes", [n_probes])
-    described = spark.createDataFrame(table, _CELLS_SCHEMA)
-    save_table(described, files.join(index_path, CELLS))
+    """Save an index of every model's usable vectors, for searches of about ``k`` hits.
 
+    ``key`` is the id column. Without a ``dimension``, each model's commonest one counts.
+    """
+    _save_index(usable_or_reported(vectors, [key], dimension), index_path, key, k, recall)
 
-def _read_cells(spark: SparkSession, index_path: str, k: int, effort: float) -> dict[str, Cells]:
-    stored = spark.read.schema(_CELLS_SCHEMA).parquet(files.join(index_path, CELLS)).toArrow()
-    cells = {}
-    for (model,), rows in split_by(stored, ["model_id"], then_by=["cell"]):
-        # Even the smallest cells must add up to k candidates.
-        to_fill = int(np.searchsorted(np.sort(rows["n_vectors"]).cumsum(), k)) + 1
-        n_probes = max(to_fill, math.ceil(effort * rows["n_probes"][0].as_py()))
-        cells[model] = Cells(rows["cell"].to_numpy(), to_matrix(rows["centre"]), n_probes)
-    return cells
+
+def plan_visits(questions: DataFrame, index_path: str, k: int, effort: float) -> DataFrame:
+    """The ``cells`` that each usable question visits, in one row per parent cell."""
+    spark = questions.sparkSession
+    models = broadcast_if_small(describe_index(spark, index_path))
+    known = lookup(questions.select("query_id", "model_id", VECTOR), models, ["model_id"], "inner")
+    asked = usable(known, F.col("dimension")).select(
+        "query_id", "model_id", VECTOR, (effort * F.col("margin")).alias("margin")
+    )
+    visits = descend(asked, _read(spark, index_path, CELLS), k)
+    return visits.select("query_id", *PLACE, "cells", VECTOR)
 
 
 def search_index(
-    questions: DataFrame,
-    index_path: str,
-    *,
-    k: int = DEFAULT_HITS,
-    effort: float = 2.0,
-    dimension: int = DIMENSION,
+    questions: DataFrame, index_path: str, *, k: int = DEFAULT_HITS, effort: float = 2.0
 ) -> DataFrame:
     """About the ``k`` best vectors of its model for each usable question, with their true cosine.
 
-    ``effort`` multiplies the measured number of cells. The default allows for questions that are
-    less like the stored vectors than those are like each other.
+    ``effort`` multiplies the measured margin. The default allows for questions that are less like
+    the stored vectors than those are like each other.
     """
     spark = questions.sparkSession
-    cells = nearest_cells(spark, _read_cells(spark, index_path, k, effort))
-    probes = (
-        usable(questions, dimension)
-        .dropna(subset="model_id")
-        .select("query_id", "model_id", VECTOR, cells.alias("cell"))
-        .withColumn("cell", F.explode("cell"))
-    )
-    indexed = _read_vectors(spark, index_path)
-    few = collect_if_small(probes, BLOCK_ROWS)
-    if few is not None:
+    indexed = _read(spark, index_path, VECTORS)
+    visits = materialize(plan_visits(questions, index_path, k, effort), "visits")
+    few = collect_if_small(visits.select(F.explode("cells").alias("cell")).distinct(), BLOCK_ROWS)
+    if few:
         # Known cells become a filter on the scan, which then skips the rest of the index.
-        probes = spark.createDataFrame(few, probes.schema)
-        indexed = indexed.where(F.col("cell").isin(few["cell"].unique().to_pylist()))
-    hits = nearest(probes, indexed, ["vector_id"], k=k, on=["model_id", "cell"], many=few is None)
-    return hits.drop("cell")
+        indexed = indexed.where(f"cell in ({', '.join(map(str, few['cell'].to_pylist()))})")
+    (key,) = indexed.drop(*PLACE, "cell", VECTOR).columns
+    return nearest_in_cells(visits, indexed, key, k=k, on=PLACE).drop("parent", "cell")
 
 
-def nearest_neighbours(
-    vectors: DataFrame, key: str, *, k: int = DEFAULT_HITS, dimension: int = DIMENSION
-) -> DataFrame:
-    """For every usable vector, about the ``k`` most similar others, as ``neighbour_id``."""
-    points = vectors.select("model_id", F.col(key).alias("vector_id"), VECTOR)
-    points = materialize(usable(points, dimension), "points")
+def neighbours_within_models(points: DataFrame, key: str, k: int, recall: float) -> DataFrame:
+    """Like :func:`nearest_neighbours`, for stored vectors that are known to be usable."""
     # Vectors of one direction tie, and ties go to the smallest id, so only the first k + 1 of them
     # can be anyone's neighbour. Indexing just these keeps a large group from meeting itself.
     direction = F.xxhash64(F.transform(unit_vector(VECTOR), lambda x: F.rint(x / _SAME_COORDINATE)))
     candidates = top_per_key(
-        points.withColumn("direction", direction),
-        ["direction", "model_id"],
-        ["vector_id"],
-        k + 1,
-        "copy",
+        points.withColumn("direction", direction), ["direction", "model_id"], [key], k + 1, "copy"
     )
-    index_path = scratch_path(vectors.sparkSession, "index")
-    build_index(materialize(candidates, "candidates"), index_path, k=k, dimension=dimension)
-
-    questions = points.withColumnRenamed("vector_id", "query_id")
-    hits = search_index(questions, index_path, k=k + 1, effort=1, dimension=dimension)
-    others = top_per_key(
-        hits.where("vector_id != query_id"), ["query_id"], by_score("vector_id"), k, "hit_rank"
-    )
-    return others.select(
-        F.col("query_id").alias(key), "hit_rank", F.col("vector_id").alias("neighbour_id"), "score"
+    index_path = scratch_path(points.sparkSession, "index")
+    _save_index(materialize(candidates, "candidates"), index_path, key, k, recall)
+    hits = search_index(points.withColumnRenamed(key, "query_id"), index_path, k=k + 1, effort=1)
+    others = hits.where(F.col(key) != F.col("query_id"))
+    return top_per_key(others, ["query_id"], by_score(key), k, "hit_rank").select(
+        F.col("query_id").alias(key), "hit_rank", F.col(key).alias("neighbour_id"), "score"
     )
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    key: str,
+    *,
+    k: int = DEFAULT_HITS,
+    recall: float = TARGET_RECALL,
+    dimension: int | None = None,
+) -> DataFrame:
+    """For every usable vector, about the ``k`` most similar others, as ``neighbour_id``."""
+    points = materialize(vectors.select("model_id", key, VECTOR), "points")
+    return neighbours_within_models(usable_or_reported(points, [key], dimension), key, k, recall)

@@ -1,76 +1,76 @@
-"""The vector store: one current vector per model and record, with its norm, divided by model."""
+"""The vector store: one current vector per model and item, with its norm, divided by model."""
 
 from __future__ import annotations
 
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from forumscope.functions.vectors import DIMENSION, defect, norm
-from forumscope.operators.keyed import latest_per_key, upsert
-from forumscope.operators.vector_tables import VECTOR_KEY, VECTOR_VERSION, current_vectors
-from forumscope.plans.steps import report_losses, run_together
+from forumscope.functions.vectors import norm
+from forumscope.operators.keyed import latest_per_key
+from forumscope.operators.vector_tables import VECTOR_VERSION
+from forumscope.plans.steps import usable_or_reported
 from forumscope.sources.merge_table import MergeTable
-from forumscope.sources.tables import save_table
-
-STORE_SCHEMA = (
-    "model_id string, record_id bigint, vector_id bigint, embedded_at timestamp_ntz, "
-    "embedding array<float>, norm double, outcome string"
-)
-
+from forumscope.sources.scratch import materialize
+from forumscope.sources.upserts import UpsertTable
 
-def _store(spark: SparkSession, store_path: str) -> MergeTable:
-    latest = partial(latest_per_key, keys=VECTOR_KEY, by=VECTOR_VERSION)
-    return MergeTable(spark, store_path, STORE_SCHEMA, latest, partition_by=("model_id",))
 
+def _store(spark: SparkSession, store_path: str, schema: str | None = None) -> UpsertTable:
+    """A store's first two columns are the model and the item's id."""
+    schema = schema or UpsertTable.stored_schema(spark, store_path)
+    keys = StructType.fromDDL(schema).names[:2]
+    return UpsertTable(spark, store_path, schema, keys, partition_by=("model_id",))
 
-def _entries(vectors: DataFrame, dimension: int) -> DataFrame:
-    return current_vectors(vectors, dimension).withColumn("norm", norm("embedding"))
 
-
-def _quarantine(vectors: DataFrame, path: str, dimension: int) -> None:
-    unusable = vectors.withColumn("reason", defect("embedding", dimension)).dropna(subset="reason")
-    report_losses(save_table(unusable, path, replace=True), "Vectors")
+def _entries(vectors: DataFrame, key: str) -> DataFrame:
+    version = [name for name in VECTOR_VERSION if name in vectors.columns and name != key]
+    return latest_per_key(vectors, ["model_id", key], by=version or ["embedding"]).select(
+        "model_id", key, *reversed(version), "embedding", norm("embedding").alias("norm")
+    )
 
 
 def read_vector_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored entries. ``outcome`` says what the latest build or update did to each."""
-    # A partition folder cannot tell an empty model id from null.
-    return _store(spark, store_path).read().fillna({"model_id": ""})
+    return _store(spark, store_path).read()
+
+
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a vector store, or of any Parquet table with ``model_id`` and ``embedding``."""
+    is_store = MergeTable.stored_schema(spark, path) is not None
+    return read_vector_store(spark, path) if is_store else spark.read.parquet(path)
 
 
 def build_vector_store(
     vectors: DataFrame,
     store_path: str,
     *,
+    key: str = "record_id",
     quarantine_path: str | None = None,
-    dimension: int = DIMENSION,
+    dimension: int | None = None,
 ) -> DataFrame:
-    """Replace the store by the latest usable ``vectors``, and quarantine unusable ones."""
-    spark = vectors.sparkSession
-    entries = _entries(vectors, dimension).withColumn("outcome", F.lit("inserted"))
-    steps = [partial(_store(spark, store_path).replace, entries)]
-    if quarantine_path:
-        steps.append(partial(_quarantine, vectors, quarantine_path, dimension))
-    run_together(spark, steps)
-    return read_vector_store(spark, store_path)
+    """Replace the store by the latest usable ``vectors``, and quarantine unusable ones.
+
+    ``key`` is the id column. "Latest" goes by ``embedded_at`` and ``vector_id``, where these exist.
+    Without a ``dimension``, each model's commonest one counts.
+    """
+    entries = _entries(usable_or_reported(vectors, [key], dimension, quarantine_path), key)
+    store = _store(vectors.sparkSession, store_path, entries.schema.toNullable().toDDL())
+    store.replace(entries)
+    return store.read()
 
 
 def update_vector_store(
-    vectors: DataFrame, records: DataFrame, store_path: str, *, dimension: int = DIMENSION
+    vectors: DataFrame, items: DataFrame, store_path: str, *, dimension: int | None = None
 ) -> DataFrame:
-    """Insert new vectors, replace older ones and drop those without a record, in one commit."""
-    spark = vectors.sparkSession
-
-    def is_newer(new: Column, old: Column) -> Column:
-        new_version, old_version = (
-            F.struct(*(row[c] for c in VECTOR_VERSION)) for row in (new, old)
-        )
-        return new_version > old_version
-
-    merged = upsert(
-        read_vector_store(spark, store_path), _entries(vectors, dimension), VECTOR_KEY, is_newer
+    """Insert new vectors, replace older ones and drop those of vanished items, in one commit.
+
+    ``items`` has the ids that still exist. Only the changed entries are written.
+    """
+    store = _store(vectors.sparkSession, store_path)
+    key = store.keys[1]
+    entries = _entries(usable_or_reported(vectors, [key], dimension), key)
+    store.upsert(
+        materialize(entries.join(items, key, "left_semi"), "new-vectors"),
+        newer_by=[name for name in VECTOR_VERSION if name in entries.columns and name != key],
+        deleted=store.possible_keys().join(items, key, "left_anti"),
     )
-    _store(spark, store_path).replace(merged.join(records, "record_id", "left_semi"))
-    return read_vector_store(spark, store_path)
+    return store.read()

@@ -7,45 +7,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.functions.vectors import is_zero, unit_vector
-from forumscope.models import STAND_IN, Model
-from forumscope.operators import pca, tsne
+from forumscope.functions.vectors import DIMENSION, is_zero, unit_vector
+from forumscope.models import STAND_IN, WIDE_STAND_IN, Model
+from forumscope.operators import pca
 from forumscope.operators.clustering import cluster_points, cost_by_k, describe_clusters
 from forumscope.operators.posts import current_posts, embedded_posts
-from forumscope.operators.vector_tables import MAIN_MODEL, usable
-from forumscope.sources.scratch import materialize
-from forumscope.sources.tables import COMMUNITY_RECORDS, POSTS, RECORD_VECTORS, spread
+from forumscope.operators.vector_tables import MAIN_MODEL
+from forumscope.plans.item_vectors import embed_and_map
+from forumscope.plans.steps import usable_or_reported
+from forumscope.plans.vector_maps import map_vectors
+from forumscope.sources.scratch import materialize, scratch_path
+from forumscope.sources.tables import COMMUNITY_RECORDS, POSTS, RECORD_VECTORS
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(RECORD_VECTORS.load(spark, data_dir)).drop("embedded_at")
+def _points(spark: SparkSession, data_dir: str, model_id: str, dimension: int) -> DataFrame:
+    vectors = RECORD_VECTORS.load(spark, data_dir).where(F.col("model_id") == model_id)
+    return usable_or_reported(vectors.drop("embedded_at"), ["vector_id"], dimension)
 
 
-def _points(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
-    return _vectors(spark, data_dir).where(F.col("model_id") == model_id)
-
-
-def pca_projection(spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL) -> DataFrame:
+def pca_projection(
+    spark: SparkSession, data_dir: str, model_id: str = MAIN_MODEL, dimension: int = DIMENSION
+) -> DataFrame:
     """One model's vectors on their first two principal components."""
-    projected = pca.project(_vectors(spark, data_dir), model_id)
+    projected = pca.project(_points(spark, data_dir, model_id, dimension))
     return projected.select("vector_id", "record_id", "pc1", "pc2")
 
 
-def pca_variance(spark: SparkSession, data_dir: str, n_components: int = 10) -> DataFrame:
+def pca_variance(
+    spark: SparkSession, data_dir: str, n_components: int = 10, dimension: int = DIMENSION
+) -> DataFrame:
     """How much of each model's variance its leading principal components explain."""
-    return pca.explained_variance(_vectors(spark, data_dir), n_components)
+    vectors = usable_or_reported(RECORD_VECTORS.load(spark, data_dir), [], dimension)
+    return pca.explained_variance(vectors, n_components)
 
 
-def tsne_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def tsne_map(spark: SparkSession, data_dir: str, dimension: int = DIMENSION) -> DataFrame:
     """Every usable vector on its model's t-SNE map, where similar ones lie close together."""
-    return tsne.tsne_map(spread(_vectors(spark, data_dir)), "vector_id")
+    vectors, output = RECORD_VECTORS.load(spark, data_dir), scratch_path(spark, "map")
+    layout = map_vectors(vectors, output, key="vector_id", dimension=dimension)
+    return vectors.select("vector_id", "record_id").join(layout, "vector_id")
 
 
 def kmeans_clusters(
-    spark: SparkSession, data_dir: str, k: int = 12, model_id: str = MAIN_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 12,
+    model_id: str = MAIN_MODEL,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """Each vector's k-means cluster and its distance from that cluster's mean."""
-    clustered = cluster_points(_points(spark, data_dir, model_id), "vector_id", k)
+    clustered = cluster_points(_points(spark, data_dir, model_id, dimension), "vector_id", k)
     return clustered.select("vector_id", "record_id", "cluster_id", "distance")
 
 
@@ -54,16 +65,21 @@ def kmeans_choose_k(
     data_dir: str,
     ks: Sequence[int] = (2, 4, 8, 16, 32),
     model_id: str = MAIN_MODEL,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """The cost of k-means for several numbers of clusters, to choose one by."""
-    return cost_by_k(_points(spark, data_dir, model_id), "vector_id", ks)
+    return cost_by_k(_points(spark, data_dir, model_id, dimension), "vector_id", ks)
 
 
 def cluster_profiles(
-    spark: SparkSession, data_dir: str, k: int = 12, model_id: str = MAIN_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 12,
+    model_id: str = MAIN_MODEL,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """Each cluster of communities by its centre, its size and its most typical member."""
-    clusters = describe_clusters(_points(spark, data_dir, model_id), "vector_id", k)
+    clusters = describe_clusters(_points(spark, data_dir, model_id, dimension), "vector_id", k)
     # With the at most k examples picked out first, the records are scanned but not shuffled.
     examples = materialize(clusters.select("*", "example.*"), "clusters")
     names = COMMUNITY_RECORDS.load(spark, data_dir).join(examples, "record_id", "left_semi")
@@ -85,3 +101,11 @@ def post_topics(
         "post_id", "community", unit_vector("embedding").alias("embedding")
     )
     return cluster_points(materialize(directions, "directions"), "post_id", k).drop("embedding")
+
+
+def embed_cluster_map(
+    spark: SparkSession, data_dir: str, model: Model = WIDE_STAND_IN
+) -> DataFrame:
+    """Embed and store all records and posts, and give each a cluster and two coordinates."""
+    records, dump = COMMUNITY_RECORDS.load(spark, data_dir), POSTS.load(spark, data_dir)
+    return embed_and_map(records, dump, scratch_path(spark, "items"), model=model)

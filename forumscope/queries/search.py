@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.models import STAND_IN, Model
+from forumscope.functions.vectors import DIMENSION
+from forumscope.models import STAND_IN, WIDE_STAND_IN, Model
 from forumscope.operators import search
 from forumscope.operators.posts import current_posts, embedded_posts
 from forumscope.operators.similarity import DEFAULT_HITS, all_scores
 from forumscope.operators.vector_tables import MAIN_MODEL, current_vectors, usable
 from forumscope.plans import search as search_plans
+from forumscope.plans.item_vectors import embed_and_search
 from forumscope.plans.vector_index import build_index, nearest_neighbours, search_index
 from forumscope.records import RECORD_COLUMNS
 from forumscope.sources.csv_files import write_csv
@@ -139,7 +141,7 @@ def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save an index of all vectors, then answer each question from a few of its cells."""
     questions, vectors = _questions_and_vectors(spark, data_dir)
     index_path = scratch_path(spark, "index")
-    build_index(vectors, index_path)
+    build_index(vectors, index_path, dimension=DIMENSION)
     return search_index(questions, index_path).select(*_HIT, "vector_id", "score")
 
 
@@ -148,4 +150,12 @@ def similar_communities(
 ) -> DataFrame:
     """Every record's most similar other records, found through an index."""
     vectors = RECORD_VECTORS.load(spark, data_dir).where(F.col("model_id") == model_id)
-    return nearest_neighbours(current_vectors(vectors), "record_id")
+    return nearest_neighbours(current_vectors(vectors), "record_id", dimension=DIMENSION)
+
+
+def embed_index_search(
+    spark: SparkSession, data_dir: str, model: Model = WIDE_STAND_IN
+) -> DataFrame:
+    """Embed, store and index all records and posts, and answer the questions from the indexes."""
+    inputs = (table.load(spark, data_dir) for table in (COMMUNITY_RECORDS, POSTS, SEARCH_QUERIES))
+    return embed_and_search(*inputs, scratch_path(spark, "items"), model=model)

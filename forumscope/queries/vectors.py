@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.times import moment
-from forumscope.functions.vectors import decode_vector, encode_vector, is_finite
+from forumscope.functions.vectors import DIMENSION, decode_vector, encode_vector, is_finite
 from forumscope.operators import vector_tables
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
 from forumscope.sources.scratch import scratch_path
@@ -54,6 +54,7 @@ def vector_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
         RECORD_VECTORS.load(spark, data_dir),
         scratch_path(spark, "vectors"),
         quarantine_path=scratch_path(spark, "quarantine"),
+        dimension=DIMENSION,
     ).drop("outcome")
 
 
@@ -63,7 +64,7 @@ def vector_store_upsert(
     """Build a store from the vectors before ``built_at``, then bring it up to date."""
     vectors, store_path = RECORD_VECTORS.load(spark, data_dir), scratch_path(spark, "vectors")
     is_early = F.col("embedded_at") < moment(built_at)
-    build_vector_store(vectors.where(is_early), store_path)
-    records = COMMUNITY_RECORDS.load(spark, data_dir)
-    updated = update_vector_store(vectors.where(~is_early), records, store_path)
+    build_vector_store(vectors.where(is_early), store_path, dimension=DIMENSION)
+    later, records = vectors.where(~is_early), COMMUNITY_RECORDS.load(spark, data_dir)
+    updated = update_vector_store(later, records, store_path, dimension=DIMENSION)
     return updated.select("model_id", "record_id", "vector_id", "embedding", "outcome")

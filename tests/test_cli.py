@@ -9,6 +9,7 @@ from forumscope.sources.tables import (
     COMMUNITY_RECORDS,
     CRAWL_RESULTS,
     POST_METRICS,
+    POSTS,
     SEARCH_QUERIES,
     SIZE_CLASSES,
 )
@@ -74,6 +75,31 @@ def test_a_record_is_found_by_its_own_prompt(spark, sample_dir, tmp_path):
         run("ask", tmp_path / "embedded", "moss", "--model", "ollama:other")
 
 
+@pytest.mark.parametrize(
+    "job, table, key",
+    [("embed-records", COMMUNITY_RECORDS, "record_id"), ("embed-posts", POSTS, "post_id")],
+)
+def test_own_embeddings_of_any_width_keep_their_ids(spark, sample_dir, tmp_path, job, table, key):
+    def ids_in(name):
+        return sorted(pq.read_table(tmp_path / name)[key].to_pylist())
+
+    model, store, index = ["--model", "stand-in:128"], tmp_path / "store", tmp_path / "index"
+    run(job, table.path_in(sample_dir), tmp_path / "embedded", *model)
+    embedded = tmp_path / "embedded"
+    run("--save", tmp_path / "stored", "build-vector-store", embedded, store, "--key", key)
+    run("build-index", store, index, "--key", key)
+    run("cluster", store, tmp_path / "clusters", "--keys", key)
+    run("project", store, tmp_path / "coordinates", "--keys", key)
+    for output in ("stored", "index/vectors", "clusters", "coordinates"):
+        assert ids_in(output) == ids_in("embedded")
+    run("embed-questions", SEARCH_QUERIES.path_in(sample_dir), tmp_path / "questions", *model)
+    run("--save", tmp_path / "hits", "search-index", tmp_path / "questions", index)
+    assert len(ids_in("hits")) > 200 and set(ids_in("hits")) <= set(ids_in("embedded"))
+    for command in ("build-vector-store", "build-index"):
+        with pytest.raises(ValueError, match="lacks the column other_id"):
+            run(command, tmp_path / "embedded", tmp_path / "refused", "--key", "other_id")
+
+
 def test_a_streaming_job_works_through_what_has_arrived(spark, sample_dir, tmp_path, capsys):
     feed = replay(spark, POST_METRICS, sample_dir)
     run(

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from forumscope.operators import pca
@@ -9,7 +10,7 @@ from forumscope.operators.clustering import cluster_points
 from forumscope.queries import maps
 from forumscope.queries.posts_sql import POST_EMBEDDINGS
 from tests import plain
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, wide_item_vectors
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +116,7 @@ def test_cluster_profiles(spark, large_sample_dir, main_vectors):
         plain.matrix(main_vectors), np.array([p.centre for p in profiles])
     )
     assert sum(profile.n_members for profile in profiles) == len(main_vectors)
+    assert squares.min(axis=1).sum() <= 1.3 * plain.best_kmeans_cost(plain.matrix(main_vectors), 12)
     for index, profile in enumerate(profiles):
         members = np.flatnonzero(squares.argmin(axis=1) == index)
         example = main_vectors[members[squares[members, index].round(9).argmin()]]
@@ -127,7 +129,9 @@ def test_neighbours_on_the_map_are_similar_vectors(spark, large_sample_dir, main
     points, checked = plain.matrix(main_vectors), slice(0, None, 20)
     on_map = plain.squared_distances(positions[checked], positions).argsort(axis=1)[:, 1:11]
     true_places = (-plain.cosines(points[checked], points)).argsort(axis=1).argsort(axis=1)
-    assert np.take_along_axis(true_places, on_map, axis=1).mean() < 0.02 * len(points)
+    places = np.take_along_axis(true_places, on_map, axis=1)
+    assert places.mean() < 0.02 * len(points)
+    assert (places <= 10).mean() > 0.55
 
 
 def test_every_usable_vector_gets_a_place_on_the_map(spark, data_dir):
@@ -135,3 +139,15 @@ def test_every_usable_vector_gets_a_place_on_the_map(spark, data_dir):
     expected = [row["vector_id"] for row in plain.usable(read_rows(data_dir, "record_vectors"))]
     assert sorted(layout["vector_id"].to_pylist()) == sorted(expected)
     assert np.isfinite([layout["x"], layout["y"]]).all()
+
+
+def test_embedded_items_get_clusters_and_coordinates(spark, data_dir):
+    result = maps.embed_cluster_map(spark, data_dir).toArrow().sort_by("item_id")
+    for source, (ids, vectors) in wide_item_vectors(data_dir).items():
+        own = result.filter(pc.field("source") == source)
+        assert own["item_id"].to_pylist() == ids and set(own["dimension"].to_pylist()) == {128}
+        points = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+        assert_good_clusters(points, own, 12, 1.05)
+        left, sizes, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
+        found = np.column_stack([own["pc1"], own["pc2"]])
+        np.testing.assert_allclose(np.abs(found), np.abs(left[:, :2] * sizes[:2]), atol=1e-9)

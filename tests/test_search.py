@@ -7,13 +7,19 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from forumscope.models import HashingModel
+from forumscope.operators import cells, pairing
 from forumscope.operators.search import questions_from
 from forumscope.operators.similarity import all_scores, nearest
 from forumscope.operators.vector_tables import usable
 from forumscope.plans.search import crawl_to_search
-from forumscope.plans.vector_index import build_index, nearest_neighbours, search_index
+from forumscope.plans.vector_index import (
+    build_index,
+    nearest_neighbours,
+    plan_visits,
+    search_index,
+)
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
-from forumscope.queries import search, search_sql, vectors_sql
+from forumscope.queries import posts, search, search_sql, vectors_sql
 from forumscope.sources.tables import (
     COMMUNITY_RECORDS,
     CRAWL_RESULTS,
@@ -25,11 +31,13 @@ from tests import plain
 from tests.support import (
     assert_same_rows,
     assert_same_table,
+    exchanges_of,
     modification_times,
     plan_of,
     read_rows,
     rows_of,
     run_sql,
+    wide_item_vectors,
 )
 
 
@@ -53,6 +61,13 @@ def share_right(hits: list[tuple], true_scores: dict[int, dict[int, float]]) ->
     return n_right / len(hits)
 
 
+def scored_pairs(questions, index_path) -> int:
+    """How many vectors a search at the measured margin scores, over all questions."""
+    visits = plan_visits(questions, str(index_path), 5, 1).withColumn("cell", F.explode("cells"))
+    sizes = questions.sparkSession.read.parquet(f"{index_path}/cells").where("height = 0")
+    return visits.join(sizes, ["model_id", "cell"]).agg(F.sum("n_vectors")).first()[0]
+
+
 def scores_among(ids: list[int], vectors: np.ndarray) -> dict[int, dict[int, float]]:
     return {
         own: {other: score for other, score in zip(ids, row) if other != own}
@@ -145,19 +160,79 @@ def test_a_crowd_of_near_copies_needs_no_more_probes(spark, tmp_path, noise):
     vectors = vectors.astype(np.float32).astype(float)
     rows = table_of(spark, "vector_id", vectors)
     build_index(rows, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "cells")).first().n_probes <= 5
+    others = rows.where("vector_id % 3 > 0").withColumnRenamed("vector_id", "query_id")
+    assert plan_visits(others, str(tmp_path), 5, 1).agg(F.max(F.size("cells"))).first()[0] <= 5
     truth = scores_among(list(range(len(vectors))), vectors)
     assert share_right(nearest_neighbours(rows, "vector_id").collect(), truth) >= 0.95
 
 
 def test_an_index_of_clustered_vectors_visits_few_cells(spark, large_sample_dir, tmp_path):
-    build_index(RECORD_VECTORS.load(spark, large_sample_dir), str(tmp_path))
-    cells = spark.read.parquet(str(tmp_path / "cells")).groupBy("model_id", "n_probes").count()
-    assert [row.n_probes <= row["count"] / 5 for row in cells.collect()] == [True, True]
+    vectors = usable(RECORD_VECTORS.load(spark, large_sample_dir))
+    build_index(vectors, str(tmp_path))
+    for model_id, n_vectors in vectors.groupBy("model_id").count().collect():
+        own = vectors.where(vectors.model_id == model_id).withColumnRenamed("vector_id", "query_id")
+        assert scored_pairs(own, tmp_path) <= n_vectors**2 / 5
     questions = usable(SEARCH_QUERIES.load(spark, large_sample_dir)).limit(1)
     assert "cell" in plan_of(search_index(questions, str(tmp_path))).split("PushedFilters")[1][:60]
 
 
+def test_each_of_twenty_models_is_divided_at_its_own_width(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_VECTORS", 8)
+    monkeypatch.setattr(cells, "FAN_OUT", 3)
+    random = np.random.default_rng(0)
+    vectors = [random.normal(size=2 + n % 20).astype("f4").astype(float) for n in range(3_000)]
+    scores = [plain.cosines(vectors[n][None], np.array(vectors[n % 20 :: 20])) for n in range(200)]
+    columns = {"key": range(3_000), "model_id": [f"m{n % 20}" for n in range(3_000)]}
+    rows = spark.createDataFrame(pa.table({**columns, "embedding": vectors}))
+    build_index(rows, str(tmp_path), key="key")
+    levels = spark.read.parquet(str(tmp_path / "cells")).groupBy("model_id", "height").count()
+    assert levels.where("count >= pow(2, 3 - height)").count() == 20 * 3
+    hits = search_index(rows.where("key < 200").withColumnRenamed("key", "query_id"), str(tmp_path))
+    truth = {n: dict(zip(range(n % 20, 3_000, 20), own[0])) for n, own in enumerate(scores)}
+    assert share_right(hits.select("query_id", "hit_rank", "key", "score").collect(), truth) >= 0.95
+
+
+def test_scored_pairs_of_weakly_clustered_posts_grow_less_than_quadratically(
+    spark, large_sample_dir, tmp_path
+):
+    vectors = posts.embed_posts(spark, large_sample_dir).withColumn("model_id", F.lit("m"))
+    questions = vectors.where("post_id % 200 = 1").withColumnRenamed("post_id", "query_id")
+    asked, n_pairs = questions.orderBy("query_id").collect(), []
+    for step in (4, 1):
+        stored = vectors.where(f"post_id % {step} = 0 and post_id % 200 != 1")
+        index = tmp_path / str(step)
+        build_index(stored, str(index), key="post_id", recall=0.95)
+        n_pairs.append(scored_pairs(questions, index) * stored.count())
+        true_scores = plain.cosines(plain.matrix(asked), plain.matrix(rows_of(stored)))
+        fifth = dict(zip((row.query_id for row in asked), np.sort(true_scores)[:, -5]))
+        hits = search_index(questions, str(index), effort=1).collect()
+        assert sum(hit.score >= fifth[hit.query_id] - 1e-6 for hit in hits) >= 0.9 * 5 * len(asked)
+    assert n_pairs[1] < 13 * n_pairs[0]
+
+
+def test_embedded_items_are_found_through_store_and_index(spark, data_dir):
+    hits = search.embed_index_search(spark, data_dir).collect()
+    questions = [row for row in read_rows(data_dir, "search_queries") if row["text"] is not None]
+    asked = np.array([plain.stand_in_vector(row["text"], 128) for row in questions])
+    for source, (ids, vectors) in wide_item_vectors(data_dir).items():
+        scores = plain.cosines(asked, vectors)
+        truth = {row["query_id"]: dict(zip(ids, own)) for row, own in zip(questions, scores)}
+        own = [hit for hit in hits if hit.source == source]
+        assert {hit.n_indexed for hit in own} == {len(ids)}
+        assert share_right([(hit.query_id, *hit[2:5]) for hit in own], truth) >= 0.95
+
+
+@pytest.mark.parametrize("max_broadcast_groups", [1, 0])
+def test_tiling_never_shuffles_by_group_alone(spark, settings, monkeypatch, max_broadcast_groups):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pairing, "MAX_BROADCAST_GROUPS", max_broadcast_groups)
+    corpus = table_of(spark, "key", np.random.default_rng(0).normal(size=(100, 3)))
+    hits = nearest(corpus.withColumnRenamed("key", "query_id"), corpus, ["key"], k=1, block_rows=30)
+    assert sorted((hit.query_id, hit.key) for hit in hits.collect()) == [(n, n) for n in range(100)]
+    for keys, columns in exchanges_of(hits):
+        assert "embedding" not in columns or {"_salt", "_small"} & keys
+
+
 def test_repeating_an_update_leaves_the_vector_store_unchanged(spark, data_dir, tmp_path):
     vectors, records = RECORD_VECTORS.load(spark, data_dir), COMMUNITY_RECORDS.load(spark, data_dir)
     store, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
