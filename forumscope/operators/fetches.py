@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumscope.functions.page_figures import profile_columns
 from forumscope.functions.text import squeeze_whitespace
 from forumscope.functions.times import DAY, elapsed
-from forumscope.operators.keyed import latest_per_key, lookup
+from forumscope.operators.keyed import broadcast_if_small, latest_per_key, lookup
 from forumscope.operators.timeline import Timeline
 
 
@@ -26,11 +26,12 @@ def resolve_urls(wanted: DataFrame, fetched_pages: DataFrame) -> DataFrame:
         F.when(success, F.col("html")).alias("html"),
         F.when(~success, F.col("error_message")).alias("error_message"),
     )
-    known = fetched_pages.groupBy("url").agg(
+    urls = broadcast_if_small(wanted.select("url").dropna().distinct())
+    attempts = lookup(fetched_pages, urls, ["url"], "left_semi")
+    known = attempts.groupBy("url").agg(
         F.count("*").alias("n_attempts"),
         F.max_by(attempt, F.struct("success", "fetched_at", "fetch_id")).alias("best"),
     )
-    urls = wanted.select("url").dropna().distinct()
     return (
         urls.join(known, "url", "left")
         .select("url", "n_attempts", "best.*")

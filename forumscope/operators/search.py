@@ -16,6 +16,7 @@ from forumscope.functions.vectors import DIMENSION, norm
 from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import complete, embed
 from forumscope.operators.keyed import broadcast_if_small, lookup
+from forumscope.operators.posts import current_posts, embedded_posts
 from forumscope.operators.similarity import DEFAULT_HITS, nearest
 from forumscope.operators.vector_tables import corpus_shape, current_vectors, usable
 
@@ -47,6 +48,15 @@ def search_records(
     return search_by_text(questions, corpus, ["record_id"], model, k)
 
 
+def search_posts(
+    questions: DataFrame, dump: DataFrame, model: Model = STAND_IN, k: int = DEFAULT_HITS
+) -> DataFrame:
+    """Text in, current posts out. Only ids and vectors are ranked; the hits are then looked up."""
+    corpus = embedded_posts(current_posts(dump), model).select("post_id", "embedding")
+    hits = broadcast_if_small(search_by_text(questions, corpus, ["post_id"], model, k))
+    return current_posts(lookup(dump, hits, ["post_id"], "left_semi")).join(hits, "post_id")
+
+
 def community_vectors(post_vectors: DataFrame) -> DataFrame:
     """Each community's ``embedding`` as the sum over its ``n_posts`` posts, pre-summed per task."""
     total = Summarizer.sum(array_to_vector(F.col("embedding")))

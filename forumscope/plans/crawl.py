@@ -1,19 +1,18 @@
 """Crawl the site: the listing pages of every size class, then the detail pages they link to.
 
-The output folder is a ``fetched_pages`` table. It holds the listings in one part, and the detail
-pages in numbered parts that are committed one by one. Since the number of listing pages is unknown,
-some requests go past the last one. All listing requests are therefore logged in a hidden folder,
-and only those for real pages are copied into the table.
+The output folder is a ``fetched_pages`` table in numbered parts, which are committed one by one and
+never changed. Since the number of listing pages is unknown, some requests go past the last one. All
+listing requests are therefore logged in a hidden folder, and only those for pages that prove to be
+real are copied into the table.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.site import DEFAULT_SITE, Site
@@ -30,7 +29,6 @@ FIRST_WAVE_PAGES = 32
 CLOSING_PAGES = 8
 PAGES_PER_COMMIT = 20_000
 PROBES = "_probes"
-LISTINGS = "part=listings"
 
 log = logging.getLogger(__name__)
 
@@ -40,40 +38,38 @@ def write_size_classes(spark: SparkSession, output: str) -> DataFrame:
     return save_table(size_class_table(spark).coalesce(1), output)
 
 
-@dataclass
 class _AttemptLog:
-    """Fetch attempts in numbered parts. A half-written last part is ignored, then replaced."""
+    """Fetch attempts in numbered parts. A part that a stop left half-written counts as not done."""
 
-    spark: SparkSession
-    folder: str
-    fetch: Fetcher
-    parts: list[str] = field(default_factory=list)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._n_begun = sum(name.startswith("part=") for name in files.list_names(spark, folder))
+        begun = map(self._part, range(self._n_begun))
+        self.parts = [part for part in begun if files.is_complete(spark, part)]
 
-    def __post_init__(self) -> None:
-        while files.is_complete(self.spark, self._next_part()):
-            self.parts.append(self._next_part())
-
-    def _next_part(self) -> str:
-        return files.join(self.folder, f"part={len(self.parts)}")
+    def _part(self, number: int) -> str:
+        return files.join(self._folder, f"part={number}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(FETCHED_PAGES.schema).parquet(*self.parts)
+        return self._spark.read.schema(FETCHED_PAGES.schema).parquet(*self.parts)
 
     def unanswered(self, urls: DataFrame) -> DataFrame:
         if not self.parts:
             return urls
         return urls.join(self.read().where(is_answered()), "url", "left_anti")
 
-    def add(self, urls: DataFrame) -> None:
-        fetch_id = F.xxhash64("url", F.lit(self._next_part())).alias("fetch_id")
-        save_table(self.fetch(urls).select(fetch_id, "*"), self._next_part(), replace=True)
-        self.parts.append(self._next_part())
+    def add(self, attempts: DataFrame) -> None:
+        part = self._part(self._n_begun)
+        self._n_begun += 1
+        save_table(attempts.withColumn("fetch_id", F.xxhash64("url", F.lit(part))), part)
+        self.parts.append(part)
 
 
 class _Extent(NamedTuple):
     """What the answers so far say about the length of a class's listing."""
 
     last_answered: int
+    last_with_new_link: int | None
     first_past_end: int | None
     n_past_end: int
 
@@ -91,15 +87,15 @@ def _extents(answers: DataFrame) -> dict[str, _Extent]:
     extents = (
         answers.join(F.broadcast(last_new), "size_class", "left")
         .groupBy("size_class")
-        .agg(F.max("page"), F.min(past_end), F.count(past_end))
+        .agg(F.max("page"), F.max("last_new"), F.min(past_end), F.count(past_end))
     )
     return {label: _Extent(*figures) for label, *figures in extents.collect()}
 
 
 def _crawl_listings(
-    size_classes: DataFrame, probes: _AttemptLog, site: Site, follow_pages: bool
+    size_classes: DataFrame, probes: _AttemptLog, fetch: Fetcher, site: Site, follow_pages: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The attempts on real listing pages, and the links on these pages."""
+    """The best attempt on each real listing page, and the links on these pages. Logs any gaps."""
 
     def urls_of(labels: list[str], first: int, last: int) -> DataFrame:
         page = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page")
@@ -113,7 +109,7 @@ def _crawl_listings(
         wave = urls_of(open_classes, first, last)
         wanted = probes.unanswered(wave) if is_restart else wave
         if not (is_restart and wanted.isEmpty()):
-            probes.add(wanted)
+            probes.add(fetch(wanted))
         links = F.array_compact(extract_items(F.when(F.col("success"), F.col("html")))["link"])
         answered = probes.read().where(is_answered()).join(wave, "url")
         found = materialize(answered.select("size_class", "page", links.alias("links")), "links")
@@ -127,21 +123,30 @@ def _crawl_listings(
         ]
         first, last = last + 1, 2 * last
 
-    ends = [F.when(F.col("size_class") == c, own.first_past_end) for c, own in extents.items()]
-    real = asked.where((F.col("page") == 1) | (F.col("page") < F.coalesce(*ends, F.lit(first))))
+    def of_class(figure: str, otherwise: int) -> Column:
+        size_class = F.col("size_class")
+        known = (F.when(size_class == c, getattr(own, figure)) for c, own in extents.items())
+        return F.coalesce(*known, F.lit(otherwise))
+
+    before_end = asked.where(F.col("page") < of_class("first_past_end", first))
+    if n_gaps := probes.unanswered(before_end).count():
+        log.warning("The crawl is incomplete: %d listing pages failed. Run it again.", n_gaps)
+    real = asked.where(F.col("page") <= of_class("last_with_new_link", 1))
     listings = best_attempts(probes.read().join(real, "url", "left_semi"), "fetch_id")
     return listings, answers.select(F.explode("links").alias("link"))
 
 
-def _crawl_details(urls: DataFrame, details: _AttemptLog, pages_per_commit: int) -> None:
-    wanted = materialize(details.unanswered(urls.distinct()), "detail-urls")
+def _crawl_details(
+    urls: DataFrame, pages: _AttemptLog, fetch: Fetcher, pages_per_commit: int
+) -> None:
+    wanted = materialize(pages.unanswered(urls.distinct()), "detail-urls")
     n_buckets = math.ceil(wanted.count() / pages_per_commit)
     wanted = wanted.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(n_buckets)))
     if n_buckets > 1:
         path = scratch_path(urls.sparkSession, "detail-buckets")
         wanted = save_table(wanted.hint("rebalance", "bucket"), path, "bucket")
     for bucket in range(n_buckets):
-        details.add(wanted.where(F.col("bucket") == bucket))
+        pages.add(fetch(wanted.where(F.col("bucket") == bucket)))
 
 
 def crawl_site(
@@ -161,11 +166,9 @@ def crawl_site(
     and whatever else is missing. Without ``follow_pages`` only first pages are read.
     """
     size_classes = SIZE_CLASSES.read(spark, size_classes_path)
-    probes = _AttemptLog(spark, files.join(output, PROBES), fetch)
-    listings, links = _crawl_listings(size_classes, probes, site, follow_pages)
-    gaps = save_table(listings, files.join(output, LISTINGS), replace=True).where(~is_answered())
-    if n_gaps := gaps.count():
-        log.warning("The crawl is incomplete: %d listing pages failed. Run it again.", n_gaps)
+    probes, pages = _AttemptLog(spark, files.join(output, PROBES)), _AttemptLog(spark, output)
+    listings, links = _crawl_listings(size_classes, probes, fetch, site, follow_pages)
+    pages.add(pages.unanswered(listings))
     urls = links.select(site.detail_url("link").alias("url"))
-    _crawl_details(urls, _AttemptLog(spark, output, fetch), pages_per_commit)
+    _crawl_details(urls, pages, fetch, pages_per_commit)
     return FETCHED_PAGES.read(spark, output).drop("part")

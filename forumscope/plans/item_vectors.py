@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,12 @@ from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import embed
 from forumscope.operators.posts import current_posts
 from forumscope.operators.similarity import DEFAULT_HITS
-from forumscope.plans.steps import is_pending
 from forumscope.plans.vector_index import MODELS, build_index, describe_index, search_index
 from forumscope.plans.vector_maps import cluster_vectors, project_vectors
 from forumscope.plans.vector_store import build_vector_store, read_vector_store
 from forumscope.sources import files
 from forumscope.sources.merge_table import MergeTable
-from forumscope.sources.scratch import materialize
+from forumscope.sources.scratch import materialize, scratch_path
 from forumscope.sources.tables import require_columns, spread
 from forumscope.tasks import run_together
 
@@ -62,6 +62,17 @@ def _for_each_source(
     return reduce(DataFrame.union, run_together(spark, [partial(run, name) for name in texts]))
 
 
+def _complete_index(vectors: DataFrame, folder: str, k: int) -> str:
+    """The path of an index of ``vectors``. It is built unless an earlier run finished one."""
+    for attempt in count():
+        index = files.join(folder, f"index-{attempt}")
+        if not files.exists(vectors.sparkSession, index):
+            build_index(vectors, index, key=KEY, k=k)
+            return index
+        if files.is_complete(vectors.sparkSession, files.join(index, MODELS)):
+            return index
+
+
 def embed_and_search(
     records: DataFrame,
     dump: DataFrame,
@@ -76,9 +87,7 @@ def embed_and_search(
     asked = materialize(_embedded(questions, "query_id", model), "questions")
 
     def search(vectors: DataFrame, folder: str) -> DataFrame:
-        index = files.join(folder, "index")
-        if is_pending(spark, files.join(index, MODELS)):
-            build_index(vectors, index, key=KEY, k=k)
+        index = _complete_index(vectors, folder, k)
         n_indexed = describe_index(spark, index).agg(F.sum("n_vectors")).scalar()
         return search_index(asked, index, k=k).withColumn("n_indexed", n_indexed)
 
@@ -90,13 +99,14 @@ def embed_and_map(
     records: DataFrame, dump: DataFrame, output: str, *, model: Model = STAND_IN, k: int = 12
 ) -> DataFrame:
     """Embed and store all records and posts, and give each a cluster and two coordinates."""
+    spark = records.sparkSession
 
-    def chart(vectors: DataFrame, folder: str) -> DataFrame:
+    def chart(vectors: DataFrame, _folder: str) -> DataFrame:
         jobs = [
-            partial(project_vectors, vectors, files.join(folder, "coordinates"), keys=[KEY]),
-            partial(cluster_vectors, vectors, files.join(folder, "clusters"), keys=[KEY], k=k),
+            partial(project_vectors, vectors, scratch_path(spark, "coordinates"), keys=[KEY]),
+            partial(cluster_vectors, vectors, scratch_path(spark, "clusters"), keys=[KEY], k=k),
         ]
-        coordinates, clusters = run_together(vectors.sparkSession, jobs)
+        coordinates, clusters = run_together(spark, jobs)
         return coordinates.join(clusters, KEY)
 
     points = _for_each_source(records, dump, output, model, chart)

@@ -46,10 +46,10 @@ def _save_index(vectors: DataFrame, index_path: str, key: str, k: int, recall: f
     models = broadcast_if_small(vectors.groupBy("model_id").agg(*shapes))
     placed, centres = grow_tree(vectors, key, models.agg(F.max("n_vectors")).first()[0] or 0)
     in_order = placed.hint("rebalance", *PLACE).sortWithinPartitions("model_id", "cell")
-    placed = save_table(in_order, files.join(index_path, VECTORS), replace=True)
-    cells = save_table(with_sizes(centres, placed), files.join(index_path, CELLS), replace=True)
+    placed = save_table(in_order, files.join(index_path, VECTORS))
+    cells = save_table(with_sizes(centres, placed), files.join(index_path, CELLS))
     margins = measure_margins(placed, key, cells, models, k, recall)
-    save_table(margins, files.join(index_path, MODELS), replace=True)
+    save_table(margins, files.join(index_path, MODELS))
 
 
 def build_index(

@@ -57,7 +57,7 @@ def cluster_vectors(
     """
     points = _points(_of_model(vectors, model_id), keys, dimension, by_direction)
     clustered = cluster_points(points, "key", k)
-    return save_table(clustered.select("key.*", "cluster_id", "distance"), output, replace=True)
+    return save_table(clustered.select("key.*", "cluster_id", "distance"), output)
 
 
 def project_vectors(
@@ -78,7 +78,7 @@ def project_vectors(
     projected = pca.project(points, n_components=n_components)
     coordinates = projected.columns[len(points.columns) :]
     width = F.size(VECTOR).alias("dimension")
-    return save_table(projected.select("key.*", width, *coordinates), output, replace=True)
+    return save_table(projected.select("key.*", width, *coordinates), output)
 
 
 def map_vectors(
@@ -99,4 +99,4 @@ def map_vectors(
     k = round(_NEIGHBOURS_PER_PERPLEXITY * perplexity)
     neighbours = neighbours_within_models(points, "id", k, _NEIGHBOUR_RECALL)
     layout = tsne.lay_out(points, neighbours, perplexity)
-    return save_table(layout.withColumnRenamed("id", key), output, replace=True)
+    return save_table(layout.withColumnRenamed("id", key), output)

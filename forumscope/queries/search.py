@@ -65,8 +65,8 @@ def growth_question_check(spark: SparkSession, data_dir: str, model: Model = STA
 
 def post_search(spark: SparkSession, data_dir: str, model: Model = STAND_IN) -> DataFrame:
     """The posts and comments closest to the text of each question."""
-    corpus = embedded_posts(current_posts(POSTS.load(spark, data_dir)), model)
-    hits = search.search_by_text(SEARCH_QUERIES.load(spark, data_dir), corpus, ["post_id"], model)
+    questions, dump = SEARCH_QUERIES.load(spark, data_dir), POSTS.load(spark, data_dir)
+    hits = search.search_posts(questions, dump, model)
     return hits.select(*_HIT, "post_id", "score", "community", "text")
 
 

@@ -140,10 +140,12 @@ def test_a_crawl_follows_pages_records_failures_and_feeds_ingestion(spark, sampl
     # The first pages of the six other classes are missing. Requests past an end are no rejects.
     assert sorted(row.reason for row in rejects) == ["fetch_failed"] + ["listing_failed"] * 6
 
-    saved = modification_times(output / "_probes") | modification_times(output / "part=0")
+    saved, probes = modification_times(output), modification_times(output / "_probes")
     fetched = crawl_site(spark, size_classes, str(output), fetch=made_up_site(40))
     assert loaded_details(fetched) == list(range(1, 41))
-    assert modification_times(output / "_probes") | modification_times(output / "part=0") == saved
+    assert fetched.count() == len(by_url) + 1
+    assert modification_times(output).items() >= saved.items()
+    assert modification_times(output / "_probes") == probes
 
 
 @pytest.mark.parametrize("down, n_found", [(range(25, 33), 92), (range(25, 200), 24)])
@@ -155,7 +157,7 @@ def test_a_restart_fills_the_gap_of_an_outage(spark, sample_dir, tmp_path, caplo
     caplog.clear()
     repaired = crawl(fetch=made_up_site(100))
     assert loaded_details(repaired) == list(range(1, 101))
-    assert repaired.count() == 206 and "incomplete" not in caplog.text
+    assert repaired.select("url").distinct().count() == 206 and "incomplete" not in caplog.text
 
 
 def test_a_stop_among_the_detail_pages_keeps_the_finished_ones(spark, sample_dir, tmp_path):

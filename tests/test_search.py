@@ -11,6 +11,7 @@ from forumscope.operators import cells, pairing
 from forumscope.operators.search import questions_from
 from forumscope.operators.similarity import all_scores, nearest
 from forumscope.operators.vector_tables import usable
+from forumscope.plans.posts import embed_posts
 from forumscope.plans.search import crawl_to_search
 from forumscope.plans.vector_index import (
     build_index,
@@ -19,10 +20,11 @@ from forumscope.plans.vector_index import (
     search_index,
 )
 from forumscope.plans.vector_store import build_vector_store, update_vector_store
-from forumscope.queries import posts, search, search_sql, vectors_sql
+from forumscope.queries import search, search_sql, vectors_sql
 from forumscope.sources.tables import (
     COMMUNITY_RECORDS,
     CRAWL_RESULTS,
+    POSTS,
     RECORD_VECTORS,
     SEARCH_QUERIES,
     SIZE_CLASSES,
@@ -195,7 +197,7 @@ def test_each_of_twenty_models_is_divided_at_its_own_width(spark, tmp_path, monk
 def test_scored_pairs_of_weakly_clustered_posts_grow_less_than_quadratically(
     spark, large_sample_dir, tmp_path
 ):
-    vectors = posts.embed_posts(spark, large_sample_dir).withColumn("model_id", F.lit("m"))
+    vectors = embed_posts(spark, POSTS.path_in(large_sample_dir), str(tmp_path / "vectors"))
     questions = vectors.where("post_id % 200 = 1").withColumnRenamed("post_id", "query_id")
     asked, n_pairs = questions.orderBy("query_id").collect(), []
     for step in (4, 1):
