@@ -66,7 +66,7 @@ def _has_letter() -> Column:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """``weights`` is the landmarks' presence rows times their dual coefficients, per language.
 
     Multiplying these first makes the cost of scoring independent of the number of landmarks.
@@ -101,7 +101,7 @@ def _examples(labelled: DataFrame, per_language: int) -> tuple[tuple[str, ...],
 
 def fit_languages(
     labelled: DataFrame, per_language: int = 1_000, n_landmarks: int = 256, ridge: float = 0.01
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Learn each non-null ``lang`` against the rest, from the texts that have a letter.
 
     A hash of ``doc_id`` picks about ``per_language`` examples of each language, or all it has.
@@ -110,7 +110,7 @@ def fit_languages(
     languages, examples = _examples(labelled, per_language)
     chosen = examples.orderBy("rank", "lang", "bits").limit(n_landmarks).toArrow()
     if not len(chosen):
-        return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << HASH_BITS), np.float32))
+        return LanguageClassifier((UNDETERMINED,), np.zeros((1, 1 << HASH_BITS), np.float32))
     packed = chosen["bits"].combine_chunks()
     shape = len(packed), len(packed) + len(languages)
 
@@ -131,10 +131,10 @@ def fit_languages(
     dual = whiten @ np.linalg.solve(system, whiten.T @ moments)
     learned = np.flatnonzero(moments.any(axis=0))
     weights = dual.T[learned].astype(np.float32) @ landmarks
-    return LanguageModel(tuple(languages[i] for i in learned), weights)
+    return LanguageClassifier(tuple(languages[i] for i in learned), weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` for its whole text, and a ``score``.
 
     The score is the winner's regression output, cut to the range 0 to 1; ties go to the first
