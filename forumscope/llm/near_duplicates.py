@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +82,16 @@ def _sieve(
             blocks = to_binaries(keys.astype(np.uint32), sizes), to_binaries(owners, sizes)
             yield pa.record_batch([shards, *blocks], ["shard", "keys", "owners"])
 
-    def count_unshared(shard: pa.Table) -> pa.Table:
+    def list_unshared(shard: pa.Table) -> pa.Table:
         keys, owners = (flat_bytes(shard[name].combine_chunks())[0] for name in ("keys", "owners"))
         _, owners = _sole_owners(keys.view(np.uint32).astype(np.int64), owners.view(np.int64))
-        counts = pc.value_counts(owners[owners != _SEVERAL_OWNERS])
-        return pa.table(counts.flatten(), ["set_id", "n_unshared"])
+        return pa.table({"set_id": owners[owners != _SEVERAL_OWNERS]})
 
     blocks = map_batches(source, deal, "shard bigint, keys binary, owners binary")
     unshared = (
-        map_groups(blocks, ["shard"], count_unshared, "set_id bigint, n_unshared bigint")
+        map_groups(blocks, ["shard"], list_unshared, "set_id bigint")
         .groupBy("set_id")
-        .agg(F.sum("n_unshared").alias("n_unshared"))
+        .agg(F.count("*").alias("n_unshared"))
     )
     may_link = 100 * F.zeroifnull("n_unshared") <= (100 - percent) * F.col("n_shingles")
     sieved = sets.join(unshared, "set_id", "left").where(may_link).select(*sets.columns)
