@@ -6,9 +6,9 @@ No step loses a link, short of a collision of 64-bit hashes:
 2. A set with too many shingles that occur in no other set can be similar to none, and is set aside.
 3. PartEnum signatures put similar sets into a common bucket.
 4. Each set is verified against one likely partner, which connects most groups of copies at once.
-5. In buckets that still span several components, pivots are verified against the members of other
-   components. Sets that are already connected are never compared, so a group of n near copies costs
-   about n comparisons.
+5. Crowded buckets that still span several components are split by their sets' rarest shingles.
+6. In the buckets that are left, pivots are verified against the members of other components. Sets
+   that are connected are never compared, so a group of n near copies costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumscope.llm.batches import flat_bytes, text_slices, to_binaries
@@ -37,7 +37,10 @@ SIMILARITY_PERCENT = 80
 _FIRST_SIEVE_MARGIN = 1.6
 _SHINGLES_PER_SHARD = 500_000
 _SEVERAL_OWNERS = 0
-_PIVOT_GROWTH = 16
+_CROWDED_BUCKET = 16
+_FIRST_PIVOTS = 4
+_PIVOT_GROWTH = 128
+_MEMBER = ("signature", "set_id", "size", "reach")
 
 _SetReader = Callable[[Iterator[pa.RecordBatch]], Iterator[ShingleSets]]
 
@@ -115,8 +118,9 @@ def _linkable_sets(texts: DataFrame, entries: DataFrame, width: int, percent: in
 
 
 def _buckets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The ``signature`` and ``set_id`` of each bucket member, and the bucket's ``first`` set.
+    """The members of the buckets, with each bucket's ``first`` set.
 
+    A member's ``reach`` is the largest size of a partner that it looks for in this bucket.
     Each set drops its spare signatures from the most frequent down. Those are the ones over empty
     cells or boilerplate, which would gather unrelated sets in proportion to the corpus.
     """
@@ -136,8 +140,37 @@ def _buckets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         lookup(signed, shared, ["signature"], "inner")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") > F.col("n_spare"))
+        .withColumn("reach", _reach(F.col("size"), scheme.percent))
+    )
+    return materialize(members.select(*_MEMBER, "first"), "buckets")
+
+
+def _reach(n_shareable: Column, percent: int) -> Column:
+    """The largest set that can be similar to one of ``size`` with at most this much in common."""
+    return F.floor((100 + percent) * n_shareable.cast("long") / percent) - F.col("size")
+
+
+def _buckets_by_rarity(sets: DataFrame, percent: int) -> DataFrame:
+    """Finer buckets, in which similar ``sets`` meet at the rarest shingle that they share.
+
+    They can then share only commoner ones besides, which limits their reach (the positional filter
+    of Xiao et al., 2008). The near misses around a much-copied text thus reach almost none of it.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _read_stored(batches):
+            owners = [np.repeat(own, found.sizes) for own in (found.fingerprints(), found.sizes)]
+            yield pa.record_batch([found.hashes.view(np.int64), *owners], list(_MEMBER[:3]))
+
+    shingles = map_batches(sets, list_shingles, "signature bigint, set_id bigint, size bigint")
+    shared = shingles.groupBy("signature").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
+    return (
+        lookup(shingles, shared, ["signature"], "inner")
+        .withColumn("reach", _reach(F.row_number().over(commonest_first), percent))
+        .where(100 * F.col("reach") >= percent * F.col("size"))
+        .select(*_MEMBER)
     )
-    return materialize(members.select("signature", "set_id", "first"), "buckets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -154,16 +187,40 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with their ``root`` and the ``main`` one."""
-    members = with_root(members.select("signature", "set_id"), roots, "set_id", "root")
+    """The members of buckets with several components. An ``outsider`` is not in the largest."""
+    members = with_root(members.select(*_MEMBER), roots, "set_id", "root")
     mixed = (
         members.groupBy("signature", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
         .groupBy("signature")
-        .agg(F.count("*").alias("n_roots"), F.max_by("root", "count").alias("main"))
+        .agg(
+            F.count("*").alias("n_roots"),
+            F.sum("count").alias("n_members"),
+            F.min("smallest").alias("smallest"),
+            F.max_by("root", F.struct("count", "root")).alias("main"),
+        )
         .where(F.col("n_roots") > 1)
     )
-    return materialize(lookup(members, mixed, ["signature"], "inner"), "open-buckets")
+    found = (
+        lookup(members, mixed, ["signature"], "inner")
+        .where(F.col("reach") >= F.col("smallest"))
+        .select(*members.columns, "n_members", (F.col("root") != F.col("main")).alias("outsider"))
+    )
+    return materialize(found, "open-buckets")
+
+
+def _pairs_with(pivots: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct pairs of a pivot and a member of another component, each within reach."""
+    asking = pivots.select("signature", F.struct("*").alias("pivot"))
+    sizes = members.select("signature", "size").distinct()
+    wanted = lookup(asking, sizes, ["signature"], "inner").where("size <= pivot.reach")
+    ids = "set_id", "pivot.set_id"
+    return (
+        lookup(members, wanted, ["signature", "size"], "inner")
+        .where("root != pivot.root and pivot.size <= reach")
+        .select(F.greatest(*ids).alias("a"), F.least(*ids).alias("b"))
+        .distinct()
+    )
 
 
 def _linked_sets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -177,17 +234,18 @@ def _linked_sets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         .agg(F.max_by("first", "count").alias("b"))
     )
     roots = connect(_verified(likeliest, sets, scheme))
-    n_pivots = _PIVOT_GROWTH
-    while (members := _open_buckets(members, roots)).count():
-        # Pivots come from outside the main component, so its members never meet each other.
-        outsiders = members.where(F.col("root") != F.col("main"))
-        pivots = top_per_key(outsiders, ["signature"], ["set_id"], n_pivots, "place")
-        sides = members.select("signature", F.col("set_id").alias("a"), "root")
-        others = pivots.select("signature", F.col("set_id").alias("b"), F.col("root").alias("other"))
-        pairs = lookup(sides, others, ["signature"], "inner").where(F.col("root") != F.col("other"))
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        roots = connect(_verified(pairs.distinct(), sets, scheme), roots)
-        members = members.join(pivots, ["signature", "set_id"], "left_anti")
+    members, is_crowded = _open_buckets(members, roots), F.col("n_members") > _CROWDED_BUCKET
+    if members.where(is_crowded).count():
+        crowd = sets.join(members.where(is_crowded), "set_id", "left_semi")
+        finer = materialize(_buckets_by_rarity(crowd, scheme.percent), "finer-buckets")
+        members = _open_buckets(members.where(~is_crowded).select(*_MEMBER).union(finer), roots)
+    n_pivots, most_typical_first = _FIRST_PIVOTS, [F.col("size") - F.col("reach"), "set_id"]
+    # A pivot meets all who may link to it and leaves, so the outsiders join or are used up.
+    while members.where("outsider").count():
+        sides = ["signature", "outsider"]
+        pivots = top_per_key(members, sides, most_typical_first, n_pivots, "place")
+        roots = connect(_verified(_pairs_with(pivots, members), sets, scheme), roots)
+        members = _open_buckets(members.join(pivots, ["signature", "set_id"], "left_anti"), roots)
         n_pivots *= _PIVOT_GROWTH
     return roots
 
@@ -211,7 +269,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     linked = with_root(entries.where("n_shingles > 0"), roots, "set_id", "root")
     smallest_known_id = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]
     leaders = linked.groupBy("root").agg(smallest_known_id.alias("leader"))
-    alone = entries.where("n_shingles = 0").select("row", "n_shingles", F.col("row").alias("leader"))
+    alone = entries.where("n_shingles = 0").drop("set_id").withColumn("leader", F.col("row"))
     return lookup(linked, leaders, ["root"]).select(*alone.columns).unionByName(alone)
 
 
@@ -220,9 +278,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    Words are split at ASCII white space, with A-Z in lower case. A document's set holds its distinct
-    runs of ``width`` words, or all its words as one if it has fewer. Two documents link if their
-    intersection is at least ``percent`` of their union, and ``component_id`` is the smallest
+    Words are split at ASCII white space, with A-Z in lower case. A document's set holds its
+    distinct runs of ``width`` words, or all its words as one if it has fewer. Two documents link if
+    their intersection is at least ``percent`` of their union, and ``component_id`` is the smallest
     non-null id that links reach. A null or blank text has an empty set and links with nothing.
     """
     return _grouped_rows(docs, width, percent).select(

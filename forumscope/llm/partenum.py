@@ -18,7 +18,7 @@ from forumscope.llm.batches import offsets_of, owners_of, places_in
 from forumscope.llm.shingles import ShingleSets
 from forumscope.llm.words import mix
 
-SIGNATURE_SCHEMA = "set_id bigint, band int, n_spare int, signature bigint"
+SIGNATURE_SCHEMA = "set_id bigint, size bigint, band int, n_spare int, signature bigint"
 
 _CELLS = 3
 _LARGEST_SET = 1 << 31
@@ -83,6 +83,7 @@ class PartEnum:
         return pa.table(
             {
                 "set_id": sets.fingerprints()[owners],
+                "size": sets.sizes[owners],
                 "band": bands[owners].astype(np.int32),
                 "n_spare": n_spare[owners].astype(np.int32),
                 "signature": mix(mix(others, places_in(n_cells)), bands[owners]).view(np.int64),

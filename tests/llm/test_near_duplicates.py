@@ -47,14 +47,18 @@ def families(seed):
     for family, length in enumerate([5, 8, 9, 12, 20, 45, 60, 100, 100, 400]):
         members = [invented_words(f"{seed} {family}", length)]
         for _ in range(45):
-            members.append(edited(chooser.choice(members), chooser.randint(0, 1 + length // 35), chooser))
+            parent, n_edits = chooser.choice(members), chooser.randint(0, 1 + length // 35)
+            members.append(edited(parent, n_edits, chooser))
         texts += [" ".join(words) for words in members]
     chooser.shuffle(texts)
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("width, percent", [(5, 80), (2, 55), (3, 100)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize(
+    "width, percent, crowded", [(5, 80, 1), (5, 80, 99), (2, 55, 6), (3, 100, 6)]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, crowded):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BUCKET", crowded)
     monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SHARD", 2_000)
     monkeypatch.setattr(near_duplicates, "_PIVOT_GROWTH", 3)
     rows = families(width) + ODD_DOCUMENTS
@@ -88,7 +92,7 @@ def test_similar_sets_share_more_than_their_spare_signatures(percent):
         assert any(len(own) > own[0] >= 0 for own in spares.values())
 
 
-def test_a_large_group_and_shared_passages_cost_linear_work(spark, monkeypatch):
+def test_a_large_group_its_near_misses_and_shared_passages_cost_linear_work(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
     def counting(pairs, *rest):
@@ -98,8 +102,12 @@ def test_a_large_group_and_shared_passages_cost_linear_work(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     chooser, base, passage = random.Random(0), invented_words("base", 200), invented_words("p", 60)
     copies = [edited(base, 1, chooser) + [str(i)] for i in range(1_500)]
-    quoting = [passage + invented_words(i, 25) for i in range(1_500)]
-    docs = documents(spark, enumerate(map(" ".join, copies + quoting)))
+    quoting = [passage + invented_words(i, 25) for i in range(750)]
+    misses = [
+        [f"{i}x{place}" if place in replaced else word for place, word in enumerate(base)]
+        for i, replaced in ((i, chooser.sample(range(5, 195, 5), 6)) for i in range(750))
+    ]
+    docs = documents(spark, enumerate(map(" ".join, copies + quoting + misses)))
     groups = dict(find_near_duplicates(docs).select("doc_id", "component_id").collect())
     assert groups == {i: 0 if i < 1_500 else i for i in range(3_000)}
     assert sum(compared) < 3 * 1_500
