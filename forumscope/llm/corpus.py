@@ -33,9 +33,9 @@ def draw(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it proves small. Else joins shuffle."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:

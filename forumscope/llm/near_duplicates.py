@@ -40,6 +40,8 @@ _SEVERAL_OWNERS = 0
 _CROWDED_BUCKET = 16
 _FIRST_PIVOTS = 4
 _PIVOT_GROWTH = 128
+# Up to this many are picked within each task, so a large bucket never passes whole through one.
+_MOST_PIVOTS_PER_PASS = 1_000
 _MEMBER = ("signature", "set_id", "size", "reach")
 
 _SetReader = Callable[[Iterator[pa.RecordBatch]], Iterator[ShingleSets]]
@@ -246,7 +248,7 @@ def _linked_sets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         pivots = top_per_key(members, sides, most_typical_first, n_pivots, "place")
         roots = connect(_verified(_pairs_with(pivots, members), sets, scheme), roots)
         members = _open_buckets(members.join(pivots, ["signature", "set_id"], "left_anti"), roots)
-        n_pivots *= _PIVOT_GROWTH
+        n_pivots = min(n_pivots * _PIVOT_GROWTH, _MOST_PIVOTS_PER_PASS)
     return roots
 
 

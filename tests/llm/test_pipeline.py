@@ -1,10 +1,10 @@
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from forumscope.llm import corpus, pseudonyms
 from forumscope.llm.tables import DOCUMENTS
 from forumscope.sources.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, documents, invented_words
@@ -15,7 +15,14 @@ def invented_text(seed, *more: str) -> str:
     return " ".join([*invented_words(seed, 80), *more])
 
 
-def test_each_stage_acts_on_its_own_cases_and_leaves_the_others_alone(spark, sample_dir):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_each_stage_acts_on_its_own_cases_and_leaves_the_others_alone(
+    spark, sample_dir, settings, monkeypatch, may_broadcast
+):
+    if not may_broadcast:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(pseudonyms, "_MAX_BROADCAST_MENTIONS", 0)
     item = max((row["text"] for row in read_rows(sample_dir, "benchmark")), key=len)
     # The insults and the address are made up for the test.
     planted = [
@@ -55,7 +62,7 @@ def test_the_length_column_follows_the_text(spark, sample_dir):
 @pytest.mark.parametrize("n_documents", [0, 1_000])
 def test_a_whole_run(spark, sample_dir, tmp_path, n_documents):
     for name in ("documents", "labels", "benchmark"):
-        table: pa.Table = pq.read_table(f"{sample_dir}/{name}.parquet")
+        table = pq.read_table(f"{sample_dir}/{name}.parquet")
         pq.write_table(table.slice(0, n_documents), tmp_path / f"{name}.parquet")
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
     assert 0.7 * n_documents <= len({piece["doc_id"] for piece in pieces}) <= 0.9 * n_documents
