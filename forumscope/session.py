@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,8 +18,10 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Without Hadoop's native library, the default manager starts a process for every local rename.
 LOCAL_SETTINGS = {
+    # Over TCP, every short Python task waits tens of milliseconds for acknowledgements.
+    "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
+    # Without Hadoop's native library, the default manager starts a process for every local rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
