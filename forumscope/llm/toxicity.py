@@ -37,6 +37,7 @@ STEM_BYTES = (4, 5, 6, 7)
 _SEPARATORS = string.whitespace + string.punctuation
 _MAX_CANDIDATES = 200_000
 _MIN_TOXIC_TEXTS = 3
+_MIN_TOXIC_SHARE = 0.25
 # The G statistic that a term with no bearing on toxicity exceeds about once in 10,000 times.
 _MIN_EVIDENCE = 14.0
 # Counts are discounted in texts over this length, where a stray term is more likely chance.
@@ -99,7 +100,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, column: str = "text") -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null scores like the empty text: lowest."""
+        """From 0 to 1, how likely a whole text is toxic. Null and empty texts score lowest."""
 
         def scores(texts: pa.Array) -> pa.Array:
             margins = [np.zeros(0)]
@@ -135,8 +136,8 @@ def _candidate_terms(confirmed: DataFrame) -> Lexicon:
     return Lexicon(common.limit(_MAX_CANDIDATES).toArrow()["term"].to_numpy())
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The terms whose share of confirmed texts is most surely above that of unlabelled texts."""
+def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> Lexicon:
+    """The terms that make a text likely to be toxic, by the strength of the evidence."""
     candidates = _candidate_terms(examples.where("confirmed"))
     width = len(candidates.terms) + 1
 
@@ -151,7 +152,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> Lexicon:
     observed = np.stack([present, sizes - present]) + np.finfo(float).eps
     expected = observed.sum(0) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
     evidence = 2 * (observed * np.log(observed / expected)).sum((0, 1))
-    evidence[observed[0, 1] < expected[0, 1]] = 0
+    in_unlabelled, in_toxic = observed[0] / observed.sum(0)
+    # With many examples, even everyday words are surely a little more common on one side.
+    evidence[prior * in_toxic <= max(prior, _MIN_TOXIC_SHARE) * in_unlabelled] = 0
     best = np.argsort(-evidence, kind="stable")[:max_terms]
     return Lexicon(candidates.terms[best[evidence[best] >= _MIN_EVIDENCE]])
 
@@ -210,8 +213,8 @@ def fit_toxicity(
         raise ValueError(f"The prior must be at least 0 and below 1, not {prior}.")
     both = _sample(toxic, max_toxic, True).unionByName(_sample(unlabelled, max_unlabelled, False))
     examples = materialize(both, "toxicity-examples")
-    lexicon = _telling_terms(examples, max_terms)
-    if not len(lexicon.terms) or not prior:
+    lexicon = _telling_terms(examples, prior, max_terms)
+    if not len(lexicon.terms):
         log.warning("No term marks the confirmed toxic texts; every text will pass as clean.")
         return ToxicityModel(lexicon, np.zeros(len(lexicon.terms)), -np.inf)
 
@@ -231,7 +234,9 @@ def fit_toxicity(
     )
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, and ``predicted``, 1 from ``threshold`` on."""
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
