@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from forumscope.tasks import map_batches
 
 SLICE_BYTES = 2 << 20
+# A batch is held outside the heap by both the JVM and Python, and may by default be 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
 _MAX_PARTIAL_SUMS = 64
 _CORES_PER_PARTIAL_SUM = 8
@@ -24,6 +28,13 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)])
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep each one's peak for ever."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -32,6 +43,7 @@ def text_slices(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in runs(sizes, max_bytes):
             yield batch.slice(start, stop - start)
+    _return_free_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

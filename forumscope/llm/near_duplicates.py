@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumscope.llm.batches import flat_bytes, text_slices, to_binaries
+from forumscope.llm.batches import SMALL_BATCHES, flat_bytes, text_slices, to_binaries
 from forumscope.llm.components import connect, with_root
 from forumscope.llm.corpus import row_key, whole_text, with_ids, without_rows
 from forumscope.llm.partenum import SIGNATURE_SCHEMA, PartEnum
 from forumscope.llm.shingles import ShingleSets
 from forumscope.operators.keyed import first_per_key, lookup, top_per_key
+from forumscope.session import temporary_settings
 from forumscope.sources.scratch import materialize
 from forumscope.tasks import map_batches, map_groups
 
@@ -264,9 +265,10 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     keyed = docs.select(row_key(docs).alias("row"), whole_text().alias("text"))
     schema = f"row {dict(keyed.dtypes)['row']}, n_shingles bigint, set_id bigint"
-    entries = materialize(map_batches(keyed, describe, schema), "set-ids")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    roots = _linked_sets(_linkable_sets(texts, entries, width, percent), scheme)
+    with temporary_settings(docs.sparkSession, SMALL_BATCHES):
+        entries = materialize(map_batches(keyed, describe, schema), "set-ids")
+        roots = _linked_sets(_linkable_sets(texts, entries, width, percent), scheme)
 
     linked = with_root(entries.where("n_shingles > 0"), roots, "set_id", "root")
     smallest_known_id = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]

@@ -15,11 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.llm.batches import offsets_of, owners_of, places_in, text_slices, to_binaries
+from forumscope.llm.batches import (
+    SMALL_BATCHES,
+    offsets_of,
+    owners_of,
+    places_in,
+    text_slices,
+    to_binaries,
+)
 from forumscope.llm.corpus import whole_text
 from forumscope.llm.packing_plan import plan_sequences
 from forumscope.llm.tokens import SharedTokenizer
 from forumscope.operators.numbering import number_rows
+from forumscope.session import temporary_settings
 from forumscope.sources.scratch import materialize
 from forumscope.tasks import map_batches
 
@@ -85,7 +93,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
     kept. Pieces of equal length are placed in the order of their ids. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    with temporary_settings(pieces.sparkSession, SMALL_BATCHES):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)
     for length, n_pieces in pieces.groupBy(fitting).count().collect():

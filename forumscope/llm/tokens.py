@@ -32,10 +32,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        # Two Arrow arrays take a quarter of the memory of a dictionary.
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         self.by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -47,21 +50,25 @@ class Encoder:
             )
         ]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode([words[place] for place in new])):
-            encoded[place] = ids
-            if len(self._known) < _MAX_CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = ids
-        return encoded
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        new = np.setdiff1d(np.arange(len(distinct)), wanted_as[known], assume_unique=True)
+        words = distinct.take(new)
+        ids = pa.array(self._encode(to_values(words)), pa.large_binary())
+        if len(self._words) < _MAX_CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(words), _LONGEST_CACHED_WORD)
+            self._words = pa.concat_arrays([self._words, words.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
+        order = np.concatenate([wanted_as[known], new]).argsort()
+        return pa.concat_arrays([self._ids.take(known), ids]).take(order)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null ``texts`` in one array, and how many belong to each text."""
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            distinct = pa.array(self._encode_words(to_values(words.dictionary)), pa.large_binary())
+            distinct = self._encode_words(words.dictionary.cast(pa.string()))
             data, offsets = flat_bytes(distinct.take(words.indices))
             offsets = offsets[offsets_of(split.value_lengths().to_numpy())]
         else:
