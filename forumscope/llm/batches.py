@@ -18,9 +18,6 @@ SLICE_BYTES = 2 << 20
 # A batch is held outside the heap by both the JVM and Python, and may by default be 64 MB.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
-_MAX_PARTIAL_SUMS = 64
-_CORES_PER_PARTIAL_SUM = 8
-
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ``(start, stop)`` runs that exceed ``limit`` by under one item."""
@@ -88,21 +85,16 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of all vectors of ``size`` numbers that ``terms`` yields for the tasks of ``rows``.
 
-    The tasks' totals are added up by a second stage, so few arrive however many tasks there are.
+    Spark adds the tasks' totals up place by place, so no task gets more than a share of each.
     """
 
-    def add_up(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = sum(vectors, np.zeros(size))
-        if total.any():
-            yield pa.record_batch({"total": [total.tobytes()]})
-
-    def totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_sums = min(_MAX_PARTIAL_SUMS, 1 + cores // _CORES_PER_PARTIAL_SUM)
-    by_task = map_batches(rows, lambda batches: add_up(terms(batches)), "total binary")
-    partial = map_batches(
-        by_task.repartition(n_sums), lambda batches: add_up(totals_in(batches)), "total binary"
-    )
-    return sum(totals_in(partial.toArrow().to_batches()), np.zeros(size))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sum(terms(batches), np.zeros(size))
+        places = np.flatnonzero(own)
+        yield pa.record_batch({"place": places, "total": own[places]})
+
+    by_task = map_batches(rows, add_up, "place bigint, total double")
+    places, sums = by_task.groupBy("place").sum("total").toArrow().columns
+    total = np.zeros(size)
+    total[places.to_numpy()] = sums.to_numpy()
+    return total
