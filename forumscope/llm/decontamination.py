@@ -5,13 +5,13 @@ where an ignored word was replaced. Each hit is verified by comparing the words
 are lossless: one of them fits between the substitutions wherever these fall (Kucherov, Noé and
 Roytberg, "Multiseed Lossless Filtration", 2005).
 
-The corpus is never shuffled. Benchmark seeds are broadcast in blocks of bounded size, one scan of
-the corpus per block, and only verified overlaps leave a task.
+The corpus is hashed once, however large the benchmark. Few benchmark seeds are broadcast, and then
+only verified overlaps leave a task. Of many, only a Bloom filter of bounded size is broadcast, and
+the corpus seeds that pass it are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -23,8 +23,13 @@ from forumscope.llm.corpus import row_key, whole_text, without_rows
 from forumscope.sources.scratch import materialize
 
 # A seed with its surrounding words takes about 250 bytes.
-SEEDS_PER_BLOCK = 500_000
+MAX_BROADCAST_SEEDS = 500_000
 
+# The Bloom filter is a table of 64-bit slots. With two seeds in each, about one foreign seed in a
+# thousand passes. Past the last slot they fill up and let more pass, but never hold back a hit.
+_SEEDS_PER_SLOT = 2
+_MAX_SLOTS = 4_000_000
+_BITS_PER_SEED = 4
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -92,9 +97,42 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _verified_windows(docs: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Join the seeds, and keep per alignment the extent of the windows that obey the rule."""
-    hits = _seeds(docs, row_key(docs), rule).alias("doc").join(item_seeds.alias("item"), "seed")
+def _sieved(doc_seeds: DataFrame, item_seeds: DataFrame, n_item_seeds: int) -> DataFrame:
+    """All ``doc_seeds`` that are among the ``item_seeds`` and a few others, without a shuffle."""
+    n_slots = min(_MAX_SLOTS, 1 + n_item_seeds // _SEEDS_PER_SLOT)
+    slot = F.pmod("seed", F.lit(n_slots)).alias("slot")
+    # Each six of the seed's highest bits name one bit of its slot.
+    places = (F.shiftright("seed", 58 - 6 * i).bitwiseAND(63) for i in range(_BITS_PER_SEED))
+    one = F.lit(1).cast("long")
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+    )
+    bloom = item_seeds.groupBy(slot).agg(F.bit_or(bits).alias("bits"))
+    return (
+        doc_seeds.select("*", slot)
+        .join(F.broadcast(bloom), "slot")
+        .where(F.col("bits").bitwiseOR(bits) == F.col("bits"))
+        .select(*doc_seeds.columns)
+    )
+
+
+def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, max_broadcast_seeds: int) -> DataFrame:
+    """The pairs of equal seeds, with the two sides under the aliases ``doc`` and ``item``."""
+    n_item_seeds = item_seeds.count()
+    if n_item_seeds <= max_broadcast_seeds:
+        return doc_seeds.alias("doc").join(F.broadcast(item_seeds).alias("item"), "seed")
+    # The documents that share a passage are dealt out over all cores, and an item's seed is copied
+    # for just those salts that they have drawn.
+    n_salts = doc_seeds.sparkSession.sparkContext.defaultParallelism
+    likely = _sieved(doc_seeds, item_seeds, n_item_seeds)
+    likely = materialize(likely.withColumn("salt", F.pmod(F.hash("key"), F.lit(n_salts))), "seeds")
+    copies = likely.select("seed", "salt").distinct().join(item_seeds, "seed")
+    return likely.alias("doc").join(copies.alias("item"), ["seed", "salt"])
+
+
+def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per alignment of the ``hits``, the extent of the windows that obey the rule."""
     length = F.least("item.n_words", F.lit(rule.window))
     allowed = F.get(F.lit([rule.tolerance(n) for n in range(rule.window + 1)]), length)
 
@@ -124,28 +162,19 @@ def _verified_windows(docs: DataFrame, item_seeds: DataFrame, rule: OverlapRule)
 
 
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, seeds_per_block: int
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int
 ) -> DataFrame:
     items = benchmark.select("item_id", "text").distinct()
-    seeds = materialize(_seeds(items, F.col("item_id"), rule), "benchmark-seeds")
-    n_blocks = max(1, math.ceil(seeds.count() / seeds_per_block))
-    block = F.pmod(F.xxhash64("key", "place", "seed"), F.lit(n_blocks))
-    found = [
-        materialize(_verified_windows(docs, F.broadcast(seeds.where(block == i)), rule), "overlaps")
-        for i in range(n_blocks)
-    ]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("row", "item_id", "shift")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    )
+    item_seeds = materialize(_seeds(items, F.col("item_id"), rule), "benchmark-seeds")
+    hits = _hits(_seeds(docs, row_key(docs), rule), item_seeds, max_broadcast_seeds)
+    return materialize(_verified_windows(hits, rule), "overlaps")
 
 
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """One row per document, benchmark item (``item_id``, ``text``) and alignment that overlap.
 
@@ -153,7 +182,7 @@ def find_overlaps(
     count the words before the first overlapping window, and ``n_words`` reaches to the end of the
     last. Null and empty texts overlap nothing, and repeated rows count once.
     """
-    return _overlaps(docs, benchmark, rule, seeds_per_block).select(
+    return _overlaps(docs, benchmark, rule, max_broadcast_seeds).select(
         "row.doc_id",
         "item_id",
         F.col("start").alias("doc_start"),
@@ -166,7 +195,7 @@ def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """One row per input row, which sums up :func:`find_overlaps`.
 
@@ -175,7 +204,7 @@ def flag_contamination(
     """
     n_words = F.col("stop") - F.col("start")
     summary = (
-        _overlaps(docs, benchmark, rule, seeds_per_block)
+        _overlaps(docs, benchmark, rule, max_broadcast_seeds)
         .groupBy("row")
         .agg(
             F.count("*").alias("n_overlaps"),
@@ -199,7 +228,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """The rows of ``docs`` without any overlap, unchanged. Null and empty texts stay."""
-    return without_rows(docs, _overlaps(docs, benchmark, rule, seeds_per_block))
+    return without_rows(docs, _overlaps(docs, benchmark, rule, max_broadcast_seeds))

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from forumscope.llm import decontamination
 from forumscope.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -45,35 +46,52 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     assert found == {number for number, places in enumerate(patterns) if len(places) <= 2}
 
 
-@pytest.mark.parametrize("seeds_per_block", [100_000, 40])
-def test_overlaps_equal_those_of_brute_force(spark, seeds_per_block):
+@pytest.mark.parametrize("max_seeds, max_slots", [(100_000, 1_000), (40, 1_000), (40, 1)])
+def test_overlaps_equal_those_of_brute_force(spark, monkeypatch, max_seeds, max_slots):
+    monkeypatch.setattr(decontamination, "_MAX_SLOTS", max_slots)
     # With only two words, chance overlaps of every shape are common.
     chooser = random.Random(1)
     docs = [(i, " ".join(chooser.choices("ab", k=chooser.randint(0, 45)))) for i in range(60)]
     items = [(n, " ".join(chooser.choices("ab", k=n))) for n in (0, 3, 7, 9, 11, 12, 13, 20, 31)]
     found = find_overlaps(
-        documents(spark, docs), benchmark(spark, items), seeds_per_block=seeds_per_block
+        documents(spark, docs), benchmark(spark, items), max_broadcast_seeds=max_seeds
     )
     expected = list(plain_overlaps(docs, items))
     assert len(expected) > 100
     assert_same_rows(rows_of(found), expected)
 
 
-def test_odd_rows_ties_and_other_spellings(spark):
+def test_a_large_benchmark_shuffles_few_seeds_and_spreads_a_shared_passage(spark, written):
+    items = [(0, " ".join(ITEM)), *((n, " ".join(invented_words(n, 40))) for n in range(1, 300))]
+    texts = [invented_words(f"doc {i}", 200) + ITEM * (i % 3 == 0) for i in range(300)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_overlaps(docs, benchmark(spark, items), max_broadcast_seeds=100)
+    assert_same_rows(rows_of(found), [(i, 0, 200, 0, 13) for i in range(0, 300, 3)])
+    _, shuffled, _ = written
+    n_clean_seeds = 200 * (194 + 192)
+    assert shuffled.where("key.doc_id % 3 > 0").count() < 0.005 * n_clean_seeds
+    salts = shuffled.where("place >= 200").select("salt").distinct()
+    assert salts.count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("max_seeds", [100_000, 0])
+def test_odd_rows_ties_and_other_spellings(spark, max_seeds):
     leak = (1, f"Some words before. {', '.join(ITEM).upper()}!\nAnd after.")
     docs = documents(spark, [leak, leak, (None, leak[1]), *ODD_DOCUMENTS])
     text = " ".join(ITEM)
     items = benchmark(spark, [(8, text), (7, text), (7, text), (2, None), (3, ""), (None, "one")])
     clean = [(doc_id, False, 0, 0, None) for doc_id, _ in ODD_DOCUMENTS]
     leaks = [(doc_id, True, 2, 13, 7) for doc_id in (1, 1, None)]
-    assert_same_rows(rows_of(flag_contamination(docs, items)), clean + leaks)
-    kept = drop_contaminated(docs, items)
+    flags = flag_contamination(docs, items, max_broadcast_seeds=max_seeds)
+    assert_same_rows(rows_of(flags), clean + leaks)
+    kept = drop_contaminated(docs, items, max_broadcast_seeds=max_seeds)
     assert_same_rows(rows_of(kept), rows_of(documents(spark, ODD_DOCUMENTS)))
 
 
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, " ".join(ITEM))]), benchmark(spark, [(1, " ".join(ITEM))])
     assert flag_contamination(docs.limit(0), items).count() == 0
+    assert flag_contamination(docs.limit(0), items, max_broadcast_seeds=0).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == 1
 
 
