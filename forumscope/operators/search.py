@@ -17,7 +17,7 @@ from forumscope.models import STAND_IN, Model
 from forumscope.operators.inference import complete, embed
 from forumscope.operators.keyed import broadcast_if_small, lookup
 from forumscope.operators.posts import current_posts, embedded_posts
-from forumscope.operators.similarity import DEFAULT_HITS, nearest
+from forumscope.operators.similarity import DEFAULT_HITS, nearest, nearest_by_both_scores
 from forumscope.operators.vector_tables import corpus_shape, current_vectors, usable
 
 
@@ -154,13 +154,20 @@ def scoring_agreement(
     questions: DataFrame, vectors: DataFrame, k: int = DEFAULT_HITS, dimension: int = DIMENSION
 ) -> DataFrame:
     """Per question, how far the hits by cosine and by inner product are the same."""
-    by_cosine, by_dot = (
-        search_vectors(questions, vectors, k, dimension, cosine)
+    asked, corpus = usable(questions, dimension), usable(vectors, dimension)
+    corpus = corpus.select("model_id", "vector_id", "embedding")
+    is_cosine, ids = F.col("is_cosine"), F.col("ids")
+    rankings = (
+        nearest_by_both_scores(asked, corpus, "vector_id", k=k, on=["model_id"])
+        .groupBy("query_id", "is_cosine")
+        .agg(_in_rank_order(F.col("vector_id")).alias("ids"))
         .groupBy("query_id")
-        .agg(_in_rank_order(F.col("vector_id")).alias(name))
-        for name, cosine in (("by_cosine", True), ("by_dot", False))
+        .agg(
+            F.max(F.when(is_cosine, ids)).alias("by_cosine"),
+            F.max(F.when(~is_cosine, ids)).alias("by_dot"),
+        )
     )
-    return by_cosine.join(by_dot, "query_id").select(
+    return rankings.select(
         "query_id",
         F.array_size("by_cosine").alias("n_hits"),
         F.array_size(F.array_intersect("by_cosine", "by_dot")).alias("n_shared"),

@@ -120,6 +120,11 @@ def _doubles(*names: str) -> StructType:
     return StructType.fromDDL(", ".join(f"{name} double" for name in names))
 
 
+def _require_hits(k: int) -> None:
+    if k < 1:
+        raise ValueError("A search needs at least one hit per question.")
+
+
 def by_score(*tie_breakers: str) -> list[Column | str]:
     """The order of hits: by ``score`` descending, then by ``tie_breakers``."""
     return [F.rint(F.col("score") * 10.0**SCORE_DECIMALS).desc(), *tie_breakers]
@@ -143,8 +148,7 @@ def nearest(
     Ties go to the smallest ``corpus_key``, which must identify a row within its group.
     ``block_rows`` and ``many`` are those of :func:`~forumscope.operators.pairing.match_groups`.
     """
-    if k < 1:
-        raise ValueError("A search needs at least one hit per question.")
+    _require_hits(k)
     schema = StructType(
         [questions.schema[question_key], *corpus.drop(VECTOR).schema, *_doubles("score")]
     )
@@ -160,6 +164,29 @@ def nearest(
     return top_per_key(candidates, [question_key], by_score(*corpus_key), k, "hit_rank")
 
 
+def nearest_by_both_scores(
+    questions: DataFrame, corpus: DataFrame, corpus_key: str, *, k: int, on: Sequence[str]
+) -> DataFrame:
+    """The hits of :func:`nearest` by cosine (``is_cosine``) and by inner product, from one scan."""
+
+    def kernel(block: pa.RecordBatch):
+        rankings = [_BestMatches(block, "query_id", k, cosine) for cosine in (True, False)]
+
+        def search(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for ranking in rankings:
+                for hits in ranking(rows):
+                    yield hits.append_column("is_cosine", pa.repeat(ranking.cosine, len(hits)))
+
+        return search
+
+    _require_hits(k)
+    scores = StructType.fromDDL("score double, is_cosine boolean")
+    fields = [questions.schema["query_id"], *corpus.drop(VECTOR).schema, *scores]
+    asked = Side(questions.select("query_id", *on, VECTOR), ["query_id"])
+    candidates = match_groups(asked, Side(corpus, [corpus_key]), on, kernel, StructType(fields))
+    return top_per_key(candidates, ["query_id", "is_cosine"], by_score(corpus_key), k, "hit_rank")
+
+
 def nearest_in_cells(
     questions: DataFrame, corpus: DataFrame, corpus_key: str, *, k: int, on: Sequence[str]
 ) -> DataFrame:

@@ -108,6 +108,12 @@ def test_few_questions_do_not_shuffle_the_corpus(spark, sample_dir):
     assert "Exchange" not in plan.split("MapInArrow")[1] and "Join" not in plan
 
 
+def test_both_scorings_share_one_scan_of_the_corpus(spark, data_dir):
+    agreement = search.scoring_agreement(spark, data_dir)
+    assert plan_of(agreement).count("MapInArrow") == 1
+    assert_same_table(agreement.toArrow(), run_sql(search_sql.SCORING_AGREEMENT, data_dir))
+
+
 def test_too_many_questions_to_broadcast_give_the_same_results(spark, data_dir):
     sides = [usable(table.load(spark, data_dir)) for table in (SEARCH_QUERIES, RECORD_VECTORS)]
     hits = nearest(*sides, ["vector_id"], on=["model_id"], block_rows=20)
