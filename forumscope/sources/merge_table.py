@@ -2,6 +2,7 @@
 
 Each change is written to a new folder ``commit=N`` and counts once its marker file exists. Nothing
 is changed in place, so a failed write is simply never seen. A table has one writer at a time.
+The writer remembers its commits, so a long-running stream does not list all that it ever made.
 
 Rows can be sorted by a hash bucket of one column. A read of a few keys then passes their buckets to
 the Parquet scan, which skips the files, row groups and pages of all others.
@@ -9,8 +10,8 @@ the Parquet scan, which skips the files, row groups and pages of all others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,8 @@ class MergeTable:
     #: Text columns without nulls that divide each commit into folders.
     partition_by: tuple[str, ...] = ()
     bucket_by: str | None = None
+    #: The live commits as this object's last write left them.
+    _written: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def for_rows(
@@ -96,11 +99,11 @@ class MergeTable:
         return max(self._live_commits(), default=0)
 
     def next_commit(self) -> int:
-        return max(self._commits(), default=0) + 1
+        return max(self._written if self._wrote_last() else self._commits(), default=0) + 1
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
-        self._commit(rows, self.next_commit(), _SNAPSHOT_MARKER)
+        self._commit(rows, self.next_commit())
 
     def merge(self, batch: DataFrame) -> None:
         """Fold ``batch`` into the table.
@@ -110,11 +113,11 @@ class MergeTable:
         """
         live, number = self._live_commits(), self.next_commit()
         if self._has_room_for_delta(live):
-            self._commit(batch, number, _DELTA_MARKER)
+            self._commit(batch, number, on_top_of=live)
         else:
             incoming = batch.select(*self._columns(), F.lit(number).alias(COMMIT))
             merged = self.resolve(incoming.unionByName(self._scan(live).drop(_BUCKET)))
-            self._commit(merged, number, _SNAPSHOT_MARKER)
+            self._commit(merged, number)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. Their owner may expire them."""
@@ -131,8 +134,17 @@ class MergeTable:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))
         return sorted(int(number) for column, _, number in names if column == COMMIT)
 
+    def _wrote_last(self) -> bool:
+        """Whether no write was begun since this object's last one. Numbers leave no gaps."""
+        if not self._written:
+            return False
+        own, following = (self._folder(self._written[-1] + step) for step in (0, 1))
+        return not files.exists(self.spark, following) and files.exists(self.spark, own)
+
     def _live_commits(self) -> list[int]:
         """The newest snapshot, then the deltas after it."""
+        if self._wrote_last():
+            return list(self._written)
         deltas: list[int] = []
         for number in reversed(self._commits()):
             if files.exists(self.spark, files.join(self._folder(number), _SNAPSHOT_MARKER)):
@@ -173,13 +185,15 @@ class MergeTable:
         wanted = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.distinct()
         return rows.join(wanted, keys.columns, "left_semi")
 
-    def _commit(self, rows: DataFrame, number: int, marker: str) -> None:
+    def _commit(self, rows: DataFrame, number: int, on_top_of: Sequence[int] = ()) -> None:
+        """Write a delta ``on_top_of`` the live commits or, without any, a snapshot."""
         folder = self._folder(number)
         rows = rows.select(*self._columns())
         if self.bucket_by:
             rows, order = rows.withColumn(_BUCKET, self._bucket()), [*self.partition_by, _BUCKET]
-            is_snapshot = marker == _SNAPSHOT_MARKER
-            rows = rows.orderBy(*order) if is_snapshot else rows.sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order) if on_top_of else rows.orderBy(*order)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         files.create_file(self.spark, files.join(folder, _SCHEMA_FILE), self.schema)
+        marker = _DELTA_MARKER if on_top_of else _SNAPSHOT_MARKER
         files.create_file(self.spark, files.join(folder, marker))
+        self._written[:] = [*on_top_of, number]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forumscope.operators.keyed import latest_per_key
 from forumscope.plans.posts import import_chunks
+from forumscope.sources import files
 from forumscope.sources.chunks import load_chunks, write_chunks
 from forumscope.sources.csv_files import read_csv
 from forumscope.sources.merge_table import MergeTable, last_write_wins
@@ -58,6 +59,21 @@ def test_unfinished_writes_are_never_seen(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_a_writer_lists_no_old_commits_but_sees_those_of_its_successor(
+    spark, tmp_path, monkeypatch
+):
+    first, second = (MergeTable(spark, str(tmp_path), SCHEMA, last_write_wins("id")) for _ in "ab")
+    first.merge(versions(spark, range(3), 1))
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "list_names", lambda *_: pytest.fail("The commits were listed."))
+        first.merge(versions(spark, range(1, 3), 2))
+        assert sorted(first.read().collect()) == [(0, 1), (1, 2), (2, 2)]
+    second.merge(versions(spark, range(2, 3), 3))
+    first.merge(versions(spark, range(3, 4), 4))
+    for table in (first, second):
+        assert sorted(table.read().collect()) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
 def test_an_upsert_reads_the_touched_buckets_and_writes_the_changed_rows(
     spark, settings, tmp_path, written
 ):
