@@ -1,10 +1,15 @@
-"""Identifying, splitting, sampling and filtering documents, with built-in functions only."""
+"""Identifying, splitting, sampling and filtering documents, with built-in functions only.
+
+Texts are the bulk of a corpus, so the joins here avoid moving them. Keys that prove few are
+broadcast. Of more keys, a Bloom filter is, and only the rows that pass it are shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumscope.llm.bloom import sift
 from forumscope.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 500_000
@@ -40,11 +45,28 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``chosen``."""
-    ids = broadcast_if_few(materialize(chosen.select("doc_id"), "chosen-ids"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    ids = materialize(chosen.select("doc_id"), "chosen-ids")
+    is_chosen, n_ids = docs["doc_id"].eqNullSafe(ids["doc_id"]), ids.count()
+    if n_ids <= MAX_BROADCAST_KEYS:
+        return docs.join(F.broadcast(ids), is_chosen, "left_semi")
+    wanted = ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
+    return sift(docs, docs["doc_id"], wanted, n_ids).likely.join(ids, is_chosen, "left_semi")
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose :func:`row_key` is not in the column ``row`` of ``unwanted``."""
-    keys = broadcast_if_few(materialize(unwanted.select("row"), "unwanted-rows"))
-    return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
+    keys = materialize(unwanted.select("row"), "unwanted-rows")
+    is_unwanted, n_keys = row_key(docs) == keys["row"], keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return docs.join(F.broadcast(keys), is_unwanted, "left_anti")
+    likely, absent = sift(docs, docs["doc_id"], keys.select("row.doc_id"), n_keys)
+    return likely.join(keys, is_unwanted, "left_anti").union(absent)
+
+
+def with_matches(rows: DataFrame, matches: DataFrame, key: str, is_small: bool) -> DataFrame:
+    """A left join in which most ``rows`` find nothing. ``is_small`` allows a broadcast."""
+    if is_small:
+        return rows.join(F.broadcast(matches), key, "left")
+    matches = materialize(matches, "matches")
+    likely, absent = sift(rows, rows[key], matches.select(key), matches.count())
+    return likely.join(matches, key, "left").unionByName(absent, allowMissingColumns=True)

@@ -13,23 +13,18 @@ the corpus seeds that pass it are shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumscope.llm.bloom import sift
 from forumscope.llm.corpus import row_key, whole_text, without_rows
 from forumscope.sources.scratch import materialize
 
 # A seed with its surrounding words takes about 250 bytes.
 MAX_BROADCAST_SEEDS = 500_000
 
-# The Bloom filter is a table of 64-bit slots. With two seeds in each, about one foreign seed in a
-# thousand passes. Past the last slot they fill up and let more pass, but never hold back a hit.
-_SEEDS_PER_SLOT = 2
-_MAX_SLOTS = 4_000_000
-_BITS_PER_SEED = 4
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -97,26 +92,6 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _sieved(doc_seeds: DataFrame, item_seeds: DataFrame, n_item_seeds: int) -> DataFrame:
-    """All ``doc_seeds`` that are among the ``item_seeds`` and a few others, without a shuffle."""
-    n_slots = min(_MAX_SLOTS, 1 + n_item_seeds // _SEEDS_PER_SLOT)
-    slot = F.pmod("seed", F.lit(n_slots)).alias("slot")
-    # Each six of the seed's highest bits name one bit of its slot.
-    places = (F.shiftright("seed", 58 - 6 * i).bitwiseAND(63) for i in range(_BITS_PER_SEED))
-    one = F.lit(1).cast("long")
-    bits = reduce(
-        lambda some, more: some.bitwiseOR(more),
-        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
-    )
-    bloom = item_seeds.groupBy(slot).agg(F.bit_or(bits).alias("bits"))
-    return (
-        doc_seeds.select("*", slot)
-        .join(F.broadcast(bloom), "slot")
-        .where(F.col("bits").bitwiseOR(bits) == F.col("bits"))
-        .select(*doc_seeds.columns)
-    )
-
-
 def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, max_broadcast_seeds: int) -> DataFrame:
     """The pairs of equal seeds, with the two sides under the aliases ``doc`` and ``item``."""
     n_item_seeds = item_seeds.count()
@@ -125,7 +100,7 @@ def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, max_broadcast_seeds: int)
     # The documents that share a passage are dealt out over all cores, and an item's seed is copied
     # for just those salts that they have drawn.
     n_salts = doc_seeds.sparkSession.sparkContext.defaultParallelism
-    likely = _sieved(doc_seeds, item_seeds, n_item_seeds)
+    likely = sift(doc_seeds, doc_seeds["seed"], item_seeds.select("seed"), n_item_seeds).likely
     likely = materialize(likely.withColumn("salt", F.pmod(F.hash("key"), F.lit(n_salts))), "seeds")
     copies = likely.select("seed", "salt").distinct().join(item_seeds, "seed")
     return likely.alias("doc").join(copies.alias("item"), ["seed", "salt"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.binding import computed_once
 from forumscope.llm import personal_data, surrogates
-from forumscope.llm.corpus import row_key, whole_text
+from forumscope.llm.corpus import row_key, whole_text, with_matches
 from forumscope.operators.keyed import lookup
 from forumscope.sources.scratch import materialize
 
@@ -91,8 +91,6 @@ def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None) -> Data
         .groupBy("row")
         .agg(in_order["new"].alias("new"))
     )
-    if mentions.count() <= _MAX_BROADCAST_MENTIONS:
-        edits = F.broadcast(edits)
 
     text, new = whole_text("doc.text"), F.col("new")
     gaps = F.split(text, personal_data.mention_pattern(personal_data.name_parts(text)))
@@ -101,4 +99,5 @@ def pseudonymise(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     if count_as:
         doc = doc.withField(count_as, F.zeroifnull(F.array_size(new)))
     rows = docs.select(row_key(docs).alias("row"), F.struct("*").alias("doc"))
-    return rows.join(edits, "row", "left").select(doc.alias("doc")).select("doc.*")
+    edited = with_matches(rows, edits, "row", mentions.count() <= _MAX_BROADCAST_MENTIONS)
+    return edited.select(doc.alias("doc")).select("doc.*")

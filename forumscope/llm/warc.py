@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forumscope.llm.corpus import broadcast_if_few, whole_text
+from forumscope.llm.corpus import MAX_BROADCAST_KEYS, whole_text, with_matches
 from forumscope.llm.warc_format import Record, encode_record, read_records, sha1_label
 from forumscope.operators.keyed import lookup
 from forumscope.sources import files
@@ -97,9 +97,10 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
     )
-    holders = broadcast_if_few(materialize(repeated.drop("n_pages"), "repeated-payloads"))
+    holders = materialize(repeated.drop("n_pages"), "repeated-payloads")
+    matched = with_matches(pages, holders, "digest", holders.count() <= MAX_BROADCAST_KEYS)
     refers_to = F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
-    return pages.join(holders, "digest", "left").withColumns(
+    return matched.withColumns(
         {"refers_to": refers_to, "payload": F.when(refers_to.isNull(), F.col("payload"))}
     )
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from forumscope.llm import decontamination
+from forumscope.llm import bloom
 from forumscope.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -46,9 +46,9 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     assert found == {number for number, places in enumerate(patterns) if len(places) <= 2}
 
 
-@pytest.mark.parametrize("max_seeds, max_slots", [(100_000, 1_000), (40, 1_000), (40, 1)])
+@pytest.mark.parametrize("max_seeds, max_slots", [(100_000, 1_000), (40, 1_000), (40, 8), (40, 1)])
 def test_overlaps_equal_those_of_brute_force(spark, monkeypatch, max_seeds, max_slots):
-    monkeypatch.setattr(decontamination, "_MAX_SLOTS", max_slots)
+    monkeypatch.setattr(bloom, "MAX_SLOTS", max_slots)
     # With only two words, chance overlaps of every shape are common.
     chooser = random.Random(1)
     docs = [(i, " ".join(chooser.choices("ab", k=chooser.randint(0, 45)))) for i in range(60)]
@@ -67,7 +67,7 @@ def test_a_large_benchmark_shuffles_few_seeds_and_spreads_a_shared_passage(spark
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = find_overlaps(docs, benchmark(spark, items), max_broadcast_seeds=100)
     assert_same_rows(rows_of(found), [(i, 0, 200, 0, 13) for i in range(0, 300, 3)])
-    _, shuffled, _ = written
+    *_, shuffled, _ = written
     n_clean_seeds = 200 * (194 + 192)
     assert shuffled.where("key.doc_id % 3 > 0").count() < 0.005 * n_clean_seeds
     salts = shuffled.where("place >= 200").select("salt").distinct()
