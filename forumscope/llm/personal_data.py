@@ -27,23 +27,42 @@ HONORIFICS = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señor
 # Settings whose value is a credential, and the prefixes of well-known kinds of access key.
 SECRET_SETTINGS = "password passwd secret token api_key apikey access_key".split()
 KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
+# Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|LU",
+    21: "CH",
+    22: "DE|GB|IE",
+    24: "CZ|ES|SE",
+    25: "PT",
+    27: "FR|GR|IT",
+    28: "PL",
+}
 
 # Digits, and the letters of the Latin, Greek and Cyrillic blocks.
 _SIGNS = r"0-9A-Za-zÀ-ӿ"
 _START, _END = f"(?<![{_SIGNS}])", f"(?![{_SIGNS}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{n - 4}}}" for n, codes in IBAN_COUNTRIES.items())
 # The first pattern that matches decides the kind. Every repetition is bounded, so scans are linear.
 PATTERNS = {
     "email": rf"[{_SIGNS}][{_SIGNS}._%+-]{{0,63}}+"
     rf"@(?:[{_SIGNS}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}?",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"[23]\p{{XDigit}}{{3}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{1,5}}:{_HEX_GROUP}{{1,5}})",
+    "mac": r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\d){7,12}",
 }
 DIGIT_KINDS = ("card", "ssn", "phone")
-CASELESS_KINDS = ("email", "given_name", "family_name")
+HEX_KINDS = ("ipv6", "mac")
+CASELESS_KINDS = (*HEX_KINDS, "email", "given_name", "family_name")
 
 _NATIONAL_DIGITS = 10
 _ACCESS_KEY = rf"(?:{KEY_PREFIX})(?=[\w-]{{0,15}}[A-Z\d])[\w-]{{16,256}}+"
@@ -94,11 +113,16 @@ def digits_of(mention: Column) -> Column:
 
 
 def canonical_value(mention: Column, kind: Column) -> Column:
-    """What all spellings of an entity have in common: no case, separators or country code."""
+    """What all spellings of an entity have in common: no case, separators or country code.
+
+    The short and the full form of an IPv6 address count as two entities.
+    """
     national = digits_of(F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)", ""))
     return (
         F.when(kind == "phone", F.right(national, F.lit(_NATIONAL_DIGITS)))
         .when(kind.isin(*DIGIT_KINDS), digits_of(mention))
+        .when(kind == "iban", F.translate(mention, " ", ""))
+        .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
         .when(kind.isin(*CASELESS_KINDS), F.lower(mention))
         .otherwise(mention)
     )

@@ -27,8 +27,9 @@ _ENTITY = ["kind", "value"]
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per ``mention`` with its document's key ``row``, ``place``, ``kind`` and ``value``.
 
-    The kinds are email, phone, ipv4, card, ssn, secret, given_name and family_name. ``place``
-    counts the text's earlier mentions, and ``value`` is the same for all spellings of an entity.
+    The kinds are email, phone, ipv4, ipv6, mac, iban, card, ssn, secret, given_name and
+    family_name. ``place`` counts the text's earlier mentions, and ``value`` is the same for all
+    spellings of an entity.
     """
     text, parts, mention, kind = map(F.col, ("text", "parts", "mention", "kind"))
     mentions = F.regexp_extract_all(text, personal_data.mention_pattern(parts), 0)

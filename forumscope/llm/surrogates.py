@@ -12,6 +12,7 @@ from forumscope.llm.personal_data import (
     CASELESS_KINDS,
     DIGIT_KINDS,
     GIVEN_NAMES,
+    HEX_KINDS,
     KEY_PREFIX,
     digits_of,
 )
@@ -92,6 +93,22 @@ def _with_check_digit(number: Column, original: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _iban_remainder(iban: Column) -> Column:
+    """The remainder by 97 that ISO 13616 checks, which is 1 for a valid account number."""
+
+    def extend(remainder: Column, sign: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(sign, 36, 10)).try_cast("int") % 97
+
+    rotated = F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 4))
+    return F.aggregate(_characters(rotated), F.lit(0), extend)
+
+
+def _with_iban_check(iban: Column, original: Column) -> Column:
+    """``iban`` with check digits, from 02 to 98, that are valid exactly if ``original``'s are."""
+    missing = _iban_remainder(original) - _iban_remainder(F.overlay(iban, F.lit("02"), 3))
+    return F.overlay(iban, F.lpad((2 + F.pmod(missing, F.lit(97))).cast("string"), 2, "0"), 3)
+
+
 def _address(value: Column, digest: Column, is_faithful: Column) -> Column:
     def redraw(octet: Column, place: Column) -> Column:
         width = F.when(is_faithful, F.length(octet)).otherwise(0)
@@ -105,13 +122,15 @@ def _address(value: Column, digest: Column, is_faithful: Column) -> Column:
 def candidate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """A look-alike of a canonical value, which depends on nothing but the arguments.
 
-    A card keeps its first digit, an access key its prefix, an email address its top-level domain
-    and a family name its gendered ending.
+    A card keeps its first digit, a bank account its country, an IPv6 address its first group, an
+    access key its prefix, an email address its top-level domain and a family name its gendered
+    ending.
     """
     inner = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt), 256)
     endings = "|".join(_GENDERED_ENDINGS)
     kept_body_kept = (
         F.when(kind == "card", "^(.)(.*)()$")
+        .when(kind.isin("iban", "ipv6"), "^(.{4})(.*)()$")
         .when(kind == "secret", f"^({KEY_PREFIX}|)(.*)()$")
         .when(kind == "email", r"^()(.*)(\..*)$")
         .when(kind == "family_name", f"^()(.{{2,}}?)({endings}|)$")
@@ -120,14 +139,15 @@ def candidate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     head, body, tail = (F.get(F.regexp_extract_all(value, kept_body_kept, i), 0) for i in (1, 2, 3))
     filler = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\d]")), F.lit("0"))
     template = F.concat(F.repeat(filler, attempt - FAITHFUL_ATTEMPTS + 1), body)
-    is_hex = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
+    is_hex = kind.isin(*HEX_KINDS) | ((kind == "secret") & value.rlike(r"^\p{XDigit}+$"))
+
+    def with_checks(new: Column) -> Column:
+        card, iban = _with_check_digit(new, value), _with_iban_check(new, value)
+        return F.when(kind == "card", card).when(kind == "iban", iban).otherwise(new)
 
     def generate(digest: Column) -> Column:
         address = _address(value, digest, attempt < FAITHFUL_ATTEMPTS)
-        other = bind(
-            F.concat(head, _redrawn(template, digest, is_hex), tail),
-            lambda new: F.when(kind == "card", _with_check_digit(new, value)).otherwise(new),
-        )
+        other = bind(F.concat(head, _redrawn(template, digest, is_hex), tail), with_checks)
         return F.when(kind == "ipv4", address).otherwise(other)
 
     return bind(F.sha2(F.concat(F.lit(key), inner), 256), generate)
@@ -141,6 +161,8 @@ def styled_like(mention: Column, kind: Column, value: Column, surrogate: Column)
     cased = F.array_join(F.zip_with(_characters(mention), _characters(surrogate), _in_case_of), "")
     return (
         F.when(kind.isin(*DIGIT_KINDS), laid_out)
+        .when(kind == "iban", interleave(F.split(mention, r"\S"), _characters(surrogate)))
+        .when(kind == "mac", F.replace(cased, F.lit(":"), F.substring(mention, 3, 1)))
         .when(kind.isin(*CASELESS_KINDS), cased)
         .otherwise(surrogate)
     )
