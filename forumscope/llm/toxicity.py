@@ -37,13 +37,14 @@ STEM_BYTES = (4, 5, 6, 7)
 _SEPARATORS = string.whitespace + string.punctuation
 _MAX_CANDIDATES = 200_000
 _MIN_TOXIC_TEXTS = 3
-_MIN_TOXIC_SHARE = 0.25
 # The G statistic that a term with no bearing on toxicity exceeds about once in 10,000 times.
 _MIN_EVIDENCE = 14.0
 # Counts are discounted in texts over this length, where a stray term is more likely chance.
 _USUAL_WORDS = 300
 _SIEVE_SIZE = 1 << 18
 _STEPS_PER_CHECK = 100
+# At first both classes weigh the same, or terms found mostly in clean texts would stay at zero.
+_BALANCED_STEPS = 200
 
 log = logging.getLogger(__name__)
 
@@ -136,8 +137,8 @@ def _candidate_terms(confirmed: DataFrame) -> Lexicon:
     return Lexicon(common.limit(_MAX_CANDIDATES).toArrow()["term"].to_numpy())
 
 
-def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> Lexicon:
-    """The terms that make a text likely to be toxic, by the strength of the evidence."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> Lexicon:
+    """The terms that are surely more common in toxic texts, by the strength of the evidence."""
     candidates = _candidate_terms(examples.where("confirmed"))
     width = len(candidates.terms) + 1
 
@@ -153,8 +154,7 @@ def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> Lexicon
     expected = observed.sum(0) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
     evidence = 2 * (observed * np.log(observed / expected)).sum((0, 1))
     in_unlabelled, in_toxic = observed[0] / observed.sum(0)
-    # With many examples, even everyday words are surely a little more common on one side.
-    evidence[prior * in_toxic <= max(prior, _MIN_TOXIC_SHARE) * in_unlabelled] = 0
+    evidence[in_toxic <= in_unlabelled] = 0
     best = np.argsort(-evidence, kind="stable")[:max_terms]
     return Lexicon(candidates.terms[best[evidence[best] >= _MIN_EVIDENCE]])
 
@@ -185,11 +185,12 @@ def minimise_pu_risk(
         risk = as_toxic @ (1 - scores) + max(0, clean_risk) + weight_cost @ parameters
         if risk < lowest:
             best, lowest = parameters.copy(), risk
-        if step % _STEPS_PER_CHECK == 0:
+        if step % _STEPS_PER_CHECK == 0 and step > _BALANCED_STEPS:
             if lowest_before - lowest < tolerance:
                 return best[:-1], float(best[-1])
             lowest_before = lowest
-        slopes = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * scores * (1 - scores)
+        pull = as_toxic if step > _BALANCED_STEPS else as_toxic * (1 - prior) / prior
+        slopes = (as_clean - pull if clean_risk >= 0 else -as_clean) * scores * (1 - scores)
         gradient = np.append(np.bincount(columns, values * slopes[rows], n_terms), slopes.sum())
         optimiser.step(gradient + weight_cost, rate=0.05)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
@@ -213,8 +214,8 @@ def fit_toxicity(
         raise ValueError(f"The prior must be at least 0 and below 1, not {prior}.")
     both = _sample(toxic, max_toxic, True).unionByName(_sample(unlabelled, max_unlabelled, False))
     examples = materialize(both, "toxicity-examples")
-    lexicon = _telling_terms(examples, prior, max_terms)
-    if not len(lexicon.terms):
+    lexicon = _telling_terms(examples, max_terms)
+    if not len(lexicon.terms) or not prior:
         log.warning("No term marks the confirmed toxic texts; every text will pass as clean.")
         return ToxicityModel(lexicon, np.zeros(len(lexicon.terms)), -np.inf)
 

@@ -25,6 +25,10 @@ def invented_text(number: int) -> str:
     return " ".join(words)
 
 
+def flagged_ids(docs, model) -> set[int]:
+    return {row.doc_id for row in score_toxicity(docs, model).where("predicted = 1").collect()}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(n, invented_text(n)) for n in range(1_000)] + ODD_DOCUMENTS)
@@ -81,3 +85,12 @@ def test_held_out_precision_and_recall_on_the_sample(spark, large_sample_dir):
     labels = [row for row in read_rows(large_sample_dir, "labels") if row["doc_id"] in predicted]
     truth, found = np.array([(row["toxic"], predicted[row["doc_id"]]) for row in labels], bool).T
     assert found[truth].mean() > 0.9 and truth[found].mean() > 0.9
+
+
+def test_words_count_that_are_toxic_only_together(spark):
+    # Made-up rude words. Every tenth text has all ten; the others have four, and are clean.
+    rude = [letter * 3 for letter in "qrstuvwxyz"]
+    texts = [random.Random(n).sample(rude, 4 if n % 10 else 10) + [str(n)] for n in range(2_000)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_toxicity(docs.where("doc_id % 20 = 0"), docs, prior=0.1)
+    assert flagged_ids(docs, model) == set(range(0, 2_000, 10))
