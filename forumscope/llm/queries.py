@@ -16,7 +16,7 @@ from forumscope.llm.packing import cut_pieces, pack_pieces
 from forumscope.llm.pseudonyms import pseudonymise
 from forumscope.llm.quality import fit_likeness, judge_quality
 from forumscope.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
-from forumscope.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from forumscope.llm.toxicity import ToxicityModel, count_texts, fit_toxicity, score_toxicity
 from forumscope.llm.warc import index_pages, read_archives, write_archives
 from forumscope.sources.scratch import scratch_path
 from forumscope.sources.tables import spread
@@ -98,12 +98,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the documents that are not held out, and those of them labelled toxic.
 
     The other labels only give the prior. If none says "clean", the prior is the confirmed share.
+    Like the fit that it corrects, the prior counts each text once, however many copies it has.
     """
     docs, labels = (table.where(~held_out(CLASSIFIER_FOLDS)) for table in (docs, labels))
-    is_toxic = F.col("toxic") == 1
-    n_toxic, n_clean = labels.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
-    prior = n_toxic / (n_toxic + (n_clean or max(1, docs.count() - n_toxic)))
-    return fit_toxicity(with_ids(docs, labels.where(is_toxic)), docs, prior)
+    toxic = with_ids(docs, labels.where(F.col("toxic") == 1))
+    n_toxic = count_texts(toxic)
+    n_clean = count_texts(with_ids(docs, labels.where(F.col("toxic").isNotNull()))) - n_toxic
+    prior = n_toxic / (n_toxic + (n_clean or max(1, count_texts(docs) - n_toxic)))
+    return fit_toxicity(toxic, docs, prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,9 +113,14 @@ class ToxicityModel:
         return batch_udf(scores, "double")(whole_text(column))
 
 
+def count_texts(docs: DataFrame) -> int:
+    """The number of distinct texts. Only their hashes are shuffled."""
+    return docs.select(F.xxhash64(whole_text())).distinct().count()
+
+
 def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
     # Each distinct text is drawn as a whole, so that a text's copies are not taken for evidence.
-    drawn = docs.where(draw("text") * docs.count() < size).select(whole_text().alias("text"))
+    drawn = docs.where(draw("text") * count_texts(docs) < size).select(whole_text().alias("text"))
     return drawn.distinct().withColumn("confirmed", F.lit(confirmed))
 
 
@@ -204,9 +209,10 @@ def fit_toxicity(
     max_unlabelled: int = 20_000,
     max_terms: int = 1_000,
 ) -> ToxicityModel:
-    """Learn from the ``text`` of both tables. ``prior`` is the toxic share of ``unlabelled``.
+    """Learn from the ``text`` of both tables.
 
-    A hash picks about ``max_toxic`` and ``max_unlabelled`` texts at most, and repeats count once.
+    Repeats count once, so ``prior`` is the toxic share of the distinct texts of ``unlabelled``.
+    A hash picks about ``max_toxic`` and ``max_unlabelled`` distinct texts at most.
     Only their counts of the ``max_terms`` chosen terms leave the executors. If there is nothing to
     learn from, as with an empty table, that is logged and the model calls every text clean.
     """

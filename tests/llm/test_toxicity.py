@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from forumscope.llm.corpus import held_out
 from forumscope.llm.queries import CLASSIFIER_FOLDS, learn_toxicity, toxicity_scores
 from forumscope.llm.tables import DOCUMENTS, LABELS
-from forumscope.llm.toxicity import drop_toxic, fit_toxicity, minimise_pu_risk, score_toxicity
+from forumscope.llm.toxicity import (
+    THRESHOLD,
+    drop_toxic,
+    fit_toxicity,
+    minimise_pu_risk,
+    score_toxicity,
+)
 from tests.llm.support import ODD_DOCUMENTS, documents, invented_words, prose
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -94,3 +100,32 @@ def test_words_count_that_are_toxic_only_together(spark):
     docs = documents(spark, enumerate(map(" ".join, texts)))
     model = fit_toxicity(docs.where("doc_id % 20 = 0"), docs, prior=0.1)
     assert flagged_ids(docs, model) == set(range(0, 2_000, 10))
+
+
+@pytest.mark.parametrize("toxic, share", [(0, 0.4), (1, 1 / 3)])
+def test_copies_of_one_text_harm_no_language(spark, large_sample_dir, toxic, share):
+    docs, labels = DOCUMENTS.load(spark, large_sample_dir), LABELS.load(spark, large_sample_dir)
+    labelled = docs.join(labels, "doc_id")
+    text = labelled.where(f"toxic = {toxic} AND n_chars < 500").orderBy("doc_id").first().text
+    ids = spark.range(-round(docs.count() * share / (1 - share)), 0).toDF("doc_id")
+    model = learn_toxicity(
+        docs.unionByName(ids.withColumn("text", F.lit(text)), allowMissingColumns=True),
+        labels.unionByName(ids.withColumn("toxic", F.lit(toxic)), allowMissingColumns=True),
+    )
+    is_toxic, is_flagged = F.col("toxic") == 1, F.col("score") >= THRESHOLD
+    counts = (
+        labelled.where(held_out(CLASSIFIER_FOLDS))
+        .withColumn("score", model.score())
+        .groupBy("lang")
+        .agg(*map(F.count_if, (is_toxic & is_flagged, is_toxic, is_flagged)))
+    )
+    n_found, n_toxic, n_flagged = np.array(counts.drop("lang").collect()).T
+    assert (n_found >= 0.8 * n_toxic).all()
+    assert n_found.sum() > 0.9 * max(n_toxic.sum(), n_flagged.sum())
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    texts = [invented_text(n) for n in range(500)] + [invented_text(0)] * 5_000
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs.where("doc_id % 10 = 0 OR doc_id >= 500"), docs, 0.2, max_toxic=50)
+    assert flagged_ids(docs.where("doc_id < 500"), model) == set(range(0, 500, 5))
