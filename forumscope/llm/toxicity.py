@@ -35,7 +35,6 @@ THRESHOLD = 0.3
 STEM_BYTES = (4, 5, 6, 7)
 
 _SEPARATORS = string.whitespace + string.punctuation
-_MAX_CANDIDATES = 200_000
 _MIN_TOXIC_TEXTS = 3
 # The G statistic that a term with no bearing on toxicity exceeds about once in 10,000 times.
 _MIN_EVIDENCE = 14.0
@@ -137,13 +136,12 @@ def _candidate_terms(confirmed: DataFrame) -> Lexicon:
         .groupBy("term")
         .agg(F.sum("n_texts").alias("n_texts"))
         .where(F.col("n_texts") >= _MIN_TOXIC_TEXTS)
-        .orderBy(F.desc("n_texts"), "term")
     )
-    return Lexicon(common.limit(_MAX_CANDIDATES).toArrow()["term"].to_numpy())
+    return Lexicon(np.sort(common.select("term").toArrow()["term"].to_numpy()))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The terms that are surely more common in toxic texts, by the strength of the evidence."""
+def _telling_terms(examples: DataFrame) -> Lexicon:
+    """All terms that are surely more common in confirmed texts than in unlabelled ones."""
     candidates = _candidate_terms(examples.where("confirmed"))
     width = len(candidates.terms) + 1
 
@@ -159,9 +157,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> Lexicon:
     expected = observed.sum(0) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
     evidence = 2 * (observed * np.log(observed / expected)).sum((0, 1))
     in_unlabelled, in_toxic = observed[0] / observed.sum(0)
-    evidence[in_toxic <= in_unlabelled] = 0
-    best = np.argsort(-evidence, kind="stable")[:max_terms]
-    return Lexicon(candidates.terms[best[evidence[best] >= _MIN_EVIDENCE]])
+    return Lexicon(candidates.terms[(in_toxic > in_unlabelled) & (evidence >= _MIN_EVIDENCE)])
 
 
 def minimise_pu_risk(
@@ -207,20 +203,19 @@ def fit_toxicity(
     prior: float,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of both tables.
 
     Repeats count once, so ``prior`` is the toxic share of the distinct texts of ``unlabelled``.
     A hash picks about ``max_toxic`` and ``max_unlabelled`` distinct texts at most.
-    Only their counts of the ``max_terms`` chosen terms leave the executors. If there is nothing to
-    learn from, as with an empty table, that is logged and the model calls every text clean.
+    Only their counts of the telling terms leave the executors. If there is nothing to learn from,
+    as with an empty table, that is logged and the model calls every text clean.
     """
     if not 0 <= prior < 1:
         raise ValueError(f"The prior must be at least 0 and below 1, not {prior}.")
     both = _sample(toxic, max_toxic, True).unionByName(_sample(unlabelled, max_unlabelled, False))
     examples = materialize(both, "toxicity-examples")
-    lexicon = _telling_terms(examples, max_terms)
+    lexicon = _telling_terms(examples)
     if not len(lexicon.terms) or not prior:
         log.warning("No term marks the confirmed toxic texts; every text will pass as clean.")
         return ToxicityModel(lexicon, np.zeros(len(lexicon.terms)), -np.inf)

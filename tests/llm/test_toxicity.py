@@ -129,3 +129,12 @@ def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
     docs = documents(spark, enumerate(texts))
     model = fit_toxicity(docs.where("doc_id % 10 = 0 OR doc_id >= 500"), docs, 0.2, max_toxic=50)
     assert flagged_ids(docs.where("doc_id < 500"), model) == set(range(0, 500, 5))
+
+
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # 300 made-up insults of five terms each, one in every fifth text. The last 80 are the rarest.
+    insults = [f"z{n:03}rkwyx" for n in range(300)]
+    texts = [f"{n:x} {'fine' if n % 5 else insults[n // 5 % 300]}" for n in range(19_100)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs.where("doc_id % 5 = 0"), docs, prior=0.2)
+    assert flagged_ids(docs, model) == set(range(0, 19_100, 5))
