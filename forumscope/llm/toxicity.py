@@ -7,6 +7,7 @@ with Non-Negative Risk Estimator", 2017).
 
 Terms are words and their first few bytes, which stand in for stems. Spark counts them and keeps
 those clearly more common in toxic text; a linear model over these is then fitted in NumPy.
+A long text is also scored window by window, so that its length cannot hide a toxic passage.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import logging
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import count
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.llm.adam import Adam
-from forumscope.llm.batches import owners_of, sum_over_tasks, text_slices, to_lists
+from forumscope.llm.batches import offsets_of, owners_of, sum_over_tasks, text_slices, to_lists
 from forumscope.llm.corpus import draw, whole_text
 from forumscope.llm.words import Words, distinct_pairs, find, mix
 from forumscope.sources.scratch import materialize
@@ -40,6 +41,10 @@ _MIN_TOXIC_TEXTS = 3
 _MIN_EVIDENCE = 14.0
 # Counts are discounted in texts over this length, where a stray term is more likely chance.
 _USUAL_WORDS = 300
+# Windows of _USUAL_WORDS words start so many words apart.
+_WINDOW_STRIDE = 50
+# The share of clean examples that may reach the threshold through a window alone.
+_WINDOW_FALSE_ALARMS = 0.001
 _SIEVE_SIZE = 1 << 18
 _STEPS_PER_CHECK = 100
 # At first both classes weigh the same, or terms found mostly in clean texts would stay at zero.
@@ -53,12 +58,12 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and for each stem length: the text and the hash of every occurrence."""
-    owners = owners_of(words.counts)
-    yield owners, words.hashes().view(np.int64)
+    """For whole words and for each stem length: the word number and hash of every occurrence."""
+    numbers = np.arange(len(words.starts))
+    yield numbers, words.hashes().view(np.int64)
     for n_bytes in STEM_BYTES:
         has_stem = words.lengths >= n_bytes
-        yield owners[has_stem], mix(words.beginnings(n_bytes)[has_stem], n_bytes).view(np.int64)
+        yield numbers[has_stem], mix(words.beginnings(n_bytes)[has_stem], n_bytes).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -71,22 +76,30 @@ class Lexicon:
     def _sieve(self) -> np.ndarray:
         return np.bincount(self.terms & (_SIEVE_SIZE - 1), minlength=_SIEVE_SIZE) > 0
 
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each pair of a text and a known term in it, in the order of the texts, with its count."""
-        texts, terms = [], []
-        for owners, hashes in _terms(words):
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For every occurrence of a known term, the number of the word and that of the term."""
+        matched, terms = [], []
+        for numbers, hashes in _terms(words):
             maybe = np.flatnonzero(self._sieve[hashes & (_SIEVE_SIZE - 1)])
-            texts.append(owners[maybe])
+            matched.append(numbers[maybe])
             terms.append(hashes[maybe])
         places = find(np.concatenate(terms), self.terms)
-        return distinct_pairs(np.concatenate(texts)[places >= 0], places[places >= 0])
+        return np.concatenate(matched)[places >= 0], places[places >= 0]
+
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a text and a known term in it, in the order of the texts, with its count."""
+        numbers, terms = self.matches(words)
+        return distinct_pairs(owners_of(words.counts)[numbers], terms)
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows, columns and values of the sparse matrix of damped term counts."""
         words = _words(texts)
         rows, columns, counts = self.occurrences(words)
-        dilution = np.maximum(1, words.counts[rows] / _USUAL_WORDS)
-        return rows, columns, np.log2(1 + counts / dilution)
+        return rows, columns, _damped(counts, words.counts[rows])
+
+
+def _damped(counts: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+    return np.log2(1 + counts / np.maximum(1, n_words / _USUAL_WORDS))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -95,19 +108,43 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``window_cost`` scales what a text's worst window loses for being the worst of many."""
+
     lexicon: Lexicon
     weights: np.ndarray
     bias: float
+    window_cost: float = 1.0
+
+    def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The margins of each whole text and of its worst window, and its log length in windows."""
+        words = _words(texts)
+        numbers, terms = self.lexicon.matches(words)
+        has_weight = self.weights[terms] != 0
+        numbers, terms = numbers[has_weight], terms[has_weight]
+        owners = owners_of(words.counts)[numbers]
+        rows, columns, counts = distinct_pairs(owners, terms)
+        worths = _damped(counts, words.counts[rows]) * self.weights[columns]
+        whole = np.bincount(rows, worths, len(texts))
+
+        # Windows may overhang the ends of a text, so that each word is in equally many.
+        overlap = _USUAL_WORDS // _WINDOW_STRIDE
+        offsets = offsets_of(words.counts // _WINDOW_STRIDE + overlap)
+        first = offsets[owners] + (numbers - offsets_of(words.counts)[owners]) // _WINDOW_STRIDE
+        windows = np.add.outer(first, np.arange(overlap)).ravel()
+        rows, columns, counts = distinct_pairs(windows, np.repeat(terms, overlap))
+        worths = _damped(counts, _USUAL_WORDS) * self.weights[columns]
+        worst = np.maximum.reduceat(np.bincount(rows, worths, offsets[-1]), offsets[:-1])
+        return whole + self.bias, worst + self.bias, np.log1p(words.counts / _USUAL_WORDS)
 
     def score(self, column: str = "text") -> Column:
-        """From 0 to 1, how likely a whole text is toxic. Null and empty texts score lowest."""
+        """From 0 to 1, how likely a text or a passage is toxic. Null and empty score lowest."""
 
         def scores(texts: pa.Array) -> pa.Array:
             margins = [np.zeros(0)]
             for part in text_slices([pa.record_batch({"text": texts})]):
-                rows, columns, values = self.lexicon.features(part["text"])
-                margins.append(np.bincount(rows, values * self.weights[columns], len(part)))
-            return pa.array(_sigmoid(np.concatenate(margins) + self.bias))
+                whole, worst, log_length = self.margins(part["text"])
+                margins.append(np.maximum(whole, worst - self.window_cost * log_length))
+            return pa.array(_sigmoid(np.concatenate(margins)))
 
         return batch_udf(scores, "double")(whole_text(column))
 
@@ -126,9 +163,12 @@ def _sample(docs: DataFrame, size: int, confirmed: bool) -> DataFrame:
 def _candidate_terms(confirmed: DataFrame) -> Lexicon:
     def texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            for owners, hashes in _terms(_words(part["text"])):
+            words = _words(part["text"])
+            owners = owners_of(words.counts)
+            for numbers, hashes in _terms(words):
                 terms, places = np.unique(hashes, return_inverse=True)
-                n_texts = np.bincount(distinct_pairs(owners, places)[1], minlength=len(terms))
+                _, held, _ = distinct_pairs(owners[numbers], places)
+                n_texts = np.bincount(held, minlength=len(terms))
                 yield pa.record_batch({"term": terms, "n_texts": n_texts})
 
     common = (
@@ -197,6 +237,24 @@ def minimise_pu_risk(
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
 
 
+def _calibrate_windows(model: ToxicityModel, examples: DataFrame, prior: float) -> ToxicityModel:
+    """Raise the window cost until windows add few false alarms, as the prior estimates them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alarm = np.log(THRESHOLD / (1 - THRESHOLD))
+        for part in text_slices(batches):
+            whole, worst, log_length = model.margins(part["text"])
+            is_added = (whole < alarm) & (worst >= alarm)
+            silencing = np.divide(worst - alarm, log_length, np.zeros(len(part)), where=is_added)
+            yield pa.record_batch({"confirmed": part["confirmed"], "cost": silencing})
+
+    measured = map_batches(examples, measure, "confirmed boolean, cost double").toArrow()
+    confirmed, costs = (c.to_numpy() for c in measured.sort_by([("cost", "descending")]).columns)
+    as_clean = ~confirmed / (~confirmed).sum() - confirmed * prior / confirmed.sum()
+    too_low = costs[as_clean.cumsum() > _WINDOW_FALSE_ALARMS * (1 - prior)]
+    return replace(model, window_cost=float(too_low.max(initial=model.window_cost)))
+
+
 def fit_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
@@ -231,9 +289,8 @@ def fit_toxicity(
     confirmed, terms, values = map_batches(examples, describe, schema).toArrow().columns
     sparse = pc.list_parent_indices(terms), pc.list_flatten(terms), pc.list_flatten(values)
     features = tuple(part.to_numpy() for part in sparse)
-    return ToxicityModel(
-        lexicon, *minimise_pu_risk(features, len(lexicon.terms), confirmed.to_numpy(), prior)
-    )
+    weights, bias = minimise_pu_risk(features, len(lexicon.terms), confirmed.to_numpy(), prior)
+    return _calibrate_windows(ToxicityModel(lexicon, weights, bias), examples, prior)
 
 
 def score_toxicity(

@@ -138,3 +138,14 @@ def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
     docs = documents(spark, enumerate(texts))
     model = fit_toxicity(docs.where("doc_id % 5 = 0"), docs, prior=0.2)
     assert flagged_ids(docs, model) == set(range(0, 19_100, 5))
+
+
+def test_a_toxic_passage_counts_anywhere_in_a_long_text_but_stray_insults_do_not(spark, model):
+    def with_six_insults(start, gap):
+        words = prose(1, 20_000, VOCABULARY).split()
+        words[start : start + 6 * gap : gap] = STEMS * 3
+        return " ".join(words)
+
+    passages = [with_six_insults(start, 49) for start in (0, 10_075, 19_754)]
+    docs = documents(spark, enumerate([*passages, with_six_insults(0, 3_000)]), partitions=1)
+    assert flagged_ids(docs, model) == {0, 1, 2}
