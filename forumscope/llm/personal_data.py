@@ -65,8 +65,14 @@ HEX_KINDS = ("ipv6", "mac")
 CASELESS_KINDS = (*HEX_KINDS, "email", "given_name", "family_name")
 
 _NATIONAL_DIGITS = 10
-_ACCESS_KEY = rf"(?:{KEY_PREFIX})(?=[\w-]{{0,15}}[A-Z\d])[\w-]{{16,256}}+"
-_SECRET_VALUE = r"[\w+/!@#$%^&*-]{8,1024}+"
+# Credentials have any length. Their repeats take all of _SIGNS, so _END never undoes a long scan.
+_ACCESS_KEY = rf"(?:{KEY_PREFIX})(?=[\w-]{{0,15}}[A-Z\d])[\w-]{{16}}[{_SIGNS}_-]*+"
+_SECRET_SIGNS = rf"{_SIGNS}_+/!@#$%^&*\-"
+# Inner dots belong to a secret. Without quotes, an early dot marks code such as ``self.token``.
+_SECRET_VALUE = (
+    rf"""(?:(?<=["'])|(?=[{_SECRET_SIGNS}]{{8}}))"""
+    rf"[{_SECRET_SIGNS}][{_SECRET_SIGNS}.]{{6,}}[{_SECRET_SIGNS}]"
+)
 _ASSIGNMENT = rf"""(?i:{"|".join(SECRET_SETTINGS)})["']?(?: ?= ?["']?|: ?["'])"""
 _NAME_PART = rf"(?=[{_SIGNS}])\p{{Lu}}\p{{Ll}}{{1,30}}+(?:\p{{Lu}}\p{{Ll}}{{1,30}}+)?"
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
@@ -94,7 +100,9 @@ def mention_pattern(parts: Column) -> Column:
     """Matches every entity of a text. Its name ``parts`` also count alone, and in capitals."""
     spellings = F.concat(F.lit([""]), parts, F.transform(parts, lambda part: F.upper(part)))
     names = F.array_join(spellings, "|")
-    fixed = rf"""{_START}(?:{_SELF_EVIDENT}|(?<=[="']|= )(?<={_ASSIGNMENT}){_SECRET_VALUE}"""
+    assigned = rf"""(?<=[="']|= )(?<={_ASSIGNMENT}){_SECRET_VALUE}"""
+    # An assigned secret may begin like an access key and go on, so it is tried first.
+    fixed = f"{_START}(?:" + "|".join([*PATTERNS.values(), assigned, _ACCESS_KEY])
     return F.concat(F.lit(fixed), names, F.lit(f"){_END}"))
 
 
