@@ -2,8 +2,9 @@
 
 A configuration is a multiset of lengths that fits one sequence. The program asks for the fewest
 sequences, as fractional numbers of configurations, that cover the histogram (Gilmore and Gomory,
-1961). It is solved approximately by multiplicative weights (Young, "Sequential and Parallel
-Algorithms for Mixed Packing and Covering", 2001) and then rounded. The work depends on the
+1961). One greedy pass with multiplicative weights (after Young, "Sequential and Parallel Algorithms
+for Mixed Packing and Covering", 2001) gives a first cover. Column generation improves it until a
+lower bound proves it within 0.1% of the optimum, and the result is rounded. The work depends on the
 capacity, not on the number of pieces.
 """
 
@@ -25,6 +26,10 @@ _DECAY = 0.05
 # A step of more than one sequence covers at most this share of any length's demand.
 _STEP_SHARE = 0.5
 _NEGLIGIBLE = 1e-9
+# A cover is final once it is proven to exceed the optimum by at most this share.
+_GAP = 1e-3
+# The share of the best prices so far in the next pricing, which keeps prices from swinging.
+_SMOOTHING = 0.9
 
 
 def best_filling(weights: np.ndarray, room: int) -> list[int]:
@@ -80,6 +85,84 @@ def fractional_cover(demand: np.ndarray) -> Counter[Configuration]:
     return amounts
 
 
+def _bounding_prices(demand: np.ndarray) -> np.ndarray:
+    """Prices per length that sum to at most 1 in any sequence, and so bound the optimum below.
+
+    A piece costs its share of the capacity, but pieces under some length may be free if those that
+    leave room only for them cost 1 (Martello and Toth, 1990). The best such length is taken.
+    """
+    capacity = len(demand) - 1
+    lengths = np.arange(capacity + 1)
+    choices = (
+        np.where(lengths > capacity - least, 1, (lengths >= least) * lengths / capacity)
+        for least in range((capacity + 1) // 2 + 1)
+    )
+    return max(choices, key=lambda prices: prices @ demand)
+
+
+class _Basis:
+    """A basis of the revised simplex method: as many configurations as there are lengths."""
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self._capacity, self._lengths = len(demand) - 1, np.flatnonzero(demand)
+        uses = self._capacity // self._lengths
+        self._inverse = np.diag(1 / uses)
+        self._amounts = demand[self._lengths] / uses
+        # The amounts for a second, irregular demand break ties, so that steps cannot cycle.
+        self._ties = np.random.default_rng(0).uniform(1, 2, len(uses))
+        self._configurations = [(n,) * (self._capacity // n) for n in self._lengths.tolist()]
+        self.prices = np.zeros(len(demand))
+        self.prices[self._lengths] = 1 / uses
+
+    def total(self) -> float:
+        return self._amounts.sum()
+
+    def cover(self) -> Counter[Configuration]:
+        return +Counter(dict(zip(self._configurations, self._amounts.tolist())))
+
+    def offer(self, configuration: Configuration) -> bool:
+        """Swap a configuration in if it is worth more than one sequence, and say whether it was."""
+        gain = self.prices[list(configuration)].sum() - 1
+        if gain <= _NEGLIGIBLE:
+            return False
+        lengths, uses = np.unique(configuration, return_counts=True)
+        direction = self._inverse[:, np.searchsorted(self._lengths, lengths)] @ uses
+        moving = np.flatnonzero(direction)
+        falling = np.flatnonzero(direction > _NEGLIGIBLE * np.abs(direction).max())
+        limits = np.stack([self._ties[falling], self._amounts[falling]]) / direction[falling]
+        leaving = falling[np.lexsort(limits)[0]]
+        for table in (self._inverse, self._amounts, self._ties):
+            row = table[leaving] / direction[leaving]
+            table[moving] -= np.multiply.outer(direction[moving], row)
+            table[leaving] = row
+        self._amounts[self._amounts < _NEGLIGIBLE] = 0
+        self._configurations[leaving] = configuration
+        self.prices[self._lengths] -= gain * self._inverse[leaving]
+        return True
+
+
+def _optimal_cover(
+    demand: np.ndarray, start: Counter[Configuration], bounding: np.ndarray
+) -> Counter[Configuration]:
+    """A cover within ``_GAP`` of the optimum, by pricing all configurations.
+
+    Any prices, divided by the worth of the best filling under them, are ``bounding`` prices too.
+    """
+    basis, start_total = _Basis(demand), start.total()
+    for configuration in start:
+        basis.offer(configuration)
+    while min(basis.total(), start_total) > (1 + _GAP) * (bounding @ demand):
+        for share in (_SMOOTHING, 0):
+            prices = np.maximum(0, share * bounding + (1 - share) * basis.prices) * (demand > 0)
+            filling = best_filling(prices, len(demand) - 1)
+            bounding = max(bounding, prices / prices[filling].sum(), key=lambda own: own @ demand)
+            if basis.offer(tuple(sorted(filling, reverse=True))):
+                break
+        else:
+            break
+    return min(start, basis.cover(), key=Counter.total)
+
+
 def _best_fit(demand: np.ndarray) -> Iterator[Configuration]:
     """Put each piece, longest first, into the sequence with the least room that it fits."""
     capacity = len(demand) - 1
@@ -91,16 +174,24 @@ def _best_fit(demand: np.ndarray) -> Iterator[Configuration]:
     return (held for _, held in sequences)
 
 
-def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
-    """Whole numbers of configurations with exactly ``demand[length]`` places for each length.
-
-    The capacity is the last index of ``demand``. The fractional cover is rounded down, which leaves
-    less than one sequence per configuration; those pieces are placed by best fit.
-    """
+def _rounded(cover: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
+    """Round down, which leaves under a sequence per configuration. The rest goes by best fit."""
     left = demand.astype(np.int64)
     plan: Counter[Configuration] = Counter()
-    for configuration, amount in fractional_cover(demand).items():
+    for configuration, amount in cover.items():
         lengths, uses = np.unique(configuration, return_counts=True)
         plan[configuration] = int(min(amount + _NEGLIGIBLE, (left[lengths] // uses).min()))
         left[lengths] -= plan[configuration] * uses
     return plan + Counter(_best_fit(left))
+
+
+def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
+    """Whole numbers of configurations with exactly ``demand[length]`` places for each length.
+
+    The capacity is the last index of ``demand``.
+    """
+    start, bounding = fractional_cover(demand), _bounding_prices(demand)
+    plan = _rounded(start, demand)
+    if plan.total() <= (1 + _GAP) * np.ceil(bounding @ demand - _NEGLIGIBLE):
+        return plan
+    return min(plan, _rounded(_optimal_cover(demand, start, bounding), demand), key=Counter.total)

@@ -80,6 +80,13 @@ def test_the_plan_is_optimal_where_best_fit_decreasing_needs_11_sequences_for_9(
     assert plan_sequences(demand).total() == 900
 
 
+@pytest.mark.parametrize("scale", [10, 1_000, 10**10])
+def test_the_plan_is_optimal_where_one_greedy_pass_needs_15_sequences_for_14(scale):
+    demand = np.zeros(2_049, np.int64)
+    demand[[1_230, 737, 409]] = scale, scale, 2 * scale
+    assert plan_sequences(demand).total() == 14 * scale // 10
+
+
 def test_odd_rows_survive_cutting_packing_and_assembly(spark):
     rows = [*ODD_DOCUMENTS, (1, "a " * 63), (2, "a " * 64), (3, "a " * 127)]
     packed = pack_pieces(cut_pieces(documents(spark, rows), 64), 64)
