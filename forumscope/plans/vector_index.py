@@ -4,6 +4,7 @@ A question is scored exactly against the vectors of the cells near it only. How
 is not a setting: the build measures it for the recall that is asked for.
 
 An index is three Parquet tables: ``vectors`` sorted by cell, their ``cells``, and the ``models``.
+Its vectors are packed into bytes once, which makes the many passes of a build cheap.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from forumscope.plans.steps import usable_or_reported
 from forumscope.sources import files
 from forumscope.sources.scratch import materialize, scratch_path
 from forumscope.sources.tables import save_table
+from forumscope.tasks import batch_udf, pack
 
 TARGET_RECALL = 0.98
 VECTORS = "vectors"
@@ -41,9 +43,11 @@ def describe_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def _save_index(vectors: DataFrame, index_path: str, key: str, k: int, recall: float) -> None:
-    vectors = vectors.select("model_id", key, F.col(VECTOR).cast("array<float>"))
-    shapes = F.max(F.size(VECTOR)).alias("dimension"), F.count("*").alias("n_vectors")
-    models = broadcast_if_small(vectors.groupBy("model_id").agg(*shapes))
+    packed, width = batch_udf(pack, "binary")(VECTOR).alias(VECTOR), F.size(VECTOR).alias("width")
+    stored = materialize(vectors.select("model_id", key, packed, width), "packed")
+    shapes = F.max("width").alias("dimension"), F.count("*").alias("n_vectors")
+    models = broadcast_if_small(stored.groupBy("model_id").agg(*shapes))
+    vectors = stored.drop("width")
     placed, centres = grow_tree(vectors, key, models.agg(F.max("n_vectors")).first()[0] or 0)
     in_order = placed.hint("rebalance", *PLACE).sortWithinPartitions("model_id", "cell")
     placed = save_table(in_order, files.join(index_path, VECTORS))
@@ -108,7 +112,7 @@ def neighbours_within_models(points: DataFrame, key: str, k: int, recall: float)
         points.withColumn("direction", direction), ["direction", "model_id"], [key], k + 1, "copy"
     )
     index_path = scratch_path(points.sparkSession, "index")
-    _save_index(materialize(candidates, "candidates"), index_path, key, k, recall)
+    _save_index(candidates, index_path, key, k, recall)
     hits = search_index(points.withColumnRenamed(key, "query_id"), index_path, k=k + 1, effort=1)
     others = hits.where(F.col(key) != F.col("query_id"))
     return top_per_key(others, ["query_id"], by_score(key), k, "hit_rank").select(

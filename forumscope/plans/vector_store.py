@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forumscope.functions.vectors import norm
 from forumscope.operators.keyed import latest_per_key
 from forumscope.operators.vector_tables import VECTOR_VERSION
 from forumscope.plans.steps import usable_or_reported
 from forumscope.sources.merge_table import MergeTable
 from forumscope.sources.scratch import materialize
 from forumscope.sources.upserts import UpsertTable
+from forumscope.tasks import batch_udf
 
 
 def _store(spark: SparkSession, store_path: str, schema: str | None = None) -> UpsertTable:
@@ -21,11 +23,19 @@ def _store(spark: SparkSession, store_path: str, schema: str | None = None) -> U
     return UpsertTable(spark, store_path, schema, keys, partition_by=("model_id",))
 
 
+def _norms(vectors: pa.Array) -> pa.Array:
+    """The Euclidean length of each usable vector, summed in order and in double precision."""
+    squares = np.square(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
+    rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths())
+    return pa.array(np.sqrt(np.bincount(rows, squares, len(vectors))))
+
+
 def _entries(vectors: DataFrame, key: str) -> DataFrame:
     version = [name for name in VECTOR_VERSION if name in vectors.columns and name != key]
-    return latest_per_key(vectors, ["model_id", key], by=version or ["embedding"]).select(
-        "model_id", key, *reversed(version), "embedding", norm("embedding").alias("norm")
-    )
+    # What follows the shuffle runs twice, since the store samples its rows before it sorts them.
+    norm = batch_udf(_norms, "double")("embedding").alias("norm")
+    entries = vectors.select("model_id", key, *reversed(version), "embedding", norm)
+    return latest_per_key(entries, ["model_id", key], by=version or ["embedding"])
 
 
 def read_vector_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 MAX_CONCURRENT_STEPS = 8
 
+_PACKED_TYPE = np.dtype("<f4")
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -79,11 +80,27 @@ def to_values(array: pa.Array) -> list:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
-    """Stack one or more equally long, non-null lists as the rows of a matrix."""
+    """Stack one or more equally long, non-null lists or packed vectors as the rows of a matrix."""
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(to_values(vectors)), _PACKED_TYPE)
+        return values.astype(dtype).reshape(len(vectors), -1)
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.astype(dtype).reshape(len(vectors), len(vectors[0]))
 
 
+def pack(vectors: pa.Array) -> pa.Array:
+    """Each non-null list as the bytes of its elements in single precision.
+
+    Spark converts an array element by element on its way to or from Parquet and Arrow, whereas it
+    copies bytes in one piece. :func:`to_matrix` reads them back.
+    """
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(_PACKED_TYPE)
+    starts = vectors.offsets.to_numpy().astype(np.int64)
+    offsets = pa.array((starts - starts[0]) * _PACKED_TYPE.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     n_rows, width = matrix.shape

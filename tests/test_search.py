@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from forumscope.functions.vectors import norm
 from forumscope.models import HashingModel
 from forumscope.operators import cells, pairing
 from forumscope.operators.search import questions_from
@@ -29,6 +30,7 @@ from forumscope.sources.tables import (
     SEARCH_QUERIES,
     SIZE_CLASSES,
 )
+from forumscope.tasks import pack, to_matrix
 from tests import plain
 from tests.support import (
     assert_same_rows,
@@ -230,6 +232,32 @@ def test_embedded_items_are_found_through_store_and_index(spark, data_dir):
         assert share_right([(hit.query_id, *hit[2:5]) for hit in own], truth) >= 0.95
 
 
+def test_a_deep_index_is_built_without_writing_vectors_as_arrays(
+    spark, tmp_path, monkeypatch, written
+):
+    monkeypatch.setattr(cells, "CELL_VECTORS", 8)
+    monkeypatch.setattr(cells, "FAN_OUT", 4)
+    rows = table_of(spark, "key", np.random.default_rng(0).normal(size=(100, 6)))
+    build_index(rows, str(tmp_path), key="key")
+    types = [dict(frame.dtypes)["embedding"] for frame in written if "key" in frame.columns]
+    assert types == ["binary"] * 3
+
+
+def test_packed_vectors_keep_their_single_precision_values():
+    vectors = [[9.0], [0.1, 0.0, -3e38], [0.0, 0.0, 0.0], [1e-40, 2.0]]
+    packed = pack(pa.array(vectors)[1:])
+    assert to_matrix(packed[:2]).tolist() == np.float32(vectors[1:3]).tolist()
+    assert to_matrix(pa.chunked_array([packed[2:]])).tolist() == np.float32(vectors[3:]).tolist()
+
+
+def test_the_store_gets_exact_norms_without_a_call_per_element(spark, tmp_path, written):
+    vectors = np.random.default_rng(0).normal(size=(300, 128))
+    vectors[0] = 0
+    stored = build_vector_store(table_of(spark, "key", vectors), str(tmp_path), key="key")
+    assert stored.where(stored.norm == norm("embedding")).count() == len(vectors)
+    assert written and not any("lambda" in plan_of(frame) for frame in written)
+
+
 @pytest.mark.parametrize("max_broadcast_groups", [1, 0])
 def test_tiling_never_shuffles_by_group_alone(spark, settings, monkeypatch, max_broadcast_groups):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
