@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from forumscope.operators.keyed import top_per_key
 from forumscope.operators.pairing import BLOCK_ROWS, Side, match_groups
@@ -88,7 +88,7 @@ class _BestMatches:
         )
 
 
-def _best_in_cells(questions: pa.RecordBatch, k: int):
+def _best_in_cells(questions: pa.RecordBatch, key: str, k: int, on: Sequence[str]):
     """The kernel of :func:`nearest_in_cells`: one product per cell, with just its visitors."""
     asked, wanted = unit_rows(to_matrix(questions[VECTOR])), questions["cells"].flatten().to_numpy()
     by_cell = wanted.argsort(kind="stable")
@@ -107,11 +107,11 @@ def _best_in_cells(questions: pa.RecordBatch, k: int):
                 earlier = np.take_along_axis(rows[part], columns.clip(max=k - 1), axis=1)
                 rows[part] = np.where(columns < k, earlier, members[(columns - k).clip(0)])
         found = best > -np.inf
-        yield _pairs(
-            questions.select(["query_id"]).take(found.nonzero()[0]),
-            corpus.drop_columns([VECTOR]).take(rows[found]),
-            score=best[found] + 0.0,
-        )
+        offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
+        hits = questions.select(["query_id", *on])
+        for name, values in ((key, corpus[key].take(rows[found])), ("score", best[found] + 0.0)):
+            hits = hits.append_column(name, pa.ListArray.from_arrays(offsets, values))
+        yield hits
 
     return search
 
@@ -188,12 +188,29 @@ def nearest_by_both_scores(
 
 
 def nearest_in_cells(
-    questions: DataFrame, corpus: DataFrame, corpus_key: str, *, k: int, on: Sequence[str]
+    questions: DataFrame,
+    corpus: DataFrame,
+    corpus_key: str,
+    *,
+    k: int,
+    on: Sequence[str],
+    block_rows: int = BLOCK_ROWS,
+    many: bool = False,
 ) -> DataFrame:
-    """Like :func:`nearest`, but a question only meets rows whose ``cell`` is in its ``cells``."""
-    fields = [questions.schema["query_id"], *corpus.drop(VECTOR).schema, *_doubles("score")]
+    """Like :func:`nearest`, but a question only meets rows whose ``cell`` is in its ``cells``.
+
+    Returns ``query_id``, the ``on`` columns, ``corpus_key``, ``score`` and ``hit_rank``. Among
+    ``many`` questions, a task seldom meets one twice and so has no hits to drop before the shuffle.
+    The hits then travel as lists, which take less room than rows.
+    """
+    hit = [corpus.schema[corpus_key], *_doubles("score")]
+    lists = (StructField(field.name, ArrayType(field.dataType)) for field in hit)
+    schema = StructType([*questions.select("query_id", *on).schema, *lists])
     sides = Side(questions, ["query_id"]), Side(corpus, [corpus_key])
-    candidates = match_groups(*sides, on, partial(_best_in_cells, k=k), StructType(fields))
+    kernel = partial(_best_in_cells, key=corpus_key, k=k, on=on)
+    found = match_groups(*sides, on, kernel, schema, block_rows=block_rows, many=many)
+    found = found.repartition("query_id") if many else found
+    candidates = found.select("query_id", *on, F.inline(F.arrays_zip(corpus_key, "score")))
     return top_per_key(candidates, ["query_id"], by_score(corpus_key), k, "hit_rank")
 
 

@@ -4,12 +4,16 @@ Attraction runs along a sparse table of neighbours. The map starts as a random p
 refined in sweeps. Each sweep cuts it into blocks of nearby points, and a task takes many steps on
 one block at a time. Points of a block repel each other exactly; all others repel them through a
 grid of totals that Spark aggregates. Only that grid, of fixed size per model, leaves the executors.
+
+Consecutive blocks form a region of bounded size. A region is sent each position that it needs once,
+however many of its points are drawn to it, so no position travels along with every link.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from forumscope.operators.keyed import broadcast_if_small, lookup, top_per_key
 from forumscope.operators.similarity import VECTOR, unit_rows
 from forumscope.sources.scratch import materialize
-from forumscope.tasks import batch_udf, map_batches, split_by, to_matrix
+from forumscope.tasks import batch_udf, map_batches, map_groups, split_by, to_matrix
 
 BLOCK_POINTS = 500
+REGION_POINTS = 50_000
 GRID_SIDE = 24
 # By how much each sweep exaggerates the attraction. The early ones gather the clusters.
 EXAGGERATIONS = (8, 2, 1, 1)
@@ -55,6 +60,24 @@ class _Grid(NamedTuple):
         return left[:, 0], left[:, 1:] / left[:, :1]
 
 
+class _Regions(NamedTuple):
+    """The points with their ``region`` and pulls, and the ids whose positions each region needs."""
+
+    members: DataFrame
+    needed: DataFrame
+    n_regions: int
+
+
+class _Positions(NamedTuple):
+    """The positions that a region was sent, sorted by id."""
+
+    ids: np.ndarray
+    points: np.ndarray
+
+    def of(self, ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return self.points[np.searchsorted(self.ids, np.asarray(ids))]
+
+
 def _affinities(scores: pa.ListArray, perplexity: float) -> pa.ListArray:
     """Each list of cosines as a Gaussian distribution, with the width found by bisection."""
     values, rows = scores.flatten().to_numpy(), pc.list_parent_indices(scores).to_numpy()
@@ -72,7 +95,7 @@ def _affinities(scores: pa.ListArray, perplexity: float) -> pa.ListArray:
 
 
 def _pulls(neighbours: DataFrame, perplexity: float) -> DataFrame:
-    """The symmetric ``weight`` with which each ``id`` is drawn to an ``other``."""
+    """One row per ``id``, with the ``others`` that draw it and their symmetric ``weights``."""
     affinities = batch_udf(lambda scores: _affinities(scores, perplexity), "array<double>")
     found = F.collect_list(F.struct("neighbour_id", "score")).alias("n")
     weighted = F.arrays_zip(F.col("n.neighbour_id"), affinities("n.score"))
@@ -80,12 +103,18 @@ def _pulls(neighbours: DataFrame, perplexity: float) -> DataFrame:
     ends = (F.struct(F.col(a).alias("id"), F.col(b).alias("other")) for a, b in ("ab", "ba"))
     pulls = (
         pairs.toDF("a", "b", "weight")
+        .dropna(subset=["a", "b"])
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg((F.sum("weight") / 2).cast("float").alias("weight"))
         .select(F.inline(F.array(*ends)), "weight")
-        .groupBy("id", "other")
-        .agg((F.sum("weight") / 2).alias("weight"))
     )
     most = math.ceil(_PULLS_PER_PERPLEXITY * perplexity)
-    return top_per_key(pulls, ["id"], [F.desc("weight"), "other"], most, "place").drop("place")
+    return (
+        top_per_key(pulls, ["id"], [F.desc("weight"), "other"], most, "place")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "weight"))).alias("pulls"))
+        .select("id", F.col("pulls.other").alias("others"), F.col("pulls.weight").alias("weights"))
+    )
 
 
 def _repulsion(points: np.ndarray, sources: np.ndarray, counts: np.ndarray, blur: float):
@@ -96,15 +125,15 @@ def _repulsion(points: np.ndarray, sources: np.ndarray, counts: np.ndarray, blur
     return pushes[:, :1] * points - pushes[:, 1:], float((kernel @ counts).sum())
 
 
-def _relax(block: pa.Table, grid: _Grid, exaggeration: float) -> np.ndarray:
+def _relax(block: pa.Table, known: _Positions, grid: _Grid, exaggeration: float) -> np.ndarray:
     """The block's positions after gradient steps, with the rest of the map held still."""
-    start = np.column_stack([block["x"], block["y"]])
-    lists, origin = block["pulls"].combine_chunks(), start.mean(axis=0)
-    others, weights, *ends = lists.flatten().flatten()
-    rows, weights = pc.list_parent_indices(lists).to_numpy(), weights.to_numpy()
+    start = known.of(block["id"])
+    lists, origin = block["others"].combine_chunks(), start.mean(axis=0)
+    others, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    weights = pc.list_flatten(block["weights"]).to_numpy()
     inside = pc.index_in(others, block["id"].combine_chunks()).fill_null(-1).to_numpy()
     # A partner in another block moves too, so each of the two goes only half the way.
-    midway = (start[rows] + np.column_stack(ends)) / 2 - origin
+    midway = (start[rows] + known.of(others)) / 2 - origin
     counts, means = grid.without(start)
     far = (means - origin).astype(np.float32), counts.astype(np.float32), grid.pitch**2 / 6
     points, velocity = (start - origin).astype(np.float32), 0
@@ -145,36 +174,86 @@ def _grids(framed: DataFrame) -> dict[str, _Grid]:
     }
 
 
-def _with_other_end(links: DataFrame, positions: DataFrame) -> DataFrame:
-    return lookup(links, positions.withColumnRenamed("id", "other"), ["other"], "inner")
-
-
-def _sweep(positions: DataFrame, pulls: DataFrame, exaggeration: float, angle: float) -> DataFrame:
-    spark = positions.sparkSession
+def _with_radius(positions: DataFrame) -> DataFrame:
     radius = F.max(F.greatest(F.abs("x"), F.abs("y"), F.lit(1e-9))).alias("radius")
     extents = broadcast_if_small(positions.groupBy("model_id").agg(radius))
-    framed = lookup(positions, extents, ["model_id"])
-    grids = spark.sparkContext.broadcast(_grids(framed))
-
-    def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (model,), rows in split_by(pa.table(batch), ["model_id"]):
-                n_blocks = math.ceil(len(rows) / BLOCK_POINTS)
-                for block in map(rows.take, np.array_split(np.arange(len(rows)), n_blocks)):
-                    x, y = _relax(block, grids.value[model], exaggeration).T
-                    moved = block.select(["model_id", "id"]).append_column("x", [x])
-                    yield from moved.append_column("y", [y]).to_batches()
-
-    listed = F.collect_list(F.struct("other", "weight", "x", "y")).alias("pulls")
-    pulled = framed.join(_with_other_end(pulls, positions).groupBy("id").agg(listed), "id", "left")
-    n_blocks = int(sum(grid.totals[:, 0].sum() for grid in grids.value.values())) // BLOCK_POINTS
-    n_tasks = min(1 + n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    along = "model_id", _place_on_curve(angle), "id"
-    ordered = pulled.repartitionByRange(n_tasks, *along).sortWithinPartitions(*along)
-    return materialize(map_batches(ordered, relax, _POSITIONS_SCHEMA), "positions")
-
-
-def _first_positions(points: DataFrame, pulls: DataFrame, seed: int) -> DataFrame:
+    return lookup(positions, extents, ["model_id"])
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. Unlike a scratch table, they stay partitioned."""
+    try:
+        # The planner only knows the partitioning of a cache that has been filled.
+        rows.cache().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _needed_ids(region: pa.Table) -> pa.Table:
+    ids = pa.chunked_array(region["id"].chunks + pc.list_flatten(region["others"]).chunks).unique()
+    return pa.table({"region": pa.repeat(region["region"][0], len(ids)), "needed": ids.sort()})
+
+
+@contextmanager
+def _cut(framed: DataFrame, pulls: DataFrame, n_regions: int, angle: float) -> Iterator[_Regions]:
+    """Cut the curve into regions of about equally many points."""
+    along = framed.select("model_id", _place_on_curve(angle).alias("place"), "id")
+    cut = along.repartitionByRange(n_regions, *along.columns)
+    regions = materialize(cut.withColumn("region", F.spark_partition_id()), "regions")
+    with _cached(regions.join(pulls, "id", "left").repartitionById(n_regions, "region")) as members:
+        needed = map_groups(members, ["region"], _needed_ids, "region int, needed bigint")
+        yield _Regions(members, needed, n_regions)
+
+
+def _move(
+    regions: _Regions, positions: DataFrame, step: Callable[[pa.Table, _Positions], np.ndarray]
+) -> DataFrame:
+    """The new positions that ``step`` gives the points of each block."""
+
+    def move(region: pa.Table, sent: pa.Table) -> pa.Table:
+        sent, moved = sent.sort_by("needed"), []
+        known = _Positions(np.asarray(sent["needed"]), np.column_stack([sent["x"], sent["y"]]))
+        for _, rows in split_by(region, ["model_id"], then_by=["place", "id"]):
+            n_blocks = math.ceil(len(rows) / BLOCK_POINTS)
+            for block in map(rows.take, np.array_split(np.arange(len(rows)), n_blocks)):
+                x, y = step(block, known).T
+                ids = block.select(["model_id", "id"])
+                moved.append(ids.append_column("x", [x]).append_column("y", [y]))
+        return pa.concat_tables(moved).combine_chunks()
+
+    sent = (
+        regions.needed.join(positions, F.col("needed").eqNullSafe(F.col("id")))
+        .select("region", "needed", "x", "y")
+        .repartitionById(regions.n_regions, "region")
+    )
+    together = regions.members.groupBy("region").cogroup(sent.groupBy("region"))
+    return together.applyInArrow(move, _POSITIONS_SCHEMA)
+
+
+def _sweep(
+    positions: DataFrame, pulls: DataFrame, n_regions: int, exaggeration: float, angle: float
+) -> DataFrame:
+    framed = _with_radius(positions)
+    grids = positions.sparkSession.sparkContext.broadcast(_grids(framed))
+
+    def relax(block: pa.Table, known: _Positions) -> np.ndarray:
+        return _relax(block, known, grids.value[block["model_id"][0].as_py()], exaggeration)
+
+    with _cut(framed, pulls, n_regions, angle) as regions:
+        return materialize(_move(regions, positions, relax), "positions")
+
+
+def _smooth(block: pa.Table, known: _Positions) -> np.ndarray:
+    """The mean position of each point and those that draw it."""
+    lists = block["others"].combine_chunks()
+    rows = np.append(np.arange(len(block)), pc.list_parent_indices(lists))
+    around = np.vstack([known.of(block["id"]), known.of(lists.flatten())])
+    return np.column_stack([np.bincount(rows, axis) / np.bincount(rows) for axis in around.T])
+
+
+def _first_positions(points: DataFrame, pulls: DataFrame, n_regions: int, seed: int) -> DataFrame:
     """A random projection, averaged over neighbours so that each cluster starts in one place."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +262,13 @@ def _first_positions(points: DataFrame, pulls: DataFrame, seed: int) -> DataFram
             x, y = np.random.default_rng(seed).normal(size=(2, directions.shape[1])) @ directions.T
             yield rows.drop_columns([VECTOR]).append_column("x", x).append_column("y", y)
 
-    positions = map_batches(points.select("model_id", "id", VECTOR), project, _POSITIONS_SCHEMA)
-    links = pulls.select("id", "other").union(points.select("id", "id"))
-    for _ in range(_SMOOTHING_STEPS):
-        around = _with_other_end(links, positions).groupBy("model_id", "id")
-        positions = around.agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
-    return materialize(positions, "positions")
+    projected = map_batches(points.select("model_id", "id", VECTOR), project, _POSITIONS_SCHEMA)
+    positions = projected.groupBy("model_id", "id").agg(*(F.avg(axis).alias(axis) for axis in "xy"))
+    positions = materialize(positions, "positions")
+    with _cut(_with_radius(positions), pulls.drop("weights"), n_regions, angle=0) as regions:
+        for _ in range(_SMOOTHING_STEPS):
+            positions = _move(regions, positions, _smooth)
+        return materialize(positions, "positions")
 
 
 def lay_out(
@@ -199,8 +279,14 @@ def lay_out(
     ``points`` have a unique bigint ``id``; ``neighbours`` have ``id``, ``neighbour_id`` and the
     cosine ``score``.
     """
-    pulls = materialize(_pulls(neighbours, perplexity), "pulls")
-    positions = _first_positions(points, pulls, seed)
-    for number, exaggeration in enumerate(EXAGGERATIONS):
-        positions = _sweep(positions, pulls, exaggeration, angle=number)
+    n_points = points.count()
+    n_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest_regions = 1 + n_points // REGION_POINTS
+    n_regions = max(fewest_regions, min(1 + n_points // BLOCK_POINTS, n_partitions))
+    stored = materialize(_pulls(neighbours, perplexity), "pulls")
+    # Kept partitioned by id, the pulls are not shuffled anew to learn their region in each sweep.
+    with _cached(stored.repartition(n_regions, "id")) as pulls:
+        positions = _first_positions(points, pulls, fewest_regions, seed)
+        for number, exaggeration in enumerate(EXAGGERATIONS):
+            positions = _sweep(positions, pulls, n_regions, exaggeration, angle=number)
     return positions

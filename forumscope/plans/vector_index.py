@@ -31,6 +31,9 @@ MODELS = "models"
 
 # Rescaling a float vector changes its direction by far less than this in each coordinate.
 _SAME_COORDINATE = 1e-6
+# Only visited cells are scored, so memory bounds a block and not the number of its pairs. A parent
+# that fits into one block needs no copies of its vectors or of its visitors.
+_BLOCK_ELEMENTS = 1 << 21
 
 
 def _read(spark: SparkSession, index_path: str, table: str) -> DataFrame:
@@ -100,7 +103,17 @@ def search_index(
         # Known cells become a filter on the scan, which then skips the rest of the index.
         indexed = indexed.where(f"cell in ({', '.join(map(str, few['cell'].to_pylist()))})")
     (key,) = indexed.drop(*PLACE, "cell", VECTOR).columns
-    return nearest_in_cells(visits, indexed, key, k=k, on=PLACE).drop("parent", "cell")
+    return nearest_in_cells(visits, indexed, key, k=k, on=PLACE).drop("parent")
+
+
+def _search_for_all(points: DataFrame, index_path: str, key: str, k: int) -> DataFrame:
+    """Like :func:`search_index`, where each of the indexed ``points`` is a question."""
+    spark = points.sparkSession
+    visits = plan_visits(points.withColumnRenamed(key, "query_id"), index_path, k, effort=1)
+    widest = describe_index(spark, index_path).agg(F.max("dimension")).first()[0] or 1
+    block_rows = max(BLOCK_ROWS, _BLOCK_ELEMENTS // widest)
+    sides = materialize(visits, "visits"), _read(spark, index_path, VECTORS)
+    return nearest_in_cells(*sides, key, k=k, on=PLACE, block_rows=block_rows, many=True)
 
 
 def neighbours_within_models(points: DataFrame, key: str, k: int, recall: float) -> DataFrame:
@@ -113,7 +126,7 @@ def neighbours_within_models(points: DataFrame, key: str, k: int, recall: float)
     )
     index_path = scratch_path(points.sparkSession, "index")
     _save_index(candidates, index_path, key, k, recall)
-    hits = search_index(points.withColumnRenamed(key, "query_id"), index_path, k=k + 1, effort=1)
+    hits = _search_for_all(points, index_path, key, k + 1)
     others = hits.where(F.col(key) != F.col("query_id"))
     return top_per_key(others, ["query_id"], by_score(key), k, "hit_rank").select(
         F.col("query_id").alias(key), "hit_rank", F.col(key).alias("neighbour_id"), "score"

@@ -59,6 +59,14 @@ def exchanges_of(result) -> list[tuple[set[str], set[str]]]:
     ]
 
 
+def bytes_shuffled(spark) -> int:
+    """How many bytes the session's shuffles have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(n).totalShuffleWrite() for n in range(executors.size()))
+
+
 def rows_scanned(result) -> int:
     """How many rows the scans pass on while ``result`` is collected without adaptive execution."""
     result.collect()

@@ -5,12 +5,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from forumscope.operators import pca
+from forumscope.operators import pca, tsne
 from forumscope.operators.clustering import cluster_points
 from forumscope.queries import maps
 from forumscope.queries.posts_sql import POST_EMBEDDINGS
 from tests import plain
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, wide_item_vectors
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    read_rows,
+    rows_of,
+    run_sql,
+    wide_item_vectors,
+)
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +148,25 @@ def test_every_usable_vector_gets_a_place_on_the_map(spark, data_dir):
     assert np.isfinite([layout["x"], layout["y"]]).all()
 
 
+def test_a_layout_in_several_regions_shuffles_few_bytes_per_link(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tsne, "REGION_POINTS", 700)
+    centres = 10 * np.random.default_rng(1).normal(size=(20, 8))
+    vectors = centres.repeat(100, axis=0) + np.random.default_rng(0).normal(size=(2_000, 8))
+    scores = plain.cosines(vectors, vectors)
+    own, other = np.arange(len(vectors)).repeat(20), (-scores).argsort(axis=1)[:, 1:21].ravel()
+    points = {"model_id": ["m"] * 2_000, "id": range(2_000), "embedding": vectors.tolist()}
+    links = {"id": own, "neighbour_id": other, "score": scores[own, other]}
+    tables = [spark.createDataFrame(pa.table(columns)) for columns in (points, links)]
+    before = bytes_shuffled(spark)
+    layout = tsne.lay_out(*tables, perplexity=10).toArrow().sort_by("id")
+    assert 0 < bytes_shuffled(spark) - before < 250 * len(own)
+    assert layout["id"].to_pylist() == list(range(len(vectors)))
+    positions = np.column_stack([layout["x"], layout["y"]])
+    squares = plain.squared_distances(positions, positions)
+    assert np.median(squares[own, other]) < np.median(squares) / 10
+
+
 def test_embedded_items_get_clusters_and_coordinates(spark, data_dir):
     result = maps.embed_cluster_map(spark, data_dir).toArrow().sort_by("item_id")
     for source, (ids, vectors) in wide_item_vectors(data_dir).items():

@@ -161,6 +161,14 @@ def test_neighbours_hold_up_without_clusters_and_with_many_copies(spark):
     assert share_right(hits, scores_among(list(range(len(vectors))), vectors)) >= 0.95
 
 
+def test_neighbours_under_a_large_parent_are_found_without_copying_vectors(spark, written):
+    vectors = np.random.default_rng(0).normal(size=(pairing.BLOCK_ROWS + 1, 4))
+    hits = nearest_neighbours(table_of(spark, "key", vectors), "key", dimension=4)
+    (tiles,) = (frame for frame in written if "_n_small" in frame.columns)
+    assert tiles.select("_n_small", "_n_large").collect() == [(1, 1)]
+    assert hits.count() == 5 * len(vectors)
+
+
 @pytest.mark.parametrize("noise", [0, 1e-5])
 def test_a_crowd_of_near_copies_needs_no_more_probes(spark, tmp_path, noise):
     random = np.random.default_rng(0)
